@@ -42,9 +42,9 @@ def score_models(rows: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
 
 def by_model(scored: DataFrame, models: Sequence[str], keep: Sequence[str], name: str = "model_name") -> DataFrame:
     """Reshape prediction columns into one row per model and input row."""
-    pairs = [F.struct(F.lit(model), column_of(model)) for model in models]
-    typed = F.array(*pairs).cast(f"array<struct<{name} string, prediction double>>")
-    return scored.select(*keep, F.inline(typed)).select(name, *keep, "prediction")
+    predictions = F.create_map(*[part for model in models for part in (F.lit(model), column_of(model))])
+    pairs = F.explode(predictions.cast("map<string, double>")).alias(name, "prediction")
+    return scored.select(*keep, pairs).select(name, *keep, "prediction")
 
 
 def _errors(label: str) -> dict[str, str]:

@@ -79,25 +79,20 @@ class KeyedTable:
         """
         files.first_existing(self.spark, [self.path], "table")
         self.finish_pending_merge()
-        incoming = incoming.persist()
-        try:
+        with files.working_folder(self.spark, "merge", self._pending_folder) as folder:
+            incoming = files.stage(incoming, f"{folder}/incoming")
             touched = dict(incoming.groupBy(self.partition_value).count().collect())
             n_incoming = sum(touched.values())
             if not self._folders(touched):
-                if touched:
-                    self._replace_partitions(incoming)
+                self._replace_partitions(incoming)
                 return MergeCounts(n_incoming, 0)
 
             stored = self.read_partitions(touched)
-            n_before = stored.count()
-            with files.working_folder(self.spark, "merge", self._pending_folder) as folder:
-                merged = files.stage((combine or self._prefer_incoming)(stored, incoming), f"{folder}/rows")
-                inserted = merged.count() - n_before
-                files.write_text(self.spark, self._pending_note, folder.rsplit("/", 1)[1])
-                self.finish_pending_merge()
+            merged = files.stage((combine or self._prefer_incoming)(stored, incoming), f"{folder}/rows")
+            inserted = merged.count() - stored.count()
+            files.write_text(self.spark, self._pending_note, folder.rsplit("/", 1)[1])
+            self.finish_pending_merge()
             return MergeCounts(inserted, n_incoming - inserted)
-        finally:
-            incoming.unpersist()
 
     def finish_pending_merge(self) -> None:
         """Swap in the partitions of a merge that was saved but not completed, if there is one."""
