@@ -4,12 +4,13 @@ from collections.abc import Sequence
 from statistics import fmean, pstdev
 from typing import NamedTuple
 
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.numeric import only_finite
 from hazecast.models.examples import stage_examples, with_vectors
+from hazecast.models.trees import ForestRegressor
 from hazecast.operators.cleaning import drop_incomplete
 from hazecast.operators.splits import contiguous_folds
 from hazecast.schema import FEATURES, ORDINAL, SEQ
@@ -37,7 +38,7 @@ def fit_forest(
     examples: DataFrame, label: str, trees: int = 100, depth: int = DEPTH, seed: int = 42
 ) -> RandomForestRegressionModel:
     """A forest on bootstrap samples that considers every feature at every split. It predicts `predicted_<label>`."""
-    forest = RandomForestRegressor(
+    forest = ForestRegressor(
         labelCol=label,
         predictionCol=f"predicted_{label}",
         numTrees=trees,

@@ -1,0 +1,111 @@
+"""The arithmetic of a small recurrent network on one mini-batch: stacked LSTM or GRU layers and a linear output."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
+from math import prod
+
+import numpy as np
+
+
+def _sigmoid(values: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * values)
+
+
+def _lstm_step(from_input: np.ndarray, from_hidden: np.ndarray, memory: np.ndarray) -> tuple:
+    """The new hidden state and memory, and a function from their gradients to those of the three arguments."""
+    gates = (from_input + from_hidden).reshape(4, *memory.shape)
+    (write, keep, show), news = _sigmoid(gates[:3]), np.tanh(gates[3])
+    new_memory = keep * memory + write * news
+    shown = np.tanh(new_memory)
+
+    def backward(d_hidden: np.ndarray, d_memory: np.ndarray) -> tuple:
+        d_memory = d_memory + d_hidden * show * (1 - shown**2)
+        d_write, d_keep = d_memory * news * write * (1 - write), d_memory * memory * keep * (1 - keep)
+        d_gates = np.vstack([d_write, d_keep, d_hidden * shown * show * (1 - show), d_memory * write * (1 - news**2)])
+        return d_gates, d_gates, d_memory * keep
+
+    return show * shown, new_memory, backward
+
+
+def _gru_step(from_input: np.ndarray, from_hidden: np.ndarray, memory: np.ndarray) -> tuple:
+    """Like `_lstm_step`. A GRU's memory is its hidden state."""
+    from_input, from_hidden = from_input.reshape(3, *memory.shape), from_hidden.reshape(3, *memory.shape)
+    keep, recall = _sigmoid(from_input[:2] + from_hidden[:2])
+    news = np.tanh(from_input[2] + recall * from_hidden[2])
+    hidden = keep * memory + (1 - keep) * news
+
+    def backward(d_hidden: np.ndarray, d_memory: np.ndarray) -> tuple:
+        d_hidden = d_hidden + d_memory
+        d_news = d_hidden * (1 - keep) * (1 - news**2)
+        d_gates = [d_hidden * (memory - news) * keep * (1 - keep), d_news * from_hidden[2] * recall * (1 - recall)]
+        return np.vstack([*d_gates, d_news]), np.vstack([*d_gates, d_news * recall]), d_hidden * keep
+
+    return hidden, hidden, backward
+
+
+# Each cell's step function and number of gates.
+CELLS = {"lstm": (_lstm_step, 4), "gru": (_gru_step, 3)}
+
+
+@dataclass(frozen=True)
+class Network:
+    """The shape of a network. Its weights are one flat vector, which makes them easy to send and to average."""
+
+    cell: str
+    n_features: int
+    units: Sequence[int]
+
+    @property
+    def _shapes(self) -> list[tuple[int, int]]:
+        gates, shapes = CELLS[self.cell][1], []
+        for n_inputs, size in pairwise([self.n_features, *self.units]):
+            shapes += [(gates * size, n_inputs), (gates * size, size), (gates * size, 1)]
+        return [*shapes, (1, self.units[-1]), (1, 1)]
+
+    def initial_weights(self, seed: int) -> np.ndarray:
+        """Glorot-uniform matrices and zero biases."""
+        random = np.random.default_rng(seed)
+        limits = [(6 / sum(shape)) ** 0.5 * (shape[1] > 1) for shape in self._shapes]
+        return np.concatenate([random.uniform(-limit, limit, prod(shape)) for limit, shape in zip(limits, self._shapes)])
+
+    def run(self, weights: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]:
+        """Scores for windows of shape (samples, steps, features), and a function from their gradient to the weights'."""
+        ends = np.cumsum([prod(shape) for shape in self._shapes])
+        *layers, output, offset = (part.reshape(shape) for part, shape in zip(np.split(weights, ends), self._shapes))
+        states, backwards = np.ascontiguousarray(windows.transpose(1, 2, 0), weights.dtype), []
+        for first in range(0, len(layers), 3):
+            states, backward = self._layer(states, *layers[first : first + 3])
+            backwards.append(backward)
+
+        def gradient(d_scores: np.ndarray) -> np.ndarray:
+            parts, d_states = [states[-1] @ d_scores, d_scores.sum()], np.zeros_like(states)
+            d_states[-1] = output.T * d_scores
+            for backward in reversed(backwards):
+                d_states, *own = backward(d_states)
+                parts = own + parts
+            return np.concatenate([np.ravel(part) for part in parts])
+
+        return (output @ states[-1] + offset)[0], gradient
+
+    def _layer(self, inputs: np.ndarray, on_input: np.ndarray, on_hidden: np.ndarray, bias: np.ndarray) -> tuple:
+        """Run one layer over inputs of shape (steps, features, samples)."""
+        memory = np.zeros((on_hidden.shape[1], inputs.shape[2]), inputs.dtype)
+        states, steps_back = [memory], []
+        for from_input in on_input @ inputs + bias:
+            hidden, memory, step_back = CELLS[self.cell][0](from_input, on_hidden @ states[-1], memory)
+            states.append(hidden)
+            steps_back.append(step_back)
+
+        def backward(d_states: np.ndarray) -> tuple:
+            d_inputs, d_on_input, d_on_hidden, d_bias = map(np.zeros_like, (inputs, on_input, on_hidden, bias))
+            d_hidden = d_memory = 0
+            for step in reversed(range(len(inputs))):
+                d_from_input, d_from_hidden, d_memory = steps_back[step](d_hidden + d_states[step], d_memory)
+                d_inputs[step], d_hidden = on_input.T @ d_from_input, on_hidden.T @ d_from_hidden
+                d_on_input += d_from_input @ inputs[step].T
+                d_on_hidden += d_from_hidden @ states[step].T
+                d_bias += d_from_input.sum(axis=1, keepdims=True)
+            return d_inputs, d_on_input, d_on_hidden, d_bias
+
+        return np.stack(states[1:]), backward

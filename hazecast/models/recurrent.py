@@ -1,0 +1,177 @@
+"""Training recurrent networks on the windows of all stations, by data-parallel weight averaging.
+
+An epoch is one ordinary Spark job: every task improves the current weights on its own share of the windows, and the
+results are averaged (McDonald, Hall and Mann, 2010). Tasks never talk to each other, so a lost one is simply run again.
+"""
+
+import logging
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass
+from functools import partial
+from math import ceil, inf
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hazecast.functions.numeric import clip, only_finite
+from hazecast.models import bundle, evaluation
+from hazecast.models.networks import CELLS, Network
+from hazecast.operators import batches
+from hazecast.operators.scaling import Scaler
+from hazecast.operators.sequences import STEPS, score_windows
+from hazecast.operators.splits import TEST, TRAIN, part
+from hazecast.schema import FEATURES, SPLIT, STATION, TARGET, TIME
+from hazecast.session import run_together, small_table
+from hazecast.sources import files
+
+log = logging.getLogger(__name__)
+
+_SEGMENT_TARGETS = 128
+# Averaging learns slowly from tiny shares and drifts apart on huge ones, so a task's windows stay within these numbers.
+_WINDOWS_PER_TASK = (3_000, 1_000_000)
+_SCORING_BATCH = 1024
+
+
+@dataclass(frozen=True)
+class Training:
+    """The rate halves whenever an epoch fails to improve the validation error, `patience` times in a row at most."""
+
+    units: Sequence[int] = (32, 16)
+    epochs: int = 20
+    patience: int = 5
+    batch_size: int = 128
+    rate: float = 0.01
+    seed: int = 42
+
+
+@dataclass(frozen=True)
+class RecurrentModel:
+    network: Network
+    weights: np.ndarray
+    scaler: Scaler
+
+    def score_scaled(self, scaled_rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """The `prediction`, in the label's unit and floored at 0, for every row that has a full window before it."""
+        scored = score_windows(scaled_rows, partial(_scores, self.network, self.weights), keep=keep)
+        return scored.select(STATION, TIME, *keep, clip(self.scaler.restore(TARGET, "score"), 0).alias("prediction"))
+
+    def predict(self, feature_rows: DataFrame) -> DataFrame:
+        """`score_scaled` for feature-table rows."""
+        return self.score_scaled(self.scaler.only(FEATURES).transform(only_finite(feature_rows, FEATURES, 0.0)))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        document = {"network": asdict(self.network), "scaler": self.scaler.to_document()}
+        files.write_json(spark, f"{folder}/model.json", {**document, "weights": self.weights.tolist()}, indent=None)
+        bundle.write_manifest(spark, folder, {"model": self.network.cell, "features": FEATURES, "steps": STEPS})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "RecurrentModel":
+        bundle.read_manifest(spark, folder)
+        saved = files.read_json(spark, f"{folder}/model.json")
+        return cls(Network(**saved["network"]), np.float32(saved["weights"]), Scaler.from_document(saved["scaler"]))
+
+
+def segments(split_rows: DataFrame) -> DataFrame:
+    """Pack the train and validation rows into short runs that overlap by one window, in random order.
+
+    Every window lies in exactly one run. Storing runs instead of windows takes a twentieth of the space.
+    """
+    homes = f"explode(sequence(row_no DIV {_SEGMENT_TARGETS}, (row_no + {STEPS}) DIV {_SEGMENT_TARGETS})) AS segment"
+    numbers = f"array({', '.join(f'float(`{name}`)' for name in (*FEATURES, TARGET))})"
+    placed = split_rows.where(F.col(SPLIT) != TEST).selectExpr(
+        STATION, f"{SPLIT} = '{TRAIN}' AS is_train", homes, f"struct(row_no, {numbers} AS numbers) AS step"
+    )
+    runs = placed.groupBy(STATION, "is_train", "segment").agg(
+        (F.count("*") - STEPS).alias("n_windows"), F.expr("flatten(sort_array(collect_list(step)).numbers) AS numbers")
+    )
+    (fewest, most), n_rows = _WINDOWS_PER_TASK, split_rows.count()
+    tasks = max(min(n_rows // fewest, split_rows.sparkSession.sparkContext.defaultParallelism), n_rows // most, 2)
+    ticket = F.xxhash64(STATION, "segment", "is_train")
+    return files.stage(runs.where("n_windows > 0").repartition(tasks, ticket).sortWithinPartitions(ticket))
+
+
+def _mini_batches(runs: pa.RecordBatch, size: int, random: np.random.Generator) -> Iterator[tuple]:
+    """The windows of some runs with their targets, shuffled."""
+    rows = runs["numbers"].flatten().to_numpy().reshape(-1, len(FEATURES) + 1)
+    run_of_window = np.repeat(np.arange(runs.num_rows), batches.vector(runs, "n_windows"))
+    targets = random.permutation(np.arange(len(run_of_window)) + STEPS * (run_of_window + 1))
+    for first in range(0, len(targets), size):
+        chosen = targets[first : first + size]
+        yield rows[chosen[:, None] + np.arange(-STEPS, 0), :-1], rows[chosen, -1]
+
+
+def _scores(network: Network, weights: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    chunks = np.array_split(windows, ceil(len(windows) / _SCORING_BATCH))
+    return np.concatenate([network.run(weights, chunk)[0] for chunk in chunks])
+
+
+def _local_epoch(
+    network: Network, state: np.ndarray, rate: float, size: int, seed: tuple, stream: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """One task's validation error of the incoming weights, and its Adam state after training, times its windows."""
+    random, squared_error, n_trained = np.random.default_rng(seed), 0.0, 0
+    weights, drift, noise, steps = state.copy()
+    for runs in stream:
+        is_train = batches.vector(runs, "is_train")
+        for windows, targets in _mini_batches(runs.filter(~is_train), _SCORING_BATCH, random):
+            squared_error += float(((network.run(state[0], windows)[0] - targets) ** 2).sum())
+        for windows, targets in _mini_batches(runs.filter(is_train), size, random):
+            scores, gradient_of = network.run(weights, windows)
+            gradient = gradient_of(2 * (scores - targets) / size)
+            steps, n_trained = steps + 1, n_trained + len(targets)
+            drift, noise = 0.9 * drift + 0.1 * gradient, 0.999 * noise + 0.001 * gradient**2
+            weights -= rate * drift / (1 - 0.9**steps) / (np.sqrt(noise / (1 - 0.999**steps)) + 1e-7)
+    totals = np.r_[squared_error, np.float64([weights, drift, noise, steps]).ravel() * n_trained]
+    yield pa.record_batch({"slot": np.arange(len(totals)), "total": totals})
+
+
+def fit_network(runs: DataFrame, cell: str, training: Training) -> tuple[Network, np.ndarray, list[float]]:
+    """The network, its weights with the least validation error, and that error (scaled RMSE) before each epoch."""
+    counts = dict(runs.groupBy("is_train").sum("n_windows").collect())
+    if len(counts) < 2:
+        raise ValueError(f"a recurrent model needs train and validation series of more than {STEPS} rows")
+
+    network, rate, errors = Network(cell, len(FEATURES), tuple(training.units)), training.rate, []
+    best = np.float32(network.initial_weights(training.seed))
+    state = np.stack([best, *np.zeros((3, len(best)), np.float32)])
+    for epoch in range(training.epochs + 1):
+        local = partial(_local_epoch, network, state, rate, training.batch_size, (training.seed, epoch))
+        sums = runs.mapInArrow(local, "slot bigint, total double").groupBy("slot").agg(F.sum("total").alias("total"))
+        totals = sums.toArrow().sort_by("slot")["total"].to_numpy()
+        error = float(totals[0] / counts[False]) ** 0.5
+        if error < min(errors, default=inf):
+            best = state[0]
+        else:
+            rate /= 2
+        errors.append(error)
+        if epoch - errors.index(min(errors)) == training.patience:
+            break
+        state = np.float32(totals[1:] / counts[True]).reshape(state.shape)
+    return network, best, errors
+
+
+def compare_cells(scaled_rows: DataFrame, scaler: Scaler, folder: str, training: Training = Training()) -> DataFrame:
+    """Train one network per kind of cell on min-max scaled, time-split rows, save it, and report its test errors.
+
+    `baseline_rmse` is that of always predicting the train mean.
+    """
+    spark, rows = scaled_rows.sparkSession, files.stage(scaled_rows.withColumn("actual", scaler.restore(TARGET, TARGET)))
+    runs, train_mean = segments(rows), part(rows, TRAIN).agg(F.avg("actual")).first()[0]
+
+    def evaluate(cell: str) -> tuple:
+        network, weights, errors = fit_network(runs, cell, training)
+        log.info("%s validation errors by epoch: %s", cell, errors)
+        RecurrentModel(network, weights, scaler).save(spark, f"{folder}/{cell}")
+        scored = RecurrentModel.load(spark, f"{folder}/{cell}").score_scaled(part(rows, TEST), ["actual"])
+        scored = files.stage(scored.withColumn("baseline", F.lit(train_mean)))
+        test, baseline = (evaluation.measure_column(scored, name, "actual") for name in ("prediction", "baseline"))
+        validation_rmse = min(errors) * scaler.only([TARGET]).scales[0].scale
+        return cell, len(errors) - 1, errors.index(min(errors)), validation_rmse, *test.values(), baseline["rmse"]
+
+    ddl = (
+        "model_name string, n_epochs int, best_epoch int, validation_rmse double, n_test bigint, rmse double, "
+        "mae double, r2 double, baseline_rmse double"
+    )
+    return small_table(spark, run_together(spark, evaluate, CELLS), ddl)

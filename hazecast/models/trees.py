@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.sources import files
@@ -29,6 +29,17 @@ _NODE = np.dtype(
 _DESCRIBED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
+class _ForestModel(RandomForestRegressionModel):
+    trees = None
+
+
+class ForestRegressor(RandomForestRegressor):
+    """MLlib's random forest, minus the Python wrapper for every tree, which can take longer to build than the tree."""
+
+    def _create_model(self, java_model) -> RandomForestRegressionModel:
+        return _ForestModel(java_model)
+
+
 @dataclass(frozen=True)
 class Trees:
     """A row goes `left` if its `feature` is at most the `threshold`. Both children of a leaf are the leaf itself."""

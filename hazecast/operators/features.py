@@ -14,7 +14,7 @@ from hazecast.operators.exponential import Exponential
 from hazecast.operators.gaps import EdgeFill
 from hazecast.operators.rolling import Rolling
 from hazecast.operators.series import BLOCK, Series
-from hazecast.schema import AQI, FEATURES, POLLUTANTS, SENSORS, STATION, TIME
+from hazecast.schema import AQI, CALENDAR, FEATURES, POLLUTANTS, SENSORS, STATION, TIME
 
 
 @dataclass(frozen=True)
@@ -144,7 +144,8 @@ def build(feature_rows: DataFrame, preset: Preset, labels: Sequence[str] = (), k
     values = only_finite(feature_rows.select(STATION, TIME, *measured), measured)
     series = Series.of(values, [TIME], max(preset.lags.history, preset.rolling.history))
     steps = [preset.rolling, preset.exponential] if preset.exponential.columns else [preset.rolling]
-    fill = EdgeFill([*(keep or preset.names), *labels])
+    wanted = [*(keep or preset.names), *labels]
+    fill = EdgeFill([name for name in wanted if name not in (*CALENDAR, *derived.CALENDAR_FEATURES)])
 
     def with_sql_features(seeds: DataFrame | None) -> Series:
         blocks = series.with_history() if seeds is None else series.with_history().with_seeds(seeds)
@@ -157,7 +158,7 @@ def build(feature_rows: DataFrame, preset: Preset, labels: Sequence[str] = (), k
         states = preset.exponential.seeds(series) if preset.exponential.columns else None
         neighbours = fill.seeds(with_sql_features(states), steps)
         seeds = neighbours if states is None else neighbours.join(states, [STATION, BLOCK])
-    return with_sql_features(seeds).scan([*steps, fill], [STATION, TIME, *fill.columns])
+    return with_sql_features(seeds).scan([*steps, fill], [STATION, TIME, *wanted])
 
 
 def packed(table: DataFrame, preset: Preset) -> DataFrame:

@@ -55,13 +55,16 @@ class Scaler:
     def features(self) -> list[str]:
         return [scale.feature for scale in self.scales]
 
+    def only(self, features: Sequence[str]) -> "Scaler":
+        return Scaler(tuple(scale for scale in self.scales if scale.feature in features))
+
     def transform(self, rows: DataFrame) -> DataFrame:
         formulas = {s.feature: f"(`{s.feature}` - {double_sql(s.center)}) / {double_sql(s.scale)}" for s in self.scales}
         return rows.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
 
     def restore(self, feature: str, scaled: Column | str) -> Column:
         """Map a scaled value, or a prediction of one, back to the feature's own unit."""
-        found = self.scales[self.features.index(feature)]
+        (found,) = self.only([feature]).scales
         return as_column(scaled) * found.scale + found.center
 
     def describe(self, spark: SparkSession) -> DataFrame:
