@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazecast.functions.numeric import double_sql
+from hazecast.functions.numeric import array_sql, double_sql
 
 
 class Band(NamedTuple):
@@ -21,9 +21,9 @@ class Band(NamedTuple):
     bottom: int
     top: int
 
-    def index_sql(self, column: str) -> str:
-        slope = (self.top - self.bottom) / (self.high - self.low)
-        return f"{double_sql(slope)} * (`{column}` - {double_sql(self.low)}) + {double_sql(self.bottom)}"
+    @property
+    def slope(self) -> float:
+        return (self.top - self.bottom) / (self.high - self.low)
 
 
 # The US EPA breakpoints of 2012 for fine and coarse dust.
@@ -55,14 +55,21 @@ ORDINAL_AQI = {1: 25.0, 2: 75.0, 3: 125.0, 4: 175.0, 5: 250.0}
 UNKNOWN_ORDINAL_AQI = 100.0
 
 
+def _index_sql(column: str, bands: Sequence[Band], closed: bool) -> str:
+    """Find the band, then look up its line. One branch per band would generate more code than the JVM compiles."""
+    cases = " ".join(f"WHEN `{column}` <= {double_sql(band.high)} THEN {number}" for number, band in enumerate(bands))
+    number = f"CASE {cases} ELSE {len(bands) if closed else len(bands) - 1} END"
+    slope, low, bottom = (
+        f"get({array_sql(getattr(band, part) for band in bands)}, {number})" for part in ("slope", "low", "bottom")
+    )
+    excess = f"(`{column}` - {low})"
+    return f"{slope} * {f'if({excess} >= 0, {excess}, NULL)' if closed else excess} + {bottom}"
+
+
 def sub_index(column: str, bands: Sequence[Band] = PM2_5_BANDS, rounded: bool = True) -> Column:
     """One pollutant's index on closed bands: null below, between and above them. Ties round to even."""
-    cases = " ".join(
-        f"WHEN `{column}` >= {double_sql(band.low)} AND `{column}` <= {double_sql(band.high)} "
-        f"THEN {band.index_sql(column)}"
-        for band in bands
-    )
-    return F.expr(f"rint(CASE {cases} END)" if rounded else f"CASE {cases} END")
+    index = F.expr(_index_sql(column, bands, closed=True))
+    return F.rint(index) if rounded else index
 
 
 def worst(indices: Sequence[Column | str]) -> Column:
@@ -77,8 +84,7 @@ def calculated_aqi(bands: Mapping[str, Sequence[Band]] = LABEL_BANDS, rounded: b
 
 def live_sub_index(column: str, bands: Sequence[Band]) -> Column:
     """One pollutant's unrounded index without gaps: the outer bands extend beyond the table. Null if not finite."""
-    cases = " ".join(f"WHEN `{column}` <= {double_sql(band.high)} THEN {band.index_sql(column)}" for band in bands[:-1])
-    return F.expr(f"if(abs(`{column}`) < double('inf'), CASE {cases} ELSE {bands[-1].index_sql(column)} END, NULL)")
+    return F.expr(f"if(abs(`{column}`) < double('inf'), {_index_sql(column, bands, closed=False)}, NULL)")
 
 
 def ordinal_aqi(column: str) -> Column:

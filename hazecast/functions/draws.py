@@ -3,6 +3,7 @@
 `rand` depends on how rows are partitioned, so a retried task could draw other numbers. Hashes cannot.
 """
 
+import math
 import random
 from collections.abc import Sequence
 
@@ -20,11 +21,14 @@ def uniform(ticket: Column) -> Column:
     return F.shiftrightunsigned(ticket, 11) / float(1 << 53)
 
 
-def gaussian_sql(ticket: str) -> str:
-    """SQL for a standard normal draw, by the Box-Muller transform of the two halves of a 64-bit number."""
-    high = f"(shiftrightunsigned({ticket}, 32) + 1D) / {1 << 32}D"
-    low = f"({ticket} & {(1 << 32) - 1}L) / {1 << 32}D"
-    return f"sqrt(-2D * ln({high})) * cos(2D * pi() * {low})"
+def gaussian_sql(ticket: str, number: int) -> str:
+    """SQL for the `number`-th independent standard normal draw of a `lottery` column.
+
+    The Box-Muller transform turns the two halves of one hash into two draws.
+    """
+    bits = f"xxhash64({ticket}, {number // 2})"
+    radius = f"sqrt(-2D * ln((shiftrightunsigned({bits}, 32) + 1D) * {2.0**-32}D))"
+    return f"{radius} * {'sin' if number % 2 else 'cos'}(({bits} & {2**32 - 1}L) * {math.tau / 2**32}D)"
 
 
 def parameter(seed: int, purpose: str, low: float, high: float) -> float:

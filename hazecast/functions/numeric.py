@@ -24,6 +24,15 @@ def double_sql(value: float | None) -> str:
     return f"({float(value)!r}D)" if math.isfinite(value) else f"double('{value}')"
 
 
+def array_sql(values: Iterable[float]) -> str:
+    return f"array({', '.join(map(double_sql, values))})"
+
+
+def packed_sql(names: Iterable[str]) -> str:
+    """SQL for the named columns as one array of doubles."""
+    return f"array({', '.join(f'double(`{name}`)' for name in names)})"
+
+
 def finite_sql(name: str, default: float | None = None) -> str:
     """SQL for the column as a double, with `default` in place of null, NaN and infinities."""
     return f"if(abs(double(`{name}`)) < double('inf'), double(`{name}`), {double_sql(default)})"
@@ -50,13 +59,3 @@ def round_half_even(value: Column | str, digits: int = 1) -> Column:
     scaled = as_column(value) * unit
     nearest_half = F.rint(scaled * 2) / 2
     return F.rint(F.when(F.abs(scaled - nearest_half) <= TIE_TOLERANCE * unit, nearest_half).otherwise(scaled)) / unit
-
-
-def count_at_or_below(sorted_values: Column, size: int, probe: Column) -> Column:
-    """How many of the `size` elements of a sorted array are at most `probe`, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(max(size, 1).bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda found, stride: F.when(F.get(sorted_values, found + stride - 1) <= probe, found + stride).otherwise(found),
-    )

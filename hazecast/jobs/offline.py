@@ -17,7 +17,7 @@ from hazecast.models import bundle, evaluation, forests, shapley
 from hazecast.models.examples import stage_examples, with_vectors
 from hazecast.models.linear import LinearModel
 from hazecast.models.trees import Trees
-from hazecast.operators import forecasting, splits
+from hazecast.operators import forecasting, selection, splits
 from hazecast.operators.cleaning import drop_incomplete
 from hazecast.operators.scaling import Scaler
 from hazecast.schema import AQI, FEATURES, ORDINAL, SEQ, SPLIT, STATION
@@ -42,7 +42,7 @@ def study_importance(cleaned: DataFrame, explanations_path: str, trees: int = 10
     examples = stage_examples(rows, FEATURES, [SEQ], [ORDINAL])
     forest = Trees.from_saved(spark, forests.fit_forest(examples, ORDINAL, trees), FEATURES)
     importance = shapley.shapley_importance(files.stage(shapley.explain(rows, forest, [SEQ]), explanations_path))
-    ranked = shapley.ranking(importance)
+    ranked = selection.ranked(importance)
     log.info("strongest features: %s; weakest: %s", ranked[:5], ranked[:-6:-1])
     compared = shapley.compare_importances(spark, forest.impurity_importance(), importance)
     return compared.select("feature", F.lit(examples.count()).cast("bigint").alias("n_rows"), *compared.columns[1:])
@@ -77,7 +77,7 @@ def predict_both_labels(cleaned: DataFrame, model_path: str, trees: int = 300, s
     scored = files.stage(model.transform(with_vectors(examples)).select(SEQ, STATION, SPLIT, *LABELS, *predicted))
     for label, prediction, forest in zip(LABELS, predicted, model.stages):
         errors = evaluation.measure_column(splits.part(scored, splits.TEST), prediction, label)
-        strongest = shapley.ranking(dict(zip(features, forest.featureImportances.toArray())))[:10]
+        strongest = selection.ranked(dict(zip(features, forest.featureImportances.toArray())))[:10]
         log.info("%s on the test rows: %s; most important features: %s", label, errors, strongest)
     return scored
 

@@ -44,7 +44,7 @@ def _check_times(cleaned: DataFrame) -> tuple[int, int]:
 
 
 def _merge(table: KeyedTable, cleaned: DataFrame, run_time: datetime, invalid: int) -> Published:
-    counts = table.merge(cleaning.to_feature_rows(cleaned, run_time))
+    counts = table.upsert(cleaning.to_feature_rows(cleaned, run_time))
     log.info("%s rows inserted, %s replaced, %s invalid", counts.inserted, counts.replaced, invalid)
     return Published(table.read(), counts.inserted, counts.replaced, invalid)
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.numeric import clip, double_sql
 from hazecast.models.linear import LinearModel
-from hazecast.operators.profiling import per_column
+from hazecast.operators.profiling import side_by_side
 from hazecast.operators.splits import TEST, VALIDATION, part
 from hazecast.schema import TARGET
 from hazecast.session import small_table
@@ -65,7 +65,7 @@ def measure_column(rows: DataFrame, prediction: str, label: str = TARGET) -> dic
 
 
 def _per_model(scored: DataFrame, models: Sequence[str], aggregates: dict[str, str]) -> dict[str, Row]:
-    return dict(zip(models, per_column(scored, [column_of(model) for model in models], aggregates).first()["columns"]))
+    return dict(zip(models, side_by_side(scored, [column_of(model) for model in models], aggregates).first()["columns"]))
 
 
 def measure(scored: DataFrame, models: Sequence[str]) -> dict[str, Row]:

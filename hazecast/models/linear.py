@@ -38,14 +38,19 @@ class LinearModel:
     preset: str = features.RAW
     label_range: tuple[float | None, float | None] = (None, None)
 
+    @property
+    def _offset(self) -> float:
+        """The score when every feature is 0."""
+        return self.intercept - sum(term.weight * term.center / term.scale for term in self.terms)
+
     def prediction(self, columns: Collection[str], missing_as_center: bool = False) -> Column:
         """The score on a table with `columns`. A feature that is absent or not finite counts as 0, or as its centre."""
         usable = set(features.names_of(self.preset)).intersection(columns)
-        parts = [double_sql(self.intercept)]
+        parts = [double_sql(self._offset)]
         for feature, _, center, scale, weight in self.terms:
             default = center if missing_as_center else 0.0
             value = finite_sql(feature, default) if feature in usable else double_sql(default)
-            parts.append(f"{double_sql(weight)} * ({value} - {double_sql(center)}) / {double_sql(scale)}")
+            parts.append(f"{double_sql(weight / scale)} * {value}")
         return F.expr(_balanced_sum(parts))
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
@@ -53,9 +58,8 @@ class LinearModel:
 
     def on_windows(self, columns: Sequence[str] = FEATURES, steps: int = STEPS) -> WindowModel:
         """A sequence model in the form that `score_windows` takes."""
-        weights, offset = np.zeros((steps, len(columns))), self.intercept
-        for feature, step, center, scale, weight in self.terms:
-            offset -= weight * center / scale
+        weights, offset = np.zeros((steps, len(columns))), self._offset
+        for feature, step, _, scale, weight in self.terms:
             if feature in columns and step in range(1, steps + 1):
                 weights[steps - step, columns.index(feature)] += weight / scale
         return lambda windows: offset + np.einsum("nsf,sf->n", windows, weights)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from hazecast.functions.numeric import finite_sql
 from hazecast.models.trees import Trees
 from hazecast.operators import batches
+from hazecast.operators.selection import ranked
 from hazecast.session import small_table, spread
 
 # Paths with up to this many features have so few pass/fail patterns that all of them are solved in advance.
@@ -110,17 +111,12 @@ def shapley_importance(explanations: DataFrame) -> dict[str, float]:
     return dict(explanations.groupBy("feature").agg(F.avg(F.abs("contribution"))).collect())
 
 
-def ranking(importance: Mapping[str, float]) -> list[str]:
-    """Features from the most important to the least; ties go by name."""
-    return sorted(importance, key=lambda name: (-importance[name], name))
-
-
 def compare_importances(spark: SparkSession, impurity: Mapping[str, float], shapley: Mapping[str, float]) -> DataFrame:
     """Both importances of every feature, with its rank under each."""
-    by_impurity = ranking(impurity)
+    by_impurity = ranked(impurity)
     records = [
         (name, impurity[name], shapley[name], by_impurity.index(name) + 1, rank)
-        for rank, name in enumerate(ranking(shapley), start=1)
+        for rank, name in enumerate(ranked(shapley), start=1)
     ]
     ddl = "feature string, impurity_importance double, shapley_importance double, impurity_rank int, shapley_rank int"
     return small_table(spark, records, ddl)

@@ -24,7 +24,7 @@ def seeds_at(batch: pa.RecordBatch, name: str, rows: np.ndarray, width: int) ->
     seeds = np.full((len(rows), width), np.nan)
     if name in batch.schema.names:
         lists = batch[name].take(rows)
-        present = lists.is_valid().to_numpy(zero_copy_only=False)
+        present = lists.value_lengths().fill_null(0).to_numpy() > 0
         seeds[present] = lists.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
     return seeds.T
 

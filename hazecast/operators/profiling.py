@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.functions.numeric import only_finite
+from hazecast.functions.numeric import only_finite, packed_sql
 from hazecast.operators.series import Series
-from hazecast.schema import STATION
+from hazecast.operators.skew import gathered
+from hazecast.schema import SEQ, STATION
+from hazecast.session import small_table
 from hazecast.sources.files import stage
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
@@ -16,58 +18,62 @@ QUANTILE_ACCURACY = 500
 DISTINCT_SKETCH_BITS = 12
 
 
-def per_column(
-    rows: DataFrame, columns: Sequence[str], aggregates: dict[str, str], by: Sequence[str] = (), label: str = "column_name"
-) -> DataFrame:
-    """Apply SQL `aggregates`, in which `{c}` stands for the column, to all columns in one pass.
+def cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per finite `value` of the columns, with its `column_no` from 0.
 
-    The result has one row per group, whose array `columns` holds one struct per column. Aggregating side by side and
-    reshaping afterwards is far cheaper than multiplying the input rows by the number of columns.
+    Grouped by column, this compiles to one small loop that aggregates before the shuffle. Hundreds of aggregates side
+    by side would exceed the limits of whole-stage code generation and run many times slower.
     """
-    structs = [
-        f"struct('{name}' AS {label}, {', '.join(f'{sql} AS {alias}' for alias, sql in aggregates.items())})".format(
-            c=f"`{name}`"
-        )
-        for name in columns
-    ]
-    return rows.groupBy(*by).agg(F.expr(f"array({', '.join(structs)}) AS columns"))
+    values = rows.selectExpr(*keep, f"posexplode({packed_sql(columns)}) AS (column_no, value)")
+    return values.where("abs(value) < double('inf')")
 
 
-def exact_quantiles(rows: DataFrame, columns: Sequence[str], quantiles: dict[str, float]) -> DataFrame:
-    """Linearly interpolated quantiles of every column with values, by `column_no`.
+def side_by_side(rows: DataFrame, columns: Sequence[str], aggregates: dict[str, str], by: Sequence[str] = ()) -> DataFrame:
+    """Apply a few SQL `aggregates`, in which `{c}` stands for the column, to all columns without reshaping the rows.
 
-    The built-in `percentile` gathers all distinct values in one task. Here they are counted, ranked as a `Series`, and
-    only the values at the wanted positions are kept.
+    The result has one row per group, whose array `columns` holds one struct per column.
     """
-    cells = rows.select(F.posexplode(F.array(*columns)).alias("column_no", "value")).where("value IS NOT NULL")
-    counts = stage(cells.groupBy("column_no", "value").agg(F.count("*").alias("copies")))
-    ranked = Series.of(counts, ["value"], key="column_no").numbered("below", "total", weight="copies").result()
-    results = []
-    for name, share in quantiles.items():
-        position = f"{share}D * (total - 1)"
-        low, high = (f"max(value) FILTER (WHERE below <= {cut}({position}))" for cut in ("floor", "ceil"))
-        results.append(F.expr(f"{low} + ({high} - {low}) * max({position} - floor({position})) AS {name}"))
-    return ranked.groupBy("column_no").agg(*results)
+    named = ", ".join(f"{sql} AS {alias}" for alias, sql in aggregates.items())
+    structs = [f"struct('{name}' AS column_name, {named.format(c=f'`{name}`')})" for name in columns]
+    return rows.groupBy(*by).agg(F.expr(f"array({', '.join(structs)}) AS columns"))
+
+
+def _quantile(share: float) -> str:
+    position = f"{share}D * (total - 1)"
+    low, high = (f"max(value) FILTER (WHERE below <= {cut}({position}))" for cut in ("floor", "ceil"))
+    return f"{low} + ({high} - {low}) * max({position} - floor({position}))"
 
 
 def profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Counts, mean, sample deviation, range and exact quartiles of every column's finite values."""
-    values = only_finite(rows, columns)
+    """Counts, mean, sample deviation, range and exact, interpolated quartiles of every column's finite values.
+
+    The built-in `percentile` gathers all distinct values in one task. Here they are counted in one pass over the table
+    and ranked as a `Series`, and every statistic follows from the ranked counts.
+    """
+    counts = stage(cells(rows, columns).groupBy("column_no", "value").agg(F.count("*").alias("copies")))
+    ranked = Series.of(counts, ["value"], key="column_no").numbered("below", "total", weight="copies").result()
+    means = counts.groupBy("column_no").agg(F.expr("sum(value * copies) / sum(copies) AS center"))
     statistics = {
-        "n_rows": "count(*)",
-        "n_values": "count({c})",
-        "mean": "avg({c})",
-        "sd": "stddev_samp({c})",
-        "min_value": "min({c})",
-        "max_value": "max({c})",
+        "mean": "max(center)",
+        "sd": "sqrt(try_divide(if(count(*) > 1, sum(copies * pow(value - center, 2)), 0), max(total) - 1))",
+        "min_value": "min(value)",
+        **{name: _quantile(share) for name, share in QUARTILES.items()},
+        "max_value": "max(value)",
     }
-    summary = per_column(values, columns, statistics).select(F.posexplode("columns").alias("column_no", "summary"))
-    joined = summary.select("column_no", "summary.*").join(exact_quantiles(values, columns, QUARTILES), "column_no", "left")
-    return joined.select("column_name", "n_rows", "n_values", "mean", "sd", "min_value", *QUARTILES, "max_value")
+    found = ranked.join(F.broadcast(means), "column_no").groupBy("column_no")
+    found = found.agg(F.max("total").alias("total"), *[F.expr(f"{sql} AS {name}") for name, sql in statistics.items()])
+    names = small_table(rows.sparkSession, enumerate(columns), "column_no int, column_name string")
+    return names.join(found, "column_no", "left").selectExpr(
+        "column_name", f"{rows.count()}L AS n_rows", "coalesce(total, 0) AS n_values", *statistics
+    )
 
 
 def sketch_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per station and column: exact count and range, with quartiles and distinct count from mergeable sketches."""
+    """Per station and column: exact count and range, with quartiles and distinct count from mergeable sketches.
+
+    In a log ordered by arrival, every split holds a few rows of very many stations, and their sketches would be larger
+    than the rows. So the rows are gathered by station first.
+    """
     statistics = {
         "n_values": "count({c})",
         "n_distinct": "hll_sketch_estimate(hll_sketch_agg(nvl2({c}, xxhash64({c} + 0D), NULL), "
@@ -76,7 +82,8 @@ def sketch_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         "quartiles": f"percentile_approx({{c}}, array{tuple(QUARTILES.values())}, {QUANTILE_ACCURACY})",
         "max_value": "max({c})",
     }
-    summary = per_column(only_finite(rows, columns), columns, statistics, by=[STATION])
+    values = only_finite(gathered(rows, [STATION], [SEQ]), columns)
+    summary = side_by_side(values, columns, statistics, by=[STATION])
     quartiles = [f"quartiles[{position}] AS {name}" for position, name in enumerate(QUARTILES)]
     return summary.select(STATION, F.inline("columns")).selectExpr(
         STATION, "column_name", "n_values", "n_distinct", "min_value", *quartiles, "max_value"

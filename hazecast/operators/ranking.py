@@ -7,10 +7,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions import draws
-from hazecast.functions.numeric import count_at_or_below, double_sql
+from hazecast.operators.buckets import with_bucket
 from hazecast.operators.series import Series
+from hazecast.operators.skew import shuffle_partitions
 from hazecast.schema import STATION
 
+_BUCKET = "_bucket"
+
 
 def _end_rows(rows: DataFrame, order: Sequence[str], n: int, keys: Sequence[str], last: bool) -> DataFrame:
     # Up to this limit Spark trims every group before the shuffle. Beyond it a plain window would take whole groups.
@@ -37,32 +40,32 @@ def top_k(rows: DataFrame, score: str, k: int, name: str = "feature", ascending:
 
 
 def _bucket_count(rows: DataFrame) -> int:
-    return 8 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return 8 * shuffle_partitions(rows.sparkSession)
 
 
-def _number_buckets(rows: DataFrame, bucket: Column, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
+def _number_buckets(rows: DataFrame, order: Sequence[Column | str], name: str) -> tuple[DataFrame, int]:
     """Number a table whose order is cut into consecutive buckets, so that only the buckets' sizes are gathered."""
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    offsets = list(accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0))
-    offset = F.expr(f"array({', '.join(f'{value}L' for value in offsets)})[_bucket]")
-    within = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)) - 1
-    return rows.withColumn("_bucket", bucket).withColumn(name, offset + within).drop("_bucket"), sum(sizes.values())
+    sizes = dict(rows.groupBy(_BUCKET).count().collect())
+    offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    offset = F.expr(f"array({', '.join(f'{value}L' for value in offsets)})[{_BUCKET}]")
+    within = F.row_number().over(Window.partitionBy(_BUCKET).orderBy(*order)) - 1
+    return rows.withColumn(name, offset + within).drop(_BUCKET), sum(sizes.values())
 
 
 def number_in_order(rows: DataFrame, column: str, name: str) -> tuple[DataFrame, int]:
     """Number all rows from 0 by a unique numeric column. Also returns how many there are."""
     buckets = _bucket_count(rows)
-    cuts = rows.approxQuantile(column, [i / buckets for i in range(1, buckets)], 0.25 / buckets) or [0.0]
-    cut_points = F.expr(f"array({', '.join(map(double_sql, cuts))})")
-    return _number_buckets(rows, count_at_or_below(cut_points, len(cuts), F.col(column).cast("double")), [column], name)
+    cuts = rows.approxQuantile(column, [i / buckets for i in range(1, buckets)], 0.25 / buckets)
+    bucketed = with_bucket(rows, _BUCKET, F.col(column).cast("double"), [repr(cut) for cut in cuts])
+    return _number_buckets(bucketed, [column], name)
 
 
 def shuffle_rows(
     rows: DataFrame, identity: Sequence[str], name: str, seed: int = 42, purpose: str = "shuffle"
 ) -> tuple[DataFrame, int]:
     """Number all rows from 0 in a random order that depends only on the seed. Also returns how many there are."""
-    ticket = draws.lottery(seed, purpose, identity)
-    return _number_buckets(rows, (draws.uniform(ticket) * _bucket_count(rows)).cast("int"), [draws.uniform(ticket), *identity], name)
+    draw = draws.uniform(draws.lottery(seed, purpose, identity))
+    return _number_buckets(rows.withColumn(_BUCKET, (draw * _bucket_count(rows)).cast("int")), [draw, *identity], name)
 
 
 def sample_exact(rows: DataFrame, n: int, identity: Sequence[str], seed: int = 42) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hazecast.functions.numeric import as_column, double_sql
 from hazecast.operators.moments import Moments
-from hazecast.operators.profiling import per_column
+from hazecast.operators.profiling import cells
 from hazecast.session import small_table
 from hazecast.sources import files
 
@@ -33,12 +33,12 @@ class Scaler:
     @classmethod
     def standard(cls, rows: DataFrame, columns: Sequence[str]) -> "Scaler":
         """Fit to mean 0 and population deviation 1. Nulls are skipped, and a constant column is only centred."""
-        return cls._fit(rows, columns, "if(min({c}) = max({c}), min({c}), avg({c}))", "stddev_pop({c})")
+        return cls._fit(rows, columns, "if(min(value) = max(value), min(value), avg(value))", "stddev_pop(value)")
 
     @classmethod
     def min_max(cls, rows: DataFrame, columns: Sequence[str]) -> "Scaler":
         """Fit to the range 0 to 1. Other rows may fall outside it, and a constant column maps to 0."""
-        return cls._fit(rows, columns, "min({c})", "max({c}) - min({c})")
+        return cls._fit(rows, columns, "min(value)", "max(value) - min(value)")
 
     @classmethod
     def from_moments(cls, moments: Moments, columns: Sequence[str]) -> "Scaler":
@@ -48,8 +48,9 @@ class Scaler:
 
     @classmethod
     def _fit(cls, rows: DataFrame, columns: Sequence[str], center: str, scale: str) -> "Scaler":
-        statistics = {"n_values": "count({c})", "center": center, "scale": f"if(min({{c}}) = max({{c}}), 1D, {scale})"}
-        return cls(tuple(Scale(*found) for found in per_column(rows, columns, statistics).first()["columns"]))
+        aggregates = ["count(*)", center, f"if(min(value) = max(value), 1D, {scale})"]
+        found = {no: rest for no, *rest in cells(rows, columns).groupBy("column_no").agg(*map(F.expr, aggregates)).collect()}
+        return cls(tuple(Scale(name, *found.get(no, (0, None, None))) for no, name in enumerate(columns)))
 
     @property
     def features(self) -> list[str]:

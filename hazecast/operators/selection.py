@@ -1,7 +1,7 @@
 """Choosing a target and features: leakage rules, correlations and pruning."""
 
 import warnings
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 from typing import NamedTuple
 
@@ -14,7 +14,7 @@ from hazecast.functions.numeric import finite, only_finite
 from hazecast.operators.cleaning import drop_incomplete
 from hazecast.operators.gaps import POSITION
 from hazecast.operators.moments import Moments
-from hazecast.operators.profiling import per_column
+from hazecast.operators.profiling import cells
 from hazecast.schema import AQI, FEATURES, ORDINAL, SEQ, STATION, TARGET, TIME
 from hazecast.session import small_table
 
@@ -62,22 +62,24 @@ def training_matrix(feature_rows: DataFrame, label: str | None = None) -> DataFr
     return only_finite(with_target(feature_rows, label), features, 0.0).select(STATION, TIME, *features, TARGET)
 
 
+def ranked(strength: Mapping[str, float]) -> list[str]:
+    """Features from the strongest to the weakest; ties go by name."""
+    return sorted(strength, key=lambda name: (-strength[name], name))
+
+
 def target_correlations(rows: DataFrame, features: Sequence[str], label: str = AQI) -> DataFrame:
     """Rank features by their absolute correlation with the label, each over the rows where both are finite."""
-    paired_label = f"nvl2({{c}}, {label}, NULL)"
-    varies = f"min({{c}}) < max({{c}}) AND min({paired_label}) < max({paired_label})"
     # `corr` raises on a constant column, and only the ranges can tell one for certain.
-    strength = f"abs(try_divide(regr_sxy({label}, {{c}}), sqrt(regr_sxx({label}, {{c}}) * regr_syy({label}, {{c}}))))"
-    statistics = {"n_pairs": "count({c})", "abs_corr": f"if({varies}, least({strength}, 1D), NULL)"}
-    summary = per_column(only_finite(drop_incomplete(rows, [label]), features), features, statistics, label="feature")
-    keyed = "transform(columns, c -> struct(-coalesce(c.abs_corr, -1), c.feature, c AS found))"
-    return summary.selectExpr("columns", f"posexplode(sort_array({keyed}))").selectExpr(
-        "col.found.*",
-        "pos + 1 AS corr_rank",
-        "pos < 10 AS in_top_ten",
-        "size(filter(columns, c -> c.abs_corr > 0.1D)) AS n_above_0_1",
-        "size(filter(columns, c -> c.abs_corr > 0.3D)) AS n_above_0_3",
-    )
+    varies = f"min(value) < max(value) AND min({label}) < max({label})"
+    strength = f"abs(try_divide(covar_pop(value, {label}), stddev_pop(value) * stddev_pop({label})))"
+    pairs = cells(drop_incomplete(rows, [label]), features, [label]).groupBy("column_no")
+    measured = pairs.agg(F.count("*"), F.expr(f"if({varies}, least({strength}, 1D), NULL)")).collect()
+    found = dict.fromkeys(features, (0, None)) | {features[no]: (count, value) for no, count, value in measured}
+    strengths = {name: -1.0 if value is None else value for name, (_, value) in found.items()}
+    n_above = [sum(value > limit for value in strengths.values()) for limit in (0.1, 0.3)]
+    records = [(name, *found[name], rank, rank <= 10, *n_above) for rank, name in enumerate(ranked(strengths), start=1)]
+    ddl = "feature string, n_pairs bigint, abs_corr double, corr_rank int, in_top_ten boolean"
+    return small_table(rows.sparkSession, records, f"{ddl}, n_above_0_1 int, n_above_0_3 int")
 
 
 def correlation_pairs(rows: DataFrame, features: Sequence[str]) -> DataFrame:

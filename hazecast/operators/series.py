@@ -12,11 +12,12 @@ from dataclasses import dataclass, replace
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from hazecast.functions.numeric import count_at_or_below
+from hazecast.functions.numeric import packed_sql
 from hazecast.operators import batches
 from hazecast.operators.batches import BORROWED, DEPTH
+from hazecast.operators.buckets import as_cut, with_bucket
 from hazecast.operators.skew import block_rows, heavy_keys, one_of
 from hazecast.schema import STATION
 
@@ -24,7 +25,6 @@ BLOCK = "_block"
 # Blocks grow beyond `block_rows` rather than exceed this number, which bounds the cut points and block summaries.
 MAX_BLOCKS = 100_000
 _SAMPLES_PER_BLOCK = 32
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
@@ -47,7 +47,10 @@ class Series:
     def ordered_by(self, order: Sequence[str]) -> "Series":
         """The same rows in another order."""
         series = replace(self, order=tuple(order))
-        return series.with_columns({BLOCK: series._block_number() if self.is_split else F.lit(0)})
+        if not self.is_split:
+            return series.with_columns({BLOCK: F.lit(0)})
+        place = F.when(self.is_long(), F.struct(self.key, *order))
+        return replace(series, rows=with_bucket(self.rows, BLOCK, place, series._cut_points()))
 
     @property
     def is_split(self) -> bool:
@@ -119,8 +122,11 @@ class Series:
         return replace(self, rows=self.rows.where(f"NOT {BORROWED}"))
 
     def with_seeds(self, seeds: DataFrame) -> "Series":
-        """Open each block with a borrowed row that holds the block's row of `seeds` and is otherwise null."""
-        return replace(self, rows=self.rows.unionByName(seeds.withColumn(BORROWED, F.lit(True)), True))
+        """Open each block with a borrowed row that holds the block's arrays from `seeds` and is otherwise null."""
+        # Other rows get empty arrays, because Spark's Arrow writer is quadratic in a run of null ones.
+        blank = self.with_columns({name: "array()" for name in seeds.columns if name not in (self.key, BLOCK)})
+        opening = seeds.withColumn(BORROWED, F.lit(True))
+        return blank.map(lambda rows: rows.unionByName(opening, allowMissingColumns=True))
 
     def scan(self, steps: Sequence[Step], columns: Sequence[str]) -> DataFrame:
         """Stream the blocks, in order, through Arrow `steps` and return `columns`, of which the new ones are doubles.
@@ -142,7 +148,7 @@ class Series:
     def scan_edges(self, steps: Sequence[Step], columns: Sequence[str]) -> DataFrame:
         """Per block of the long series, the arrays of `columns` in the `first` and the `last` row after `steps`."""
         edges = self.only_long().scan([*steps, batches.block_edges], [self.key, BLOCK, DEPTH, *columns])
-        packed = edges.selectExpr(self.key, BLOCK, DEPTH, f"array({', '.join(f'`{c}`' for c in columns)}) AS values")
+        packed = edges.selectExpr(self.key, BLOCK, DEPTH, f"{packed_sql(columns)} AS values")
         return packed.groupBy(self.key, BLOCK).agg(
             F.min_by("values", DEPTH).alias("first"), F.max_by("values", DEPTH).alias("last")
         )
@@ -167,16 +173,13 @@ class Series:
         order = f"{BLOCK} DESC" if backward else BLOCK
         return f"OVER (PARTITION BY {self.key} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
-    def _block_number(self) -> Column:
+    def _cut_points(self) -> list[str]:
         """Place cut points on sampled rows, as range partitioning does. They decide block sizes, never results."""
         size = max(block_rows(self.rows.sparkSession), sum(self.long_keys.values()) // MAX_BLOCKS)
         # A block holds at least its own sampled rows, so one block always covers the history of the next.
         per_block = max(self.history, min(size, _SAMPLES_PER_BLOCK))
-        place = F.struct(self.key, *self.order)
         samples = self.only_long().rows.select(self.key, *self.order).sample(min(1.0, per_block / size), seed=0)
         before = F.row_number().over(Window.partitionBy(self.key).orderBy(*self.order)) - 1
         numbered = samples.withColumn(BLOCK, F.floor(before / per_block)).where(F.col(BLOCK) > 0)
-        cuts = numbered.groupBy(self.key, BLOCK).agg(F.min(place).alias("cut"))
-        count, text = cuts.agg(F.count("*"), F.to_json(F.sort_array(F.collect_list("cut")), _EXACT_TIMES)).first()
-        cut_points = F.from_json(F.lit(text), ArrayType(samples.schema), _EXACT_TIMES)
-        return F.when(self.is_long(), count_at_or_below(cut_points, count, place)).otherwise(0)
+        cuts = numbered.groupBy(self.key, BLOCK).agg(F.min(F.struct(self.key, *self.order)).alias("cut"))
+        return [cut for _, _, cut in sorted(cuts.select(self.key, BLOCK, as_cut(F.col("cut"))).collect())]

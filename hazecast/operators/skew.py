@@ -1,4 +1,4 @@
-"""Finding keys that hold too many rows for one task, and joining on them."""
+"""Finding keys that hold too many rows for one task, and spreading them over several."""
 
 from collections.abc import Sequence
 
@@ -9,6 +9,7 @@ BLOCK_ROWS_SETTING = "spark.hazecast.blockRows"
 DEFAULT_BLOCK_ROWS = 50_000
 # A key outside the heaviest 10,000 holds at most a ten-thousandth of its table.
 MAX_HEAVY_KEYS = 10_000
+_SALT = "_salt"
 
 
 def block_rows(spark: SparkSession) -> int:
@@ -16,6 +17,10 @@ def block_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def heavy_keys(rows: DataFrame, key: Column | str) -> dict[int, int]:
     """Row counts of the keys with more than `block_rows` rows. Only the key is read, and it is counted map-side."""
     counts = rows.groupBy(key).count().where(F.col("count") > block_rows(rows.sparkSession))
@@ -26,6 +31,23 @@ def one_of(expression: str, numbers: Sequence[int]) -> Column:
     return F.expr(f"{expression} IN ({', '.join(f'{number}L' for number in numbers)})")
 
 
+def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Into how many parts a key has to be split, as a power of two; None if no key is heavy."""
+    spark, key_hash = rows.sparkSession, f"xxhash64({', '.join(keys)})"
+    size, most = block_rows(spark), 2 * shuffle_partitions(spark)
+    by_salts = {}
+    for heavy, count in heavy_keys(rows, F.expr(key_hash)).items():
+        by_salts.setdefault(2 ** min(count // size, most).bit_length(), []).append(heavy)
+    cases = [F.when(one_of(key_hash, hashes), salts) for salts, hashes in by_salts.items()]
+    return F.coalesce(*cases, F.lit(1)) if cases else None
+
+
+def gathered(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> DataFrame:
+    """Bring each key's rows into one partition or, for a heavy key, into a few, by a hash of their `identity`."""
+    salts = _salt_count(rows, keys)
+    return rows.repartition(*keys) if salts is None else rows.repartition(*keys, F.pmod(F.hash(*identity), salts))
+
+
 def salted_join(
     rows: DataFrame,
     facts: DataFrame,
@@ -37,20 +59,17 @@ def salted_join(
     """An inner or left join of many `rows` per key with few `facts` per key.
 
     The rows of a heavy key are scattered by a hash of their `identity`, and only that key's facts are copied to meet
-    them. Adaptive execution cannot do this when the facts come straight from an aggregation on the same key.
+    them. Adaptive execution cannot do this when the facts come straight from an aggregation on the same key. A caller
+    who knows that no key is heavy passes no `identity`, which saves the count.
     """
-    key_hash = f"xxhash64({', '.join(keys)})"
-    heavy = heavy_keys(rows, F.expr(key_hash)) if identity else {}
-    keys = list(keys)
-    if heavy:
-        spark = rows.sparkSession
-        salts = min(max(heavy.values()) // block_rows(spark) + 1, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
-        n_salts = F.when(one_of(key_hash, list(heavy)), salts).otherwise(1)
-        rows = rows.withColumn("_salt", F.pmod(F.hash(*identity), n_salts))
-        facts = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-        keys.append("_salt")
+    facts = facts.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    salts = _salt_count(rows, keys) if identity else None
+    if salts is not None:
+        rows = rows.withColumn(_SALT, F.pmod(F.hash(*identity), salts))
+        facts = facts.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        keys = [*keys, _SALT]
 
     fact_keys = {key: f"_fact_{key}" for key in keys}
     matches = [F.col(key) == F.col(fact_key) for key, fact_key in fact_keys.items()]
-    joined = rows.join(facts.withColumnsRenamed(fact_keys), matches if condition is None else [*matches, condition], how)
-    return joined.drop("_salt", *fact_keys.values())
+    matches += [] if condition is None else [condition]
+    return rows.join(facts.withColumnsRenamed(fact_keys), matches, how).drop(_SALT, *fact_keys.values())

@@ -110,7 +110,8 @@ def guarded_split(rows: DataFrame, seed: int = 42) -> tuple[DataFrame, Trim]:
     """
     series = Series.of(rows, [TIME], history=1)
     flags = stage(_order_check(series).where("needs_shuffle").select(STATION, "needs_shuffle"))
-    flagged = series.map(lambda all_rows: salted_join(all_rows, flags, [STATION], [TIME] * series.is_split, "left"))
+    identity = [TIME] if series.is_split else []
+    flagged = series.map(lambda all_rows: salted_join(all_rows, flags, [STATION], identity, "left"))
     ticket = F.when(F.col("shuffled"), draws.lottery(seed, "split", [STATION, TIME])).otherwise(0)
     for shuffled in ("needs_shuffle IS NOT NULL", "true"):
         ticketed = flagged.with_columns({"shuffled": shuffled}).with_columns({"ticket": ticket})

@@ -20,7 +20,7 @@ def profile_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-pass profile of every station's measures, from sketches."""
-    return profiling.sketch_profile(spread(load(spark, data_dir, "observations"), SEQ), MEASURES)
+    return profiling.sketch_profile(load(spark, data_dir, "observations"), MEASURES)
 
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,12 +15,14 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 MAX_CONCURRENT_JOBS = 5
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
@@ -36,10 +38,15 @@ def run_together(spark: SparkSession, work: Callable[[Any], Any], items: Iterabl
         return [job.result() for job in running]
 
 
-def spread(rows: DataFrame, *identity: str) -> DataFrame:
-    """Use every core for costly per-row work on a table with few files. Larger tables are not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *identity) if len(rows.inputFiles()) * 2 <= cores else rows
+def is_small(rows: DataFrame) -> bool:
+    """Whether, by the optimizer's estimate, a scan of `rows` would have fewer tasks than there are cores."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size < rows.sparkSession.sparkContext.defaultParallelism * _SMALLEST_SPLIT_BYTES
+
+
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Use every core for costly per-row work on a small table. Larger tables are not shuffled."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns) if is_small(rows) else rows
 
 
 def small_table(spark: SparkSession, records: Iterable[Sequence], ddl: str) -> DataFrame:

@@ -22,8 +22,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def existing(spark: SparkSession, paths: Sequence[str]) -> list[str]:
-    return [path for path in paths if exists(spark, path)]
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
 
 
 def first_existing(spark: SparkSession, paths: Sequence[str], what: str) -> str:

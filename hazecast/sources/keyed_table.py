@@ -1,20 +1,20 @@
 """Upserts on partitioned Parquet, by rewriting only the partitions that change."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.schema import STATION
-from hazecast.session import small_table
+from hazecast.session import is_small, small_table, spread
 from hazecast.sources import files
 
 STATION_SHARDS = 4
 
 
-@dataclass(frozen=True)
-class MergeCounts:
+class UpsertCounts(NamedTuple):
     inserted: int
     replaced: int
 
@@ -39,8 +39,8 @@ class KeyedTable:
         return cls(spark, path, ddl, keys, "event_date", "date", day)
 
     @classmethod
-    def by_station(cls, spark: SparkSession, path: str, ddl: str, keys: tuple[str, ...] = (STATION,)) -> "KeyedTable":
-        return cls(spark, path, ddl, keys, "shard", "int", F.pmod(F.hash(STATION), F.lit(STATION_SHARDS)))
+    def by_station(cls, spark: SparkSession, path: str, ddl: str) -> "KeyedTable":
+        return cls(spark, path, ddl, (STATION,), "shard", "int", F.pmod(F.xxhash64(STATION), F.lit(STATION_SHARDS)))
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
@@ -62,62 +62,74 @@ class KeyedTable:
         rows = self.spark.read.schema(f"{self.ddl}, {self.partition} {self.partition_type}").parquet(self.path)
         return (rows if partitions is None else rows.where(partitions)).drop(self.partition)
 
-    def read_partitions(self, values: Iterable) -> DataFrame:
-        """The rows of the given partitions. The table's other folders are not even listed."""
-        folders = self._folders(values)
-        return self.spark.read.schema(self.ddl).parquet(*folders) if folders else small_table(self.spark, [], self.ddl)
+    def read_partitions(self, values: Collection) -> DataFrame:
+        """The rows of the given partitions. The files of the others are not even listed."""
+        if not files.any_match(self.spark, self._pattern(values)):
+            return small_table(self.spark, [], self.ddl)
+        return self._read_files(self._pattern(values))
 
-    def merge(
-        self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None
-    ) -> MergeCounts:
-        """Insert `incoming`, which holds each key once, replacing the stored rows of the same keys.
+    def merge(self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> int:
+        """Insert `incoming`, which holds each key once, in place of the stored rows of its keys. Returns its size.
 
-        `combine(stored, incoming)` can decide the new content of the touched partitions instead.
+        `combine(stored, incoming)` can decide the new content of the touched partitions instead, if they have any.
 
         Parquet cannot swap several partitions at once. So the merged rows are first saved beside the table and noted
         as pending; if the job stops during the swap, the next merge finishes it and no stored row is lost.
         """
         files.first_existing(self.spark, [self.path], "table")
         self.finish_pending_merge()
-        with files.working_folder(self.spark, "merge", self._pending_folder) as folder:
-            incoming = files.stage(incoming, f"{folder}/incoming")
+        with files.working_folder(self.spark, "merge", self._merges) as folder:
+            incoming.write.parquet(f"{folder}/incoming")
+            incoming = self._read_files(f"{folder}/incoming")
             touched = dict(incoming.groupBy(self.partition_value).count().collect())
-            n_incoming = sum(touched.values())
-            if not self._folders(touched):
+            if files.any_match(self.spark, self._pattern(touched)):
+                merged = (combine or self._prefer_incoming)(self._read_files(self._pattern(touched)), incoming)
+                merged.write.parquet(f"{folder}/merged")
+                files.write_text(self.spark, self._pending_note, folder.rsplit("/", 1)[1])
+                self.finish_pending_merge()
+            elif touched:
                 self._replace_partitions(incoming)
-                return MergeCounts(n_incoming, 0)
+        return sum(touched.values())
+
+    def upsert(self, incoming: DataFrame) -> UpsertCounts:
+        """`merge`, also counting how many keys were new."""
+        replaced = 0
 
-            stored = self.read_partitions(touched)
-            merged = files.stage((combine or self._prefer_incoming)(stored, incoming), f"{folder}/rows")
-            inserted = merged.count() - stored.count()
-            files.write_text(self.spark, self._pending_note, folder.rsplit("/", 1)[1])
-            self.finish_pending_merge()
-            return MergeCounts(inserted, n_incoming - inserted)
+        def count_and_combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            nonlocal replaced
+            replaced = stored.join(new, list(self.keys), "left_semi").count()
+            return self._prefer_incoming(stored, new)
+
+        merged = self.merge(incoming, count_and_combine)
+        return UpsertCounts(merged - replaced, replaced)
 
     def finish_pending_merge(self) -> None:
         """Swap in the partitions of a merge that was saved but not completed, if there is one."""
         pending = files.read_text(self.spark, self._pending_note)
         if pending:
-            self._replace_partitions(self.spark.read.schema(self.ddl).parquet(f"{self._pending_folder}/{pending}/rows"))
+            self._replace_partitions(self._read_files(f"{self._merges}/{pending}/merged"))
             files.write_text(self.spark, self._pending_note, "")
 
     @property
-    def _pending_folder(self) -> str:
+    def _merges(self) -> str:
         return f"{self.path}/_merges"
 
     @property
     def _pending_note(self) -> str:
-        return f"{self._pending_folder}/pending"
+        return f"{self._merges}/pending"
+
+    def _pattern(self, values: Collection) -> str:
+        return f"{self.path}/{self.partition}={{{','.join(map(str, values))}}}"
 
-    def _folders(self, values: Iterable) -> list[str]:
-        folders = [f"{self.path}/{self.partition}={value}" for value in values]
-        return files.existing(self.spark, folders)
+    def _read_files(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self.ddl).parquet(path)
 
     def _prefer_incoming(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return stored.join(incoming, list(self.keys), "left_anti").unionByName(incoming)
+        return stored.join(incoming, list(self.keys), "left_anti").unionByName(incoming).select(*stored.columns)
 
     def _replace_partitions(self, rows: DataFrame) -> None:
-        # Rebalancing gathers small partitions into one file each and splits crowded ones over many tasks.
-        laid_out = rows.withColumn(self.partition, self.partition_value).hint("rebalance", self.partition)
+        # Rebalancing gathers thin partitions into one file each and splits crowded ones over many tasks.
+        rows = rows.withColumn(self.partition, self.partition_value)
+        laid_out = spread(rows, self.partition) if is_small(rows) else rows.hint("rebalance", self.partition)
         writer = laid_out.sortWithinPartitions(self.partition, *self.keys).write.partitionBy(self.partition)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
