@@ -92,7 +92,7 @@ def segments(split_rows: DataFrame) -> DataFrame:
     return files.stage(runs.where("n_windows > 0").repartition(tasks, ticket).sortWithinPartitions(ticket))
 
 
-def _mini_batches(runs: pa.RecordBatch, size: int, random: np.random.Generator) -> Iterator[tuple]:
+def mini_batches(runs: pa.RecordBatch, size: int, random: np.random.Generator) -> Iterator[tuple]:
     """The windows of some runs with their targets, shuffled."""
     rows = runs["numbers"].flatten().to_numpy().reshape(-1, len(FEATURES) + 1)
     run_of_window = np.repeat(np.arange(runs.num_rows), batches.vector(runs, "n_windows"))
@@ -115,9 +115,9 @@ def _local_epoch(
     weights, drift, noise, steps = state.copy()
     for runs in stream:
         is_train = batches.vector(runs, "is_train")
-        for windows, targets in _mini_batches(runs.filter(~is_train), _SCORING_BATCH, random):
+        for windows, targets in mini_batches(runs.filter(~is_train), _SCORING_BATCH, random):
             squared_error += float(((network.run(state[0], windows)[0] - targets) ** 2).sum())
-        for windows, targets in _mini_batches(runs.filter(is_train), size, random):
+        for windows, targets in mini_batches(runs.filter(is_train), size, random):
             scores, gradient_of = network.run(weights, windows)
             gradient = gradient_of(2 * (scores - targets) / size)
             steps, n_trained = steps + 1, n_trained + len(targets)

@@ -1,0 +1,57 @@
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from hazecast.models import evaluation, recurrent
+from hazecast.models.networks import CELLS, Network
+from hazecast.operators import sequences, splits
+from hazecast.operators.scaling import Scaler
+from hazecast.plans.datasets import minmax_scaled
+from hazecast.schema import FEATURES, STATION, TARGET, TIME
+from tests.support import records
+
+
+@pytest.mark.parametrize("cell", CELLS)
+def test_gradients_match_finite_differences(cell):
+    random, network = np.random.default_rng(0), Network(cell, n_features=3, units=(4, 2))
+    weights = random.normal(0, 0.5, len(network.initial_weights(seed=0)))
+    windows, mix = random.normal(size=(5, 6, 3)), random.normal(size=5)
+    slopes = [
+        mix @ (network.run(weights + nudge, windows)[0] - network.run(weights - nudge, windows)[0]) / 2e-6
+        for nudge in 1e-6 * np.eye(len(weights))
+    ]
+    assert network.run(weights, windows)[1](mix) == pytest.approx(slopes, abs=1e-7)
+
+
+def test_runs_hold_every_train_and_validation_window_exactly_once(spark, tiny_dir):
+    rows, _ = minmax_scaled(spark, tiny_dir)
+    (runs,) = recurrent.segments(rows).toArrow().combine_chunks().to_batches()
+    ((windows, targets),) = recurrent.mini_batches(runs, 10**6, np.random.default_rng(0))
+    samples = records(sequences.make_sequences(rows).where("split_name != 'test'"))
+    expected = sorted((np.float32(sample["inputs"]).tobytes(), np.float32(sample[TARGET])) for sample in samples)
+    assert sorted((window.tobytes(), target) for window, target in zip(windows, targets)) == expected
+
+
+def test_both_cells_learn_to_recall_an_earlier_value_and_survive_saving(spark, tmp_path):
+    def draw(position: str):
+        return F.expr(f"pmod(hash({position}), 100) + 0D")
+
+    rows = spark.range(3000).withColumns(
+        {
+            **dict.fromkeys(FEATURES, F.lit(0.0)),
+            STATION: F.expr("id DIV 1000"),
+            TIME: F.timestamp_seconds(F.col("id") * 3600),
+            "pm10": draw("id"),
+            TARGET: 50 + 2 * draw("id - 2"),
+        }
+    )
+    split = splits.time_split(rows)
+    scaler = Scaler.min_max(splits.part(split, "train"), [*FEATURES, TARGET])
+    training = recurrent.Training(units=(12,), epochs=8, batch_size=32, rate=0.03)
+    report = records(recurrent.compare_cells(scaler.transform(split), scaler, str(tmp_path), training))
+    assert [row["model_name"] for row in report] == list(CELLS)
+    for row in report:
+        assert row["n_test"] == 3 * (150 - 24) and row["rmse"] < row["baseline_rmse"] / 3
+        predicted = recurrent.RecurrentModel.load(spark, f"{tmp_path}/{row['model_name']}").predict(splits.part(split, "test"))
+        measured = evaluation.measure_column(predicted.join(rows, [STATION, TIME]), "prediction")
+        assert measured["rmse"] == pytest.approx(row["rmse"], rel=1e-4)
