@@ -3,10 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hazecast.functions import clock
+from hazecast.schema import TIME
+
 # Keeps the dust ratio defined when there is no coarse dust.
 RATIO_GUARD = 1e-6
 
-_DATE = "make_date(year, month, day)"
+_DATE = f"date_from_unix_date(int(floor(unix_seconds({TIME}) / {clock.DAY})))"
 
 
 def _cycle(name: str, value: str, period: float) -> dict[str, str]:
@@ -35,5 +38,5 @@ INTERACTIONS = {
 
 
 def columns(formulas: dict[str, str]) -> dict[str, Column]:
-    """One of the tables above as an argument for `withColumns`. Calendar features need a valid calendar."""
+    """One of the tables above as an argument for `withColumns`."""
     return {name: F.expr(formula) for name, formula in formulas.items()}

@@ -1,12 +1,13 @@
 """Collecting readings into the raw log: the backfill of past months and the hourly live run."""
 
 import logging
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazecast.functions import clock
 from hazecast.operators import feeds
 from hazecast.operators.feeds import HOUR
 from hazecast.schema import ARCHIVE_WEATHER, LIVE_WEATHER, POLLUTION_ENTRY, SEQ, STATION, fields
@@ -20,6 +21,9 @@ _COLLECTED = (
     f"body struct<aqi struct<coord struct<lon double, lat double>, list array<{POLLUTION_ENTRY}>>, "
     f"weather struct<{fields(ARCHIVE_WEATHER)}>>"
 )
+_ENTRIES = feeds.entry_summary("body.aqi.list")
+# How far the file system's clock may lag behind the services'.
+_CLOCK_MARGIN = timedelta(days=1)
 
 
 class Backfill(NamedTuple):
@@ -32,19 +36,23 @@ class Collection(NamedTuple):
     polls_without_weather: int
 
 
-def _logged(spark: SparkSession, log_path: str, origin: str) -> DataFrame:
+def _logged(spark: SparkSession, log_path: str, origin: str, since: datetime) -> DataFrame:
+    """The records of the hours from `since` on. Files older than that cannot hold any, and are not opened."""
     files.make_folder(spark, log_path)
-    return spark.read.json(log_path, _COLLECTED).where(F.col("origin") == origin)
+    written_after = min(since, datetime.now(timezone.utc)) - _CLOCK_MARGIN
+    reader = spark.read.options(modifiedAfter=written_after.isoformat()[:19], timeZone="UTC")
+    return reader.json(log_path, _COLLECTED).where((F.col("origin") == origin) & (F.col(HOUR) >= clock.instant(since)))
 
 
-def _append_new(readings: DataFrame, log_path: str, origin: str, key: list[str], note: str) -> DataFrame:
-    """Append the readings whose `key` the log lacks, and return all of the log's records of this origin."""
+def _append_new(readings: DataFrame, log_path: str, origin: str, key: list[str], since: datetime) -> DataFrame:
+    """Append the readings whose `key` the log lacks, and return the log's records of this origin and period."""
     spark = readings.sparkSession
+    notes = [name for name in ("has_weather", "weather_response_id") if name in readings.columns]
     records = readings.selectExpr(
-        f"response_id AS {SEQ}", STATION, "fetched_at AS landed_at", f"'{origin}' AS origin", HOUR, note, "body"
+        f"response_id AS {SEQ}", STATION, "fetched_at AS landed_at", f"'{origin}' AS origin", HOUR, *notes, "body"
     )
-    raw_log.append_log(records.join(_logged(spark, log_path, origin), key, "left_anti"), log_path)
-    return _logged(spark, log_path, origin)
+    raw_log.append_log(records.join(_logged(spark, log_path, origin, since), key, "left_anti"), log_path)
+    return _logged(spark, log_path, origin, since)
 
 
 def backfill(
@@ -61,11 +69,12 @@ def backfill(
     Hours already in the log are left alone, so a stopped run can simply be started again. The `coverage` report, kept
     under `_coverage` in the log folder, says per station whether it was located and how many hours were skipped.
     """
+    start, end = clock.whole_hours_back(end, days)
     located = feeds.locate_stations(stations, places)
     paired = feeds.pair_archives(located, pollution, weather, end, days).persist()
     try:
         documents = paired.withColumn("body", feeds.reading_document(ARCHIVE_WEATHER, with_place=True))
-        logged = _append_new(documents, log_path, "backfill", [STATION, HOUR], "has_weather")
+        logged = _append_new(documents, log_path, "backfill", [STATION, HOUR], start)
         skipped = f"{24 * days + 1} - coalesce(count, 0) AS skipped_hours"
         counted = located.join(paired.groupBy(STATION).count(), STATION, "left")
         coverage = files.stage(counted.selectExpr(STATION, "city", "found", skipped), f"{log_path}/_coverage/stations")
@@ -74,28 +83,26 @@ def backfill(
     unlocated, skipped_hours = coverage.selectExpr("count_if(NOT found)", "sum(skipped_hours)").first()
     log.info("%s stations could not be located and %s station-hours were skipped", unlocated, skipped_hours)
 
-    place, values = ["body.aqi.coord.lat", "body.aqi.coord.lon"], "body.weather.*"
-    return Backfill(logged.selectExpr(STATION, HOUR, *place, *feeds.entry_summary("body.aqi.list"), "has_weather", values), coverage)
+    readings = logged.where(clock.within(HOUR, start, end)).selectExpr(
+        STATION, HOUR, "body.aqi.coord.lat", "body.aqi.coord.lon", *_ENTRIES, "has_weather", "body.weather.*"
+    )
+    return Backfill(readings, coverage)
 
 
 def collect_hourly(pollution: DataFrame, weather: DataFrame, log_path: str) -> Collection:
     """Log every live poll together with the forecast for its hour. A poll that is in the log is not added again."""
     paired = feeds.pair_live(feeds.live_polls(pollution), feeds.live_weather(weather)).persist()
     try:
-        complete = paired.where("weather_response_id IS NOT NULL").withColumn("body", feeds.reading_document(LIVE_WEATHER))
-        logged = _append_new(complete, log_path, "live", [SEQ], "weather_response_id")
-        unpaired = paired.where("weather_response_id IS NULL").count()
+        has_weather = F.col("weather_response_id").isNotNull()
+        unpaired, first_hour = paired.agg(F.count_if(~has_weather), F.unix_seconds(F.min(HOUR))).first()
+        since = datetime.fromtimestamp(first_hour or 0, timezone.utc)
+        documents = paired.where(has_weather).withColumn("body", feeds.reading_document(LIVE_WEATHER))
+        logged = _append_new(documents, log_path, "live", [SEQ], since)
     finally:
         paired.unpersist()
     log.info("%s polls found no weather", unpaired)
 
-    readings = logged.selectExpr(
-        f"{SEQ} AS response_id",
-        STATION,
-        HOUR,
-        "weather_response_id",
-        *feeds.entry_summary("body.aqi.list"),
-        *[f"body.weather.{name}" for name in LIVE_WEATHER],
-    )
+    values = [f"body.weather.{name}" for name in LIVE_WEATHER]
+    readings = logged.selectExpr(f"{SEQ} AS response_id", STATION, HOUR, "weather_response_id", *_ENTRIES, *values)
     these_polls = feeds.answered(pollution, "current").select("response_id").distinct()
     return Collection(readings.join(these_polls, "response_id", "left_semi"), unpaired)

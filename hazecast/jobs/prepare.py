@@ -29,7 +29,7 @@ def flatten_to(
     """Parse log records once, overwrite the quarantine with the unreadable ones, and `write` the flat rows."""
     parsed = readings.parse(records, weather_time_fallback).persist()
     try:
-        readings.unreadable(parsed).write.json(quarantine_path, mode="overwrite")
+        files.write_table(readings.unreadable(parsed), quarantine_path, "json")
         return write(readings.flat_rows(parsed))
     finally:
         parsed.unpersist()

@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 
 
 class Published(NamedTuple):
-    """The table after a run, and what the run did to it."""
+    """The table after a run, with null for any NaN or infinity that others stored, and what the run did to it."""
 
     rows: DataFrame
     inserted: int
@@ -46,7 +46,7 @@ def _check_times(cleaned: DataFrame) -> tuple[int, int]:
 def _merge(table: KeyedTable, cleaned: DataFrame, run_time: datetime, invalid: int) -> Published:
     counts = table.upsert(cleaning.to_feature_rows(cleaned, run_time))
     log.info("%s rows inserted, %s replaced, %s invalid", counts.inserted, counts.replaced, invalid)
-    return Published(table.read(), counts.inserted, counts.replaced, invalid)
+    return Published(only_finite(table.read(), VALUES), *counts, invalid)
 
 
 def create_feature_table(

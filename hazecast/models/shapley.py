@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.functions.numeric import finite_sql
+from hazecast.functions.numeric import array_sql, finite_sql, only_finite
 from hazecast.models.trees import Trees
 from hazecast.operators import batches
 from hazecast.operators.selection import ranked
@@ -111,6 +111,25 @@ def shapley_importance(explanations: DataFrame) -> dict[str, float]:
     return dict(explanations.groupBy("feature").agg(F.avg(F.abs("contribution"))).collect())
 
 
+def dependence(explanations: DataFrame, rows: DataFrame, features: Sequence[str], bins: int = 10) -> DataFrame:
+    """How each feature's contribution changes with its value: a dependence plot's points, summarised in bins.
+
+    The bins are cut at approximate quantiles of the explained `rows`, so that fault codes cannot stretch them.
+    """
+    shares = [number / bins for number in range(1, bins)]
+    cuts = only_finite(rows, features, 0.0).approxQuantile(list(features), shares, 0.01 / bins)
+    own_cuts = " ".join(f"WHEN '{name}' THEN {array_sql(points)}" for name, points in zip(features, cuts))
+    bin_no = F.expr(" + ".join(["1", *[f"int(feature_value > cuts[{number}])" for number in range(bins - 1)]]))
+    binned = explanations.withColumn("cuts", F.expr(f"CASE feature {own_cuts} END")).withColumn("bin_no", bin_no)
+    return binned.groupBy("feature", "bin_no").agg(
+        F.count("*").alias("n_rows"),
+        F.min("feature_value").alias("min_value"),
+        F.max("feature_value").alias("max_value"),
+        F.avg("contribution").alias("mean_contribution"),
+        F.stddev_pop("contribution").alias("contribution_sd"),
+    )
+
+
 def compare_importances(spark: SparkSession, impurity: Mapping[str, float], shapley: Mapping[str, float]) -> DataFrame:
     """Both importances of every feature, with its rank under each."""
     by_impurity = ranked(impurity)

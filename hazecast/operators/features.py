@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from hazecast.functions import clock, derived
+from hazecast.functions import derived
 from hazecast.functions.numeric import only_finite
 from hazecast.operators.exponential import Exponential
 from hazecast.operators.gaps import EdgeFill
@@ -141,7 +141,7 @@ def build(feature_rows: DataFrame, preset: Preset, labels: Sequence[str] = (), k
     the station's next value, else its previous one, else 0.
     """
     measured = list(dict.fromkeys([*SENSORS, *preset.lags.columns, *labels]))
-    values = only_finite(feature_rows.select(STATION, TIME, *measured), measured)
+    values = only_finite(feature_rows.select(STATION, TIME, *CALENDAR, *measured), measured)
     series = Series.of(values, [TIME], max(preset.lags.history, preset.rolling.history))
     steps = [preset.rolling, preset.exponential] if preset.exponential.columns else [preset.rolling]
     wanted = [*(keep or preset.names), *labels]
@@ -150,8 +150,7 @@ def build(feature_rows: DataFrame, preset: Preset, labels: Sequence[str] = (), k
     def with_sql_features(seeds: DataFrame | None) -> Series:
         blocks = series.with_history() if seeds is None else series.with_history().with_seeds(seeds)
         windowed = preset.lags.formulas(series.over()) | preset.rates.formulas(series.over())
-        dated = blocks.with_columns(windowed | clock.calendar_of(TIME))
-        return dated.with_columns({**derived.CALENDAR_FEATURES, **preset.interactions})
+        return blocks.with_columns(windowed).with_columns({**derived.CALENDAR_FEATURES, **preset.interactions})
 
     seeds = None
     if series.is_split:

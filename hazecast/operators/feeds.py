@@ -26,7 +26,7 @@ def locate_stations(stations: DataFrame, places: DataFrame) -> DataFrame:
     """Each station with the geocoder's best match for its city, ignoring case and outer spaces."""
     name = F.nullif(F.lower(F.trim("city")), F.lit(""))
     best = first_rows(places.withColumn("name", name).drop("city"), ["match_rank", "place_id"], keys=["name"])
-    matched = stations.withColumn("name", name).join(best, "name", "left")
+    matched = salted_join(stations.withColumn("name", name), best, ["name"], [STATION], "left")
     return matched.select(STATION, "city", F.col("place_id").isNotNull().alias("found"), "place_id", "lat", "lon")
 
 

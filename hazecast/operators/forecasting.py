@@ -5,7 +5,7 @@ it scores the station's present or typical measurements under a future date.
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Window
@@ -17,7 +17,7 @@ from hazecast.operators import calibration, features
 from hazecast.operators.cleaning import drop_incomplete
 from hazecast.operators.lookups import recent, require_rows
 from hazecast.operators.ranking import latest_rows
-from hazecast.operators.reports import graded
+from hazecast.operators.reports import DAY, daily_means, graded
 from hazecast.schema import AQI, ORDINAL, SENSORS, STATION, TIME
 
 DATE = "forecast_date"
@@ -51,12 +51,12 @@ class Model(Protocol):
 
 
 def with_horizon(rows: DataFrame, today: date, days: int) -> DataFrame:
-    """Repeat every row for each `day_no` after `today`, with the calendar columns set to noon of that day."""
+    """Repeat every row for each `day_no` after `today`, with its time and calendar set to noon of that day."""
     if days < 1:
         raise ValueError("a forecast needs at least one day")
     ahead = rows.withColumn("day_no", F.expr(f"explode(sequence(1, {days}))"))
     dated = ahead.withColumn(DATE, F.date_add(F.lit(clock.date_of(today)), "day_no"))
-    return dated.withColumns(clock.calendar_of(clock.hours_into(DATE, FORECAST_HOUR)))
+    return dated.withColumn(TIME, clock.hours_into(DATE, FORECAST_HOUR)).withColumns(clock.calendar_of(TIME))
 
 
 def _future_inputs(context: DataFrame, model: Model, as_of: datetime, days: int, from_means: bool) -> DataFrame:
@@ -144,6 +144,21 @@ def cards(forecasts: DataFrame) -> DataFrame:
     return labelled.withColumn("direction", direction)
 
 
+def backtest(feature_rows: DataFrame, model: Model, as_of: datetime, days: int = 3) -> DataFrame:
+    """How a forecast made at a past `as_of` compares with the daily means that followed, per forecast date."""
+    ahead = recent(feature_rows, as_of + timedelta(days=days + 1), 24 * (days + 1))
+    actual = daily_means(ahead, AQI).select(STATION, F.col(DAY).alias(DATE), "mean")
+    miss = F.col("predicted_aqi") - F.col("mean")
+    compared = forecast(feature_rows, model, as_of, days).join(actual, [STATION, DATE])
+    return compared.groupBy(DATE).agg(
+        F.count("*").alias("n_stations"),
+        F.avg(miss).alias("bias"),
+        F.avg(F.abs(miss)).alias("mae"),
+        F.sqrt(F.avg(miss * miss)).alias("rmse"),
+        (100 * F.avg((F.col("category") == health.category("mean")).cast("int"))).alias("right_category_percent"),
+    )
+
+
 def seasonal_baseline(cleaned: DataFrame, year: int, month: int) -> DataFrame:
     """Each station's mean measurements over its labelled rows of the best `tier` that has any.
 

@@ -26,6 +26,11 @@ def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapley.explain(load(spark, data_dir, "cleaned_rows"), _stored_forest(spark, data_dir), [SEQ])
 
 
+def feature_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every feature and tenth of its values, how far it moves the stored forest's prediction."""
+    return shapley.dependence(explain_predictions(spark, data_dir), load(spark, data_dir, "cleaned_rows"), FEATURES)
+
+
 def compare_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored forest's fifteen strongest features by Shapley importance, beside their impurity importance."""
     forest = _stored_forest(spark, data_dir)

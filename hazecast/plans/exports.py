@@ -2,8 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from hazecast.functions.numeric import only_finite
-from hazecast.schema import SEQ, VALUES
+from hazecast.schema import SEQ
 from hazecast.session import spread
 from hazecast.sources import csv_tables, raw_log
 from hazecast.sources.catalog import load
@@ -21,6 +20,5 @@ def as_raw_log(spark: SparkSession, data_dir: str, folder: str) -> str:
 
 
 def as_feature_table(spark: SparkSession, data_dir: str, folder: str) -> str:
-    """A keyed table to merge into. Like every write to the feature table, this stores NaN and infinities as null."""
-    feature_table(spark, f"{folder}/features").fill(only_finite(load(spark, data_dir, "feature_rows"), VALUES))
+    feature_table(spark, f"{folder}/features").fill(load(spark, data_dir, "feature_rows"))
     return f"{folder}/features"

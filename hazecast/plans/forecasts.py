@@ -1,13 +1,16 @@
-"""Three-day forecasts from the stored models."""
+"""Three-day forecasts for every station."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.jobs import offline
+from hazecast.jobs import offline, train
+from hazecast.models.bundle import Bundle
 from hazecast.models.linear import load_model
 from hazecast.operators import forecasting
 from hazecast.plans import AS_OF, exports
-from hazecast.sources.catalog import load
+from hazecast.sources.catalog import load, location
 from hazecast.sources.files import session_folder
 
 _GUIDANCE = ("color", "health_implication", "precautionary_advice")
@@ -48,6 +51,20 @@ def forecast_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.cards(forecast_from_ordinal(spark, data_dir))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of the main model's forecast of four days ago, whose days are all over by now."""
+    model = load_model(load(spark, data_dir, "stored_models"), "main")
+    return forecasting.backtest(load(spark, data_dir, "feature_rows"), model, AS_OF - timedelta(days=4), days=3)
+
+
+def forecast_from_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From training to serving: fit the linear models, save the best as a bundle, and forecast with that bundle."""
+    bundle_path = session_folder(spark, "bundle")
+    train.train_and_select(spark, location(data_dir, "feature_rows"), bundle_path, boosters={})
+    model = Bundle.load(spark, bundle_path)
+    return forecasting.forecast(load(spark, data_dir, "feature_rows"), model, AS_OF, days=3).drop(*_GUIDANCE)
+
+
 def seasonal_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's typical levels for the reporting month."""
     return forecasting.seasonal_baseline(load(spark, data_dir, "cleaned_rows"), AS_OF.year, AS_OF.month)

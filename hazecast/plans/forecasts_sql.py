@@ -12,7 +12,7 @@ from hazecast.plans.reports_sql import (
     outlook,
     persistence_scores,
 )
-from hazecast.plans.shared_sql import CLEANED_ROWS, each, level, listed, scores
+from hazecast.plans.shared_sql import CLEANED_ROWS, FEATURE_ROWS, each, level, listed, scores
 from hazecast.schema import CALENDAR, SENSORS
 
 _KEYS = "station_id, forecast_date"
@@ -55,6 +55,16 @@ FORECAST_CARDS = f"""
         SELECT *, lag(predicted_aqi) OVER (PARTITION BY station_id ORDER BY forecast_date) AS previous
         FROM ({FORECAST_FROM_ORDINAL}))"""
 
+FORECAST_BACKTEST = f"""
+    SELECT forecast_date, count(*) AS n_stations, avg(predicted_aqi - mean) AS bias,
+        avg(abs(predicted_aqi - mean)) AS mae, sqrt(avg((predicted_aqi - mean) ** 2)) AS rmse,
+        100 * avg((category = {level("mean")})::INT) AS right_category_percent
+    FROM ({FORECAST_REPORT.replace("2025-04-25", "2025-04-21")})
+    JOIN (
+        SELECT station_id, event_timestamp::DATE AS forecast_date, avg(calculated_aqi) AS mean
+        FROM {FEATURE_ROWS} WHERE calculated_aqi IS NOT NULL GROUP BY ALL) USING ({_KEYS})
+    GROUP BY forecast_date"""
+
 SEASONAL_BASELINE = f"""
     SELECT station_id, tier::INT AS tier, count(*) AS n_rows, {each('avg("@") AS "@"', SENSORS)}
     FROM {CLEANED_ROWS}, generate_series(1, 3) AS tiers(tier)

@@ -50,7 +50,7 @@ def materialize_latest_features(spark: SparkSession, data_dir: str) -> DataFrame
 
 def recent_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's feature rows of the last 24 hours, read through the table's view."""
-    view = feature_view(only_finite(load(spark, data_dir, "feature_rows"), VALUES))
+    view = feature_view(only_finite(load(spark, data_dir, "feature_rows"), VALUES), "stored_features")
     return lookups.require_rows(lookups.recent(view, AS_OF, 24), "feature rows in the last 24 hours")
 
 

@@ -22,9 +22,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
+def count_matches(spark: SparkSession, pattern: str) -> int:
     system, location = _locate(spark, pattern)
-    return bool(system.globStatus(location))
+    return len(system.globStatus(location) or ())
 
 
 def first_existing(spark: SparkSession, paths: Sequence[str], what: str) -> str:
@@ -123,9 +123,20 @@ def appending_to(spark: SparkSession, folder: str) -> Iterator[str]:
                 raise OSError(f"could not move {name} into {folder}")
 
 
+def write_table(rows: DataFrame, path: str, file_format: str, **options) -> None:
+    """Write a table, in place of an earlier one of the same format. A mistyped path must not cost unrelated files."""
+    spark = rows.sparkSession
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        n_visible, n_parts = (count_matches(spark, f"{path}/{name}") for name in ("[^_.]*", f"part-*.{file_format}"))
+        if system.getFileStatus(location).isFile() or n_visible > n_parts:
+            raise FileExistsError(f"{path} holds something other than a {file_format} table")
+    rows.write.save(path, file_format, mode="overwrite", **options)
+
+
 def stage(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write `rows` to shared storage and read them back: this cuts the lineage and survives lost executors."""
     spark = rows.sparkSession
     path = path or f"{session_folder(spark, 'stage')}/rows"
-    rows.write.mode("overwrite").parquet(path)
+    write_table(rows, path, "parquet")
     return spark.read.schema(rows.schema).parquet(path)

@@ -64,7 +64,7 @@ class KeyedTable:
 
     def read_partitions(self, values: Collection) -> DataFrame:
         """The rows of the given partitions. The files of the others are not even listed."""
-        if not files.any_match(self.spark, self._pattern(values)):
+        if not files.count_matches(self.spark, self._pattern(values)):
             return small_table(self.spark, [], self.ddl)
         return self._read_files(self._pattern(values))
 
@@ -82,7 +82,7 @@ class KeyedTable:
             incoming.write.parquet(f"{folder}/incoming")
             incoming = self._read_files(f"{folder}/incoming")
             touched = dict(incoming.groupBy(self.partition_value).count().collect())
-            if files.any_match(self.spark, self._pattern(touched)):
+            if files.count_matches(self.spark, self._pattern(touched)):
                 merged = (combine or self._prefer_incoming)(self._read_files(self._pattern(touched)), incoming)
                 merged.write.parquet(f"{folder}/merged")
                 files.write_text(self.spark, self._pending_note, folder.rsplit("/", 1)[1])

@@ -3,11 +3,14 @@
 Both expect batches in arrival order, and both give what the batch job would give on all rows at once.
 """
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hazecast.functions import aqi
+from hazecast.functions import aqi, clock
 from hazecast.jobs.prepare import flatten_to
 from hazecast.operators import cleaning, features
 from hazecast.operators.cleaning import AFTER, BEFORE, INTERPOLATED
@@ -15,12 +18,12 @@ from hazecast.operators.exponential import STATE, Exponential
 from hazecast.operators.gaps import POSITION, between_anchors
 from hazecast.operators.ranking import first_rows, latest_rows
 from hazecast.operators.skew import salted_join
-from hazecast.schema import AQI, CLEANED, CLEANED_FIELDS, SEQ, STATION, TIME
+from hazecast.schema import AQI, CLEANED_FIELDS, OBSERVED, SEQ, STATION, TIME
 from hazecast.sources import feature_store, files
 from hazecast.sources.keyed_table import KeyedTable
 from hazecast.streaming.runtime import StationState, for_each_batch
 
-_STORED = (STATION, TIME, SEQ, POSITION, *CLEANED)
+_STORED = (STATION, TIME, SEQ, POSITION, *OBSERVED)
 
 
 def cleaned_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -29,22 +32,37 @@ def cleaned_table(spark: SparkSession, path: str) -> KeyedTable:
     return feature_store.feature_table(spark, path, ddl)
 
 
-def _revised(stored: DataFrame, previous: DataFrame, anchored: DataFrame) -> DataFrame:
-    """The stored rows with a provisional fill that this batch settles.
+def _is_provisional(column: str, position: str) -> str:
+    """SQL for whether a position lies after the column's last known value, where its fill may still change."""
+    return f"{position} > coalesce(before_{column}_at, -1)"
+
+
+def _is_settled(position: str, columns: Sequence[str] = INTERPOLATED) -> str:
+    """SQL for whether a batch brings the next known value for one of the provisional fills at a position."""
+    return " OR ".join(f"(after_{name} IS NOT NULL AND {_is_provisional(name, position)})" for name in columns)
+
 
-    A fill is provisional if it lies after its column's last known value. The batch's first known value closes the gap,
-    and the stored position says where on the line between the two a row lies, so no earlier reading is needed again.
+def _revised(table: KeyedTable, stations: DataFrame, open_days: DataFrame, anchored: DataFrame) -> DataFrame:
+    """The stored rows with a provisional fill that this batch settles. Only days that hold such rows are read.
+
+    The batch's first known value closes the gap, and a row's stored position says where it lies on the line across that
+    gap, so no earlier reading is needed again.
     """
-    gaps = previous.join(first_rows(anchored, [SEQ]).select(STATION, *AFTER), STATION)
+    gaps = stations.join(first_rows(anchored, [SEQ]).select(STATION, *AFTER), STATION).where(_is_settled("n_rows - 1"))
+    days = open_days.join(gaps, STATION).where(_is_settled("last_position")).select("date").distinct().collect()
+    in_gap = F.expr(f"{POSITION} < n_rows AND ({_is_settled(POSITION)})")
+    affected = salted_join(table.read_partitions([row.date for row in days]), gaps, [STATION], [SEQ], condition=in_gap)
+    fills = {c: F.expr(f"if({_is_settled(POSITION, [c])}, {between_anchors(c)}, `{c}`)") for c in INTERPOLATED}
+    return affected.withColumns(fills).select(*_STORED)
 
-    def settled(column: str, position: str) -> str:
-        return f"(after_{column} IS NOT NULL AND {position} > coalesce(before_{column}_at, -1))"
 
-    closing = gaps.where(" OR ".join(settled(column, "n_rows - 1") for column in INTERPOLATED))
-    in_gap = F.expr(f"{POSITION} < n_rows AND ({' OR '.join(settled(column, POSITION) for column in INTERPOLATED)})")
-    fills = {c: F.expr(f"if({settled(c, POSITION)}, {between_anchors(c)}, `{c}`)") for c in INTERPOLATED}
-    affected = salted_join(stored, closing, [STATION], [SEQ], condition=in_gap)
-    return affected.withColumns(fills).withColumn(AQI, aqi.calculated_aqi()).select(*_STORED)
+def _open_days(earlier: DataFrame | None, added: DataFrame, stations: DataFrame) -> DataFrame:
+    """The stations' days that hold a provisional fill, each with the `last_position` of its rows."""
+    days = added.select(STATION, clock.utc_date(TIME).alias("date"), F.col(POSITION).alias("last_position"))
+    days = (days if earlier is None else days.union(earlier)).groupBy(STATION, "date")
+    latest = days.agg(F.max("last_position").alias("last_position"))
+    is_open = " OR ".join(_is_provisional(name, "last_position") for name in INTERPOLATED)
+    return latest.join(stations, STATION).where(is_open).select(*latest.columns)
 
 
 def feature_table(
@@ -55,20 +73,21 @@ def feature_table(
     table, state = cleaned_table(spark, table_path).create(), StationState(spark, checkpoint)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        previous = state.before(batch_id)
+        previous, open_days = state.before(batch_id), state.before(batch_id, "open_days")
         table.finish_pending_merge()
         with files.working_folder(spark, "batch") as folder:
-            quarantine = f"{quarantine_path}/batch={batch_id}"
-            flat = flatten_to(batch, lambda rows: files.stage(rows, f"{folder}/flat"), quarantine, True)
+            write_flat = partial(files.stage, path=f"{folder}/flat")
+            flat = flatten_to(batch, write_flat, f"{quarantine_path}/batch={batch_id}", weather_time_fallback=True)
             anchored = cleaning.find_anchors(state.in_order(flat, previous, batch_id), previous)
             anchored = files.stage(anchored, f"{folder}/anchored")
 
-            changes = cleaning.timed(cleaning.fill_from_anchors(anchored)).select(*_STORED)
-            if previous is not None:
-                changes = _revised(table.read(), previous, anchored).union(changes)
-            table.merge(latest_rows(changes, [SEQ], keys=[STATION, TIME]))
-            ends = latest_rows(anchored, [SEQ]).selectExpr(STATION, "seq AS last_seq", f"{POSITION} + 1 AS n_rows", *BEFORE)
-            state.save(batch_id, ends, previous)
+            added = cleaning.timed(cleaning.fill_from_anchors(anchored)).select(*_STORED)
+            changes = added if previous is None else _revised(table, previous, open_days, anchored).union(added)
+            table.merge(latest_rows(changes, [SEQ], keys=[STATION, TIME]).withColumn(AQI, aqi.calculated_aqi()))
+
+            progress = [f"{SEQ} AS last_seq", f"{POSITION} + 1 AS n_rows"]
+            state.save(batch_id, latest_rows(anchored, [SEQ]).selectExpr(STATION, *progress, *BEFORE), previous)
+            state.leave(batch_id, _open_days(open_days, added, state.before(batch_id + 1)), "open_days")
 
     return for_each_batch(records, apply, checkpoint, every)
 
