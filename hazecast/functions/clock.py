@@ -37,8 +37,11 @@ def from_epoch(seconds: Column | str) -> Column:
 
 def from_calendar(hour: str | int = "hour") -> Column:
     """The UTC hour named by the year, month, day and hour columns; null unless they name a real one."""
-    day = f"unix_date(date(try_make_timestamp_ntz(year, month, day, {hour}, 0, 0)))"
-    return F.expr(f"if(year BETWEEN 1 AND 9999, timestamp_seconds({day} * {DAY}L + {hour} * {HOUR}L), NULL)")
+    month_start = "make_date(year, month, 1)"
+    in_range = f"year BETWEEN 1 AND 9999 AND month BETWEEN 1 AND 12 AND {hour} BETWEEN 0 AND 23 AND day >= 1"
+    in_month = f"day <= 28 OR day <= dayofmonth(last_day({month_start}))"
+    seconds = f"(unix_date({month_start}) + day - 1) * {DAY}L + {hour} * {HOUR}L"
+    return F.expr(f"if({in_range}, if({in_month}, timestamp_seconds({seconds}), NULL), NULL)")
 
 
 def from_minute_text(text: Column) -> Column:

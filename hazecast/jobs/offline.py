@@ -2,19 +2,21 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.functions import clock
 from hazecast.functions.numeric import only_finite, round_half_even
 from hazecast.jobs.publish import read_cleaned
-from hazecast.models import bundle, evaluation, forests, shapley
-from hazecast.models.examples import stage_examples, with_vectors
+from hazecast.models import evaluation, forests, shapley
+from hazecast.models.examples import stage_examples
+from hazecast.models.forests import ForestModel
 from hazecast.models.linear import LinearModel
 from hazecast.models.trees import Trees
 from hazecast.operators import forecasting, selection, splits
@@ -48,44 +50,42 @@ def study_importance(cleaned: DataFrame, explanations_path: str, trees: int = 10
     return compared.select("feature", F.lit(examples.count()).cast("bigint").alias("n_rows"), *compared.columns[1:])
 
 
-def _load_forests(spark: SparkSession, folder: str) -> tuple[PipelineModel | None, Sequence[str]]:
-    """The saved forests and their feature order; None if there are none or they are damaged."""
+def _held_out(cleaned: DataFrame, seed: int) -> DataFrame:
+    return splits.random_holdout(forests.labelled(cleaned, LABELS), [SEQ], seed=seed)
+
+
+def load_or_fit_forests(cleaned: DataFrame, model_path: str, trees: int = 300, seed: int = 42) -> list[ForestModel]:
+    """The saved forests for the ordinal and the AQI. If none load, they are fitted on four fifths of the rows."""
+    spark = cleaned.sparkSession
     try:
-        features = bundle.read_manifest(spark, folder)["features"]
-        return PipelineModel.load(f"{folder}/forests"), features
+        return forests.load_forests(spark, model_path)
     except (OSError, ValueError, KeyError, PySparkException, Py4JJavaError) as error:
-        log.info("fitting a new model, as none loads from %s: %s", folder, error)
-        return None, FEATURES
+        log.info("fitting new forests, as none load from %s: %s", model_path, error)
+    examples = stage_examples(splits.part(_held_out(cleaned, seed), splits.TRAIN), FEATURES, [SEQ], LABELS)
+    fitted = run_together(spark, partial(forests.fit_forest, examples, trees=trees, seed=seed), LABELS)
+    models = [ForestModel(forest, FEATURES) for forest in fitted]
+    forests.save_forests(spark, models, model_path)
+    return models
 
 
 def predict_both_labels(cleaned: DataFrame, model_path: str, trees: int = 300, seed: int = 42) -> DataFrame:
-    """Predict the ordinal and the AQI of every labelled row with the saved forests, fitting them first if need be.
-
-    A random fifth of the rows is held out for the reported errors.
-    """
-    spark = cleaned.sparkSession
-    model, features = _load_forests(spark, model_path)
-    rows = splits.random_holdout(forests.labelled(cleaned, LABELS), [SEQ], seed=seed)
-    examples = stage_examples(rows, features, [SEQ], [STATION, SPLIT, *LABELS])
-    if model is None:
-        train = splits.part(examples, splits.TRAIN)
-        model = PipelineModel(run_together(spark, lambda label: forests.fit_forest(train, label, trees, seed=seed), LABELS))
-        model.write().overwrite().save(f"{model_path}/forests")
-        bundle.write_manifest(spark, model_path, {"targets": LABELS, "features": features})
-
-    predicted = [f"predicted_{label}" for label in LABELS]
-    scored = files.stage(model.transform(with_vectors(examples)).select(SEQ, STATION, SPLIT, *LABELS, *predicted))
-    for label, prediction, forest in zip(LABELS, predicted, model.stages):
-        errors = evaluation.measure_column(splits.part(scored, splits.TEST), prediction, label)
-        strongest = selection.ranked(dict(zip(features, forest.featureImportances.toArray())))[:10]
-        log.info("%s on the test rows: %s; most important features: %s", label, errors, strongest)
+    """Predict both labels of every labelled row with `load_or_fit_forests`, and report the errors on the holdout."""
+    models, rows = load_or_fit_forests(cleaned, model_path, trees, seed), _held_out(cleaned, seed)
+    predictions = {f"predicted_{model.label}": model for model in models}
+    for name, model in predictions.items():
+        rows = model.score(rows, name)
+    scored = files.stage(rows.select(SEQ, STATION, SPLIT, *LABELS, *predictions))
+    for name, model in predictions.items():
+        errors = evaluation.measure_column(splits.part(scored, splits.TEST), name, model.label)
+        strongest = selection.ranked(model.importance())[:10]
+        log.info("%s on the test rows: %s; most important features: %s", model.label, errors, strongest)
     return scored
 
 
 def batch_forecast(
     spark: SparkSession,
     data_path: str,
-    models: Sequence[LinearModel],
+    models: Sequence[forecasting.Model],
     run_date: date,
     output_path: str,
     days: int = 3,
@@ -93,12 +93,15 @@ def batch_forecast(
 ) -> DataFrame:
     """Forecast each model's label from the stations' typical levels for the month, and overwrite the results CSV.
 
-    A measurement that a station never had takes the model's own centre, so it neither raises nor lowers the score.
+    In a linear model, a measurement that a station never had takes its centre, so that it does not move the score.
     """
     today = clock.date_of(run_date)
     baseline = forecasting.seasonal_baseline(read_cleaned(spark, data_path), today.year, today.month)
-    future = forecasting.drift_weather(forecasting.with_horizon(baseline, today, days), seed)
-    scores = {f"predicted_{model.label}": model.prediction(future.columns, missing_as_center=True) for model in models}
-    shown = [round_half_even(name, 2).alias(name) for name in scores]
-    results = future.withColumns(scores).select(STATION, forecasting.DATE, "tier", *forecasting.DRIFTING, *shown)
+    future, shown = forecasting.drift_weather(forecasting.with_horizon(baseline, today, days), seed), []
+    for model in models:
+        name = f"predicted_{model.label}"
+        scorer = replace(model, missing_as_center=True) if isinstance(model, LinearModel) else model
+        future = scorer.score(future, name)
+        shown.append(round_half_even(name, 2).alias(name))
+    results = future.select(STATION, forecasting.DATE, "tier", *forecasting.DRIFTING, *shown)
     return csv_tables.write_csv(results, output_path)

@@ -7,8 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.operators import cleaning, quality, readings
-from hazecast.schema import OBSERVED, TABLES
+from hazecast.functions.numeric import only_finite
+from hazecast.operators import cleaning, readings
+from hazecast.schema import MEASURES, OBSERVED, TABLES
 from hazecast.sources import csv_tables, files, raw_log
 
 log = logging.getLogger(__name__)
@@ -44,14 +45,15 @@ def extract_flat_table(
 
 
 def _counting_nulls(rows: DataFrame) -> tuple[DataFrame, Observation]:
-    """Count missing values while the rows are written, instead of in a pass of their own."""
+    """Count nulls while the rows are written, instead of in a pass of their own."""
     counts = Observation()
-    return rows.observe(counts, *[F.expr(f"{quality.missing_sql(name)} AS `{name}`") for name in OBSERVED]), counts
+    return rows.observe(counts, *[F.expr(f"count_if(`{name}` IS NULL) AS `{name}`") for name in OBSERVED]), counts
 
 
 def clean_observations(spark: SparkSession, input_paths: str | Sequence[str], output_path: str) -> Cleaned:
     """Repair the first flat CSV table that exists, overwrite the cleaned CSV table, and return it as stored."""
-    flat, before = _counting_nulls(csv_tables.read_csv(spark, input_paths, TABLES["observations"]))
+    observations = csv_tables.read_csv(spark, input_paths, TABLES["observations"])
+    flat, before = _counting_nulls(only_finite(observations, MEASURES))
     with files.working_folder(spark, "clean") as folder:
         # The repair looks at single columns several times, which text files cannot serve cheaply.
         repaired, after = _counting_nulls(cleaning.repair(files.stage(flat, f"{folder}/flat")))

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from hazecast.operators.ranking import latest_rows
 from hazecast.schema import CALENDAR, SEQ, STATION, TABLES, TIME, VALUES
 from hazecast.sources import csv_tables, files, raw_log
 from hazecast.sources.feature_store import VIEW_NAME, feature_table, feature_view
-from hazecast.sources.keyed_table import KeyedTable
+from hazecast.sources.keyed_table import KeyedTable, StationTable
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +65,7 @@ def create_feature_table(
 
 def upsert_feature_table(spark: SparkSession, data_path: str, table_path: str, run_time: datetime) -> Published:
     """Merge a cleaned table into the existing feature table. Repeating the run, also after a stop, is safe."""
-    table = feature_table(spark, files.first_existing(spark, [table_path], "feature table"))
+    table = feature_table(spark, files.require(spark, table_path, "feature table"))
     cleaned = read_cleaned(spark, data_path)
     return _merge(table, cleaned, run_time, _check_times(cleaned)[1])
 
@@ -76,10 +77,11 @@ def refresh_from_raw(
 
     The `flat`, `quarantine` and `cleaned` tables are overwritten in `stages_path`, so any stage can be run again.
     """
-    table = feature_table(spark, files.first_existing(spark, [table_path], "feature table"))
+    table = feature_table(spark, files.require(spark, table_path, "feature table"))
     stages = stages_path or files.session_folder(spark, "refresh")
     records = raw_log.read_log(spark, log_path)
-    flat = flatten_to(records, lambda rows: files.stage(rows, f"{stages}/flat"), f"{stages}/quarantine", True)
+    write_flat = partial(files.stage, path=f"{stages}/flat")
+    flat = flatten_to(records, write_flat, f"{stages}/quarantine", weather_time_fallback=True)
     cleaned = files.stage(cleaning.repair(flat), f"{stages}/cleaned")
     return _merge(table, cleaned, run_time, _check_times(cleaned)[1])
 
@@ -90,13 +92,16 @@ def materialize_latest(feature_rows: DataFrame, snapshot_path: str, cutoff: date
     The last cut-off is stored with the snapshot, and only after the merge, so a stopped run is simply repeated.
     """
     spark, cutoff = feature_rows.sparkSession, clock.as_utc(cutoff)
-    snapshot = KeyedTable.by_station(spark, snapshot_path, f"{TABLES['feature_rows']}, materialized_at timestamp").create()
+    snapshot = StationTable(spark, snapshot_path, f"{TABLES['feature_rows']}, materialized_at timestamp").create()
     note = f"{snapshot_path}/_cutoff"
-    previous = files.read_text(spark, note)
-    if not previous or datetime.fromisoformat(previous) < cutoff:
-        fresh = feature_rows.where(F.col(TIME) <= clock.instant(cutoff))
-        if previous:
-            fresh = fresh.where(F.col(TIME) > clock.instant(datetime.fromisoformat(previous)))
-        snapshot.merge(only_finite(latest_rows(fresh, [TIME]), VALUES).withColumn("materialized_at", clock.instant(cutoff)))
-        files.write_text(spark, note, cutoff.isoformat())
+    fresh = feature_rows.where(F.col(TIME) <= clock.instant(cutoff))
+    if stored_cutoff := files.read_text(spark, note):
+        previous = datetime.fromisoformat(stored_cutoff)
+        if cutoff <= previous:
+            return snapshot.read()
+        fresh = fresh.where(F.col(TIME) > clock.instant(previous))
+
+    newest = only_finite(latest_rows(fresh, [TIME]), VALUES)
+    snapshot.merge(newest.withColumn("materialized_at", clock.instant(cutoff)))
+    files.write_text(spark, note, cutoff.isoformat())
     return snapshot.read()

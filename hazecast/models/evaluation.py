@@ -42,7 +42,7 @@ def score_models(rows: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
 
 def by_model(scored: DataFrame, models: Sequence[str], keep: Sequence[str], name: str = "model_name") -> DataFrame:
     """Reshape prediction columns into one row per model and input row."""
-    predictions = F.create_map(*[part for model in models for part in (F.lit(model), column_of(model))])
+    predictions = F.create_map(*[item for model in models for item in (F.lit(model), column_of(model))])
     pairs = F.explode(predictions.cast("map<string, double>")).alias(name, "prediction")
     return scored.select(*keep, pairs).select(name, *keep, "prediction")
 
@@ -65,7 +65,8 @@ def measure_column(rows: DataFrame, prediction: str, label: str = TARGET) -> dic
 
 
 def _per_model(scored: DataFrame, models: Sequence[str], aggregates: dict[str, str]) -> dict[str, Row]:
-    return dict(zip(models, side_by_side(scored, [column_of(model) for model in models], aggregates).first()["columns"]))
+    found = side_by_side(scored, [column_of(model) for model in models], aggregates).first()["columns"]
+    return dict(zip(models, found))
 
 
 def measure(scored: DataFrame, models: Sequence[str]) -> dict[str, Row]:
@@ -83,13 +84,16 @@ def blend_weights(scored: DataFrame, models: Sequence[str]) -> dict[str, float]:
 
 
 def blend(weights: Mapping[str, float]) -> Column:
-    return F.expr(" + ".join(["0D", *[f"{double_sql(weight)} * {column_of(model)}" for model, weight in weights.items()]]))
+    """The weighted sum of the models' prediction columns."""
+    terms = [f"{double_sql(weight)} * {column_of(model)}" for model, weight in weights.items()]
+    return F.expr(" + ".join(["0D", *terms]))
 
 
 def leaderboard(scored: DataFrame, models: Sequence[str]) -> DataFrame:
     """The models and, if there are two or more, their blend, ranked by test error. The one listed first wins a tie."""
     if len(models) > 1:
-        scored, models = scored.withColumn(column_of(ENSEMBLE), blend(blend_weights(scored, models))), [*models, ENSEMBLE]
+        scored = scored.withColumn(column_of(ENSEMBLE), blend(blend_weights(scored, models)))
+        models = [*models, ENSEMBLE]
     ranked = sorted(measure(part(scored, TEST), models).items(), key=lambda entry: entry[1].rmse or 0.0)
     records = [(model, *found[1:], rank, rank == 1) for rank, (model, found) in enumerate(ranked, start=1)]
     ddl = "model_name string, n_rows bigint, rmse double, mae double, r2 double, rmse_rank int, is_best boolean"

@@ -1,17 +1,22 @@
-"""Random forests on MLlib: fitting, cross-validation and feature ablation."""
+"""Random forests on MLlib: fitting, storage, cross-validation and feature ablation."""
 
+import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 from statistics import fmean, pstdev
 from typing import NamedTuple
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.functions.numeric import only_finite
+from hazecast.functions.numeric import finite_sql, only_finite
+from hazecast.models import bundle
 from hazecast.models.examples import stage_examples, with_vectors
 from hazecast.models.trees import ForestRegressor
 from hazecast.operators.cleaning import drop_incomplete
+from hazecast.operators.features import RAW
 from hazecast.operators.splits import contiguous_folds
 from hazecast.schema import FEATURES, ORDINAL, SEQ
 from hazecast.session import run_together, small_table
@@ -29,6 +34,41 @@ class Fold(NamedTuple):
     mse: float
 
 
+@dataclass(frozen=True)
+class ForestModel:
+    """A fitted forest with the order of its features. Missing values count as 0, as they did in training."""
+
+    forest: RandomForestRegressionModel
+    features: Sequence[str]
+    preset = RAW
+
+    @property
+    def label(self) -> str:
+        return self.forest.getLabelCol()
+
+    def score(self, rows: DataFrame, output: str) -> DataFrame:
+        inputs = F.expr(f"array({', '.join(finite_sql(name, 0.0) for name in self.features)})")
+        scored = self.forest.transform(with_vectors(rows.withColumn(INPUTS, inputs)))
+        return scored.select(*rows.columns, F.col(self.forest.getPredictionCol()).alias(output))
+
+    def importance(self) -> dict[str, float]:
+        return dict(zip(self.features, self.forest.featureImportances.toArray().tolist()))
+
+
+def save_forests(spark: SparkSession, models: Sequence[ForestModel], folder: str) -> None:
+    """Save forests of the same features. They go to a new subfolder, which only the manifest then makes current."""
+    name = f"forests-{uuid.uuid4().hex}"
+    PipelineModel([model.forest for model in models]).save(f"{folder}/{name}")
+    facts = {"forests": name, "targets": [model.label for model in models], "features": models[0].features}
+    bundle.write_manifest(spark, folder, facts)
+
+
+def load_forests(spark: SparkSession, folder: str) -> list[ForestModel]:
+    manifest = bundle.read_manifest(spark, folder)
+    stages = PipelineModel.load(f"{folder}/{manifest['forests']}").stages
+    return [ForestModel(forest, manifest["features"]) for forest in stages]
+
+
 def labelled(cleaned: DataFrame, labels: Sequence[str]) -> DataFrame:
     """The rows that have all `labels`, with missing features as 0."""
     return only_finite(drop_incomplete(cleaned, labels), FEATURES, 0.0)
@@ -83,6 +123,12 @@ def fold_report(rows: DataFrame, features: Sequence[str] = FEATURES, trees: int
     return small_table(rows.sparkSession, [(*fold, *_overall(folds)) for fold in folds], ddl)
 
 
+def _percent_change(before: float, after: float) -> float | None:
+    if before == after:
+        return 0.0
+    return 100 * (after - before) / before if before else None
+
+
 def ablation_report(rows: DataFrame, importance: dict[str, float], n_dropped: int = 2, trees: int = 100) -> DataFrame:
     """Cross-validate with all the features of `importance` and without the weakest ones, on the same folds."""
     weakest = sorted(importance, key=lambda name: (importance[name], name))[:n_dropped]
@@ -91,7 +137,7 @@ def ablation_report(rows: DataFrame, importance: dict[str, float], n_dropped: in
     full_rmse, records = _overall(results[0])[1], []
     for (variant, kept), folds, dropped in zip(variants.items(), results, (None, ",".join(weakest))):
         mse, rmse, deviation = _overall(folds)
-        change = 100 * (rmse - full_rmse) / full_rmse if full_rmse else None if rmse else 0.0
+        change = _percent_change(full_rmse, rmse)
         records.append((variant, len(kept), dropped, sum(fold.n_rows for fold in folds), mse, rmse, deviation, change))
     ddl = (
         "variant string, n_features int, dropped string, n_rows bigint, mean_mse double, rmse double, mse_sd double, "

@@ -31,24 +31,27 @@ class Term(NamedTuple):
 
 @dataclass(frozen=True)
 class LinearModel:
+    """A feature that is absent or not finite counts as 0 or, with `missing_as_center`, as its term's centre."""
+
     name: str
     intercept: float
     terms: tuple[Term, ...]
     label: str = AQI
     preset: str = features.RAW
     label_range: tuple[float | None, float | None] = (None, None)
+    missing_as_center: bool = False
 
     @property
     def _offset(self) -> float:
         """The score when every feature is 0."""
         return self.intercept - sum(term.weight * term.center / term.scale for term in self.terms)
 
-    def prediction(self, columns: Collection[str], missing_as_center: bool = False) -> Column:
-        """The score on a table with `columns`. A feature that is absent or not finite counts as 0, or as its centre."""
+    def prediction(self, columns: Collection[str]) -> Column:
+        """The score on a table with `columns`."""
         usable = set(features.names_of(self.preset)).intersection(columns)
         parts = [double_sql(self._offset)]
         for feature, _, center, scale, weight in self.terms:
-            default = center if missing_as_center else 0.0
+            default = center if self.missing_as_center else 0.0
             value = finite_sql(feature, default) if feature in usable else double_sql(default)
             parts.append(f"{double_sql(weight / scale)} * {value}")
         return F.expr(_balanced_sum(parts))

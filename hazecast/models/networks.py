@@ -65,12 +65,14 @@ class Network:
 
     def initial_weights(self, seed: int) -> np.ndarray:
         """Glorot-uniform matrices and zero biases."""
-        random = np.random.default_rng(seed)
-        limits = [(6 / sum(shape)) ** 0.5 * (shape[1] > 1) for shape in self._shapes]
-        return np.concatenate([random.uniform(-limit, limit, prod(shape)) for limit, shape in zip(limits, self._shapes)])
+        random, parts = np.random.default_rng(seed), []
+        for n_out, n_in in self._shapes:
+            limit = (6 / (n_out + n_in)) ** 0.5 if n_in > 1 else 0.0
+            parts.append(random.uniform(-limit, limit, n_out * n_in))
+        return np.concatenate(parts)
 
     def run(self, weights: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]:
-        """Scores for windows of shape (samples, steps, features), and a function from their gradient to the weights'."""
+        """Scores for (samples, steps, features) windows, and a function from their gradient to the weights'."""
         ends = np.cumsum([prod(shape) for shape in self._shapes])
         *layers, output, offset = (part.reshape(shape) for part, shape in zip(np.split(weights, ends), self._shapes))
         states, backwards = np.ascontiguousarray(windows.transpose(1, 2, 0), weights.dtype), []

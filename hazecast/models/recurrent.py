@@ -157,7 +157,8 @@ def compare_cells(scaled_rows: DataFrame, scaler: Scaler, folder: str, training:
 
     `baseline_rmse` is that of always predicting the train mean.
     """
-    spark, rows = scaled_rows.sparkSession, files.stage(scaled_rows.withColumn("actual", scaler.restore(TARGET, TARGET)))
+    spark = scaled_rows.sparkSession
+    rows = files.stage(scaled_rows.withColumn("actual", scaler.restore(TARGET, TARGET)))
     runs, train_mean = segments(rows), part(rows, TRAIN).agg(F.avg("actual")).first()[0]
 
     def evaluate(cell: str) -> tuple:

@@ -46,6 +46,7 @@ class _Leaf(NamedTuple):
 
 
 def _quadrature(n_points: int) -> tuple[np.ndarray, np.ndarray]:
+    """Gauss-Legendre points and weights on the interval from 0 to 1."""
     points, weights = np.polynomial.legendre.leggauss(n_points)
     return (points[:, None, None] + 1) / 2, weights[:, None, None] / 2
 
@@ -61,16 +62,20 @@ def _leaves(trees: Trees) -> Iterator[_Leaf]:
             bounds = np.array(list(path.values())).reshape(-1, 3).T[:, :, None]
             yield _Leaf(node["value"] / len(roots), np.array(list(path), dtype=np.intp), *bounds)
             continue
-        low, high, share = path.get(node["feature"], (-np.inf, np.inf, 1.0))
+        feature, threshold = node["feature"], node["threshold"]
+        low, high, share = path.get(feature, (-np.inf, np.inf, 1.0))
         n_left, n_right = nodes["n_rows"][[node["left"], node["right"]]]
         to_left = n_left / (n_left + n_right) if n_left + n_right else 0.5
-        pending.append((node["left"], {**path, node["feature"]: (low, min(high, node["threshold"]), share * to_left)}))
-        pending.append((node["right"], {**path, node["feature"]: (max(low, node["threshold"]), high, share * (1 - to_left))}))
+        pending.append((node["left"], {**path, feature: (low, min(high, threshold), share * to_left)}))
+        pending.append((node["right"], {**path, feature: (max(low, threshold), high, share * (1 - to_left))}))
 
 
 def _tabulate(leaf: _Leaf) -> np.ndarray | None:
+    """The contributions for every pass/fail pattern, indexed by the pattern's bits; None if there are too many."""
     size = len(leaf.features)
-    return leaf.contributions((np.arange(1 << size) >> np.arange(size)[:, None]) & 1) if size <= _MAX_TABULATED else None
+    if size > _MAX_TABULATED:
+        return None
+    return leaf.contributions((np.arange(1 << size) >> np.arange(size)[:, None]) & 1)
 
 
 def _explained(rows: DataFrame, trees: Trees, identity: Sequence[str]) -> DataFrame:
@@ -95,15 +100,16 @@ def _explained(rows: DataFrame, trees: Trees, identity: Sequence[str]) -> DataFr
     values = f"array({', '.join(finite_sql(name, 0.0) for name in trees.features)}) AS values"
     packed = spread(rows.selectExpr(*identity, values), *identity)
     explained = packed.withColumns({"contributions": contributions("values"), "base": F.lit(base)})
-    return explained.withColumn("prediction", F.expr(" + ".join(["base", *[f"contributions[{i}]" for i in range(width)]])))
+    parts = [f"contributions[{slot}]" for slot in range(width)]
+    return explained.withColumn("prediction", F.expr(" + ".join(["base", *parts])))
 
 
 def explain(rows: DataFrame, trees: Trees, identity: Sequence[str]) -> DataFrame:
     """One row per input row and feature. A row's `base` plus its contributions is the forest's `prediction`."""
-    slots = _explained(rows, trees, identity).select("*", F.posexplode(F.lit(list(trees.features))).alias("slot", "feature"))
-    return slots.selectExpr(
-        *identity, "feature", "values[slot] AS feature_value", "contributions[slot] AS contribution", "base", "prediction"
-    )
+    feature = F.posexplode(F.lit(list(trees.features))).alias("slot", "feature")
+    picked = ["values[slot] AS feature_value", "contributions[slot] AS contribution"]
+    slots = _explained(rows, trees, identity).select("*", feature)
+    return slots.selectExpr(*identity, "feature", *picked, "base", "prediction")
 
 
 def shapley_importance(explanations: DataFrame) -> dict[str, float]:

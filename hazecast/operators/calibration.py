@@ -53,7 +53,8 @@ def calibrate(rows: DataFrame, ordinal: str, recent_rows: DataFrame, identity: S
     """
     segments, x = _segments(ordinal_points(recent_rows)), F.col(ordinal)
     probe = F.coalesce(x, F.lit(-math.inf))
-    placed = salted_join(rows, segments, [STATION], identity, "left", (probe >= F.col("_from")) & (probe < F.col("_next_x")))
+    in_segment = (probe >= F.col("_from")) & (probe < F.col("_next_x"))
+    placed = salted_join(rows, segments, [STATION], identity, "left", in_segment)
     on_line = F.expr(f"_y + (_next_y - _y) * (greatest(`{ordinal}`, _x) - _x) / (_next_x - _x)")
     return placed.select(
         *rows.columns,

@@ -1,6 +1,6 @@
 """Time-series features and the presets that combine them.
 
-Every length counts rows of the station, not hours: `co_lag_24h` is the value 24 rows earlier, whatever gaps lie between.
+Every length counts rows of the station, not hours: `co_lag_24h` is the value 24 rows earlier, across any gap.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from hazecast.functions import derived
-from hazecast.functions.numeric import only_finite
+from hazecast.functions.numeric import only_finite, packed_sql
 from hazecast.operators.exponential import Exponential
 from hazecast.operators.gaps import EdgeFill
 from hazecast.operators.rolling import Rolling
@@ -125,13 +125,11 @@ def add_exponential(
     return seeded.scan([exponential], [STATION, *order, *exponential.state_names])
 
 
-def by_pollutant(rows: DataFrame, identity: Sequence[str], family: Lags | Rolling) -> DataFrame:
+def by_pollutant(rows: DataFrame, family: Lags | Rolling) -> DataFrame:
     """Reshape a family's wide columns into one row per input row and `pollutant`."""
-    structs = [
-        f"struct('{column}' AS pollutant, {', '.join(f'{column}_{suffix} AS {suffix}' for suffix in family.suffixes)})"
-        for column in family.columns
-    ]
-    return rows.selectExpr(*identity, f"inline(array({', '.join(structs)}))")
+    groups = [f"({', '.join(f'{name}_{suffix}' for suffix in family.suffixes)}) AS `{name}`" for name in family.columns]
+    unpivot = f"UNPIVOT INCLUDE NULLS (({', '.join(family.suffixes)}) FOR pollutant IN ({', '.join(groups)}))"
+    return rows.sparkSession.sql(f"SELECT * FROM {{rows}} {unpivot}", rows=rows)
 
 
 def build(feature_rows: DataFrame, preset: Preset, labels: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
@@ -163,7 +161,7 @@ def build(feature_rows: DataFrame, preset: Preset, labels: Sequence[str] = (), k
 def packed(table: DataFrame, preset: Preset) -> DataFrame:
     """A built table with its three large families as arrays, which is easier to store and browse."""
     families = {"lag_values": preset.lags, "rolling_values": preset.rolling, "ema_values": preset.exponential}
-    array_of = {
-        name: f"array({', '.join(family.names)}) AS {alias}" for alias, family in families.items() for name in family.names
-    }
-    return table.selectExpr(STATION, TIME, *dict.fromkeys(array_of.get(name, f"`{name}`") for name in preset.names))
+    selected = {name: f"`{name}`" for name in preset.names}
+    for alias, family in families.items():
+        selected |= dict.fromkeys(family.names, f"{packed_sql(family.names)} AS {alias}")
+    return table.selectExpr(STATION, TIME, *dict.fromkeys(selected.values()))

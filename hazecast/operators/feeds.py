@@ -41,7 +41,9 @@ def hourly_weather(responses: DataFrame) -> DataFrame:
     An archive's position is the hour of the day asked for; a forecast names its hours in its `time` array.
     """
     distinct = responses.where(F.col("status") == HTTP_OK).dropDuplicates(["response_id"])
-    arrays = [F.expr(f"coalesce(hourly.{name}, array()) AS {name}") for name in ("time", *ARCHIVE_WEATHER, "cloud_cover")]
+    # `arrays_zip` pads short arrays, but a single null one would blank them all.
+    names = ("time", *ARCHIVE_WEATHER, "cloud_cover")
+    arrays = [F.expr(f"coalesce(hourly.{name}, array()) AS {name}") for name in names]
     slots = distinct.select("*", F.posexplode(F.arrays_zip(*arrays)).alias("slot", "values"))
     is_archive = F.col("endpoint") == "archive"
     archive_hour, forecast_hour = clock.hours_into("asked_day", F.col("slot")), clock.from_minute_text(F.col("time"))

@@ -1,10 +1,9 @@
 """Daily AQI forecasts for all stations at once.
 
-The models predict an hour's AQI from the same hour's measurements. A forecast therefore assumes that conditions persist:
-it scores the station's present or typical measurements under a future date.
+The models predict an hour's AQI from the same hour's measurements. A forecast therefore assumes that conditions
+persist: it scores the station's present or typical measurements under a future date.
 """
 
-from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 from typing import Protocol
 
@@ -42,7 +41,7 @@ MAX_DRIFT = 0.05
 
 
 class Model(Protocol):
-    """What a forecast needs of a model. Stored linear models and trained bundles both provide it."""
+    """What a forecast needs of a model. Stored linear models, trained bundles and saved forests all provide it."""
 
     label: str
     preset: str
@@ -87,19 +86,25 @@ def _from_ordinal(scored: DataFrame, context: DataFrame) -> DataFrame:
 
 
 def forecast(
-    feature_rows: DataFrame, model: Model, as_of: datetime, days: int = 3, from_means: bool = False, required: bool = True
+    feature_rows: DataFrame,
+    model: Model,
+    as_of: datetime,
+    days: int = 3,
+    from_means: bool = False,
+    required: bool = True,
 ) -> DataFrame:
     """The graded AQI of the next `days` days, with advice, for every station heard from in the last 200 hours.
 
-    The model sees the station's newest row or, with `from_means`, its means over those hours. A model of the 1-5 ordinal
-    also yields `predicted_index` and `calibrated_aqi`.
+    The model sees the station's newest row or, with `from_means`, its means over those hours. A model of the 1-5
+    ordinal also yields `predicted_index` and `calibrated_aqi`. Unless `required` is off, having no station is an error.
     """
     context = recent(feature_rows, as_of, CONTEXT_HOURS)
     if required:
         require_rows(context, f"feature rows in the last {CONTEXT_HOURS} hours")
     inputs = _future_inputs(context, model, as_of, days, from_means)
     if model.label == ORDINAL:
-        scored, details = _from_ordinal(model.score(inputs, "predicted_index"), context), ["predicted_index", "calibrated_aqi"]
+        scored = _from_ordinal(model.score(inputs, "predicted_index"), context)
+        details = ["predicted_index", "calibrated_aqi"]
     else:
         scored, details = model.score(inputs, "score"), []
     return scored.select(
@@ -140,8 +145,8 @@ def cards(forecasts: DataFrame) -> DataFrame:
         change.alias("change_percent"),
     )
     change = F.col("change_percent")
-    direction = F.when(change > FLAT_PERCENT, "up").when(change < -FLAT_PERCENT, "down").when(change.isNotNull(), "flat")
-    return labelled.withColumn("direction", direction)
+    moved = F.when(change > FLAT_PERCENT, "up").when(change < -FLAT_PERCENT, "down")
+    return labelled.withColumn("direction", moved.when(change.isNotNull(), "flat"))
 
 
 def backtest(feature_rows: DataFrame, model: Model, as_of: datetime, days: int = 3) -> DataFrame:

@@ -36,14 +36,16 @@ def forward_fill(series: Series, columns: Sequence[str]) -> Series:
 def interpolate(series: Series, columns: Sequence[str]) -> Series:
     """Fill gaps linearly by row position, which is added as `POSITION`. Both edges take the nearest known value."""
     before, after = anchors(columns, "before"), anchors(columns, "after")
-    filled = series.numbered(POSITION).with_nearest(before, after).with_columns({c: between_anchors(c) for c in columns})
+    anchored = series.numbered(POSITION).with_nearest(before, after)
+    filled = anchored.with_columns({c: between_anchors(c) for c in columns})
     return filled.map(lambda rows: rows.drop(*before, *after))
 
 
 def fill_edges(series: Series, columns: Sequence[str]) -> Series:
     """Fill each null from the next known value, else the previous one, else with 0."""
     before, after = ({f"{side}_{c}": f"`{c}`" for c in columns} for side in ("before", "after"))
-    filled = series.with_nearest(before, after).with_columns({c: f"coalesce(after_{c}, before_{c}, 0)" for c in columns})
+    anchored = series.with_nearest(before, after)
+    filled = anchored.with_columns({c: f"coalesce(after_{c}, before_{c}, 0)" for c in columns})
     return filled.map(lambda rows: rows.drop(*before, *after))
 
 
@@ -87,7 +89,8 @@ class EdgeFill:
         # A trailing sentinel stands for "no known row" at both ends.
         known_values, known_blocks = np.append(values[known], np.nan), np.append(block[known], -1)
         following, home = np.searchsorted(known, gaps), block[gaps]
-        later, earlier = (np.where(known_blocks[i] == home, known_values[i], np.nan) for i in (following, following - 1))
+        later = np.where(known_blocks[following] == home, known_values[following], np.nan)
+        earlier = np.where(known_blocks[following - 1] == home, known_values[following - 1], np.nan)
         choices = [later, after[home], earlier, before[home]]
         values[gaps] = np.select([~np.isnan(choice) for choice in choices], choices, self.default)
         return values

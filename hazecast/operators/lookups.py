@@ -108,7 +108,7 @@ def hourly_spine(stations: DataFrame, start: datetime, end: datetime) -> DataFra
 
 
 def features_on_grid(stations: DataFrame, features: DataFrame, end: datetime, days: int) -> DataFrame:
-    """The features known at every hour of the last `days` days. Of the time before, only one row per station is kept."""
+    """The features known at every hour of the last `days` days. Earlier times add one row per station."""
     start, end = clock.whole_hours_back(end, days)
     rows = only_finite(features, VALUES).select(STATION, TIME, *VALUES)
     opening = latest_rows(rows.where(F.col(TIME) < clock.instant(start)), [TIME])

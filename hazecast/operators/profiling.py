@@ -28,7 +28,9 @@ def cells(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) ->
     return values.where("abs(value) < double('inf')")
 
 
-def side_by_side(rows: DataFrame, columns: Sequence[str], aggregates: dict[str, str], by: Sequence[str] = ()) -> DataFrame:
+def side_by_side(
+    rows: DataFrame, columns: Sequence[str], aggregates: dict[str, str], by: Sequence[str] = ()
+) -> DataFrame:
     """Apply a few SQL `aggregates`, in which `{c}` stands for the column, to all columns without reshaping the rows.
 
     The result has one row per group, whose array `columns` holds one struct per column.

@@ -73,6 +73,7 @@ def sample_exact(rows: DataFrame, n: int, identity: Sequence[str], seed: int = 4
 
     The rows with the lowest draw numbers are themselves a uniform sample. Each task keeps only its own best `n` rows.
     """
-    tickets = rows.select(draws.lottery(seed, "sample", identity).alias("ticket"), *identity, F.struct("*").alias("row"))
-    drawn = tickets.orderBy("ticket", *identity).limit(n).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("all"))
-    return drawn.select(F.posexplode("all.row").alias("draw_no", "row")).select("row.*", "draw_no")
+    ticket = draws.lottery(seed, "sample", identity).alias("ticket")
+    winners = rows.select(ticket, *identity, F.struct("*").alias("row")).orderBy("ticket", *identity).limit(n)
+    drawn = winners.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("in_order"))
+    return drawn.select(F.posexplode("in_order.row").alias("draw_no", "row")).select("row.*", "draw_no")

@@ -30,8 +30,8 @@ def parse(log: DataFrame, weather_time_fallback: bool = False) -> DataFrame:
     Only the first pollution entry counts, and a field that is absent or not a number is null. With
     `weather_time_fallback`, a reading whose entry has no time takes that of its weather record.
     """
-    checked = log.withColumn("readable", is_readable())
-    documents = checked.withColumn("document", F.from_json(F.when(F.col("readable"), F.col("body")), _DOCUMENT, _STRICT))
+    document = F.from_json(F.when(F.col("readable"), F.col("body")), _DOCUMENT, _STRICT)
+    documents = log.withColumn("readable", is_readable()).withColumn("document", document)
     entries = documents.withColumn("entry", F.from_json(F.get("document.aqi.list", 0), _ENTRY, _STRICT))
     seconds = F.coalesce("entry.dt", "document.weather.timestamp") if weather_time_fallback else F.col("entry.dt")
     flat = entries.select(

@@ -49,8 +49,9 @@ class Scaler:
     @classmethod
     def _fit(cls, rows: DataFrame, columns: Sequence[str], center: str, scale: str) -> "Scaler":
         aggregates = ["count(*)", center, f"if(min(value) = max(value), 1D, {scale})"]
-        found = {no: rest for no, *rest in cells(rows, columns).groupBy("column_no").agg(*map(F.expr, aggregates)).collect()}
-        return cls(tuple(Scale(name, *found.get(no, (0, None, None))) for no, name in enumerate(columns)))
+        fitted = cells(rows, columns).groupBy("column_no").agg(*map(F.expr, aggregates)).collect()
+        found = {columns[number]: statistics for number, *statistics in fitted}
+        return cls(tuple(Scale(name, *found.get(name, (0, None, None))) for name in columns))
 
     @property
     def features(self) -> list[str]:
@@ -70,7 +71,8 @@ class Scaler:
 
     def describe(self, spark: SparkSession) -> DataFrame:
         records = [(s.feature, number, *s[1:]) for number, s in enumerate(self.scales, start=1)]
-        return small_table(spark, records, "feature string, feature_no int, n_values bigint, center double, scale double")
+        ddl = "feature string, feature_no int, n_values bigint, center double, scale double"
+        return small_table(spark, records, ddl)
 
     def to_document(self) -> list[dict]:
         return [scale._asdict() for scale in self.scales]

@@ -47,7 +47,8 @@ def leak_free_features(rows: DataFrame, raw_only: bool = True) -> list[str]:
     numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
     if raw_only:
         return [name for name in FEATURES if name in numeric]
-    return [name for name in numeric if name not in _BOOKKEEPING and AQI not in name.lower() and ORDINAL not in name.lower()]
+    leaking = [name for name in numeric if AQI in name.lower() or ORDINAL in name.lower()]
+    return [name for name in numeric if name not in (*_BOOKKEEPING, *leaking)]
 
 
 def with_target(rows: DataFrame, label: str | None = None) -> DataFrame:
@@ -93,7 +94,10 @@ def correlation_pairs(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def prune(
-    rows: DataFrame, features: Sequence[str], max_correlation: float = MAX_CORRELATION, min_variance: float = MIN_VARIANCE
+    rows: DataFrame,
+    features: Sequence[str],
+    max_correlation: float = MAX_CORRELATION,
+    min_variance: float = MIN_VARIANCE,
 ) -> list[Verdict]:
     """Judge each feature: `correlated` with any earlier one (even a dropped one), of `low_variance`, or `kept`."""
     moments = Moments.of(rows, features)

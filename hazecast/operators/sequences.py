@@ -8,7 +8,7 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
-from hazecast.functions.numeric import only_finite
+from hazecast.functions.numeric import only_finite, packed_sql
 from hazecast.operators import batches
 from hazecast.operators.batches import DEPTH
 from hazecast.operators.series import Series
@@ -29,7 +29,7 @@ def make_sequences(
     of its first target, and `first_timestamp` that of its oldest input.
     """
     reach = steps + horizon - 1
-    vectors = rows.selectExpr(STATION, TIME, SPLIT, TARGET, f"array({', '.join(f'`{c}`' for c in features)}) AS inputs")
+    vectors = rows.selectExpr(STATION, TIME, SPLIT, TARGET, f"{packed_sql(features)} AS inputs")
     series = Series.of(vectors, [TIME], reach).with_history()
     sample = {
         "first_split": f"lag({SPLIT}, {reach}) {series.over()}",
@@ -59,7 +59,11 @@ class _WindowScores:
 
 
 def score_windows(
-    rows: DataFrame, model: WindowModel, features: Sequence[str] = FEATURES, steps: int = STEPS, keep: Sequence[str] = ()
+    rows: DataFrame,
+    model: WindowModel,
+    features: Sequence[str] = FEATURES,
+    steps: int = STEPS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The `score` that `model` gives each row from the `steps` rows before it; rows with fewer are left out.
 

@@ -164,10 +164,11 @@ class Series:
 
     def _combined(self, summaries: DataFrame, others: Mapping[str, str], rule: str) -> "Series":
         """Complete columns computed within blocks by what a window over the block `summaries` yields for them."""
-        per_block = summaries.selectExpr(self.key, BLOCK, *[f"{sql} AS `_other_{name}`" for name, sql in others.items()])
-        joined = self.map(lambda rows: rows.join(per_block, [self.key, BLOCK], "left"))
-        completed = joined.with_columns({name: rule.format(own=f"`{name}`", other=f"`_other_{name}`") for name in others})
-        return completed.map(lambda rows: rows.selectExpr(*[f"`{name}`" for name in self.rows.columns]))
+        windows = [f"{sql} AS `_other_{name}`" for name, sql in others.items()]
+        joined = self.rows.join(summaries.selectExpr(self.key, BLOCK, *windows), [self.key, BLOCK], "left")
+        values = {name: f"`{name}`" for name in self.rows.columns}
+        values |= {name: rule.format(own=f"`{name}`", other=f"`_other_{name}`") for name in others}
+        return replace(self, rows=joined.selectExpr(*[f"{value} AS `{name}`" for name, value in values.items()]))
 
     def _over_blocks(self, backward: bool = False) -> str:
         order = f"{BLOCK} DESC" if backward else BLOCK

@@ -138,10 +138,13 @@ def split_drift(rows: DataFrame) -> DataFrame:
     def of(statistic: str, split: str) -> Column:
         return F.max(F.when(F.col(SPLIT) == split, F.col(statistic)))
 
-    shifts = {f"{s}_shift": F.try_divide(F.abs(of(s, TRAIN) - of(s, TEST)), of("sd", TRAIN)) for s in ("mean", "sd")}
-    compared = summary.agg(F.collect_list(F.struct("*")).alias("splits"), *[c.alias(name) for name, c in shifts.items()])
-    drifts = [f"{s}_shift > {DRIFT_LIMIT}D AS {s}_drift" for s in ("mean", "sd")]
-    return compared.selectExpr("inline(splits)", *shifts, *drifts)
+    def shift(statistic: str) -> Column:
+        gap = F.abs(of(statistic, TRAIN) - of(statistic, TEST))
+        return F.try_divide(gap, of("sd", TRAIN)).alias(f"{statistic}_shift")
+
+    compared = summary.agg(F.collect_list(F.struct("*")).alias("splits"), shift("mean"), shift("sd"))
+    drifts = [f"{statistic}_shift > {DRIFT_LIMIT}D AS {statistic}_drift" for statistic in ("mean", "sd")]
+    return compared.selectExpr("inline(splits)", "mean_shift", "sd_shift", *drifts)
 
 
 def random_holdout(rows: DataFrame, identity: Sequence[str], test_share: float = 0.2, seed: int = 42) -> DataFrame:

@@ -100,7 +100,8 @@ def smoothed(rows: str, keep: str, order: str) -> str:
 
 def _built(rows: str, formulas: dict[str, str], given: Iterable[str] = ()) -> str:
     unfilled = f"(SELECT *, {named(formulas)} FROM {rows} WINDOW series AS ({BY_TIME}))"
-    return f"({edges_filled(unfilled, 'station_id, event_timestamp', [*FEATURES, *formulas, *given], 'event_timestamp')})"
+    filled = edges_filled(unfilled, "station_id, event_timestamp", [*FEATURES, *formulas, *given], "event_timestamp")
+    return f"({filled})"
 
 
 _CYCLES = cycles("event_timestamp")

@@ -37,7 +37,9 @@ FORECAST_FROM_ORDINAL = f"""
     FROM (
         SELECT *, least(500, greatest(0,
             (calibrated_aqi + coalesce(trend, -3) * day_no) * coalesce(1 + 0.2 * (factor - 1), 1))) AS adjusted
-        FROM (SELECT *, isodow(forecast_date) - 1 AS weekday_no FROM {calibrated(persistence_scores("ordinal"), "score")})
+        FROM (
+            SELECT *, isodow(forecast_date) - 1 AS weekday_no
+            FROM {calibrated(persistence_scores("ordinal"), "score")})
         LEFT JOIN ({DAILY_TREND}) USING (station_id)
         LEFT JOIN ({WEEKDAY_FACTORS}) USING (station_id, weekday_no))"""
 

@@ -39,6 +39,7 @@ def repaired(rows: str) -> str:
     position = 'CASE WHEN "@" IS NOT NULL THEN row_index END'
     a, i = (f"last_value({value} IGNORE NULLS) OVER earlier" for value in ('"@"', position))
     b, j = (f"first_value({value} IGNORE NULLS) OVER later" for value in ('"@"', position))
+    on_line = f"({b} - {a}) / ({j} - {i}) * (row_index - {i}) + {a}"
     return f"""(
         WITH ruled AS (
             SELECT * REPLACE (
@@ -50,7 +51,7 @@ def repaired(rows: str) -> str:
             FROM {rows}),
         filled AS (
             SELECT seq, station_id, row_index, {each('last_value("@" IGNORE NULLS) OVER earlier AS "@"', carried)},
-                {each(f'coalesce("@", ({b} - {a}) / ({j} - {i}) * (row_index - {i}) + {a}, {a}, {b}) AS "@"', interpolated)}
+                {each(f'coalesce("@", {on_line}, {a}, {b}) AS "@"', interpolated)}
             FROM ruled
             WINDOW earlier AS (PARTITION BY station_id ORDER BY seq ROWS UNBOUNDED PRECEDING),
                 later AS (PARTITION BY station_id ORDER BY seq ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))

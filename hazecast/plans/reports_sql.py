@@ -101,11 +101,13 @@ DASHBOARD_SNAPSHOT = f"""
         coalesce(period_avg, 0) AS period_avg, avg_aqi AS forecast_avg, peak_aqi, peak_date
     FROM stations
     LEFT JOIN (SELECT station_id, {graded("live", "current_aqi")} FROM {NEWEST_POLLS}) USING (station_id)
-    LEFT JOIN (SELECT station_id, period_avg, count(*) AS n_days FROM ({HISTORY_REPORT}) GROUP BY ALL) USING (station_id)
+    LEFT JOIN (SELECT station_id, period_avg, count(*) AS n_days FROM ({HISTORY_REPORT}) GROUP BY ALL)
+        USING (station_id)
     LEFT JOIN {outlook(f"SELECT *, {graded('score', 'predicted_aqi')} FROM {persistence_scores('main')}")}
         USING (station_id)"""
 
-CALIBRATE_ORDINAL = f"SELECT * FROM {calibrated(f'(SELECT seq, station_id, aqi_index FROM {OBSERVATIONS})', 'aqi_index')}"
+CALIBRATE_ORDINAL = f"""
+    SELECT seq, station_id, aqi_index, n_points, calibrated_aqi FROM {calibrated(OBSERVATIONS, "aqi_index")}"""
 
 DAILY_TREND = f"""
     SELECT station_id, count(mean)::INT AS n_days, avg(change) AS trend

@@ -68,7 +68,9 @@ def _on_band(value: str, low: float, high: float, bottom: int, top: int) -> str:
 
 
 def sub_index(value: str, rounded: bool = True) -> str:
-    cases = " ".join(f"WHEN {value} BETWEEN {band[0]} AND {band[1]} THEN {_on_band(value, *band)}" for band in FINE_DUST)
+    cases = " ".join(
+        f"WHEN {value} BETWEEN {band[0]} AND {band[1]} THEN {_on_band(value, *band)}" for band in FINE_DUST
+    )
     return f"round_even(CASE {cases} END, 0)" if rounded else f"CASE {cases} END"
 
 

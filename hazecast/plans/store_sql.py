@@ -50,7 +50,8 @@ RANGE_OR_LATEST_ROWS = f"""
         {listed(VALUES)}
     FROM marked
     QUALIFY in_range
-        OR (is_fallback AND row_number() OVER (PARTITION BY station_id ORDER BY event_timestamp DESC, seq DESC) <= 24)"""
+        OR (is_fallback
+            AND row_number() OVER (PARTITION BY station_id ORDER BY event_timestamp DESC, seq DESC) <= 24)"""
 
 TRAILING_DAYS_ROWS = f"""
     SELECT station_id, event_timestamp, max(event_timestamp) OVER (PARTITION BY station_id) AS newest_at, calculated_aqi
@@ -69,7 +70,8 @@ LOOKUP_FEATURES = f"""
 
 POINT_IN_TIME_FEATURES = _as_of(
     f"""SELECT DISTINCT request_id, station_id,
-        coalesce({utc("event_timestamp")}, make_timestamp(epoch_seconds * 1000000)) AS asked_at FROM feature_requests""",
+        coalesce({utc("event_timestamp")}, make_timestamp(epoch_seconds * 1000000)) AS asked_at
+        FROM feature_requests""",
     "asked_at",
 )
 

@@ -4,23 +4,21 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hazecast.functions import clock
 from hazecast.schema import STATION, TABLES, TIME
-from hazecast.sources.keyed_table import KeyedTable
+from hazecast.sources.keyed_table import DatedTable
 
 VIEW_NAME = "air_view"
 
 
-def feature_table(spark: SparkSession, path: str, ddl: str = TABLES["feature_rows"]) -> KeyedTable:
-    return KeyedTable.by_day(spark, path, ddl, (STATION, TIME), clock.utc_date(TIME))
+def feature_table(spark: SparkSession, path: str, ddl: str = TABLES["feature_rows"]) -> DatedTable:
+    return DatedTable(spark, path, ddl, (STATION, TIME), clock.utc_date(TIME))
 
 
-def read_range(table: KeyedTable, start: datetime, end: datetime) -> DataFrame:
+def read_range(table: DatedTable, start: datetime, end: datetime) -> DataFrame:
     """The rows from `start` to `end`, both included. Only those days' partitions are read."""
-    days = F.col(table.partition).between(clock.as_utc(start).date(), clock.as_utc(end).date())
-    return table.read(days).where(clock.within(TIME, start, end))
+    return table.read_period(clock.date_of(start), clock.date_of(end)).where(clock.within(TIME, start, end))
 
 
 def feature_view(rows: DataFrame, name: str = VIEW_NAME, columns: Sequence[str] | None = None) -> DataFrame:

@@ -35,6 +35,10 @@ def first_existing(spark: SparkSession, paths: Sequence[str], what: str) -> str:
     raise FileNotFoundError(f"{what} not found at: {', '.join(paths)}")
 
 
+def require(spark: SparkSession, path: str, what: str) -> str:
+    return first_existing(spark, [path], what)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     return sorted(status.getPath().getName() for status in system.listStatus(location))
@@ -67,7 +71,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    return json.loads(read_text(spark, first_existing(spark, [path], "JSON document")))
+    return json.loads(read_text(spark, require(spark, path, "JSON document")))
 
 
 def write_json(spark: SparkSession, path: str, document: Any, indent: int | None = 2) -> None:

@@ -1,8 +1,9 @@
 """Upserts on partitioned Parquet, by rewriting only the partitions that change."""
 
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
-from typing import NamedTuple
+from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterable
+from datetime import date, timedelta
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,12 @@ from hazecast.session import is_small, small_table, spread
 from hazecast.sources import files
 
 STATION_SHARDS = 4
+# A dated table's partitions cover as many days as it takes to reach this many rows, unless the setting says otherwise.
+PARTITION_DAYS_SETTING = "spark.hazecast.partitionDays"
+ROWS_PER_PARTITION = 2_000_000
+MAX_PARTITION_DAYS = 32
+
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class UpsertCounts(NamedTuple):
@@ -19,56 +26,42 @@ class UpsertCounts(NamedTuple):
     replaced: int
 
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """A plain Parquet folder with one row per key. It expects one writer at a time.
-
-    `partition_value` must depend on the keys alone, so that a row never moves between partitions.
-    """
+class KeyedTable(ABC):
+    """A plain Parquet folder with one row per key. It expects one writer at a time."""
 
-    spark: SparkSession
-    path: str
-    ddl: str
-    keys: tuple[str, ...]
     partition: str
     partition_type: str
-    partition_value: Column
 
-    @classmethod
-    def by_day(cls, spark: SparkSession, path: str, ddl: str, keys: tuple[str, ...], day: Column) -> "KeyedTable":
-        return cls(spark, path, ddl, keys, "event_date", "date", day)
+    def __init__(self, spark: SparkSession, path: str, ddl: str, keys: Iterable[str]):
+        self.spark, self.path, self.ddl, self.keys = spark, path, ddl, list(keys)
+        self._merges = f"{path}/_merges"
+        self._pending_note = f"{self._merges}/pending"
 
-    @classmethod
-    def by_station(cls, spark: SparkSession, path: str, ddl: str) -> "KeyedTable":
-        return cls(spark, path, ddl, (STATION,), "shard", "int", F.pmod(F.xxhash64(STATION), F.lit(STATION_SHARDS)))
+    @abstractmethod
+    def _partition_of(self, rows: DataFrame) -> Column:
+        """The partition of each of `rows`. It depends on the keys alone, so that a row never moves."""
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
 
-    def create(self) -> "KeyedTable":
+    def create(self) -> Self:
         """Create the table, empty, unless it exists."""
         files.make_folder(self.spark, self.path)
         return self
 
     def fill(self, rows: DataFrame) -> None:
-        """Create the table from rows that hold each key once, in a single pass."""
+        """Create the table from rows that hold each key once, writing them only once."""
         if self.exists():
             raise FileExistsError(f"{self.path} exists; merge into it instead")
         self.create()._replace_partitions(rows)
 
     def read(self, partitions: Column | None = None) -> DataFrame:
         """The stored rows, optionally only from the partitions that satisfy a condition."""
-        files.first_existing(self.spark, [self.path], "table")
+        files.require(self.spark, self.path, "table")
         rows = self.spark.read.schema(f"{self.ddl}, {self.partition} {self.partition_type}").parquet(self.path)
         return (rows if partitions is None else rows.where(partitions)).drop(self.partition)
 
-    def read_partitions(self, values: Collection) -> DataFrame:
-        """The rows of the given partitions. The files of the others are not even listed."""
-        if not files.count_matches(self.spark, self._pattern(values)):
-            return small_table(self.spark, [], self.ddl)
-        return self._read_files(self._pattern(values))
-
-    def merge(self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> int:
+    def merge(self, incoming: DataFrame, combine: Combine | None = None) -> int:
         """Insert `incoming`, which holds each key once, in place of the stored rows of its keys. Returns its size.
 
         `combine(stored, incoming)` can decide the new content of the touched partitions instead, if they have any.
@@ -76,15 +69,15 @@ class KeyedTable:
         Parquet cannot swap several partitions at once. So the merged rows are first saved beside the table and noted
         as pending; if the job stops during the swap, the next merge finishes it and no stored row is lost.
         """
-        files.first_existing(self.spark, [self.path], "table")
+        files.require(self.spark, self.path, "table")
         self.finish_pending_merge()
         with files.working_folder(self.spark, "merge", self._merges) as folder:
             incoming.write.parquet(f"{folder}/incoming")
             incoming = self._read_files(f"{folder}/incoming")
-            touched = dict(incoming.groupBy(self.partition_value).count().collect())
-            if files.count_matches(self.spark, self._pattern(touched)):
-                merged = (combine or self._prefer_incoming)(self._read_files(self._pattern(touched)), incoming)
-                merged.write.parquet(f"{folder}/merged")
+            touched = dict(incoming.groupBy(self._partition_of(incoming)).count().collect())
+            stored = self._read_partitions(touched)
+            if stored is not None:
+                (combine or self._prefer_incoming)(stored, incoming).write.parquet(f"{folder}/merged")
                 files.write_text(self.spark, self._pending_note, folder.rsplit("/", 1)[1])
                 self.finish_pending_merge()
             elif touched:
@@ -97,7 +90,7 @@ class KeyedTable:
 
         def count_and_combine(stored: DataFrame, new: DataFrame) -> DataFrame:
             nonlocal replaced
-            replaced = stored.join(new, list(self.keys), "left_semi").count()
+            replaced = stored.join(new, self.keys, "left_semi").count()
             return self._prefer_incoming(stored, new)
 
         merged = self.merge(incoming, count_and_combine)
@@ -110,26 +103,77 @@ class KeyedTable:
             self._replace_partitions(self._read_files(f"{self._merges}/{pending}/merged"))
             files.write_text(self.spark, self._pending_note, "")
 
-    @property
-    def _merges(self) -> str:
-        return f"{self.path}/_merges"
-
-    @property
-    def _pending_note(self) -> str:
-        return f"{self._merges}/pending"
-
-    def _pattern(self, values: Collection) -> str:
-        return f"{self.path}/{self.partition}={{{','.join(map(str, values))}}}"
-
     def _read_files(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.ddl).parquet(path)
 
+    def _read_partitions(self, values: Iterable) -> DataFrame | None:
+        """The rows of some partitions, without listing the files of the others; None if none of them exists."""
+        pattern = f"{self.path}/{self.partition}={{{','.join(map(str, values))}}}"
+        return self._read_files(pattern) if files.count_matches(self.spark, pattern) else None
+
     def _prefer_incoming(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return stored.join(incoming, list(self.keys), "left_anti").unionByName(incoming).select(*stored.columns)
+        return stored.join(incoming, self.keys, "left_anti").unionByName(incoming)
 
     def _replace_partitions(self, rows: DataFrame) -> None:
         # Rebalancing gathers thin partitions into one file each and splits crowded ones over many tasks.
-        rows = rows.withColumn(self.partition, self.partition_value)
+        rows = rows.withColumn(self.partition, self._partition_of(rows))
         laid_out = spread(rows, self.partition) if is_small(rows) else rows.hint("rebalance", self.partition)
         writer = laid_out.sortWithinPartitions(self.partition, *self.keys).write.partitionBy(self.partition)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+
+
+class StationTable(KeyedTable):
+    """One row per station."""
+
+    partition, partition_type = "shard", "int"
+
+    def __init__(self, spark: SparkSession, path: str, ddl: str):
+        super().__init__(spark, path, ddl, [STATION])
+
+    def _partition_of(self, rows: DataFrame) -> Column:
+        return F.pmod(F.xxhash64(STATION), F.lit(STATION_SHARDS))
+
+
+class DatedTable(KeyedTable):
+    """Rows partitioned by the `day` that their key names.
+
+    A large table gets one partition per day, so that an upsert rewrites little. For a small one that would mean a great
+    many tiny files, so its partitions cover several days. The first write fixes that number for good.
+    """
+
+    partition, partition_type = "first_day", "date"
+
+    def __init__(self, spark: SparkSession, path: str, ddl: str, keys: Iterable[str], day: Column):
+        super().__init__(spark, path, ddl, keys)
+        self.day = day
+        self._span_note = f"{path}/_partition_days"
+
+    def read_days(self, days: Iterable[date]) -> DataFrame:
+        """The rows of the partitions that cover `days`."""
+        span = self._span() or 1
+        stored = self._read_partitions({_first_day(day, span) for day in days})
+        return small_table(self.spark, [], self.ddl) if stored is None else stored
+
+    def read_period(self, first: date, last: date) -> DataFrame:
+        """The rows of the partitions that cover the days from `first` to `last`."""
+        return self.read(F.col(self.partition).between(_first_day(first, self._span() or 1), last))
+
+    def _span(self) -> int:
+        """The days per partition, or 0 before the first write."""
+        return int(files.read_text(self.spark, self._span_note) or 0)
+
+    def _choose_span(self, rows: DataFrame) -> int:
+        busiest_day = rows.groupBy(self.day).count().agg(F.max("count")).first()[0]
+        if not busiest_day:
+            return 1
+        fitting = min(max(ROWS_PER_PARTITION // busiest_day, 1), MAX_PARTITION_DAYS)
+        files.write_text(self.spark, self._span_note, self.spark.conf.get(PARTITION_DAYS_SETTING, str(fitting)))
+        return self._span()
+
+    def _partition_of(self, rows: DataFrame) -> Column:
+        span = self._span() or self._choose_span(rows)
+        return F.date_sub(self.day, F.pmod(F.datediff(self.day, F.lit("0001-01-01")), F.lit(span)))
+
+
+def _first_day(day: date, span: int) -> date:
+    return day - timedelta(days=(day - date.min).days % span)

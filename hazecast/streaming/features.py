@@ -20,13 +20,13 @@ from hazecast.operators.ranking import first_rows, latest_rows
 from hazecast.operators.skew import salted_join
 from hazecast.schema import AQI, CLEANED_FIELDS, OBSERVED, SEQ, STATION, TIME
 from hazecast.sources import feature_store, files
-from hazecast.sources.keyed_table import KeyedTable
+from hazecast.sources.keyed_table import DatedTable
 from hazecast.streaming.runtime import StationState, for_each_batch
 
 _STORED = (STATION, TIME, SEQ, POSITION, *OBSERVED)
 
 
-def cleaned_table(spark: SparkSession, path: str) -> KeyedTable:
+def cleaned_table(spark: SparkSession, path: str) -> DatedTable:
     """A feature table whose rows also record their reading's arrival number and position in its series."""
     ddl = f"station_id bigint, {TIME} timestamp, seq bigint, {POSITION} bigint, {CLEANED_FIELDS}"
     return feature_store.feature_table(spark, path, ddl)
@@ -42,7 +42,7 @@ def _is_settled(position: str, columns: Sequence[str] = INTERPOLATED) -> str:
     return " OR ".join(f"(after_{name} IS NOT NULL AND {_is_provisional(name, position)})" for name in columns)
 
 
-def _revised(table: KeyedTable, stations: DataFrame, open_days: DataFrame, anchored: DataFrame) -> DataFrame:
+def _revised(table: DatedTable, stations: DataFrame, open_days: DataFrame, anchored: DataFrame) -> DataFrame:
     """The stored rows with a provisional fill that this batch settles. Only days that hold such rows are read.
 
     The batch's first known value closes the gap, and a row's stored position says where it lies on the line across that
@@ -51,7 +51,7 @@ def _revised(table: KeyedTable, stations: DataFrame, open_days: DataFrame, ancho
     gaps = stations.join(first_rows(anchored, [SEQ]).select(STATION, *AFTER), STATION).where(_is_settled("n_rows - 1"))
     days = open_days.join(gaps, STATION).where(_is_settled("last_position")).select("date").distinct().collect()
     in_gap = F.expr(f"{POSITION} < n_rows AND ({_is_settled(POSITION)})")
-    affected = salted_join(table.read_partitions([row.date for row in days]), gaps, [STATION], [SEQ], condition=in_gap)
+    affected = salted_join(table.read_days([row.date for row in days]), gaps, [STATION], [SEQ], condition=in_gap)
     fills = {c: F.expr(f"if({_is_settled(POSITION, [c])}, {between_anchors(c)}, `{c}`)") for c in INTERPOLATED}
     return affected.withColumns(fills).select(*_STORED)
 

@@ -1,7 +1,6 @@
 """Streams that turn landing files into flat and paired readings."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazecast.functions import clock
@@ -12,7 +11,7 @@ from hazecast.operators.ranking import latest_rows
 from hazecast.operators.skew import salted_join
 from hazecast.schema import LIVE_WEATHER, STATION, TABLES, fields
 from hazecast.sources import files
-from hazecast.sources.keyed_table import KeyedTable
+from hazecast.sources.keyed_table import DatedTable
 from hazecast.streaming.runtime import for_each_batch
 
 _POLL = ("response_id", STATION, HOUR, "n_entries", "dt", "pm2_5")
@@ -42,8 +41,8 @@ def read_flat(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(TABLES["observations"]).parquet(table_path).drop("batch")
 
 
-def _polls_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable.by_day(spark, path, _PAIRED, (HOUR, "response_id"), clock.utc_date(HOUR))
+def _polls_table(spark: SparkSession, path: str) -> DatedTable:
+    return DatedTable(spark, path, _PAIRED, (HOUR, "response_id"), clock.utc_date(HOUR))
 
 
 def _freshest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -60,7 +59,7 @@ def pair_feeds(
     """
     spark = pollution.sparkSession
     polls = _polls_table(spark, table_path).create()
-    best = KeyedTable.by_day(spark, f"{checkpoint}/weather", _BEST_WEATHER, (STATION, HOUR), clock.utc_date(HOUR)).create()
+    best = DatedTable(spark, f"{checkpoint}/weather", _BEST_WEATHER, (STATION, HOUR), clock.utc_date(HOUR)).create()
 
     def apply(batch: DataFrame, _: int) -> None:
         batch.persist()
@@ -70,16 +69,16 @@ def pair_feeds(
             best.merge(new_weather, _freshest)
             polls.finish_pending_merge()
             new_polls = feeds.live_polls(batch).selectExpr("*", *feeds.entry_summary()).select(*_POLL)
-            stored = polls.read_partitions(days).select(*_POLL)
+            stored = polls.read_days(days).select(*_POLL)
             affected = salted_join(stored, new_weather.select(STATION, HOUR), [STATION, HOUR], ["response_id"])
             with files.working_folder(spark, "pairs") as folder:
                 due = files.stage(affected.unionByName(new_polls).dropDuplicates(["response_id"]), f"{folder}/polls")
-                polls.merge(feeds.pair_live(due, best.read_partitions(days)))
+                polls.merge(feeds.pair_live(due, best.read_days(days)))
         finally:
             batch.unpersist()
 
-    both = feeds.answered(pollution, "current").unionByName(feeds.answered(weather, "forecast"), allowMissingColumns=True)
-    return for_each_batch(both, apply, checkpoint, every)
+    live_polls, forecasts = feeds.answered(pollution, "current"), feeds.answered(weather, "forecast")
+    return for_each_batch(live_polls.unionByName(forecasts, allowMissingColumns=True), apply, checkpoint, every)
 
 
 def read_paired(spark: SparkSession, table_path: str) -> DataFrame:

@@ -26,6 +26,20 @@ def calendar(hours: int) -> dict[str, int]:
     return {"year": moment.year, "month": moment.month, "day": moment.day, "hour": moment.hour}
 
 
+def entry(hours: int, pm2_5: float) -> dict:
+    return {"dt": int(at(hours).timestamp()), "main": {"aqi": 2}, "components": {"pm2_5": pm2_5}}
+
+
+def pollution(response_id: int, hours: float, endpoint: str = "history", **more) -> dict:
+    times = {"asked_hour": at(hours), "fetched_at": at(hours)}
+    return {"response_id": response_id, "endpoint": endpoint, "status": 200, **times, **more}
+
+
+def weather(response_id: int, hours: float, endpoint: str, **hourly) -> dict:
+    times = {"asked_day": START.date(), "fetched_at": at(hours)}
+    return {"response_id": response_id, "endpoint": endpoint, "status": 200, **times, "hourly": hourly or None}
+
+
 def table(spark: SparkSession, schema: str, rows: list[dict]) -> DataFrame:
     """Rows for a declared table, or for DDL text. Columns that a row leaves out are null; the station is 1."""
     ddl = TABLES.get(schema, schema)
@@ -36,7 +50,9 @@ def table(spark: SparkSession, schema: str, rows: list[dict]) -> DataFrame:
 def arrivals(spark: SparkSession, schema: str = "observations", **columns: list) -> DataFrame:
     """One station's hourly rows in arrival order, from lists of column values."""
     rows = [dict(zip(columns, values)) for values in zip(*columns.values(), strict=True)]
-    return table(spark, schema, [{"seq": 10 * i, "event_timestamp": at(i), **calendar(i), **row} for i, row in enumerate(rows)])
+    return table(
+        spark, schema, [{"seq": 10 * i, "event_timestamp": at(i), **calendar(i), **row} for i, row in enumerate(rows)]
+    )
 
 
 def records(rows: DataFrame, *order: str) -> list[dict]:
@@ -97,7 +113,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any order, with doubles equal to nine digits."""
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows
-    exact = [field.name for field in actual.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))]
+    exact = [
+        field.name for field in actual.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))
+    ]
     actual, expected = (rows.sort_by([(name, "ascending") for name in exact]) for rows in (actual, expected))
     for name in actual.column_names:
         _assert_same_values(name, actual[name].combine_chunks(), expected[name].combine_chunks())

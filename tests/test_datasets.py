@@ -16,7 +16,9 @@ TARGETS = "station_id bigint, event_timestamp timestamp, target double"
 
 
 def stations_with(spark, *targets: list):
-    rows = [{STATION: s, TIME: at(i), "target": value} for s, values in enumerate(targets) for i, value in enumerate(values)]
+    rows = [
+        {STATION: s, TIME: at(i), "target": value} for s, values in enumerate(targets) for i, value in enumerate(values)
+    ]
     return table(spark, TARGETS, rows)
 
 
@@ -61,7 +63,9 @@ def test_drift_is_unknown_without_train_variation(spark):
 
 
 def test_the_guarded_split_of_the_tables_keeps_sound_stations_in_time_order(spark, tiny_dir):
-    guarded, plain = (frame(query(spark, tiny_dir), STATION, TIME) for query in (datasets.guarded_split, datasets.time_split))
+    guarded, plain = (
+        frame(query(spark, tiny_dir), STATION, TIME) for query in (datasets.guarded_split, datasets.time_split)
+    )
     needing = column(datasets.target_order_check(spark, tiny_dir).where("needs_shuffle"), STATION)
     assert list(guarded["shuffled"]) == list(guarded[STATION].isin(needing))
     assert guarded.loc[~guarded["shuffled"], plain.columns].equals(plain[~guarded["shuffled"]])
@@ -89,7 +93,9 @@ def test_importance_samples_are_nested_and_exact(spark, small_dir, tiny_dir):
     sample = frame(datasets.importance_samples(spark, small_dir), SEQ)
     assert (sample[SEQ].nunique(), len(sample), sample["to_explain"].sum()) == (3000, 3000, 500)
     assert abs(sample["to_explain"][:1500].sum() - 250) < 2.5 * sqrt(500)
-    everything = run_sql(tiny_dir, "SELECT seq FROM cleaned_rows WHERE isfinite(aqi_index) ORDER BY seq")[SEQ].to_pylist()
+    everything = run_sql(
+        tiny_dir, "SELECT seq FROM cleaned_rows WHERE isfinite(aqi_index) ORDER BY seq"
+    )[SEQ].to_pylist()
     assert column(datasets.importance_samples(spark, tiny_dir).where("to_explain"), SEQ) == everything
 
 
@@ -143,5 +149,7 @@ def test_scalers_handle_constant_and_empty_columns_and_survive_saving(spark, tmp
     for fit, expected in ((Scaler.standard, [-1, 1, None]), (Scaler.min_max, [0, 1, None])):
         fit(rows, names).save(spark, f"{tmp_path}/scaler.json")
         scaler = Scaler.load(spark, f"{tmp_path}/scaler.json")
-        scaled = scaler.transform(rows).withColumn("back", scaler.restore("co", "co")).toArrow().sort_by(SEQ).to_pydict()
+        scaled = scaler.transform(rows).withColumn(
+            "back", scaler.restore("co", "co")
+        ).toArrow().sort_by(SEQ).to_pydict()
         assert [scaled[name] for name in (*names, "back")] == [expected, [0] * 3, [None] * 3, [1, 3, None]]

@@ -7,9 +7,9 @@ import pytest
 from hazecast.jobs import publish
 from hazecast.operators import lookups
 from hazecast.schema import SEQ, STATION, TIME
-from hazecast.sources import csv_tables, feature_store, files
-from hazecast.sources.keyed_table import KeyedTable
-from tests.support import NAN, arrivals, at, calendar, column, plan_of, records, table
+from hazecast.sources import csv_tables, feature_store, files, keyed_table
+from hazecast.sources.keyed_table import PARTITION_DAYS_SETTING, KeyedTable
+from tests.support import NAN, arrivals, at, calendar, column, plan_of, records, settings, table
 
 
 def cleaned_file(spark, path, rows: list[dict]) -> str:
@@ -22,7 +22,8 @@ def stored(spark, tmp_path) -> KeyedTable:
     """Two hours of one day and one hour of the next."""
     features = feature_store.feature_table(spark, f"{tmp_path}/features")
     rows = [{TIME: at(hours), "created": at(50), **calendar(hours), "co": hours, "o3": 9} for hours in (0, 1, 24)]
-    features.fill(table(spark, "feature_rows", rows))
+    with settings(spark, {PARTITION_DAYS_SETTING: "1"}):
+        features.fill(table(spark, "feature_rows", rows))
     return features
 
 
@@ -33,7 +34,7 @@ def changes(spark, tmp_path) -> str:
 
 
 def test_upsert_replaces_whole_rows_and_leaves_other_days_alone(spark, tmp_path, stored, changes):
-    untouched = sorted(tmp_path.glob("features/event_date=2025-04-02/*"))
+    untouched = sorted(tmp_path.glob("features/first_day=2025-04-02/*"))
     first = publish.upsert_feature_table(spark, changes, stored.path, at(60))
     rows = records(first.rows, TIME)
     assert first[1:] == (1, 1, 1)
@@ -43,14 +44,14 @@ def test_upsert_replaces_whole_rows_and_leaves_other_days_alone(spark, tmp_path,
         (7, None, at(60)),
         (24, 9, at(50)),
     ]
-    assert untouched and untouched == sorted(tmp_path.glob("features/event_date=2025-04-02/*"))
+    assert untouched and untouched == sorted(tmp_path.glob("features/first_day=2025-04-02/*"))
     again = publish.upsert_feature_table(spark, changes, stored.path, at(60))
     assert (records(again.rows, TIME), again.inserted, again.replaced) == (rows, 0, 2)
 
 
 def test_a_stop_between_deleting_and_replacing_a_partition_loses_nothing(spark, stored, changes, monkeypatch):
     def stop_halfway(self, rows):
-        shutil.rmtree(f"{self.path}/event_date=2025-04-01")
+        shutil.rmtree(f"{self.path}/first_day=2025-04-01")
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
@@ -84,10 +85,32 @@ def test_setup_rejects_files_without_usable_times(spark, tmp_path):
 
 def test_range_reads_prune_partitions_and_views_pick_columns(stored):
     rows = feature_store.read_range(stored, at(1), at(23))
-    assert "PartitionFilters: [isnotnull(event_date" in plan_of(rows)
+    assert "PartitionFilters: [isnotnull(first_day" in plan_of(rows)
     assert records(feature_store.feature_view(rows, "few", ["few:co", "o3"])) == [{"co": 1, "o3": 9}]
 
 
+@pytest.mark.parametrize(("rows_per_partition", "n_partitions"), [(10, 10), (100, 3), (10**6, 1)])
+def test_thin_days_share_a_partition_and_are_still_found(
+    spark, tmp_path, monkeypatch, rows_per_partition, n_partitions
+):
+    monkeypatch.setattr(keyed_table, "ROWS_PER_PARTITION", rows_per_partition)
+    rows = arrivals(spark, "feature_rows", co=[1] * 240)
+    feature_store.feature_table(spark, str(tmp_path)).merge(rows)
+    reopened = feature_store.feature_table(spark, str(tmp_path))
+    assert reopened.upsert(rows.where("day = 5 AND hour = 0")) == (0, 1)
+    assert len(list(tmp_path.glob("first_day=*"))) == n_partitions
+    assert feature_store.read_range(reopened, at(95), at(145)).count() == 51
+    assert reopened.read_days([at(200).date()]).where("day = 9").count() == 24
+
+
+def test_a_write_never_replaces_something_that_is_not_its_own_kind_of_table(spark, tmp_path, stored, changes):
+    (tmp_path / "notes.txt").write_text("keep me")
+    for path in (str(tmp_path), f"{tmp_path}/notes.txt", stored.path):
+        with pytest.raises(FileExistsError):
+            csv_tables.write_csv(spark.range(1), path)
+    assert csv_tables.write_csv(spark.range(1), changes).count() == 1
+
+
 def test_the_snapshot_resumes_from_its_stored_cutoff(spark, tmp_path):
     rows = table(spark, "feature_rows", [{TIME: at(1), "co": 1}, {TIME: at(5)}, {STATION: 2, TIME: at(2), "co": 2}])
     for cutoff in (0, 2, 6, 6, 3):
@@ -96,8 +119,12 @@ def test_the_snapshot_resumes_from_its_stored_cutoff(spark, tmp_path):
 
 
 def test_as_of_join_never_looks_ahead_or_mixes_rows(any_blocks, spark):
-    features = table(spark, "feature_rows", [{TIME: at(0), "co": 1}, {TIME: at(2)}, {STATION: 2, TIME: at(-9), "co": 9}])
-    asked = [{"t": at(-1)}, {"t": None}, {"t": at(1), STATION: None}, {"t": at(0)}, {"t": at(2)}, *[{"t": at(1.5)}] * 20]
+    features = table(
+        spark, "feature_rows", [{TIME: at(0), "co": 1}, {TIME: at(2)}, {STATION: 2, TIME: at(-9), "co": 9}]
+    )
+    asked = [
+        {"t": at(-1)}, {"t": None}, {"t": at(1), STATION: None}, {"t": at(0)}, {"t": at(2)}, *[{"t": at(1.5)}] * 20
+    ]
     spine = table(spark, "id bigint, station_id bigint, t timestamp", [{"id": i, **row} for i, row in enumerate(asked)])
     matched = records(lookups.as_of_join(spine, features, "t", "id", ["co"]), "id")
     expected = [(None, None)] * 3 + [(at(0), 1), (at(2), None)] + [(at(0), 1)] * 20
@@ -115,6 +142,8 @@ def test_the_fallback_grows_with_the_range(spark, hours, expected):
 
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    assert files.shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "/shared"}, sparkContext=context)) == "/shared"
+    assert files.shared_folder(
+        SimpleNamespace(conf={"spark.checkpoint.dir": "/shared"}, sparkContext=context)
+    ) == "/shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         files.shared_folder(SimpleNamespace(conf={}, sparkContext=context))

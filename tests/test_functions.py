@@ -78,7 +78,9 @@ def test_times_are_written_in_utc_even_in_the_session_zones_skipped_hour(spark):
 
 
 def test_time_texts_are_read_strictly(spark):
-    texts = ["2025-04-25T13:00", "2025-02-30T07:00", "2025-04-25 13:00", "2025-04-25T24:00", "2025-4-25T13:00", "", None]
+    texts = [
+        "2025-04-25T13:00", "2025-02-30T07:00", "2025-04-25 13:00", "2025-04-25T24:00", "2025-4-25T13:00", "", None
+    ]
     assert evaluate(spark, clock.from_minute_text(F.col("x")), texts, "string") == [utc(2025, 4, 25, 13)] + [None] * 6
 
 
@@ -87,7 +89,9 @@ def test_absurd_epochs_are_null_instead_of_an_error(spark):
 
 
 def test_date_styles(spark):
-    texts = [evaluate(spark, clock.date_text("x", style), [utc(2025, 4, 5).date()], "date") for style in clock.DATE_STYLES]
+    texts = [
+        evaluate(spark, clock.date_text("x", style), [utc(2025, 4, 5).date()], "date") for style in clock.DATE_STYLES
+    ]
     assert texts == [["2025-04-05"], ["Saturday"], ["April 5, 2025"], ["Apr 05"]]
 
 

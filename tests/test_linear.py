@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import numpy as np
 import pytest
 
@@ -39,8 +41,7 @@ def test_missing_and_unknown_features_count_as_zero_or_as_their_centre(spark):
     terms = (Term("co", None, 10, 2, 4), Term("aqi_index", None, 1, 1, 1), Term("CO", None, 0, 1, 1000))
     model, rows = LinearModel("m", 100, terms), arrivals(spark, co=[12, NAN], aqi_index=[5, 5])
     assert column(model.score(rows, "score"), "score", SEQ) == [103, 79]
-    centred = model.prediction(rows.columns, missing_as_center=True)
-    assert column(rows.withColumn("score", centred), "score", SEQ) == [104, 100]
+    assert column(replace(model, missing_as_center=True).score(rows, "score"), "score", SEQ) == [104, 100]
 
 
 def test_a_missing_model_is_an_error(spark, tiny_dir):
@@ -55,8 +56,11 @@ def test_r2_punishes_reversed_predictions_and_is_null_for_a_constant_target(spar
 
 
 def test_the_model_listed_first_wins_a_tie_and_one_model_makes_no_blend(spark):
-    rows = arrivals(spark, "co double, target double, split_name string", co=[1, 2], target=[2, 4], split_name=["validation", "test"])
+    ddl = "co double, target double, split_name string"
+    rows = arrivals(spark, ddl, co=[1, 2], target=[2, 4], split_name=["validation", "test"])
     models = [LinearModel(name, 0, (Term("co", None, 0, 1, 1),)) for name in ("b.1", "B.1")]
     scored = evaluation.score_models(rows, models)
-    assert column(evaluation.leaderboard(scored, ["b.1", "B.1"]), "model_name", "rmse_rank") == ["b.1", "B.1", "ensemble"]
+    assert column(
+        evaluation.leaderboard(scored, ["b.1", "B.1"]), "model_name", "rmse_rank"
+    ) == ["b.1", "B.1", "ensemble"]
     assert column(evaluation.leaderboard(scored, ["b.1"]), "model_name") == ["b.1"]

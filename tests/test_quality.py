@@ -14,7 +14,9 @@ from tests.support import INF, NAN, arrivals, column, frame, records, settings,
 def test_profile_of_ordinary_constant_single_and_empty_columns(any_blocks, spark):
     values = [*np.random.default_rng(0).integers(0, 15, 30).tolist(), NAN, INF]
     rows = arrivals(spark, co=values, no=[0.1] * 32, o3=[4] + [None] * 31)
-    co, nh3, no, o3 = (list(row.values())[1:] for row in records(profiling.profile(rows, ["co", "no", "o3", "nh3"]), "column_name"))
+    co, nh3, no, o3 = (
+        list(row.values())[1:] for row in records(profiling.profile(rows, ["co", "no", "o3", "nh3"]), "column_name")
+    )
     known = np.array(values[:30])
     assert co == pytest.approx([32, 30, known.mean(), known.std(ddof=1), *np.quantile(known, [0, 0.25, 0.5, 0.75, 1])])
     assert no == pytest.approx([32, 32, 0.1, 0, *[0.1] * 5], abs=0)
@@ -57,5 +59,5 @@ def test_one_value_keeps_a_column(spark):
 def test_the_audit_warns_of_stations_whose_labels_are_off(spark):
     cases = [(1, 12, 50.9), (1, 12, 51), (2, 12, 99), (3, 12, NAN), (3, 12.05, 50)]
     rows = table(spark, "feature_rows", [dict(zip((STATION, "nh3", "calculated_aqi"), case)) for case in cases])
-    audit = [(row["n_compared"], row["match_percent"], row["warning"]) for row in records(quality.audit_labels(rows), STATION)]
-    assert audit == [(2, 50, False), (1, 0, True), (0, None, None)]
+    audit = quality.audit_labels(rows).orderBy(STATION).select("n_compared", "match_percent", "warning")
+    assert audit.collect() == [(2, 50, False), (1, 0, True), (0, None, None)]

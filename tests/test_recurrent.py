@@ -52,6 +52,8 @@ def test_both_cells_learn_to_recall_an_earlier_value_and_survive_saving(spark, t
     assert [row["model_name"] for row in report] == list(CELLS)
     for row in report:
         assert row["n_test"] == 3 * (150 - 24) and row["rmse"] < row["baseline_rmse"] / 3
-        predicted = recurrent.RecurrentModel.load(spark, f"{tmp_path}/{row['model_name']}").predict(splits.part(split, "test"))
+        predicted = recurrent.RecurrentModel.load(
+            spark, f"{tmp_path}/{row['model_name']}"
+        ).predict(splits.part(split, "test"))
         measured = evaluation.measure_column(predicted.join(rows, [STATION, TIME]), "prediction")
         assert measured["rmse"] == pytest.approx(row["rmse"], rel=1e-4)

@@ -13,7 +13,9 @@ from tests.support import NAN, arrivals, at, column, frame, plan_of, records, ta
 
 
 def labelled(spark, *rows: tuple):
-    return table(spark, "feature_rows", [{TIME: at(hours), "calculated_aqi": aqi, ORDINAL: x} for hours, aqi, x in rows])
+    return table(
+        spark, "feature_rows", [{TIME: at(hours), "calculated_aqi": aqi, ORDINAL: x} for hours, aqi, x in rows]
+    )
 
 
 def test_every_day_weighs_the_same_in_the_period_average(spark):
@@ -46,7 +48,9 @@ def test_calibration_interpolates_between_points_and_holds_beyond_them(any_block
 
 
 def test_the_trend_skips_days_without_values(spark):
-    trend = calibration.daily_trend(labelled(spark, (0, 100, 1), (24, 110, 1), (48, None, 1), (96, 90, 1), (120, NAN, 1)))
+    trend = calibration.daily_trend(
+        labelled(spark, (0, 100, 1), (24, 110, 1), (48, None, 1), (96, 90, 1), (120, NAN, 1))
+    )
     assert records(trend) == [{STATION: 1, "n_days": 3, "trend": -5}]
 
 
@@ -56,18 +60,25 @@ def test_an_ordinal_forecast_follows_trend_and_weekday_and_is_clipped(spark):
     # Calibrated to 120, it falls by 120 a day; only the second day's weekday was seen before.
     assert column(forecasting.forecast(context, model, at(24 * 5)), "predicted_aqi", DATE) == [0, 0, 0]
     rising = labelled(spark, (0, 60, 2), (24 * 5, 180, 4))
-    assert column(forecasting.forecast(rising, model, at(24 * 5), days=4), "predicted_aqi", DATE) == [240, 324, 480, 500]
-    assert column(forecasting.forecast(labelled(spark, (0, None, 1)), model, at(1)), "predicted_aqi", DATE) == [107, 104, 101]
+    assert column(
+        forecasting.forecast(rising, model, at(24 * 5), days=4), "predicted_aqi", DATE
+    ) == [240, 324, 480, 500]
+    assert column(
+        forecasting.forecast(labelled(spark, (0, None, 1)), model, at(1)), "predicted_aqi", DATE
+    ) == [107, 104, 101]
 
 
 def test_forecasts_use_noon_of_each_day_across_a_month_end(spark):
-    model = LinearModel("date", 0, (Term("month", None, 0, 1, 10_000), Term("day", None, 0, 1, 100), Term("hour", None, 0, 1, 1)))
+    model = LinearModel(
+        "date", 0, (Term("month", None, 0, 1, 10_000), Term("day", None, 0, 1, 100), Term("hour", None, 0, 1, 1))
+    )
     predicted = forecasting.forecast(labelled(spark, (-30, 1, 1)), model, at(-25), days=2)
     assert column(predicted, "predicted_aqi", DATE) == [33_112, 40_112]
 
 
 def test_cards_and_summary(spark):
-    days = [{DATE: date(2025, 5, i + 1), "predicted_aqi": aqi, "category": f"c{i}"} for i, aqi in enumerate([100, 110, 112, 0, 112])]
+    levels = [100, 110, 112, 0, 112]
+    days = [{DATE: date(2025, 5, i + 1), "predicted_aqi": aqi, "category": f"c{i}"} for i, aqi in enumerate(levels)]
     rows = table(spark, f"station_id bigint, {DATE} date, predicted_aqi double, category string", days)
     assert column(forecasting.cards(rows), "direction", DATE) == [None, "up", "flat", "down", None]
     (summary,) = column(forecasting.summarize(rows), "summary")

@@ -62,7 +62,11 @@ def test_fills(any_blocks, rows, readings, fill, expected):
 
 def test_a_preset_equals_pandas_features_filled_afterwards(any_blocks, rows, readings):
     preset = Preset(
-        Lags(COLUMNS, (1, 4)), Rolling(COLUMNS, (2, 5)), derived.INTERACTIONS, RateChanges(COLUMNS), Exponential(COLUMNS, (3, 48))
+        Lags(COLUMNS, (1, 4)),
+        Rolling(COLUMNS, (2, 5)),
+        derived.INTERACTIONS,
+        RateChanges(COLUMNS),
+        Exponential(COLUMNS, (3, 48)),
     )
     definitions = {
         "": lambda values: values,

@@ -10,7 +10,7 @@ from hazecast.jobs import offline
 from hazecast.models import boosting, forests, shapley
 from hazecast.models.examples import stage_examples, with_vectors
 from hazecast.models.trees import Trees
-from hazecast.plans import explanation, training
+from hazecast.plans import AS_OF, explanation, exports, training
 from hazecast.schema import FEATURES, ORDINAL, SEQ, SPLIT
 from hazecast.sources.catalog import load
 from tests.support import NAN, arrivals, frame, records, table
@@ -37,7 +37,9 @@ def brute_force(forest: list[dict], row: dict) -> tuple[dict, float, float]:
             for feature in used - subset:
                 weight = 1 / (len(used) * comb(len(used) - 1, len(subset)) * len(roots))
                 shares[feature] += weight * (worth[subset | {feature}] - worth[subset])
-    base, prediction = (np.mean([expected_value(nodes, root, row, known) for root in roots]) for known in (set(), set(row)))
+    base, prediction = (
+        np.mean([expected_value(nodes, root, row, known) for root in roots]) for known in (set(), set(row))
+    )
     return shares, base, prediction
 
 
@@ -51,7 +53,7 @@ def assert_explained(explained, forest: list[dict]):
 @pytest.fixture(scope="module")
 def odd_forest(spark):
     """A tree that splits twice on one feature and has an empty leaf, a half-described split, and a bare root."""
-    names = ("node_id", "tree_id", "node_depth", "n_rows", "mean_target", "impurity", "feature", "threshold", "left_id", "right_id")
+    names = "node_id tree_id node_depth n_rows mean_target impurity feature threshold left_id right_id".split()
     nodes = [
         (1, 0, 0, 10, 3.0, 4.0, "co", 5.0, 2, 3),
         (2, 0, 1, 6, 2.0, 1.0, "o3", 1.0, 4, 5),
@@ -84,12 +86,26 @@ def test_the_stored_forest_is_explained_exactly_and_ranked_by_mean_size(spark, t
     explained = explanation.explain_predictions(spark, tiny_dir)
     rows = frame(explained, SEQ)
     assert len(rows) == len(FEATURES) * load(spark, tiny_dir, "cleaned_rows").count()
-    assert_explained(explained.where(F.col(SEQ) == int(rows[SEQ].max())), records(load(spark, tiny_dir, "forest_nodes")))
+    assert_explained(
+        explained.where(F.col(SEQ) == int(rows[SEQ].max())), records(load(spark, tiny_dir, "forest_nodes"))
+    )
     sizes = rows["contribution"].abs().groupby(rows["feature"]).mean().sort_values(ascending=False, kind="stable")
     compared = frame(explanation.compare_importances(spark, tiny_dir), "shapley_rank")
     assert dict(zip(compared["feature"], compared["shapley_importance"])) == pytest.approx(sizes[:15].to_dict())
 
 
+def test_dependence_bins_partition_the_explanations(spark, tiny_dir):
+    explained = frame(explanation.explain_predictions(spark, tiny_dir), SEQ).groupby("feature")
+    bins = frame(explanation.feature_dependence(spark, tiny_dir), "feature", "bin_no")
+    assert bins.groupby("feature")["n_rows"].sum().equals(explained.size())
+    for found in bins.itertuples():
+        rows = explained.get_group(found.feature)
+        inside = rows["contribution"][rows["feature_value"].between(found.min_value, found.max_value)]
+        summary = (len(inside), inside.mean(), inside.std(ddof=0))
+        assert (found.n_rows, found.mean_contribution, found.contribution_sd) == pytest.approx(summary)
+    assert len(bins[bins["feature"] == "pm2_5"]) == 10
+
+
 @pytest.fixture(scope="module")
 def labelled(spark, tiny_dir):
     return forests.labelled(load(spark, tiny_dir, "cleaned_rows"), [ORDINAL])
@@ -101,25 +117,35 @@ def test_both_readings_of_an_mllib_forest_predict_as_it_does(spark, labelled):
     scored = frame(model.transform(with_vectors(examples)).drop("features"), SEQ)
     saved = Trees.from_saved(spark, model, FEATURES)
     for trees in (saved, Trees.from_description(model, FEATURES), Trees.from_document(saved.to_document())):
-        assert trees.leaf_values(np.stack(scored["inputs"])).mean(axis=1) == pytest.approx(scored["predicted_aqi_index"])
+        assert trees.leaf_values(np.stack(scored["inputs"])).mean(axis=1) == pytest.approx(
+            scored["predicted_aqi_index"]
+        )
     assert list(saved.impurity_importance().values()) == pytest.approx(model.featureImportances.toArray(), abs=1e-9)
 
 
 def test_the_study_finds_dust_and_writes_additive_explanations(spark, tiny_dir, tmp_path):
-    study = frame(offline.study_importance(load(spark, tiny_dir, "cleaned_rows"), f"{tmp_path}/why", trees=10), "shapley_rank")
+    study = frame(
+        offline.study_importance(load(spark, tiny_dir, "cleaned_rows"), f"{tmp_path}/why", trees=10), "shapley_rank"
+    )
     assert study.loc[0, "feature"] in ("pm2_5", "pm10") and study.loc[0, "impurity_rank"] == 1
     assert study["impurity_importance"].sum() == pytest.approx(1)
     written = frame(spark.read.parquet(f"{tmp_path}/why"), SEQ).groupby(SEQ)
     assert len(written) == study.loc[0, "n_rows"]
-    assert list(written["contribution"].sum() + written["base"].max()) == pytest.approx(list(written["prediction"].max()))
+    assert list(
+        written["contribution"].sum() + written["base"].max()
+    ) == pytest.approx(list(written["prediction"].max()))
 
 
 def test_cross_validation_beats_the_mean_of_the_other_folds(labelled):
     report = frame(forests.fold_report(labelled, trees=10), "fold_no")
     folds = np.array_split(frame(labelled, SEQ)[ORDINAL].to_numpy(), 5)
-    baselines = [np.mean((fold - np.concatenate(folds[:i] + folds[i + 1 :]).mean()) ** 2) for i, fold in enumerate(folds)]
+    baselines = [
+        np.mean((fold - np.concatenate(folds[:i] + folds[i + 1 :]).mean()) ** 2) for i, fold in enumerate(folds)
+    ]
     assert list(report["baseline_mse"]) == pytest.approx(baselines)
-    assert report.loc[0, ["rmse", "mse_sd"]].tolist() == pytest.approx([report["mse"].mean() ** 0.5, report["mse"].std(ddof=0)])
+    assert report.loc[0, ["rmse", "mse_sd"]].tolist() == pytest.approx(
+        [report["mse"].mean() ** 0.5, report["mse"].std(ddof=0)]
+    )
     assert report.loc[0, "mean_mse"] < np.mean(baselines) / 2
 
 
@@ -137,10 +163,17 @@ def test_saved_forests_are_reused_and_damaged_ones_replaced(spark, tiny_dir, tmp
     train, test = first[first[SPLIT] == "train"], first[first[SPLIT] == "test"]
     for label in offline.LABELS:
         assert first[f"predicted_{label}"].between(train[label].min(), train[label].max()).all()
-        assert ((test[label] - test[f"predicted_{label}"]) ** 2).mean() < ((test[label] - train[label].mean()) ** 2).mean()
+        assert (
+            (test[label] - test[f"predicted_{label}"]) ** 2
+        ).mean() < ((test[label] - train[label].mean()) ** 2).mean()
     monkeypatch.delattr(forests, "fit_forest")
     assert frame(offline.predict_both_labels(cleaned, str(tmp_path)), SEQ).equals(first)
 
+    models = offline.load_or_fit_forests(cleaned, str(tmp_path))
+    data_path = exports.as_csv(spark, tiny_dir, "cleaned_rows", str(tmp_path))
+    results = frame(offline.batch_forecast(spark, data_path, models, AS_OF, f"{tmp_path}/results"), "forecast_date")
+    assert results["predicted_aqi_index"].between(1, 5).all() and results["predicted_calculated_aqi"].nunique() > 5
+
 
 @pytest.fixture(scope="module")
 def curved(spark):
@@ -172,7 +205,9 @@ def test_the_curve_is_that_of_the_model_and_ignores_test_rows(curved):
         assert (rmse["train"], rmse["validation"]) == pytest.approx((train_rmse, validation_rmse))
     assert rmse["test"] < fit.curve[0][1] / 2
     spoiled = curved.withColumn("target", F.expr("if(split_name = 'test', 1e9, target)")).repartition(5)
-    assert np.array(boosting.fit_presets(spoiled, ["a", "b"], presets)["quick"].curve) == pytest.approx(np.array(fit.curve))
+    assert np.array(
+        boosting.fit_presets(spoiled, ["a", "b"], presets)["quick"].curve
+    ) == pytest.approx(np.array(fit.curve))
 
 
 def test_boosting_on_noise_stops_when_its_patience_runs_out(curved):
