@@ -222,6 +222,10 @@ def test_only_a_strictly_lower_error_is_an_improvement():
     assert boosting.stopping_point([5, 4, 4, 3, 3], patience=2) == (4, None)
 
 
+def test_gains_below_the_minimum_do_not_keep_a_fit_going():
+    assert boosting.stopping_point([100, 90, 89.9, 89.8, 50], patience=2, min_gain=0.01) == (4, 4)
+
+
 def test_the_full_learning_curve_of_the_tables(spark, tiny_dir):
     curve = frame(training.boosting_early_stop(spark, tiny_dir), "round_no")
     (best,) = curve[curve["is_best"]].to_dict("records")
