@@ -20,6 +20,8 @@ from hazecast.sources.keyed_table import KeyedTable, StationTable
 
 log = logging.getLogger(__name__)
 
+_CUTOFF_NOTE = "_cutoff"
+
 
 class Published(NamedTuple):
     """The table after a run, with null for any NaN or infinity that others stored, and what the run did to it."""
@@ -86,6 +88,12 @@ def refresh_from_raw(
     return _merge(table, cleaned, run_time, _check_times(cleaned)[1])
 
 
+def last_cutoff(spark: SparkSession, snapshot_path: str) -> datetime | None:
+    """The time up to which a snapshot is complete."""
+    stored = files.read_text(spark, f"{snapshot_path}/{_CUTOFF_NOTE}")
+    return datetime.fromisoformat(stored) if stored else None
+
+
 def materialize_latest(feature_rows: DataFrame, snapshot_path: str, cutoff: datetime) -> DataFrame:
     """Bring the snapshot of each station's newest row up to `cutoff`, reading only the hours since the last run.
 
@@ -93,15 +101,13 @@ def materialize_latest(feature_rows: DataFrame, snapshot_path: str, cutoff: date
     """
     spark, cutoff = feature_rows.sparkSession, clock.as_utc(cutoff)
     snapshot = StationTable(spark, snapshot_path, f"{TABLES['feature_rows']}, materialized_at timestamp").create()
-    note = f"{snapshot_path}/_cutoff"
     fresh = feature_rows.where(F.col(TIME) <= clock.instant(cutoff))
-    if stored_cutoff := files.read_text(spark, note):
-        previous = datetime.fromisoformat(stored_cutoff)
+    if previous := last_cutoff(spark, snapshot_path):
         if cutoff <= previous:
             return snapshot.read()
         fresh = fresh.where(F.col(TIME) > clock.instant(previous))
 
     newest = only_finite(latest_rows(fresh, [TIME]), VALUES)
     snapshot.merge(newest.withColumn("materialized_at", clock.instant(cutoff)))
-    files.write_text(spark, note, cutoff.isoformat())
+    files.write_text(spark, f"{snapshot_path}/{_CUTOFF_NOTE}", cutoff.isoformat())
     return snapshot.read()

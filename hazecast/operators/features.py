@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from hazecast.functions import derived
+from hazecast.functions import clock, derived
 from hazecast.functions.numeric import only_finite, packed_sql
 from hazecast.operators.exponential import Exponential
 from hazecast.operators.gaps import EdgeFill
@@ -140,6 +140,7 @@ def build(feature_rows: DataFrame, preset: Preset, labels: Sequence[str] = (), k
     """
     measured = list(dict.fromkeys([*SENSORS, *preset.lags.columns, *labels]))
     values = only_finite(feature_rows.select(STATION, TIME, *CALENDAR, *measured), measured)
+    values = values.withColumns({name: F.coalesce(name, part) for name, part in clock.calendar_of(TIME).items()})
     series = Series.of(values, [TIME], max(preset.lags.history, preset.rolling.history))
     steps = [preset.rolling, preset.exponential] if preset.exponential.columns else [preset.rolling]
     wanted = [*(keep or preset.names), *labels]

@@ -12,10 +12,12 @@ from hazecast.operators.ranking import latest_rows
 from hazecast.operators.series import Series
 from hazecast.operators.skew import salted_join
 from hazecast.schema import CLEANED, SEQ, STATION, TIME, VALUES
+from hazecast.session import estimated_bytes
 
 # How many of a station's newest rows stand in for an empty range: per whole day, and for a range under a day.
 FALLBACK_ROWS_PER_DAY = 24
 FALLBACK_ROWS_UNDER_A_DAY = 100
+MAX_BROADCAST_BYTES = 8 << 20
 
 
 def recent(rows: DataFrame, as_of: datetime, hours: int) -> DataFrame:
@@ -45,15 +47,23 @@ def trailing_days(rows: DataFrame, days: int) -> DataFrame:
     return salted_join(rows, newest, [STATION], [TIME], condition=is_recent)
 
 
+def _narrowed(features: DataFrame, requests: DataFrame, keys: list[str]) -> DataFrame:
+    """If the requests' keys are few enough to broadcast, drop all other feature rows before they are shuffled."""
+    wanted = requests.select(*keys)
+    if estimated_bytes(wanted) > MAX_BROADCAST_BYTES:
+        return features
+    return features.join(F.broadcast(wanted), keys, "left_semi")
+
+
 def lookup_features(requests: DataFrame, features: DataFrame, view: str) -> DataFrame:
     """One row per distinct request and wanted feature, from the row at exactly the request's `epoch_seconds`.
 
     A null list asks for every feature. Names may carry the prefix `<view>:`. Misses and unknown names give null.
     """
-    wanted = requests.dropDuplicates(["request_id"]).select(
-        "request_id", STATION, clock.from_epoch("epoch_seconds").alias(TIME), "features"
-    )
-    stored = features.selectExpr(STATION, TIME, f"array({', '.join(map(finite_sql, CLEANED))}) AS stored")
+    timed = requests.select("request_id", STATION, clock.from_epoch("epoch_seconds").alias(TIME), "features")
+    wanted = timed.dropDuplicates(["request_id"])
+    values = f"array({', '.join(map(finite_sql, CLEANED))}) AS stored"
+    stored = _narrowed(features, timed, [STATION, TIME]).selectExpr(STATION, TIME, values)
     known_names = F.lit(list(CLEANED))
     slots = salted_join(wanted, stored, [STATION, TIME], ["request_id"], "left").select(
         "request_id", "stored", F.posexplode(F.coalesce("features", known_names)).alias("slot", "name")
@@ -98,7 +108,7 @@ def point_in_time(requests: DataFrame, features: DataFrame) -> DataFrame:
     """`as_of_join` for distinct requests, which give their time as a timestamp or else as epoch seconds."""
     asked_at = F.coalesce(TIME, clock.from_epoch("epoch_seconds")).alias("asked_at")
     spine = requests.select("request_id", STATION, asked_at).distinct()
-    return as_of_join(spine, only_finite(features, VALUES), "asked_at", "request_id")
+    return as_of_join(spine, only_finite(_narrowed(features, requests, [STATION]), VALUES), "asked_at", "request_id")
 
 
 def hourly_spine(stations: DataFrame, start: datetime, end: datetime) -> DataFrame:

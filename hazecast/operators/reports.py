@@ -85,11 +85,15 @@ def silent_stations(responses: DataFrame, stations: DataFrame) -> DataFrame:
     return stations.join(heard, STATION, "left_anti")
 
 
+def pollutant_map() -> Column:
+    """A row's known concentrations of the shown pollutants, by label."""
+    levels = F.create_map(*[item for name, label in SHOWN_POLLUTANTS.items() for item in (F.lit(label), name)])
+    return F.map_filter(levels, lambda _, level: level.isNotNull())
+
+
 def current_pollutants(responses: DataFrame) -> DataFrame:
     """The newest poll's known concentrations, one labelled row each."""
-    levels = F.create_map(*[part for name, label in SHOWN_POLLUTANTS.items() for part in (F.lit(label), name)])
-    rows = newest_polls(responses).select(STATION, F.explode(levels).alias("pollutant", "concentration"), "dt")
-    return rows.where("concentration IS NOT NULL")
+    return newest_polls(responses).select(STATION, F.explode(pollutant_map()).alias("pollutant", "concentration"), "dt")
 
 
 def dashboard(stations: DataFrame, responses: DataFrame, daily: DataFrame, outlook: DataFrame) -> DataFrame:

@@ -122,7 +122,7 @@ def guarded_split(rows: DataFrame, seed: int = 42) -> tuple[DataFrame, Trim]:
     # Trimming may be what removes the last variation; the untrimmed rows can still be learned from.
     if trim.lower is not None:
         return split, Trim(None, None, trim.sizes, dict.fromkeys(SPLITS, 0), True)
-    raise ValueError("the train target is constant even after shuffling")
+    raise ValueError("the train target is missing or constant, even after shuffling")
 
 
 def split_drift(rows: DataFrame) -> DataFrame:

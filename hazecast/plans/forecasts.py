@@ -16,14 +16,14 @@ from hazecast.sources.files import session_folder
 _GUIDANCE = ("color", "health_implication", "precautionary_advice")
 
 
-def _forecast(spark: SparkSession, data_dir: str, model_name: str, from_means: bool = False) -> DataFrame:
+def _forecast(spark: SparkSession, data_dir: str, model_name: str, required: bool = False, **options) -> DataFrame:
     model = load_model(load(spark, data_dir, "stored_models"), model_name)
-    return forecasting.forecast(load(spark, data_dir, "feature_rows"), model, AS_OF, days=3, from_means=from_means)
+    return forecasting.forecast(load(spark, data_dir, "feature_rows"), model, AS_OF, required=required, **options)
 
 
 def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main model's forecast from each station's newest row, with health guidance."""
-    return _forecast(spark, data_dir, "main").withColumn("n_tips", F.size("precautionary_advice"))
+    return _forecast(spark, data_dir, "main", required=True).withColumn("n_tips", F.size("precautionary_advice"))
 
 
 def forecast_engineered(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,10 +38,14 @@ def run_together(spark: SparkSession, work: Callable[[Any], Any], items: Iterabl
         return [job.result() for job in running]
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, which for scans, filters and projections is bounded by the files' sizes."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether, by the optimizer's estimate, a scan of `rows` would have fewer tasks than there are cores."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size < rows.sparkSession.sparkContext.defaultParallelism * _SMALLEST_SPLIT_BYTES
+    """Whether a scan of `rows` would have fewer tasks than there are cores."""
+    return estimated_bytes(rows) < rows.sparkSession.sparkContext.defaultParallelism * _SMALLEST_SPLIT_BYTES
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:

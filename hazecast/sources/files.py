@@ -1,6 +1,7 @@
 """Small files and working folders on any file system that Hadoop reaches."""
 
 import json
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -12,8 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def _hadoop(spark: SparkSession, class_name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{class_name}")
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _hadoop(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -62,12 +67,19 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    system, location = _locate(spark, path)
-    stream = system.create(location, True)
+    """Create or replace a small file by renaming a finished draft, so that a stop never leaves half of it."""
+    folder, name = posixpath.split(path)
+    system, draft = _locate(spark, posixpath.join(folder, f".{name}-{uuid.uuid4().hex}"))
+    stream = system.create(draft)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+    rename = _hadoop(spark, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    context = _hadoop(spark, "FileContext").getFileContext(system.getUri(), system.getConf())
+    context.rename(draft, _hadoop(spark, "Path")(path), options)
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
