@@ -21,6 +21,7 @@ def as_utc(moment: datetime) -> datetime:
 
 
 def instant(moment: datetime) -> Column:
+    """A moment as a timestamp literal."""
     return F.lit(as_utc(moment))
 
 
@@ -59,10 +60,12 @@ def add_hours(time: Column | str, hours: Column) -> Column:
 
 
 def floor_hour(time: Column | str) -> Column:
+    """The start of a time's UTC hour."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(time) / HOUR) * HOUR)
 
 
 def utc_date(time: Column | str) -> Column:
+    """A time's date in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY).cast("int"))
 
 
@@ -71,6 +74,7 @@ def _clock_part(time: Column | str, unit: int, period: int) -> Column:
 
 
 def utc_hour(time: Column | str) -> Column:
+    """A time's hour of the day in UTC."""
     return _clock_part(time, HOUR, DAY)
 
 

@@ -10,6 +10,8 @@ from hazecast.functions.numeric import as_column
 
 
 class Level(NamedTuple):
+    """A health category, which covers index values up to and including `up_to`."""
+
     up_to: float
     category: str
     color: str
@@ -103,23 +105,24 @@ LEVELS = (
 
 def _by_level(aqi: Column | str, field: str) -> Column:
     aqi = as_column(aqi)
-    cases = F
-    for level in LEVELS:
-        cases = cases.when(aqi <= level.up_to, F.lit(getattr(level, field)))
-    return cases
+    return F.coalesce(*[F.when(aqi <= level.up_to, F.lit(getattr(level, field))) for level in LEVELS])
 
 
 def category(aqi: Column | str) -> Column:
+    """The name of an index value's level; null for null."""
     return _by_level(aqi, "category")
 
 
 def color(aqi: Column | str) -> Column:
+    """The level's colour as a hex code."""
     return _by_level(aqi, "color")
 
 
 def health_note(aqi: Column | str) -> Column:
+    """One sentence on whom the level affects."""
     return _by_level(aqi, "note")
 
 
 def advice(aqi: Column | str) -> Column:
+    """An array of precautions, which grows with the level."""
     return _by_level(aqi, "advice")

@@ -25,6 +25,7 @@ def double_sql(value: float | None) -> str:
 
 
 def array_sql(values: Iterable[float]) -> str:
+    """A SQL literal of an array of exactly these doubles."""
     return f"array({', '.join(map(double_sql, values))})"
 
 
@@ -39,6 +40,7 @@ def finite_sql(name: str, default: float | None = None) -> str:
 
 
 def finite(name: str, default: float | None = None) -> Column:
+    """`finite_sql` as a Column."""
     return F.expr(finite_sql(name, default))
 
 

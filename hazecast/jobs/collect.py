@@ -27,11 +27,15 @@ _CLOCK_MARGIN = timedelta(days=1)
 
 
 class Backfill(NamedTuple):
+    """The period's readings as the log holds them, and one row of `coverage` per station."""
+
     readings: DataFrame
     coverage: DataFrame
 
 
 class Collection(NamedTuple):
+    """The polls' readings as the log holds them, and how many polls were left out."""
+
     readings: DataFrame
     polls_without_weather: int
 

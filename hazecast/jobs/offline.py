@@ -40,7 +40,8 @@ def fit_scaler(spark: SparkSession, data_path: str, scaler_path: str) -> Scaler:
 
 def study_importance(cleaned: DataFrame, explanations_path: str, trees: int = 100) -> DataFrame:
     """Fit a forest for the ordinal, write every row's contributions, and rank the features in both ways."""
-    spark, rows = cleaned.sparkSession, forests.labelled(cleaned, [ORDINAL])
+    spark = cleaned.sparkSession
+    rows = forests.labelled(cleaned, [ORDINAL])
     examples = stage_examples(rows, FEATURES, [SEQ], [ORDINAL])
     forest = Trees.from_saved(spark, forests.fit_forest(examples, ORDINAL, trees), FEATURES)
     importance = shapley.shapley_importance(files.stage(shapley.explain(rows, forest, [SEQ]), explanations_path))
@@ -70,7 +71,8 @@ def load_or_fit_forests(cleaned: DataFrame, model_path: str, trees: int = 300, s
 
 def predict_both_labels(cleaned: DataFrame, model_path: str, trees: int = 300, seed: int = 42) -> DataFrame:
     """Predict both labels of every labelled row with `load_or_fit_forests`, and report the errors on the holdout."""
-    models, rows = load_or_fit_forests(cleaned, model_path, trees, seed), _held_out(cleaned, seed)
+    models = load_or_fit_forests(cleaned, model_path, trees, seed)
+    rows = _held_out(cleaned, seed)
     predictions = {f"predicted_{model.label}": model for model in models}
     for name, model in predictions.items():
         rows = model.score(rows, name)
@@ -97,7 +99,8 @@ def batch_forecast(
     """
     today = clock.date_of(run_date)
     baseline = forecasting.seasonal_baseline(read_cleaned(spark, data_path), today.year, today.month)
-    future, shown = forecasting.drift_weather(forecasting.with_horizon(baseline, today, days), seed), []
+    future = forecasting.drift_weather(forecasting.with_horizon(baseline, today, days), seed)
+    shown = []
     for model in models:
         name = f"predicted_{model.label}"
         scorer = replace(model, missing_as_center=True) if isinstance(model, LinearModel) else model

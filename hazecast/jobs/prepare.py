@@ -16,6 +16,8 @@ log = logging.getLogger(__name__)
 
 
 class Cleaned(NamedTuple):
+    """The cleaned table as stored, with each column's number of nulls before and after the repair."""
+
     rows: DataFrame
     nulls_before: dict[str, int]
     nulls_after: dict[str, int]
@@ -40,6 +42,8 @@ def extract_flat_table(
     spark: SparkSession, log_path: str, output_path: str, quarantine_path: str, arrays: bool = False
 ) -> DataFrame:
     """Overwrite the flat CSV table with one row per readable record of the log, and return it as stored."""
+    if len({path.rstrip("/") for path in (log_path, output_path, quarantine_path)}) < 3:
+        raise ValueError("the log, the flat table and the quarantine each need a folder of their own")
     records = raw_log.read_log(spark, log_path, arrays)
     return flatten_to(records, lambda rows: csv_tables.write_csv(rows, output_path), quarantine_path)
 

@@ -99,7 +99,8 @@ def materialize_latest(feature_rows: DataFrame, snapshot_path: str, cutoff: date
 
     The last cut-off is stored with the snapshot, and only after the merge, so a stopped run is simply repeated.
     """
-    spark, cutoff = feature_rows.sparkSession, clock.as_utc(cutoff)
+    spark = feature_rows.sparkSession
+    cutoff = clock.as_utc(cutoff)
     snapshot = StationTable(spark, snapshot_path, f"{TABLES['feature_rows']}, materialized_at timestamp").create()
     fresh = feature_rows.where(F.col(TIME) <= clock.instant(cutoff))
     if previous := last_cutoff(spark, snapshot_path):

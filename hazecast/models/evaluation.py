@@ -37,6 +37,7 @@ def with_predictions(rows: DataFrame, predictions: Mapping[str, Column]) -> Data
 
 
 def score_models(rows: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
+    """`with_predictions` for linear models."""
     return with_predictions(rows, {model.name: model.prediction(rows.columns) for model in models})
 
 
@@ -103,7 +104,8 @@ def leaderboard(scored: DataFrame, models: Sequence[str]) -> DataFrame:
 def residual_report(scored: DataFrame, models: Sequence[str]) -> DataFrame:
     """Per model: its gain over always predicting the rows' mean, the spread of its predictions, and its bias."""
     mean = double_sql(scored.selectExpr(f"if(min({TARGET}) = max({TARGET}), min({TARGET}), avg({TARGET}))").first()[0])
-    errors, residual = _errors(TARGET), f"{TARGET} - {{c}}"
+    errors = _errors(TARGET)
+    residual = f"{TARGET} - {{c}}"
     own = {name: errors[name] for name in ("rmse", "mae")}
     baseline = {name: sql.format(c=mean) for name, sql in own.items()}
     aggregates = {

@@ -26,6 +26,8 @@ FOLDS = 5
 
 
 class Fold(NamedTuple):
+    """A fold's extent, and the errors on it of the other folds' mean and of their forest."""
+
     fold_no: int
     n_rows: int
     first_seq: int
@@ -52,6 +54,7 @@ class ForestModel:
         return scored.select(*rows.columns, F.col(self.forest.getPredictionCol()).alias(output))
 
     def importance(self) -> dict[str, float]:
+        """Each feature's share of the forest's variance reduction."""
         return dict(zip(self.features, self.forest.featureImportances.toArray().tolist()))
 
 
@@ -64,6 +67,7 @@ def save_forests(spark: SparkSession, models: Sequence[ForestModel], folder: str
 
 
 def load_forests(spark: SparkSession, folder: str) -> list[ForestModel]:
+    """Read what `save_forests` wrote, with a warning if other library versions did."""
     manifest = bundle.read_manifest(spark, folder)
     stages = PipelineModel.load(f"{folder}/{manifest['forests']}").stages
     return [ForestModel(forest, manifest["features"]) for forest in stages]
@@ -134,7 +138,8 @@ def ablation_report(rows: DataFrame, importance: dict[str, float], n_dropped: in
     weakest = sorted(importance, key=lambda name: (importance[name], name))[:n_dropped]
     variants = {"full": list(importance), "reduced": [name for name in importance if name not in weakest]}
     results = run_together(rows.sparkSession, lambda kept: cross_validate(rows, kept, trees=trees), variants.values())
-    full_rmse, records = _overall(results[0])[1], []
+    full_rmse = _overall(results[0])[1]
+    records = []
     for (variant, kept), folds, dropped in zip(variants.items(), results, (None, ",".join(weakest))):
         mse, rmse, deviation = _overall(folds)
         change = _percent_change(full_rmse, rmse)

@@ -61,7 +61,8 @@ class LinearModel:
 
     def on_windows(self, columns: Sequence[str] = FEATURES, steps: int = STEPS) -> WindowModel:
         """A sequence model in the form that `score_windows` takes."""
-        weights, offset = np.zeros((steps, len(columns))), self._offset
+        weights = np.zeros((steps, len(columns)))
+        offset = self._offset
         for feature, step, _, scale, weight in self.terms:
             if feature in columns and step in range(1, steps + 1):
                 weights[steps - step, columns.index(feature)] += weight / scale
@@ -106,6 +107,7 @@ def load_models(stored: DataFrame, condition: Column) -> list[LinearModel]:
 
 
 def load_model(stored: DataFrame, name: str) -> LinearModel:
+    """The stored model of this name, which must exist."""
     for model in load_models(stored, F.col("model_name") == name):
         return model
     raise LookupError(f"there is no stored model named {name!r}")

@@ -15,31 +15,42 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 def _lstm_step(from_input: np.ndarray, from_hidden: np.ndarray, memory: np.ndarray) -> tuple:
     """The new hidden state and memory, and a function from their gradients to those of the three arguments."""
     gates = (from_input + from_hidden).reshape(4, *memory.shape)
-    (write, keep, show), news = _sigmoid(gates[:3]), np.tanh(gates[3])
-    new_memory = keep * memory + write * news
-    shown = np.tanh(new_memory)
+    input_gate, forget_gate, output_gate = _sigmoid(gates[:3])
+    candidate = np.tanh(gates[3])
+    new_memory = forget_gate * memory + input_gate * candidate
+    squashed = np.tanh(new_memory)
 
     def backward(d_hidden: np.ndarray, d_memory: np.ndarray) -> tuple:
-        d_memory = d_memory + d_hidden * show * (1 - shown**2)
-        d_write, d_keep = d_memory * news * write * (1 - write), d_memory * memory * keep * (1 - keep)
-        d_gates = np.vstack([d_write, d_keep, d_hidden * shown * show * (1 - show), d_memory * write * (1 - news**2)])
-        return d_gates, d_gates, d_memory * keep
+        d_memory = d_memory + d_hidden * output_gate * (1 - squashed**2)
+        d_gates = np.vstack(
+            [
+                d_memory * candidate * input_gate * (1 - input_gate),
+                d_memory * memory * forget_gate * (1 - forget_gate),
+                d_hidden * squashed * output_gate * (1 - output_gate),
+                d_memory * input_gate * (1 - candidate**2),
+            ]
+        )
+        return d_gates, d_gates, d_memory * forget_gate
 
-    return show * shown, new_memory, backward
+    return output_gate * squashed, new_memory, backward
 
 
 def _gru_step(from_input: np.ndarray, from_hidden: np.ndarray, memory: np.ndarray) -> tuple:
     """Like `_lstm_step`. A GRU's memory is its hidden state."""
-    from_input, from_hidden = from_input.reshape(3, *memory.shape), from_hidden.reshape(3, *memory.shape)
-    keep, recall = _sigmoid(from_input[:2] + from_hidden[:2])
-    news = np.tanh(from_input[2] + recall * from_hidden[2])
-    hidden = keep * memory + (1 - keep) * news
+    from_input = from_input.reshape(3, *memory.shape)
+    from_hidden = from_hidden.reshape(3, *memory.shape)
+    update_gate, reset_gate = _sigmoid(from_input[:2] + from_hidden[:2])
+    candidate = np.tanh(from_input[2] + reset_gate * from_hidden[2])
+    hidden = update_gate * memory + (1 - update_gate) * candidate
 
     def backward(d_hidden: np.ndarray, d_memory: np.ndarray) -> tuple:
         d_hidden = d_hidden + d_memory
-        d_news = d_hidden * (1 - keep) * (1 - news**2)
-        d_gates = [d_hidden * (memory - news) * keep * (1 - keep), d_news * from_hidden[2] * recall * (1 - recall)]
-        return np.vstack([*d_gates, d_news]), np.vstack([*d_gates, d_news * recall]), d_hidden * keep
+        d_candidate = d_hidden * (1 - update_gate) * (1 - candidate**2)
+        d_update = d_hidden * (memory - candidate) * update_gate * (1 - update_gate)
+        d_reset = d_candidate * from_hidden[2] * reset_gate * (1 - reset_gate)
+        d_from_input = np.vstack([d_update, d_reset, d_candidate])
+        d_from_hidden = np.vstack([d_update, d_reset, d_candidate * reset_gate])
+        return d_from_input, d_from_hidden, d_hidden * update_gate
 
     return hidden, hidden, backward
 
@@ -58,14 +69,16 @@ class Network:
 
     @property
     def _shapes(self) -> list[tuple[int, int]]:
-        gates, shapes = CELLS[self.cell][1], []
+        gates = CELLS[self.cell][1]
+        shapes = []
         for n_inputs, size in pairwise([self.n_features, *self.units]):
             shapes += [(gates * size, n_inputs), (gates * size, size), (gates * size, 1)]
         return [*shapes, (1, self.units[-1]), (1, 1)]
 
     def initial_weights(self, seed: int) -> np.ndarray:
         """Glorot-uniform matrices and zero biases."""
-        random, parts = np.random.default_rng(seed), []
+        random = np.random.default_rng(seed)
+        parts = []
         for n_out, n_in in self._shapes:
             limit = (6 / (n_out + n_in)) ** 0.5 if n_in > 1 else 0.0
             parts.append(random.uniform(-limit, limit, n_out * n_in))
@@ -75,13 +88,15 @@ class Network:
         """Scores for (samples, steps, features) windows, and a function from their gradient to the weights'."""
         ends = np.cumsum([prod(shape) for shape in self._shapes])
         *layers, output, offset = (part.reshape(shape) for part, shape in zip(np.split(weights, ends), self._shapes))
-        states, backwards = np.ascontiguousarray(windows.transpose(1, 2, 0), weights.dtype), []
+        states = np.ascontiguousarray(windows.transpose(1, 2, 0), weights.dtype)
+        backwards = []
         for first in range(0, len(layers), 3):
             states, backward = self._layer(states, *layers[first : first + 3])
             backwards.append(backward)
 
         def gradient(d_scores: np.ndarray) -> np.ndarray:
-            parts, d_states = [states[-1] @ d_scores, d_scores.sum()], np.zeros_like(states)
+            parts = [states[-1] @ d_scores, d_scores.sum()]
+            d_states = np.zeros_like(states)
             d_states[-1] = output.T * d_scores
             for backward in reversed(backwards):
                 d_states, *own = backward(d_states)
@@ -93,7 +108,8 @@ class Network:
     def _layer(self, inputs: np.ndarray, on_input: np.ndarray, on_hidden: np.ndarray, bias: np.ndarray) -> tuple:
         """Run one layer over inputs of shape (steps, features, samples)."""
         memory = np.zeros((on_hidden.shape[1], inputs.shape[2]), inputs.dtype)
-        states, steps_back = [memory], []
+        states = [memory]
+        steps_back = []
         for from_input in on_input @ inputs + bias:
             hidden, memory, step_back = CELLS[self.cell][0](from_input, on_hidden @ states[-1], memory)
             states.append(hidden)
@@ -104,7 +120,8 @@ class Network:
             d_hidden = d_memory = 0
             for step in reversed(range(len(inputs))):
                 d_from_input, d_from_hidden, d_memory = steps_back[step](d_hidden + d_states[step], d_memory)
-                d_inputs[step], d_hidden = on_input.T @ d_from_input, on_hidden.T @ d_from_hidden
+                d_inputs[step] = on_input.T @ d_from_input
+                d_hidden = on_hidden.T @ d_from_hidden
                 d_on_input += d_from_input @ inputs[step].T
                 d_on_hidden += d_from_hidden @ states[step].T
                 d_bias += d_from_input.sum(axis=1, keepdims=True)

@@ -5,10 +5,11 @@ results are averaged (McDonald, Hall and Mann, 2010). Tasks never talk to each o
 """
 
 import logging
-from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import partial
 from math import ceil, inf
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +24,15 @@ from hazecast.operators.scaling import Scaler
 from hazecast.operators.sequences import STEPS, score_windows
 from hazecast.operators.splits import TEST, TRAIN, part
 from hazecast.schema import FEATURES, SPLIT, STATION, TARGET, TIME
-from hazecast.session import run_together, small_table
+from hazecast.session import run_together, small_table, task_count
 from hazecast.sources import files
 
 log = logging.getLogger(__name__)
 
 _SEGMENT_TARGETS = 128
-# Averaging learns slowly from tiny shares and drifts apart on huge ones, so a task's windows stay within these numbers.
-_WINDOWS_PER_TASK = (3_000, 1_000_000)
+# Averaging learns slowly from tiny shares, and tasks drift apart on huge ones.
+_MIN_WINDOWS_PER_TASK = 3_000
+_MAX_WINDOWS_PER_TASK = 1_000_000
 _SCORING_BATCH = 1024
 
 
@@ -48,6 +50,8 @@ class Training:
 
 @dataclass(frozen=True)
 class RecurrentModel:
+    """A trained network with the min-max scaler of its features and target."""
+
     network: Network
     weights: np.ndarray
     scaler: Scaler
@@ -86,8 +90,7 @@ def segments(split_rows: DataFrame) -> DataFrame:
     runs = placed.groupBy(STATION, "is_train", "segment").agg(
         (F.count("*") - STEPS).alias("n_windows"), F.expr("flatten(sort_array(collect_list(step)).numbers) AS numbers")
     )
-    (fewest, most), n_rows = _WINDOWS_PER_TASK, split_rows.count()
-    tasks = max(min(n_rows // fewest, split_rows.sparkSession.sparkContext.defaultParallelism), n_rows // most, 2)
+    tasks = task_count(split_rows, _MIN_WINDOWS_PER_TASK, _MAX_WINDOWS_PER_TASK)
     ticket = F.xxhash64(STATION, "segment", "is_train")
     return files.stage(runs.where("n_windows > 0").repartition(tasks, ticket).sortWithinPartitions(ticket))
 
@@ -107,48 +110,74 @@ def _scores(network: Network, weights: np.ndarray, windows: np.ndarray) -> np.nd
     return np.concatenate([network.run(weights, chunk)[0] for chunk in chunks])
 
 
+class _Adam(NamedTuple):
+    """Weights with their optimizer state (Kingma and Ba, 2015). All parts have one shape, to be averaged alike."""
+
+    weights: np.ndarray
+    first_moment: np.ndarray
+    second_moment: np.ndarray
+    steps: np.ndarray
+
+    def stepped(self, gradient: np.ndarray, rate: float) -> "_Adam":
+        steps = self.steps + 1
+        first = 0.9 * self.first_moment + 0.1 * gradient
+        second = 0.999 * self.second_moment + 0.001 * gradient**2
+        move = first / (1 - 0.9**steps) / (np.sqrt(second / (1 - 0.999**steps)) + 1e-7)
+        return _Adam(self.weights - rate * move, first, second, steps)
+
+
 def _local_epoch(
-    network: Network, state: np.ndarray, rate: float, size: int, seed: tuple, stream: Iterator[pa.RecordBatch]
+    network: Network, start: _Adam, training: Training, epoch: int, stream: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One task's validation error of the incoming weights, and its Adam state after training, times its windows."""
-    random, squared_error, n_trained = np.random.default_rng(seed), 0.0, 0
-    weights, drift, noise, steps = state.copy()
+    """One task's terms of the sums that `_epoch` needs.
+
+    Slot 0 is its squared validation error under the starting weights. The other slots are its state after training,
+    multiplied by its number of train windows.
+    """
+    random = np.random.default_rng([training.seed, epoch])
+    state = start
+    squared_error = n_trained = 0
     for runs in stream:
         is_train = batches.vector(runs, "is_train")
         for windows, targets in mini_batches(runs.filter(~is_train), _SCORING_BATCH, random):
-            squared_error += float(((network.run(state[0], windows)[0] - targets) ** 2).sum())
-        for windows, targets in mini_batches(runs.filter(is_train), size, random):
-            scores, gradient_of = network.run(weights, windows)
-            gradient = gradient_of(2 * (scores - targets) / size)
-            steps, n_trained = steps + 1, n_trained + len(targets)
-            drift, noise = 0.9 * drift + 0.1 * gradient, 0.999 * noise + 0.001 * gradient**2
-            weights -= rate * drift / (1 - 0.9**steps) / (np.sqrt(noise / (1 - 0.999**steps)) + 1e-7)
-    totals = np.r_[squared_error, np.float64([weights, drift, noise, steps]).ravel() * n_trained]
+            squared_error += float(((_scores(network, start.weights, windows) - targets) ** 2).sum())
+        for windows, targets in mini_batches(runs.filter(is_train), training.batch_size, random):
+            scores, gradient_of = network.run(state.weights, windows)
+            state = state.stepped(gradient_of(2 * (scores - targets) / training.batch_size), training.rate)
+            n_trained += len(targets)
+    totals = np.r_[squared_error, np.array(state, np.float64).ravel() * n_trained]
     yield pa.record_batch({"slot": np.arange(len(totals)), "total": totals})
 
 
+def _epoch(runs: DataFrame, local_epoch: Callable, n_train: int, n_validation: int) -> tuple[float, _Adam]:
+    """The validation RMSE before an epoch, and the tasks' average state after it."""
+    sums = runs.mapInArrow(local_epoch, "slot bigint, total double").groupBy("slot").agg(F.sum("total").alias("total"))
+    totals = sums.toArrow().sort_by("slot")["total"].to_numpy()
+    average = np.float32(totals[1:] / n_train).reshape(len(_Adam._fields), -1)
+    return float(totals[0] / n_validation) ** 0.5, _Adam(*average)
+
+
 def fit_network(runs: DataFrame, cell: str, training: Training) -> tuple[Network, np.ndarray, list[float]]:
     """The network, its weights with the least validation error, and that error (scaled RMSE) before each epoch."""
-    counts = dict(runs.groupBy("is_train").sum("n_windows").collect())
-    if len(counts) < 2:
+    n_windows = dict(runs.groupBy("is_train").sum("n_windows").collect())
+    if len(n_windows) < 2:
         raise ValueError(f"a recurrent model needs train and validation series of more than {STEPS} rows")
 
-    network, rate, errors = Network(cell, len(FEATURES), tuple(training.units)), training.rate, []
+    network = Network(cell, len(FEATURES), tuple(training.units))
     best = np.float32(network.initial_weights(training.seed))
-    state = np.stack([best, *np.zeros((3, len(best)), np.float32)])
+    state = _Adam(best, *np.zeros((3, len(best)), np.float32))
+    errors = []
     for epoch in range(training.epochs + 1):
-        local = partial(_local_epoch, network, state, rate, training.batch_size, (training.seed, epoch))
-        sums = runs.mapInArrow(local, "slot bigint, total double").groupBy("slot").agg(F.sum("total").alias("total"))
-        totals = sums.toArrow().sort_by("slot")["total"].to_numpy()
-        error = float(totals[0] / counts[False]) ** 0.5
+        local_epoch = partial(_local_epoch, network, state, training, epoch)
+        error, trained = _epoch(runs, local_epoch, n_train=n_windows[True], n_validation=n_windows[False])
         if error < min(errors, default=inf):
-            best = state[0]
+            best = state.weights
         else:
-            rate /= 2
+            training = replace(training, rate=training.rate / 2)
         errors.append(error)
         if epoch - errors.index(min(errors)) == training.patience:
             break
-        state = np.float32(totals[1:] / counts[True]).reshape(state.shape)
+        state = trained
     return network, best, errors
 
 
@@ -159,7 +188,8 @@ def compare_cells(scaled_rows: DataFrame, scaler: Scaler, folder: str, training:
     """
     spark = scaled_rows.sparkSession
     rows = files.stage(scaled_rows.withColumn("actual", scaler.restore(TARGET, TARGET)))
-    runs, train_mean = segments(rows), part(rows, TRAIN).agg(F.avg("actual")).first()[0]
+    runs = segments(rows)
+    train_mean = part(rows, TRAIN).agg(F.avg("actual")).first()[0]
 
     def evaluate(cell: str) -> tuple:
         network, weights, errors = fit_network(runs, cell, training)

@@ -53,7 +53,8 @@ def _quadrature(n_points: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _leaves(trees: Trees) -> Iterator[_Leaf]:
     """Every reachable leaf, with its value divided by the number of trees."""
-    nodes, roots = trees.nodes, trees.roots
+    nodes = trees.nodes
+    roots = trees.roots
     pending = [(root, {}) for root in roots]
     while pending:
         at, path = pending.pop()
@@ -62,7 +63,8 @@ def _leaves(trees: Trees) -> Iterator[_Leaf]:
             bounds = np.array(list(path.values())).reshape(-1, 3).T[:, :, None]
             yield _Leaf(node["value"] / len(roots), np.array(list(path), dtype=np.intp), *bounds)
             continue
-        feature, threshold = node["feature"], node["threshold"]
+        feature = node["feature"]
+        threshold = node["threshold"]
         low, high, share = path.get(feature, (-np.inf, np.inf, 1.0))
         n_left, n_right = nodes["n_rows"][[node["left"], node["right"]]]
         to_left = n_left / (n_left + n_right) if n_left + n_right else 0.5
@@ -80,7 +82,8 @@ def _tabulate(leaf: _Leaf) -> np.ndarray | None:
 
 def _explained(rows: DataFrame, trees: Trees, identity: Sequence[str]) -> DataFrame:
     """Per row, the arrays of feature `values` and `contributions`, with the `base` and the `prediction`."""
-    leaves, width = list(_leaves(trees)), len(trees.features)
+    leaves = list(_leaves(trees))
+    width = len(trees.features)
     base = float(sum(leaf.value * leaf.share.prod() for leaf in leaves))
     solved = [(leaf, _tabulate(leaf)) for leaf in leaves if len(leaf.features)]
 

@@ -88,23 +88,23 @@ class Trees:
     def from_description(cls, model: RandomForestRegressionModel, features: Sequence[str]) -> "Trees":
         """An MLlib forest's splits and leaf values, from its pre-order listing. Enough to predict, and needs no job."""
         described = _DESCRIBED_NODE.findall(model.toDebugString)
-        nodes = np.zeros(len(described), _NODE)
-        awaiting_right, after_leaf = [], True
-        for number, (feature, threshold, value) in enumerate(described):
-            if after_leaf and awaiting_right:
-                nodes["right"][awaiting_right.pop()] = number
-            else:
-                nodes["is_root"][number] = after_leaf
-            after_leaf = not feature
-            nodes["left"][number] = nodes["right"][number] = number + (not after_leaf)
-            if after_leaf:
-                nodes["value"][number] = float(value)
-            else:
-                nodes["feature"][number], nodes["threshold"][number] = int(feature), float(threshold)
-                awaiting_right.append(number)
-        nodes["tree"] = np.cumsum(nodes["is_root"]) - 1
-        if len(nodes) != model.totalNumNodes:
+        if len(described) != model.totalNumNodes:
             raise ValueError("this Spark version describes its trees in an unknown format")
+        nodes = np.zeros(len(described), _NODE)
+
+        def read_subtree(at: int, tree: int, is_root: bool = False) -> int:
+            """Fill in the subtree that starts at a node, and return the number of the node after it."""
+            feature, threshold, value = described[at]
+            if value:
+                nodes[at] = (tree, is_root, 0, 0.0, at, at, float(value), 0, 0)
+                return at + 1
+            right = read_subtree(at + 1, tree)
+            nodes[at] = (tree, is_root, int(feature), float(threshold), at + 1, right, 0.0, 0, 0)
+            return read_subtree(right, tree)
+
+        root = 0
+        for tree in range(model.getNumTrees):
+            root = read_subtree(root, tree, is_root=True)
         return cls(tuple(features), nodes)
 
     @property
@@ -126,7 +126,8 @@ class Trees:
     def impurity_importance(self) -> dict[str, float]:
         """Each feature's share of a tree's variance reduction, averaged over the trees that achieve any."""
         nodes = self.nodes
-        mass, splits = nodes["n_rows"] * nodes["impurity"], nodes["left"] != np.arange(len(nodes))
+        mass = nodes["n_rows"] * nodes["impurity"]
+        splits = nodes["left"] != np.arange(len(nodes))
         gain = (mass - mass[nodes["left"]] - mass[nodes["right"]])[splits]
         gains = np.zeros((len(self.roots), len(self.features)))
         np.add.at(gains, (nodes["tree"][splits], nodes["feature"][splits]), gain)
@@ -141,9 +142,11 @@ class Trees:
         return replace(self, nodes=nodes)
 
     def first(self, count: int) -> "Trees":
+        """Only the first `count` trees."""
         return replace(self, nodes=self.nodes[self.nodes["tree"] < count])
 
     def followed_by(self, other: "Trees") -> "Trees":
+        """These trees and then the other's, as one list."""
         added = other.nodes.copy()
         added["tree"] += len(self.roots)
         added["left"] += len(self.nodes)

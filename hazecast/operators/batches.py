@@ -48,6 +48,7 @@ def lists_as_rows(lists: pa.ListArray, width: int) -> np.ndarray:
 
 
 def own_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The batch without its borrowed rows."""
     borrowed = vector(batch, BORROWED)
     return batch.filter(~borrowed) if borrowed.any() else batch
 
@@ -70,7 +71,8 @@ def whole_blocks(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(vector(batch, DEPTH) == 0)
         if len(starts) and (held or starts[-1]):
             yield pa.concat_batches([*held, batch.slice(0, starts[-1])])
-            held, batch = [], batch.slice(starts[-1])
+            held = []
+            batch = batch.slice(starts[-1])
         held.append(batch)
     if held:
         yield pa.concat_batches(held)

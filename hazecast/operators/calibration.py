@@ -51,7 +51,8 @@ def calibrate(rows: DataFrame, ordinal: str, recent_rows: DataFrame, identity: S
 
     Beyond the points the nearest one holds. Pass an `identity` if a station can have very many rows, to spread them.
     """
-    segments, x = _segments(ordinal_points(recent_rows)), F.col(ordinal)
+    segments = _segments(ordinal_points(recent_rows))
+    x = F.col(ordinal)
     probe = F.coalesce(x, F.lit(-math.inf))
     in_segment = (probe >= F.col("_from")) & (probe < F.col("_next_x"))
     placed = salted_join(rows, segments, [STATION], identity, "left", in_segment)

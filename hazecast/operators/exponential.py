@@ -21,11 +21,16 @@ STATE = "smoothing_state"
 
 
 def _accumulate(keep: np.ndarray, add: np.ndarray, starts: np.ndarray, initial: np.ndarray) -> np.ndarray:
-    """Solve `y[t] = keep[t] * y[t - 1] + add[t]` along the last axis, restarting from `initial` at `starts`."""
-    keep, total = keep.copy(), add.copy()
+    """Solve `y[t] = keep[t] * y[t - 1] + add[t]` along the last axis, restarting from `initial` at `starts`.
+
+    Instead of a loop over rows, each sweep doubles how far back every row has summed (Hillis and Steele, 1986).
+    """
+    keep = keep.copy()
+    total = add.copy()
     total[..., starts] += keep[..., starts] * initial
     keep[..., starts] = 0.0
-    stride, longest = 1, np.diff(starts, append=total.shape[-1]).max()
+    stride = 1
+    longest = np.diff(starts, append=total.shape[-1]).max()
     while stride < longest:
         total[..., stride:] += keep[..., stride:] * total[..., :-stride]
         keep[..., stride:] = keep[..., stride:] * keep[..., :-stride]
@@ -46,6 +51,7 @@ class Exponential:
 
     @property
     def state_names(self) -> list[str]:
+        """The feature columns, and one count of values per input column."""
         return [*self.names, *[f"_{column}_count" for column in self.columns]]
 
     def __call__(self, stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,6 +110,7 @@ class Exponential:
         return np.vstack([results.reshape(len(self.names), -1), count[:, 0]])
 
     def _advance(self, values: np.ndarray, starts: np.ndarray, initial: np.ndarray) -> np.ndarray:
+        """The state after every row, for runs of rows that begin at `starts` in their `initial` states."""
         first_count, first_mean, first_variance = self._unpack(initial)
         known = ~np.isnan(values)
         values = np.where(known, values, 0.0)
@@ -122,7 +129,8 @@ class Exponential:
         rows before the block, so it is moved from the opening value to their mean and variance.
         """
         (ordered,) = blocks.sort_by(BLOCK).combine_chunks().to_batches()
-        rows, width = np.arange(ordered.num_rows), len(self.state_names)
+        rows = np.arange(ordered.num_rows)
+        width = len(self.state_names)
         ends = batches.seeds_at(ordered, "last", rows, width)
         openings = np.nan_to_num(batches.seeds_at(ordered, "opening", rows, len(self.columns)))
         states = [batches.seeds_at(ordered, STATE, rows[:1], width)]

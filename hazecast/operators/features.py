@@ -102,18 +102,21 @@ RAW = "raw"
 
 
 def names_of(preset: str) -> list[str]:
+    """The features, in order, of the preset with this name."""
     return list(FEATURES) if preset == RAW else PRESETS[preset].names
 
 
 def add_windowed(rows: DataFrame, order: Sequence[str], family: Lags | RateChanges) -> DataFrame:
-    series = Series.of(only_finite(rows, family.columns), order, family.history).with_history()
+    """Add a family's columns, treating non-finite inputs as null."""
+    series = Series.of(only_finite(rows, family.columns), order, family.history).with_history().on_all_cores()
     return series.with_columns(family.formulas(series.over())).result()
 
 
 def add_rolling(rows: DataFrame, order: Sequence[str], rolling: Rolling) -> DataFrame:
     """The station and order columns with the rolling statistics."""
     values = only_finite(rows.select(STATION, *order, *rolling.columns), rolling.columns)
-    return Series.of(values, order, rolling.history).with_history().scan([rolling], [STATION, *order, *rolling.names])
+    series = Series.of(values, order, rolling.history).with_history().on_all_cores()
+    return series.scan([rolling], [STATION, *order, *rolling.names])
 
 
 def add_exponential(
@@ -123,7 +126,7 @@ def add_exponential(
     series = Series.of(only_finite(rows.select(STATION, *order, *exponential.columns), exponential.columns), order)
     seeds = exponential.seeds(series, resumed)
     seeded = series if seeds is None else series.with_seeds(seeds)
-    return seeded.scan([exponential], [STATION, *order, *exponential.state_names])
+    return seeded.on_all_cores().scan([exponential], [STATION, *order, *exponential.state_names])
 
 
 def by_pollutant(rows: DataFrame, family: Lags | Rolling) -> DataFrame:
@@ -150,7 +153,8 @@ def build(feature_rows: DataFrame, preset: Preset, labels: Sequence[str] = (), k
     def with_sql_features(seeds: DataFrame | None) -> Series:
         blocks = series.with_history() if seeds is None else series.with_history().with_seeds(seeds)
         windowed = preset.lags.formulas(series.over()) | preset.rates.formulas(series.over())
-        return blocks.with_columns(windowed).with_columns({**derived.CALENDAR_FEATURES, **preset.interactions})
+        per_row = {**derived.CALENDAR_FEATURES, **preset.interactions}
+        return blocks.on_all_cores().with_columns(windowed).with_columns(per_row)
 
     seeds = None
     if series.is_split:

@@ -46,7 +46,8 @@ def hourly_weather(responses: DataFrame) -> DataFrame:
     arrays = [F.expr(f"coalesce(hourly.{name}, array()) AS {name}") for name in names]
     slots = distinct.select("*", F.posexplode(F.arrays_zip(*arrays)).alias("slot", "values"))
     is_archive = F.col("endpoint") == "archive"
-    archive_hour, forecast_hour = clock.hours_into("asked_day", F.col("slot")), clock.from_minute_text(F.col("time"))
+    archive_hour = clock.hours_into("asked_day", F.col("slot"))
+    forecast_hour = clock.from_minute_text(F.col("time"))
     return (
         slots.select("*", "values.*")
         .withColumn(HOUR, F.when(is_archive, archive_hour).otherwise(forecast_hour))

@@ -46,7 +46,8 @@ class Model(Protocol):
     label: str
     preset: str
 
-    def score(self, rows: DataFrame, output: str) -> DataFrame: ...
+    def score(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add the model's prediction for each row as the column `output`."""
 
 
 def with_horizon(rows: DataFrame, today: date, days: int) -> DataFrame:
@@ -106,7 +107,8 @@ def forecast(
         scored = _from_ordinal(model.score(inputs, "predicted_index"), context)
         details = ["predicted_index", "calibrated_aqi"]
     else:
-        scored, details = model.score(inputs, "score"), []
+        scored = model.score(inputs, "score")
+        details = []
     return scored.select(
         STATION,
         DATE,

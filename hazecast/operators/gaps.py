@@ -23,7 +23,8 @@ def anchors(columns: Sequence[str], side: str) -> dict[str, str]:
 
 def between_anchors(column: str) -> str:
     """SQL for the value at `POSITION` on the line from the `before` to the `after` anchor, else the only anchor."""
-    before, after = f"before_{column}", f"after_{column}"
+    before = f"before_{column}"
+    after = f"after_{column}"
     slope = f"({after} - {before}) / ({after}_at - {before}_at)"
     return f"if({after}_at > {before}_at, {slope} * ({POSITION} - {before}_at) + {before}, coalesce({before}, {after}))"
 
@@ -35,7 +36,8 @@ def forward_fill(series: Series, columns: Sequence[str]) -> Series:
 
 def interpolate(series: Series, columns: Sequence[str]) -> Series:
     """Fill gaps linearly by row position, which is added as `POSITION`. Both edges take the nearest known value."""
-    before, after = anchors(columns, "before"), anchors(columns, "after")
+    before = anchors(columns, "before")
+    after = anchors(columns, "after")
     anchored = series.numbered(POSITION).with_nearest(before, after)
     filled = anchored.with_columns({c: between_anchors(c) for c in columns})
     return filled.map(lambda rows: rows.drop(*before, *after))
@@ -59,7 +61,8 @@ class EdgeFill:
     def __call__(self, stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches.whole_blocks(stream):
             is_start = batches.vector(batch, DEPTH) == 0
-            block, borrowed = np.cumsum(is_start) - 1, batches.vector(batch, BORROWED)
+            block = np.cumsum(is_start) - 1
+            borrowed = batches.vector(batch, BORROWED)
             after = batches.seeds_at(batch, "after", np.flatnonzero(is_start), len(self.columns))
             before = batches.seeds_at(batch, "before", np.flatnonzero(is_start), len(self.columns))
             filled = {
@@ -85,10 +88,13 @@ class EdgeFill:
 
     def _fill(self, values: np.ndarray, block: np.ndarray, after: np.ndarray, before: np.ndarray) -> np.ndarray:
         missing = np.isnan(values)
-        gaps, known = np.flatnonzero(missing), np.flatnonzero(~missing)
+        gaps = np.flatnonzero(missing)
+        known = np.flatnonzero(~missing)
         # A trailing sentinel stands for "no known row" at both ends.
-        known_values, known_blocks = np.append(values[known], np.nan), np.append(block[known], -1)
-        following, home = np.searchsorted(known, gaps), block[gaps]
+        known_values = np.append(values[known], np.nan)
+        known_blocks = np.append(block[known], -1)
+        following = np.searchsorted(known, gaps)
+        home = block[gaps]
         later = np.where(known_blocks[following] == home, known_values[following], np.nan)
         earlier = np.where(known_blocks[following - 1] == home, known_values[following - 1], np.nan)
         choices = [later, after[home], earlier, before[home]]

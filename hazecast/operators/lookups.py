@@ -68,7 +68,8 @@ def lookup_features(requests: DataFrame, features: DataFrame, view: str) -> Data
     slots = salted_join(wanted, stored, [STATION, TIME], ["request_id"], "left").select(
         "request_id", "stored", F.posexplode(F.coalesce("features", known_names)).alias("slot", "name")
     )
-    name, prefix = F.col("name"), f"{view}:"
+    name = F.col("name")
+    prefix = f"{view}:"
     feature = F.when(name.startswith(prefix), F.substr(name, F.lit(len(prefix) + 1))).otherwise(name)
     return slots.withColumn("feature", feature).select(
         "request_id",

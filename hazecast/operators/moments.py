@@ -59,8 +59,10 @@ class Moments:
         return np.clip(self.scatter / np.outer(spread, spread), -1.0, 1.0)
 
     def merged(self, other: "Moments") -> "Moments":
+        """The moments of both sets of rows together (Chan, Golub and LeVeque, 1979)."""
         count = self.count + other.count
-        gap, share = other.mean - self.mean, other.count / max(count, 1)
+        gap = other.mean - self.mean
+        share = other.count / max(count, 1)
         scatter = self.scatter + other.scatter + np.outer(gap, gap) * (self.count * share)
         return Moments(self.names, count, self.mean + gap * share, scatter)
 

@@ -48,10 +48,12 @@ def parse(log: DataFrame, weather_time_fallback: bool = False) -> DataFrame:
 
 
 def flat_rows(parsed: DataFrame) -> DataFrame:
+    """The readable records of `parse`, as observations."""
     return parsed.where("readable").select(SEQ, STATION, *OBSERVED)
 
 
 def unreadable(parsed: DataFrame) -> DataFrame:
+    """The other records of `parse`, with their bodies."""
     return parsed.where("NOT readable").select(SEQ, STATION, "body")
 
 

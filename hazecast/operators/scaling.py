@@ -28,6 +28,8 @@ class Scale(NamedTuple):
 
 @dataclass(frozen=True)
 class Scaler:
+    """The fitted scales of some columns, in order."""
+
     scales: tuple[Scale, ...]
 
     @classmethod
@@ -58,9 +60,11 @@ class Scaler:
         return [scale.feature for scale in self.scales]
 
     def only(self, features: Sequence[str]) -> "Scaler":
+        """The scaler of some of the features."""
         return Scaler(tuple(scale for scale in self.scales if scale.feature in features))
 
     def transform(self, rows: DataFrame) -> DataFrame:
+        """Replace every fitted column by its scaled value."""
         formulas = {s.feature: f"(`{s.feature}` - {double_sql(s.center)}) / {double_sql(s.scale)}" for s in self.scales}
         return rows.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
 
@@ -70,6 +74,7 @@ class Scaler:
         return as_column(scaled) * found.scale + found.center
 
     def describe(self, spark: SparkSession) -> DataFrame:
+        """The scales as a table."""
         records = [(s.feature, number, *s[1:]) for number, s in enumerate(self.scales, start=1)]
         ddl = "feature string, feature_no int, n_values bigint, center double, scale double"
         return small_table(spark, records, ddl)

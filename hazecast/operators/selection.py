@@ -24,6 +24,8 @@ _BOOKKEEPING = (STATION, SEQ, POSITION, "index", "timestamp", TARGET)
 
 
 class Verdict(NamedTuple):
+    """What `prune` decided about a feature, and on what grounds."""
+
     feature: str
     feature_no: int
     correlated_with: str | None
@@ -111,4 +113,5 @@ def prune(
 
 
 def kept_features(rows: DataFrame, features: Sequence[str]) -> list[str]:
+    """The features that `prune` keeps, in order."""
     return [verdict.feature for verdict in prune(rows, features) if verdict.verdict == "kept"]

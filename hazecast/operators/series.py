@@ -20,6 +20,7 @@ from hazecast.operators.batches import BORROWED, DEPTH
 from hazecast.operators.buckets import as_cut, with_bucket
 from hazecast.operators.skew import block_rows, heavy_keys, one_of
 from hazecast.schema import STATION
+from hazecast.session import spread
 
 BLOCK = "_block"
 # Blocks grow beyond `block_rows` rather than exceed this number, which bounds the cut points and block summaries.
@@ -54,6 +55,7 @@ class Series:
 
     @property
     def is_split(self) -> bool:
+        """Whether any series has more than one block."""
         return bool(self.long_keys)
 
     def over(self, frame: str = "", backward: bool = False) -> str:
@@ -62,6 +64,7 @@ class Series:
         return f"OVER (PARTITION BY {self.key}, {BLOCK} ORDER BY {order} {frame})"
 
     def map(self, change: Callable[[DataFrame], DataFrame]) -> "Series":
+        """Apply a DataFrame transformation that keeps the key, order and bookkeeping columns."""
         return replace(self, rows=change(self.rows))
 
     def with_columns(self, columns: Mapping[str, Column | str]) -> "Series":
@@ -70,9 +73,11 @@ class Series:
         return replace(self, rows=self.rows.withColumns(parsed))
 
     def is_long(self) -> Column:
+        """Whether a row belongs to a series that is split."""
         return one_of(self.key, list(self.long_keys)) if self.is_split else F.lit(False)
 
     def only_long(self) -> "Series":
+        """Only the split series. The filter reaches the scan, so block summaries never read the other rows."""
         return replace(self, rows=self.rows.where(self.is_long()))
 
     def result(self) -> DataFrame:
@@ -119,6 +124,7 @@ class Series:
         return replace(self, rows=self.rows.unionByName(lent))
 
     def without_history(self) -> "Series":
+        """Drop the rows that `with_history` or `with_seeds` added."""
         return replace(self, rows=self.rows.where(f"NOT {BORROWED}"))
 
     def with_seeds(self, seeds: DataFrame) -> "Series":
@@ -128,6 +134,10 @@ class Series:
         opening = seeds.withColumn(BORROWED, F.lit(True))
         return blank.map(lambda rows: rows.unionByName(opening, allowMissingColumns=True))
 
+    def on_all_cores(self) -> "Series":
+        """Keep a small table spread out. Adaptive execution would coalesce it, not knowing how wide it will become."""
+        return replace(self, rows=spread(self.rows, self.key, *([BLOCK] if self.is_split else [])))
+
     def scan(self, steps: Sequence[Step], columns: Sequence[str]) -> DataFrame:
         """Stream the blocks, in order, through Arrow `steps` and return `columns`, of which the new ones are doubles.
 

@@ -28,13 +28,16 @@ def heavy_keys(rows: DataFrame, key: Column | str) -> dict[int, int]:
 
 
 def one_of(expression: str, numbers: Sequence[int]) -> Column:
+    """`isin` for thousands of numbers, in one call into the JVM."""
     return F.expr(f"{expression} IN ({', '.join(f'{number}L' for number in numbers)})")
 
 
 def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """Into how many parts a key has to be split, as a power of two; None if no key is heavy."""
-    spark, key_hash = rows.sparkSession, f"xxhash64({', '.join(keys)})"
-    size, most = block_rows(spark), 2 * shuffle_partitions(spark)
+    spark = rows.sparkSession
+    key_hash = f"xxhash64({', '.join(keys)})"
+    size = block_rows(spark)
+    most = 2 * shuffle_partitions(spark)
     by_salts = {}
     for heavy, count in heavy_keys(rows, F.expr(key_hash)).items():
         by_salts.setdefault(2 ** min(count // size, most).bit_length(), []).append(heavy)

@@ -35,6 +35,7 @@ _SPLIT_BY_POSITION = (
 
 
 def part(rows: DataFrame, name: str) -> DataFrame:
+    """The rows of one of the `SPLITS`."""
     return rows.where(f"{SPLIT} = '{name}'")
 
 
@@ -51,7 +52,8 @@ def _order_check(series: Series, *details: str) -> DataFrame:
     steps = series.with_history().with_columns({"change": f"{TARGET} - lag({TARGET}) {series.over()}"})
     numbered = steps.without_history().numbered("row_no", "n_rows")
     rows = numbered.with_columns({"head": f"if({_IN_HEAD}, {TARGET}, NULL)"}).result()
-    never_falls, never_rises = "count_if(change < 0) = 0", "count_if(change > 0) = 0"
+    never_falls = "count_if(change < 0) = 0"
+    never_rises = "count_if(change > 0) = 0"
     aggregates = [
         f"{never_falls} AS never_falls",
         f"{never_rises} AS never_rises",
@@ -79,6 +81,7 @@ class Trim:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Trim":
+        """Derive the bounds from the train rows, and count what they would remove from each split."""
         mean, deviation = part(rows, TRAIN).agg(F.avg(TARGET), _deviation()).first()
         bounds = (None, None)
         if deviation:
@@ -94,6 +97,7 @@ class Trim:
         return cls(*bounds, sizes, removed, any(varies for name, _, _, varies in counts if name == TRAIN))
 
     def apply(self, rows: DataFrame) -> DataFrame:
+        """The rows that the rule keeps."""
         return rows if self.lower is None else rows.where(F.col(TARGET).between(self.lower, self.upper))
 
 
@@ -136,6 +140,7 @@ def split_drift(rows: DataFrame) -> DataFrame:
     )
 
     def of(statistic: str, split: str) -> Column:
+        """Derive the bounds from the train rows, and count what they would remove from each split."""
         return F.max(F.when(F.col(SPLIT) == split, F.col(statistic)))
 
     def shift(statistic: str) -> Column:

@@ -10,15 +10,18 @@ from hazecast.sources.feature_store import feature_table
 
 
 def as_csv(spark: SparkSession, data_dir: str, table: str, folder: str) -> str:
+    """Write a table as headered CSV and return its location."""
     csv_tables.write_csv(spread(load(spark, data_dir, table), SEQ), f"{folder}/{table}")
     return f"{folder}/{table}"
 
 
 def as_raw_log(spark: SparkSession, data_dir: str, folder: str) -> str:
+    """Write the raw readings as a JSON Lines log and return its location."""
     raw_log.append_log(spread(load(spark, data_dir, "raw_readings"), SEQ), f"{folder}/log")
     return f"{folder}/log"
 
 
 def as_feature_table(spark: SparkSession, data_dir: str, folder: str) -> str:
+    """Write the feature rows as a keyed table, to merge into, and return its location."""
     feature_table(spark, f"{folder}/features").fill(load(spark, data_dir, "feature_rows"))
     return f"{folder}/features"

@@ -77,9 +77,12 @@ def _by_pollutant(formulas: dict[str, str]) -> str:
 
 def smoothed(rows: str, keep: str, order: str) -> str:
     """The exponential features, by stepping the mean, variance and sum of squared weights from row to row."""
-    steps, results = {}, {}
+    steps = {}
+    results = {}
     for mean, (x, span) in _SMOOTHED.items():
-        a, variance, squares = f"(2 / {span + 1})", f"{mean}_variance", f"{mean}_squares"
+        a = f"(2 / {span + 1})"
+        variance = f"{mean}_variance"
+        squares = f"{mean}_squares"
         for name, first, following in (
             (mean, x, f"{mean} + {a} * ({x} - {mean})"),
             (variance, "0", f"(1 - {a}) * ({variance} + {a} * ({x} - {mean}) ** 2)"),

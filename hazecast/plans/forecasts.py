@@ -72,7 +72,8 @@ def seasonal_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The results file of the seasonal forecast of both labels."""
-    folder, stored = session_folder(spark, "forecast"), load(spark, data_dir, "stored_models")
+    folder = session_folder(spark, "forecast")
+    stored = load(spark, data_dir, "stored_models")
     data_path = exports.as_csv(spark, data_dir, "cleaned_rows", folder)
     models = [load_model(stored, "ordinal"), load_model(stored, "main")]
     return offline.batch_forecast(spark, data_path, models, AS_OF, f"{folder}/results")

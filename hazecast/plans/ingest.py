@@ -32,7 +32,8 @@ def weather_hourly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill a new raw log from the archives, and return its readings."""
-    stations, places = load(spark, data_dir, "stations"), load(spark, data_dir, "places")
+    stations = load(spark, data_dir, "stations")
+    places = load(spark, data_dir, "places")
     log_path = f"{session_folder(spark, 'backfill')}/log"
     return collect.backfill(stations, places, *_responses(spark, data_dir), log_path, AS_OF, BACKFILL_DAYS).readings
 

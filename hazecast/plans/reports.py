@@ -48,7 +48,8 @@ def current_pollutants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per station with its current AQI, 30-day average and three-day outlook."""
-    stations, feature_rows = load(spark, data_dir, "stations"), load(spark, data_dir, "feature_rows")
+    stations = load(spark, data_dir, "stations")
+    feature_rows = load(spark, data_dir, "feature_rows")
     model = load_model(load(spark, data_dir, "stored_models"), "main")
     daily = reports.history(feature_rows, AS_OF, days=30, required=False)
     outlook = forecasting.summarize(forecasting.forecast(feature_rows, model, AS_OF, days=3, required=False))

@@ -42,7 +42,8 @@ def refresh_features_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def materialize_latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving snapshot after three incremental runs."""
-    feature_rows, path = load(spark, data_dir, "feature_rows"), f"{session_folder(spark, 'snapshot')}/latest"
+    feature_rows = load(spark, data_dir, "feature_rows")
+    path = f"{session_folder(spark, 'snapshot')}/latest"
     for cutoff in SNAPSHOT_CUTOFFS:
         snapshot = publish.materialize_latest(feature_rows, path, cutoff)
     return snapshot

@@ -43,14 +43,16 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether a scan of `rows` would have fewer tasks than there are cores."""
-    return estimated_bytes(rows) < rows.sparkSession.sparkContext.defaultParallelism * _SMALLEST_SPLIT_BYTES
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Use every core for costly per-row work on a table too small to give each a split. Others stay as they are."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *columns) if estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
 
 
-def spread(rows: DataFrame, *columns: str) -> DataFrame:
-    """Use every core for costly per-row work on a small table. Larger tables are not shuffled."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns) if is_small(rows) else rows
+def task_count(rows: DataFrame, min_rows: int, max_rows: int) -> int:
+    """How many tasks should share `rows`: one per core if each gets `min_rows`, and more to stay under `max_rows`."""
+    n_rows = rows.count()
+    return max(min(n_rows // min_rows, rows.sparkSession.sparkContext.defaultParallelism), n_rows // max_rows + 1, 2)
 
 
 def small_table(spark: SparkSession, records: Iterable[Sequence], ddl: str) -> DataFrame:

@@ -13,6 +13,7 @@ VIEW_NAME = "air_view"
 
 
 def feature_table(spark: SparkSession, path: str, ddl: str = TABLES["feature_rows"]) -> DatedTable:
+    """The feature table at a location, whether or not it exists yet."""
     return DatedTable(spark, path, ddl, (STATION, TIME), clock.utc_date(TIME))
 
 

@@ -28,6 +28,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob pattern."""
     system, location = _locate(spark, pattern)
     return len(system.globStatus(location) or ())
 
@@ -41,6 +42,7 @@ def first_existing(spark: SparkSession, paths: Sequence[str], what: str) -> str:
 
 
 def require(spark: SparkSession, path: str, what: str) -> str:
+    """`first_existing` for a single path."""
     return first_existing(spark, [path], what)
 
 

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.schema import STATION
-from hazecast.session import is_small, small_table, spread
+from hazecast.session import small_table
 from hazecast.sources import files
 
-STATION_SHARDS = 4
+SHARDS = 4
 # A dated table's partitions cover as many days as it takes to reach this many rows, unless the setting says otherwise.
 PARTITION_DAYS_SETTING = "spark.hazecast.partitionDays"
 ROWS_PER_PARTITION = 2_000_000
@@ -33,7 +33,10 @@ class KeyedTable(ABC):
     partition_type: str
 
     def __init__(self, spark: SparkSession, path: str, ddl: str, keys: Iterable[str]):
-        self.spark, self.path, self.ddl, self.keys = spark, path, ddl, list(keys)
+        self.spark = spark
+        self.path = path
+        self.ddl = ddl
+        self.keys = list(keys)
         self._merges = f"{path}/_merges"
         self._pending_note = f"{self._merges}/pending"
 
@@ -115,9 +118,9 @@ class KeyedTable(ABC):
         return stored.join(incoming, self.keys, "left_anti").unionByName(incoming)
 
     def _replace_partitions(self, rows: DataFrame) -> None:
-        # Rebalancing gathers thin partitions into one file each and splits crowded ones over many tasks.
-        rows = rows.withColumn(self.partition, self._partition_of(rows))
-        laid_out = spread(rows, self.partition) if is_small(rows) else rows.hint("rebalance", self.partition)
+        # Rebalancing gathers a thin partition into a few files and splits a crowded one over many tasks.
+        placed = rows.withColumns({self.partition: self._partition_of(rows), "_file": _shard(self.keys[0])})
+        laid_out = placed.hint("rebalance", self.partition, "_file").drop("_file")
         writer = laid_out.sortWithinPartitions(self.partition, *self.keys).write.partitionBy(self.partition)
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
 
@@ -125,13 +128,14 @@ class KeyedTable(ABC):
 class StationTable(KeyedTable):
     """One row per station."""
 
-    partition, partition_type = "shard", "int"
+    partition = "shard"
+    partition_type = "int"
 
     def __init__(self, spark: SparkSession, path: str, ddl: str):
         super().__init__(spark, path, ddl, [STATION])
 
     def _partition_of(self, rows: DataFrame) -> Column:
-        return F.pmod(F.xxhash64(STATION), F.lit(STATION_SHARDS))
+        return _shard(STATION)
 
 
 class DatedTable(KeyedTable):
@@ -141,7 +145,8 @@ class DatedTable(KeyedTable):
     many tiny files, so its partitions cover several days. The first write fixes that number for good.
     """
 
-    partition, partition_type = "first_day", "date"
+    partition = "first_day"
+    partition_type = "date"
 
     def __init__(self, spark: SparkSession, path: str, ddl: str, keys: Iterable[str], day: Column):
         super().__init__(spark, path, ddl, keys)
@@ -175,5 +180,9 @@ class DatedTable(KeyedTable):
         return F.date_sub(self.day, F.pmod(F.datediff(self.day, F.lit("0001-01-01")), F.lit(span)))
 
 
+def _shard(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(SHARDS))
+
+
 def _first_day(day: date, span: int) -> date:
     return day - timedelta(days=(day - date.min).days % span)

@@ -70,10 +70,12 @@ def feature_table(
 ) -> StreamingQuery:
     """Flatten and repair raw records as they land, and merge them into a `cleaned_table`."""
     spark = records.sparkSession
-    table, state = cleaned_table(spark, table_path).create(), StationState(spark, checkpoint)
+    table = cleaned_table(spark, table_path).create()
+    state = StationState(spark, checkpoint)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        previous, open_days = state.before(batch_id), state.before(batch_id, "open_days")
+        previous = state.before(batch_id)
+        open_days = state.before(batch_id, "open_days")
         table.finish_pending_merge()
         with files.working_folder(spark, "batch") as folder:
             write_flat = partial(files.stage, path=f"{folder}/flat")
@@ -117,4 +119,5 @@ def exponential_features(
 def read_exponential(
     spark: SparkSession, table_path: str, exponential: Exponential = features.TRAINING.exponential
 ) -> DataFrame:
+    """The table that `exponential_features` keeps."""
     return spark.read.parquet(table_path).select(SEQ, STATION, *exponential.names)

@@ -38,6 +38,7 @@ def flatten_readings(
 
 
 def read_flat(spark: SparkSession, table_path: str) -> DataFrame:
+    """The table that `flatten_readings` keeps."""
     return spark.read.schema(TABLES["observations"]).parquet(table_path).drop("batch")
 
 
@@ -77,7 +78,8 @@ def pair_feeds(
         finally:
             batch.unpersist()
 
-    live_polls, forecasts = feeds.answered(pollution, "current"), feeds.answered(weather, "forecast")
+    live_polls = feeds.answered(pollution, "current")
+    forecasts = feeds.answered(weather, "forecast")
     return for_each_batch(live_polls.unionByName(forecasts, allowMissingColumns=True), apply, checkpoint, every)
 
 
