@@ -56,7 +56,7 @@ def _counting_nulls(rows: DataFrame) -> tuple[DataFrame, Observation]:
 
 def clean_observations(spark: SparkSession, input_paths: str | Sequence[str], output_path: str) -> Cleaned:
     """Repair the first flat CSV table that exists, overwrite the cleaned CSV table, and return it as stored."""
-    observations = csv_tables.read_csv(spark, input_paths, TABLES["observations"])
+    observations = csv_tables.read_arrivals(spark, input_paths, TABLES["observations"], required=OBSERVED)
     flat, before = _counting_nulls(only_finite(observations, MEASURES))
     with files.working_folder(spark, "clean") as folder:
         # The repair looks at single columns several times, which text files cannot serve cheaply.

@@ -13,7 +13,7 @@ from hazecast.functions.numeric import only_finite
 from hazecast.jobs.prepare import flatten_to
 from hazecast.operators import cleaning
 from hazecast.operators.ranking import latest_rows
-from hazecast.schema import CALENDAR, SEQ, STATION, TABLES, TIME, VALUES
+from hazecast.schema import CALENDAR, TABLES, TIME, VALUES
 from hazecast.sources import csv_tables, files, raw_log
 from hazecast.sources.feature_store import VIEW_NAME, feature_table, feature_view
 from hazecast.sources.keyed_table import KeyedTable, StationTable
@@ -33,8 +33,8 @@ class Published(NamedTuple):
 
 
 def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
-    """The cleaned CSV table. It must say where and when; any other column that it lacks is null."""
-    rows = csv_tables.read_csv(spark, path, TABLES["cleaned_rows"], required=(SEQ, STATION, *CALENDAR))
+    """The cleaned CSV table. It must have the calendar columns; any measure or label that it lacks is null."""
+    rows = csv_tables.read_arrivals(spark, path, TABLES["cleaned_rows"], required=CALENDAR)
     return rows.withColumns({name: F.lit(None).cast("double") for name in VALUES if name not in rows.columns})
 
 

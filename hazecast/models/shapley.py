@@ -21,6 +21,8 @@ from hazecast.session import small_table, spread
 
 # Paths with up to this many features have so few pass/fail patterns that all of them are solved in advance.
 _MAX_TABULATED = 8
+# The tables are sent to every executor, so together they may hold at most this many numbers.
+_MAX_TABLE_CELLS = 8_000_000
 
 
 class _Leaf(NamedTuple):
@@ -72,10 +74,10 @@ def _leaves(trees: Trees) -> Iterator[_Leaf]:
         pending.append((node["right"], {**path, feature: (max(low, threshold), high, share * (1 - to_left))}))
 
 
-def _tabulate(leaf: _Leaf) -> np.ndarray | None:
+def _tabulate(leaf: _Leaf, max_cells: int) -> np.ndarray | None:
     """The contributions for every pass/fail pattern, indexed by the pattern's bits; None if there are too many."""
     size = len(leaf.features)
-    if size > _MAX_TABULATED:
+    if size > _MAX_TABULATED or size * 2**size > max_cells:
         return None
     return leaf.contributions((np.arange(1 << size) >> np.arange(size)[:, None]) & 1)
 
@@ -85,7 +87,7 @@ def _explained(rows: DataFrame, trees: Trees, identity: Sequence[str]) -> DataFr
     leaves = list(_leaves(trees))
     width = len(trees.features)
     base = float(sum(leaf.value * leaf.share.prod() for leaf in leaves))
-    solved = [(leaf, _tabulate(leaf)) for leaf in leaves if len(leaf.features)]
+    solved = [(leaf, _tabulate(leaf, _MAX_TABLE_CELLS // len(leaves))) for leaf in leaves if len(leaf.features)]
 
     @F.arrow_udf("array<double>")
     def contributions(lists: pa.Array) -> pa.Array:

@@ -17,7 +17,9 @@ from hazecast.session import estimated_bytes
 # How many of a station's newest rows stand in for an empty range: per whole day, and for a range under a day.
 FALLBACK_ROWS_PER_DAY = 24
 FALLBACK_ROWS_UNDER_A_DAY = 100
+# Request keys are broadcast only below both limits. The first is an estimate, which spares large tables the count.
 MAX_BROADCAST_BYTES = 8 << 20
+MAX_BROADCAST_ROWS = 500_000
 
 
 def recent(rows: DataFrame, as_of: datetime, hours: int) -> DataFrame:
@@ -50,7 +52,7 @@ def trailing_days(rows: DataFrame, days: int) -> DataFrame:
 def _narrowed(features: DataFrame, requests: DataFrame, keys: list[str]) -> DataFrame:
     """If the requests' keys are few enough to broadcast, drop all other feature rows before they are shuffled."""
     wanted = requests.select(*keys)
-    if estimated_bytes(wanted) > MAX_BROADCAST_BYTES:
+    if estimated_bytes(wanted) > MAX_BROADCAST_BYTES or wanted.count() > MAX_BROADCAST_ROWS:
         return features
     return features.join(F.broadcast(wanted), keys, "left_semi")
 

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hazecast.functions.numeric import as_column
+
 BLOCK_ROWS_SETTING = "spark.hazecast.blockRows"
 DEFAULT_BLOCK_ROWS = 50_000
 # A key outside the heaviest 10,000 holds at most a ten-thousandth of its table.
@@ -23,8 +25,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def heavy_keys(rows: DataFrame, key: Column | str) -> dict[int, int]:
     """Row counts of the keys with more than `block_rows` rows. Only the key is read, and it is counted map-side."""
-    counts = rows.groupBy(key).count().where(F.col("count") > block_rows(rows.sparkSession))
-    return dict(counts.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).collect())
+    counts = rows.groupBy(as_column(key).alias("key")).count()
+    heavy = counts.where(f"key IS NOT NULL AND count > {block_rows(rows.sparkSession)}")
+    return dict(heavy.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).collect())
 
 
 def one_of(expression: str, numbers: Sequence[int]) -> Column:

@@ -152,5 +152,10 @@ def test_no_task_gathers_or_joins_a_whole_heavy_station(spark, lopsided):
             assert largest_group(spread, STATION, F.spark_partition_id()) < 10_000
 
 
+def test_latest_rows_are_picked_before_the_shuffle(lopsided):
+    plan = plan_of(ranking.latest_rows(lopsided, [SEQ], 24))
+    assert "Partial" in plan[plan.index("Exchange") :]
+
+
 def test_the_widest_preset_shuffles_once(rows):
     assert plan_of(features.build(rows, features.TRAINING)).count("Exchange") == 1

@@ -158,6 +158,7 @@ def test_ablation_shows_the_loss_of_features_that_matter(labelled):
 
 def test_saved_forests_are_reused_and_damaged_ones_replaced(spark, tiny_dir, tmp_path, monkeypatch):
     cleaned = load(spark, tiny_dir, "cleaned_rows")
+    # A damaged manifest, made up for the test.
     (tmp_path / "manifest.json").write_text("{")
     first = frame(offline.predict_both_labels(cleaned, str(tmp_path), trees=10), SEQ)
     train, test = first[first[SPLIT] == "train"], first[first[SPLIT] == "test"]
