@@ -44,7 +44,7 @@ def _logged(spark: SparkSession, log_path: str, origin: str, since: datetime) ->
     """The records of the hours from `since` on. Files older than that cannot hold any, and are not opened."""
     files.make_folder(spark, log_path)
     written_after = min(since, datetime.now(timezone.utc)) - _CLOCK_MARGIN
-    reader = spark.read.options(modifiedAfter=written_after.isoformat()[:19], timeZone="UTC")
+    reader = spark.read.options(modifiedAfter=written_after.isoformat()[:19], timeZone="UTC", recursiveFileLookup=True)
     return reader.json(log_path, _COLLECTED).where((F.col("origin") == origin) & (F.col(HOUR) >= clock.instant(since)))
 
 

@@ -140,7 +140,6 @@ def split_drift(rows: DataFrame) -> DataFrame:
     )
 
     def of(statistic: str, split: str) -> Column:
-        """Derive the bounds from the train rows, and count what they would remove from each split."""
         return F.max(F.when(F.col(SPLIT) == split, F.col(statistic)))
 
     def shift(statistic: str) -> Column:

@@ -46,11 +46,6 @@ def require(spark: SparkSession, path: str, what: str) -> str:
     return first_existing(spark, [path], what)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    system, location = _locate(spark, folder)
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _locate(spark, path)
     system.mkdirs(location)
@@ -128,17 +123,16 @@ def working_folder(spark: SparkSession, label: str, parent: str | None = None) -
 
 @contextmanager
 def appending_to(spark: SparkSession, folder: str) -> Iterator[str]:
-    """A private location to write to, whose data files move into `folder` once the write has succeeded.
+    """A private location to write to, which becomes a subfolder of `folder` once the write has succeeded.
 
-    Appending in place would share one temporary folder with earlier, stopped writes and commit their leftovers too.
+    Readers thus see all of an append or nothing. Appending in place would also share one temporary folder with earlier,
+    stopped writes, and commit their leftovers too.
     """
     with working_folder(spark, "append", f"{folder}/_incoming") as private:
-        output = f"{private}/files"
-        yield output
-        system, target = _locate(spark, folder)
-        for name in names_in(spark, output):
-            if name.startswith("part-") and not system.rename(_locate(spark, f"{output}/{name}")[1], target):
-                raise OSError(f"could not move {name} into {folder}")
+        yield f"{private}/files"
+        system, written = _locate(spark, f"{private}/files")
+        if not system.rename(written, _hadoop(spark, "Path")(folder, posixpath.basename(private))):
+            raise OSError(f"could not move the new files into {folder}")
 
 
 def write_table(rows: DataFrame, path: str, file_format: str, **options) -> None:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hazecast.functions import aqi, clock
+from hazecast.functions.numeric import packed_sql
 from hazecast.jobs.prepare import flatten_to
 from hazecast.operators import cleaning, features
 from hazecast.operators.cleaning import AFTER, BEFORE, INTERPOLATED
@@ -110,7 +111,7 @@ def exponential_features(
         resumed = None if previous is None else previous.select(STATION, STATE)
         smoothed = features.add_exponential(state.in_order(batch, previous, batch_id), [SEQ], exponential, resumed)
         written = files.stage(smoothed, f"{table_path}/batch={batch_id}")
-        packed = f"array({', '.join(exponential.state_names)}) AS {STATE}"
+        packed = f"{packed_sql(exponential.state_names)} AS {STATE}"
         state.save(batch_id, latest_rows(written, [SEQ]).selectExpr(STATION, "seq AS last_seq", packed), previous)
 
     return for_each_batch(observations.select(SEQ, STATION, *exponential.columns), apply, checkpoint, every)
