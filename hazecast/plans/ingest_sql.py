@@ -1,6 +1,16 @@
 """The results of the ingest queries, in DuckDB SQL."""
 
-from hazecast.plans.shared_sql import AS_OF, CALCULATED, OBSERVATIONS, each, listed, utc
+from hazecast.plans.shared_sql import (
+    AS_OF,
+    CALCULATED,
+    CARRIED,
+    INTERPOLATED,
+    OBSERVATIONS,
+    both_ways,
+    each,
+    listed,
+    utc,
+)
 from hazecast.schema import ARCHIVE_WEATHER, CALENDAR, MEASURES, OBSERVED, POLLUTANTS, WEATHER
 
 _PLANNED_HOURS = f"generate_series({AS_OF} - INTERVAL 180 DAY, {AS_OF}, INTERVAL 1 HOUR) AS plan(reading_hour)"
@@ -36,10 +46,6 @@ def flattened(*time_paths: str) -> str:
 def repaired(rows: str) -> str:
     carried = (*CALENDAR, "wind_direction_10m")
     interpolated = [name for name in MEASURES if name not in carried]
-    position = 'CASE WHEN "@" IS NOT NULL THEN row_index END'
-    a, i = (f"last_value({value} IGNORE NULLS) OVER earlier" for value in ('"@"', position))
-    b, j = (f"first_value({value} IGNORE NULLS) OVER later" for value in ('"@"', position))
-    on_line = f"({b} - {a}) / ({j} - {i}) * (row_index - {i}) + {a}"
     return f"""(
         WITH ruled AS (
             SELECT * REPLACE (
@@ -50,11 +56,8 @@ def repaired(rows: str) -> str:
                 row_number() OVER (PARTITION BY station_id ORDER BY seq) - 1 AS row_index
             FROM {rows}),
         filled AS (
-            SELECT seq, station_id, row_index, {each('last_value("@" IGNORE NULLS) OVER earlier AS "@"', carried)},
-                {each(f'coalesce("@", {on_line}, {a}, {b}) AS "@"', interpolated)}
-            FROM ruled
-            WINDOW earlier AS (PARTITION BY station_id ORDER BY seq ROWS UNBOUNDED PRECEDING),
-                later AS (PARTITION BY station_id ORDER BY seq ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING))
+            SELECT seq, station_id, row_index, {each(CARRIED, carried)}, {each(INTERPOLATED, interpolated)}
+            FROM ruled {both_ways("seq")})
         SELECT seq, station_id, row_index, {listed(OBSERVED)}, {CALCULATED} AS calculated_aqi FROM filled)"""
 
 

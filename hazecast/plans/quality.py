@@ -1,5 +1,7 @@
 """Profiles and checks of the observations, and the indices computed from them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from hazecast.functions import aqi, health
 from hazecast.functions.numeric import only_finite
 from hazecast.operators import cleaning, gaps, profiling, quality, readings
 from hazecast.operators.series import Series
-from hazecast.schema import AQI, ARCHIVE_WEATHER, MEASURES, OBSERVED, SEQ, STATION, TIME
+from hazecast.schema import AQI, ARCHIVE_WEATHER, MEASURES, OBSERVED, POLLUTANTS, SEQ, STATION, TIME
 from hazecast.session import spread
 from hazecast.sources import files
 from hazecast.sources.catalog import load
@@ -47,10 +49,20 @@ def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.drop_duplicates(load(spark, data_dir, "observations"))
 
 
+def _in_time_order(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> Series:
+    rows = only_finite(cleaning.timed(load(spark, data_dir, "observations")), columns)
+    return Series.of(rows.select(SEQ, STATION, TIME, *columns), [TIME, SEQ])
+
+
 def fill_series_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations in time order with every gap filled, preferably from the next known value."""
-    rows = only_finite(cleaning.timed(load(spark, data_dir, "observations")), MEASURES)
-    return gaps.fill_edges(Series.of(rows.select(SEQ, STATION, TIME, *MEASURES), [TIME, SEQ]), MEASURES).result()
+    return gaps.fill_edges(_in_time_order(spark, data_dir, MEASURES), MEASURES).result()
+
+
+def interpolate_in_time_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pollutants interpolated and wind direction carried in time order, so that late rows get their true neighbours."""
+    series = _in_time_order(spark, data_dir, [*POLLUTANTS, "wind_direction_10m"])
+    return gaps.interpolate(gaps.forward_fill(series, ["wind_direction_10m"]), POLLUTANTS).result()
 
 
 def calculated_aqi(spark: SparkSession, data_dir: str) -> DataFrame:

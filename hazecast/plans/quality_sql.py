@@ -5,12 +5,16 @@ from collections.abc import Iterable
 from hazecast.plans.ingest_sql import READABLE, number_at
 from hazecast.plans.shared_sql import (
     CALCULATED,
+    CARRIED,
     COARSE_DUST,
+    EDGE_FILLED,
     FEATURE_ROWS,
     FINE_DUST,
+    INTERPOLATED,
     LIVE,
     OBSERVATIONS,
     RATED,
+    both_ways,
     each,
     level,
     listed,
@@ -18,7 +22,7 @@ from hazecast.plans.shared_sql import (
     sub_index,
     timed,
 )
-from hazecast.schema import ARCHIVE_WEATHER, MEASURES, OBSERVED
+from hazecast.schema import ARCHIVE_WEATHER, MEASURES, OBSERVED, POLLUTANTS
 
 _CELLS = f"""(
     SELECT unnest({list(OBSERVED)}) AS column_name, unnest([{each('"@"::DOUBLE', OBSERVED)}]) AS cell
@@ -26,11 +30,7 @@ _CELLS = f"""(
 
 
 def edges_filled(rows: str, keep: str, columns: Iterable[str], order: str) -> str:
-    nearest = 'coalesce(first_value("@" IGNORE NULLS) OVER later, last_value("@" IGNORE NULLS) OVER earlier, 0) AS "@"'
-    return f"""
-        SELECT {keep}, {each(nearest, columns)} FROM {rows}
-        WINDOW earlier AS (PARTITION BY station_id ORDER BY {order} ROWS UNBOUNDED PRECEDING),
-            later AS (PARTITION BY station_id ORDER BY {order} ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"""
+    return f"SELECT {keep}, {each(EDGE_FILLED, columns)} FROM {rows} {both_ways(order)}"
 
 
 PROFILE_OBSERVATIONS = f"""
@@ -62,6 +62,14 @@ FILL_SERIES_EDGES = edges_filled(
     timed(OBSERVATIONS), "seq, station_id, event_timestamp", MEASURES, "event_timestamp, seq"
 )
 
+INTERPOLATE_IN_TIME_ORDER = f"""
+    SELECT seq, station_id, event_timestamp, {each(INTERPOLATED, POLLUTANTS)}, {each(CARRIED, ["wind_direction_10m"])},
+        row_index
+    FROM (
+        SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY event_timestamp, seq) - 1 AS row_index
+        FROM {timed(OBSERVATIONS)})
+    {both_ways("event_timestamp, seq")}"""
+
 CALCULATED_AQI = f"""
     SELECT seq, station_id, {each(sub_index("@") + " AS @_aqi", RATED)}, {CALCULATED} AS calculated_aqi
     FROM {OBSERVATIONS}"""

@@ -93,6 +93,13 @@ def split(rows: str) -> str:
         FROM {rows})"""
 
 
+def both_ways(order: str) -> str:
+    """The windows that `CARRIED`, `INTERPOLATED` and `EDGE_FILLED` refer to."""
+    return f"""
+        WINDOW earlier AS (PARTITION BY station_id ORDER BY {order} ROWS UNBOUNDED PRECEDING),
+            later AS (PARTITION BY station_id ORDER BY {order} ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"""
+
+
 def scores(rows: str, keys: str, models: str, features: Iterable[str] = FEATURES) -> str:
     """The `score` of each stored model that satisfies `models`, for each of `rows`."""
     value = f"""CASE term.feature {each('''WHEN '@' THEN "@"::DOUBLE''', features, " ")} END"""
@@ -103,6 +110,13 @@ def scores(rows: str, keys: str, models: str, features: Iterable[str] = FEATURES
         GROUP BY ALL)"""
 
 
+_ANCHOR = ('"@"', 'CASE WHEN "@" IS NOT NULL THEN row_index END')
+_A, _I = (f"last_value({part} IGNORE NULLS) OVER earlier" for part in _ANCHOR)
+_B, _J = (f"first_value({part} IGNORE NULLS) OVER later" for part in _ANCHOR)
+CARRIED = f'{_A} AS "@"'
+INTERPOLATED = f'coalesce("@", ({_B} - {_A}) / ({_J} - {_I}) * (row_index - {_I}) + {_A}, {_A}, {_B}) AS "@"'
+EDGE_FILLED = f'coalesce({_B}, {_A}, 0) AS "@"'
+
 CALCULATED = f"greatest({each(sub_index('@'), RATED)})"
 LIVE = f"""coalesce(
     greatest({live_sub_index("pm2_5", FINE_DUST)}, {live_sub_index("pm10", COARSE_DUST)}),
