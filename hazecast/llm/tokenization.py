@@ -34,12 +34,13 @@ _WORD_STEPS = [
 ]
 _BYTE_STEPS = [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}]
 
-# Both families split before a space that precedes something visible, and between a letter and a punctuation mark. A
-# bit is set in `_ENDS` for the byte before such a place and in `_BEGINS` for the byte after it.
+# Both families split before a space that precedes something visible, and between a letter and a punctuation mark.
+# For each such pair of bytes, one bit is set in `_FIRSTS` for the first and in `_SECONDS` for the second.
+_SPACE_PAIR, _MARK_PAIR = 1, 2
 _MARKS = ".,;:!?)\"#$%&*"
 _MAY_BEGIN_WHITE_SPACE = {*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3}
-_ENDS = bytes((chr(byte) == " ") | (chr(byte) in string.ascii_letters) << 1 for byte in range(256))
-_BEGINS = bytes((byte not in _MAY_BEGIN_WHITE_SPACE) | (chr(byte) in _MARKS) << 1 for byte in range(256))
+_FIRSTS = bytes(_SPACE_PAIR * (chr(b) == " ") + _MARK_PAIR * (chr(b) in string.ascii_letters) for b in range(256))
+_SECONDS = bytes(_SPACE_PAIR * (b not in _MAY_BEGIN_WHITE_SPACE) + _MARK_PAIR * (chr(b) in _MARKS) for b in range(256))
 
 
 def vocabulary_file(name: str) -> str:
@@ -102,7 +103,9 @@ class Encoder:
     def _cuts(self, chunk: words.Chunk) -> np.ndarray:
         is_cut = np.zeros(len(chunk.data) + 1, bool)
         if self._may_cut:
-            is_cut[1:-1] = chunk.classes(_ENDS)[:-1] & chunk.classes(_BEGINS)[1:]
+            pairs = chunk.classes(_FIRSTS)[:-1] & chunk.classes(_SECONDS)[1:]
+            is_cut[:-2] = pairs == _SPACE_PAIR
+            is_cut[1:-1] |= pairs == _MARK_PAIR
         is_cut[chunk.bounds] = True
         return np.flatnonzero(is_cut)
 
