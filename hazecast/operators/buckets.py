@@ -1,29 +1,17 @@
 """Finding the range that each row falls into."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
-
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-
-
-def as_cut(place: Column) -> Column:
-    """A struct in the form that `with_bucket` takes its cut points in."""
-    return F.to_json(place, _EXACT_TIMES)
 
 
-def with_bucket(rows: DataFrame, name: str, place: Column, cuts: Sequence[str]) -> DataFrame:
-    """Add the number of ascending `cuts`, given as JSON texts, that are at most `place`; 0 where `place` is null.
+def with_bucket(rows: DataFrame, name: str, place: Column, cuts: Column, max_cuts: int) -> DataFrame:
+    """Add how many of an ascending array of up to `max_cuts` `cuts` are at most `place`; 0 where either is null.
 
-    Unlike `Bucketizer`, this compares any type, structs included. It is a binary search with one projection per level,
-    each holding only that level's cut points, so it runs in generated code and needs no range join.
+    Unlike `Bucketizer`, this compares any type, structs included, and each row may bring its own cuts. It is a binary
+    search with one projection per level, so it runs in generated code and needs no range join.
     """
     rows = rows.withColumns({"_place": place, name: F.lit(0)})
-    level_type = ArrayType(rows.schema["_place"].dataType)
-    for level in reversed(range(len(cuts).bit_length())):
-        points = F.from_json(F.lit(f"[{','.join(cuts[2**level - 1 :: 2 ** (level + 1)])}]"), level_type, _EXACT_TIMES)
-        passed = F.when(F.get(points, F.shiftright(name, level + 1)) <= F.col("_place"), 2**level).otherwise(0)
-        rows = rows.withColumn(name, passed.bitwiseOR(F.col(name)))
+    for level in reversed(range(max_cuts.bit_length())):
+        is_passed = F.get(cuts, F.col(name) + (2**level - 1)) <= F.col("_place")
+        rows = rows.withColumn(name, F.when(is_passed, 2**level).otherwise(0).bitwiseOR(F.col(name)))
     return rows.drop("_place")

@@ -73,19 +73,19 @@ class Exponential:
         `resumed` holds a `STATE` per key, left by earlier rows. Blocks of long series are first smoothed independently,
         in parallel, and only their end states are then chained.
         """
-        short = None if resumed is None else resumed.where(~series.is_long()).withColumn(BLOCK, F.lit(0))
+        unsplit = None if resumed is None else resumed.withColumn(BLOCK, F.lit(0))
         if not series.is_split:
-            return short
+            return unsplit
         key = series.key
         openings = ", ".join(series.edge_sql(f"`{column}`", first=True) for column in self.columns)
         summaries = series.only_long().rows.groupBy(key, BLOCK).agg(F.expr(f"array({openings}) AS opening"))
         summaries = summaries.join(series.scan_edges([self], self.state_names).drop("first"), [key, BLOCK])
         if resumed is not None:
-            summaries = summaries.join(resumed.where(series.is_long()), key, "left")
+            summaries = summaries.join(series.of_long_keys(resumed), key, "left")
         chained = summaries.groupBy(key).applyInArrow(
             lambda blocks: self._chain(blocks, key), f"{key} bigint, {BLOCK} int, {STATE} array<double>"
         )
-        return chained if short is None else chained.unionByName(short)
+        return chained if unsplit is None else chained.unionByName(series.of_long_keys(unsplit, "left_anti"))
 
     @property
     def _alpha(self) -> np.ndarray:

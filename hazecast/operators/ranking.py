@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions import draws
+from hazecast.functions.numeric import array_sql
 from hazecast.operators.buckets import with_bucket
 from hazecast.operators.series import Series
 from hazecast.operators.skew import shuffle_partitions
@@ -17,15 +18,16 @@ _BUCKET = "_bucket"
 
 def _end_rows(rows: DataFrame, order: Sequence[str], n: int, keys: Sequence[str], last: bool) -> DataFrame:
     # Up to this limit Spark trims every group before the shuffle. Beyond it a plain window would take whole groups.
-    if n <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")) or len(keys) > 1:
+    if n <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         window = Window.partitionBy(*keys).orderBy(*[F.desc(name) if last else F.asc(name) for name in order])
         return rows.withColumn("_rank", F.row_number().over(window)).where(f"_rank <= {n}").drop("_rank")
-    numbered = Series.of(rows, order, key=keys[0]).numbered("_rank", "_size").result()
+    (key,) = keys
+    numbered = Series.of(rows, order, key=key).numbered("_rank", "_size").result()
     return numbered.where(f"_rank >= _size - {n}" if last else f"_rank < {n}").select(*rows.columns)
 
 
 def latest_rows(rows: DataFrame, order: Sequence[str], n: int = 1, keys: Sequence[str] = (STATION,)) -> DataFrame:
-    """The last `n` rows of every key."""
+    """The last `n` rows of every key. More than Spark's limit for window groups, 1,000, need a single integer key."""
     return _end_rows(rows, order, n, keys, last=True)
 
 
@@ -52,12 +54,13 @@ def _number_buckets(rows: DataFrame, order: Sequence[Column | str], name: str) -
     return rows.withColumn(name, offset + within).drop(_BUCKET), sum(sizes.values())
 
 
-def number_in_order(rows: DataFrame, column: str, name: str) -> tuple[DataFrame, int]:
-    """Number all rows from 0 by a unique numeric column. Also returns how many there are."""
-    buckets = _bucket_count(rows)
-    cuts = rows.approxQuantile(column, [i / buckets for i in range(1, buckets)], 0.25 / buckets)
-    bucketed = with_bucket(rows, _BUCKET, F.col(column).cast("double"), [repr(cut) for cut in cuts])
-    return _number_buckets(bucketed, [column], name)
+def number_in_order(rows: DataFrame, column: str, name: str, ties: Sequence[str] = ()) -> tuple[DataFrame, int]:
+    """Number all rows from 0 by a number or time, and then by `ties`. Also returns how many there are."""
+    buckets, place = _bucket_count(rows), F.col(column).cast("double")
+    shares = [i / buckets for i in range(1, buckets)]
+    cuts = rows.select(place.alias("place")).approxQuantile("place", shares, 0.25 / buckets)
+    bucketed = with_bucket(rows, _BUCKET, place, F.expr(array_sql(cuts)), len(cuts))
+    return _number_buckets(bucketed, [column, *ties], name)
 
 
 def shuffle_rows(

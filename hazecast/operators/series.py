@@ -15,16 +15,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from hazecast.functions.numeric import packed_sql
-from hazecast.operators import batches
+from hazecast.operators import batches, skew
 from hazecast.operators.batches import BORROWED, DEPTH
-from hazecast.operators.buckets import as_cut, with_bucket
-from hazecast.operators.skew import block_rows, heavy_keys, one_of
+from hazecast.operators.buckets import with_bucket
+from hazecast.operators.skew import HeavyKeys, block_rows, heavy_keys
 from hazecast.schema import STATION
 from hazecast.session import spread
+from hazecast.sources.files import stage
 
 BLOCK = "_block"
-# Blocks grow beyond `block_rows` rather than exceed this number, which bounds the cut points and block summaries.
-MAX_BLOCKS = 100_000
+# Rows find their block in a search tree of cut points, with one join per level and this many branches per node.
+BRANCHES = 1024
 _SAMPLES_PER_BLOCK = 32
 
 Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -38,7 +39,7 @@ class Series:
     key: str
     order: tuple[str, ...]
     history: int
-    long_keys: Mapping[int, int]
+    long_keys: HeavyKeys | None
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[str], history: int = 0, key: str = STATION) -> "Series":
@@ -50,13 +51,12 @@ class Series:
         series = replace(self, order=tuple(order))
         if not self.is_split:
             return series.with_columns({BLOCK: F.lit(0)})
-        place = F.when(self.is_long(), F.struct(self.key, *order))
-        return replace(series, rows=with_bucket(self.rows, BLOCK, place, series._cut_points()))
+        return replace(series, rows=series._with_blocks())
 
     @property
     def is_split(self) -> bool:
         """Whether any series has more than one block."""
-        return bool(self.long_keys)
+        return self.long_keys is not None
 
     def over(self, frame: str = "", backward: bool = False) -> str:
         """The SQL window clause for a block."""
@@ -72,13 +72,14 @@ class Series:
         parsed = {name: F.expr(value) if isinstance(value, str) else value for name, value in columns.items()}
         return replace(self, rows=self.rows.withColumns(parsed))
 
-    def is_long(self) -> Column:
-        """Whether a row belongs to a series that is split."""
-        return one_of(self.key, list(self.long_keys)) if self.is_split else F.lit(False)
+    def of_long_keys(self, rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        """Of any rows with this key, those that belong to a split series or, with `left_anti`, the others."""
+        return rows.join(self.long_keys.table.selectExpr("key AS _long"), F.col(self.key) == F.col("_long"), how)
 
     def only_long(self) -> "Series":
-        """Only the split series. The filter reaches the scan, so block summaries never read the other rows."""
-        return replace(self, rows=self.rows.where(self.is_long()))
+        """Only the split series. The range of their keys reaches the scan, which spares block summaries other rows."""
+        in_range = self.rows.where(F.col(self.key).between(self.long_keys.lowest, self.long_keys.highest))
+        return replace(self, rows=self.of_long_keys(in_range))
 
     def result(self) -> DataFrame:
         """The rows without the ones that blocks borrowed, and without the bookkeeping columns."""
@@ -184,13 +185,36 @@ class Series:
         order = f"{BLOCK} DESC" if backward else BLOCK
         return f"OVER (PARTITION BY {self.key} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 
-    def _cut_points(self) -> list[str]:
-        """Place cut points on sampled rows, as range partitioning does. They decide block sizes, never results."""
-        size = max(block_rows(self.rows.sparkSession), sum(self.long_keys.values()) // MAX_BLOCKS)
+    def _cut_points(self) -> DataFrame:
+        """Per long series, the `_cut` that begins each block `_number` from 1; sampled, as for range partitions."""
+        size = block_rows(self.rows.sparkSession)
         # A block holds at least its own sampled rows, so one block always covers the history of the next.
         per_block = max(self.history, min(size, _SAMPLES_PER_BLOCK))
         samples = self.only_long().rows.select(self.key, *self.order).sample(min(1.0, per_block / size), seed=0)
         before = F.row_number().over(Window.partitionBy(self.key).orderBy(*self.order)) - 1
-        numbered = samples.withColumn(BLOCK, F.floor(before / per_block)).where(F.col(BLOCK) > 0)
-        cuts = numbered.groupBy(self.key, BLOCK).agg(F.min(F.struct(self.key, *self.order)).alias("cut"))
-        return [cut for _, _, cut in sorted(cuts.select(self.key, BLOCK, as_cut(F.col("cut"))).collect())]
+        openers = samples.withColumn("_before", before).where(f"_before > 0 AND _before % {per_block} = 0")
+        number = F.expr(f"int(_before DIV {per_block}) AS _number")
+        return stage(openers.select(self.key, number, F.struct(*self.order).alias("_cut")))
+
+    def _with_blocks(self) -> DataFrame:
+        """The rows with their block. Cut points stay in a table, so there may be any number; they decide no result."""
+        cuts, size = self._cut_points(), block_rows(self.rows.sparkSession)
+        rows = self.rows.withColumn(BLOCK, F.lit(0))
+        # Sampling makes the number of blocks vary a little.
+        most_cuts = 2 * (self.long_keys.most_rows // size)
+        strides = [1]
+        while strides[0] * BRANCHES <= most_cuts:
+            strides.insert(0, strides[0] * BRANCHES)
+        for stride in strides:
+            first = F.expr(f"int(_number - _number % {stride * BRANCHES}) AS _first")
+            nodes = cuts.where(f"_number % {stride} = 0 AND _number % {stride * BRANCHES} > 0")
+            nodes = nodes.groupBy(F.col(self.key).alias("_key"), first)
+            nodes = nodes.agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+            is_small = self.long_keys.n_rows // (size * stride) <= skew.MAX_BROADCAST_KEYS
+            in_node = F.expr(f"{self.key} = _key AND {BLOCK} = _first")
+            rows = rows.join(F.broadcast(nodes) if is_small else stage(nodes), in_node, "left")
+            n_cuts = min(most_cuts // stride, BRANCHES - 1)
+            rows = with_bucket(rows, "_passed", F.struct(*self.order), F.col("_cuts"), n_cuts)
+            rows = rows.withColumn(BLOCK, F.expr(f"{BLOCK} + {stride} * _passed"))
+            rows = rows.drop("_key", "_first", "_cuts", "_passed")
+        return rows

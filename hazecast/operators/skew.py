@@ -1,17 +1,20 @@
 """Finding keys that hold too many rows for one task, and spreading them over several."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.functions.numeric import as_column
+from hazecast.session import small_table
+from hazecast.sources.files import stage
 
 BLOCK_ROWS_SETTING = "spark.hazecast.blockRows"
 DEFAULT_BLOCK_ROWS = 50_000
-# A key outside the heaviest 10,000 holds at most a ten-thousandth of its table.
-MAX_HEAVY_KEYS = 10_000
-_SALT = "_salt"
+# Up to this many heavy keys, or cut points, are broadcast. More are joined like any other table.
+MAX_BROADCAST_KEYS = 50_000
+_SALT, _SALTS, _HASH = "_salt", "_salts", "_key_hash"
 
 
 def block_rows(spark: SparkSession) -> int:
@@ -23,35 +26,47 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def heavy_keys(rows: DataFrame, key: Column | str) -> dict[int, int]:
-    """Row counts of the keys with more than `block_rows` rows. Only the key is read, and it is counted map-side."""
-    counts = rows.groupBy(as_column(key).alias("key")).count()
-    heavy = counts.where(f"key IS NOT NULL AND count > {block_rows(rows.sparkSession)}")
-    return dict(heavy.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).collect())
+class HeavyKeys(NamedTuple):
+    """A `table` (key, count) of any size, with the range of its keys, its largest count and the sum of its counts."""
 
+    table: DataFrame
+    lowest: int
+    highest: int
+    most_rows: int
+    n_rows: int
 
-def one_of(expression: str, numbers: Sequence[int]) -> Column:
-    """`isin` for thousands of numbers, in one call into the JVM."""
-    return F.expr(f"{expression} IN ({', '.join(f'{number}L' for number in numbers)})")
 
-
-def _salt_count(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Into how many parts a key has to be split, as a power of two; None if no key is heavy."""
+def heavy_keys(rows: DataFrame, key: Column | str) -> HeavyKeys | None:
+    """All integer keys with more than `block_rows` rows, if any. Only the key is read, and counted map-side."""
+    counts = rows.groupBy(as_column(key).alias("key")).count()
+    heavy = counts.where(f"key IS NOT NULL AND count > {block_rows(rows.sparkSession)}")
+    found = dict(heavy.orderBy("key").take(MAX_BROADCAST_KEYS + 1))
+    if not found:
+        return None
+    if len(found) > MAX_BROADCAST_KEYS:
+        table = stage(heavy)
+        return HeavyKeys(table, *table.agg(F.min("key"), F.max("key"), F.max("count"), F.sum("count")).first())
+    table = F.broadcast(small_table(rows.sparkSession, found.items(), heavy.schema.toDDL()))
+    return HeavyKeys(table, min(found), max(found), max(found.values()), sum(found.values()))
+
+
+def _with_salt_count(rows: DataFrame, keys: Sequence[str], heavy: HeavyKeys) -> DataFrame:
+    """Add into how many parts a row's key has to be split. More parts than tasks would only copy its facts in vain."""
     spark = rows.sparkSession
-    key_hash = f"xxhash64({', '.join(keys)})"
-    size = block_rows(spark)
-    most = 2 * shuffle_partitions(spark)
-    by_salts = {}
-    for heavy, count in heavy_keys(rows, F.expr(key_hash)).items():
-        by_salts.setdefault(2 ** min(count // size, most).bit_length(), []).append(heavy)
-    cases = [F.when(one_of(key_hash, hashes), salts) for salts, hashes in by_salts.items()]
-    return F.coalesce(*cases, F.lit(1)) if cases else None
+    parts = f"least(count DIV {block_rows(spark)} + 1, {2 * shuffle_partitions(spark)}) AS {_SALTS}"
+    salts = heavy.table.selectExpr(f"key AS {_HASH}", parts)
+    return rows.withColumn(_HASH, F.xxhash64(*keys)).join(salts, _HASH, "left").drop(_HASH).fillna({_SALTS: 1})
+
+
+def _scattered(rows: DataFrame, keys: Sequence[str], identity: Sequence[str], heavy: HeavyKeys) -> DataFrame:
+    return _with_salt_count(rows, keys, heavy).withColumn(_SALT, F.pmod(F.hash(*identity), _SALTS)).drop(_SALTS)
 
 
 def gathered(rows: DataFrame, keys: Sequence[str], identity: Sequence[str]) -> DataFrame:
     """Bring each key's rows into one partition or, for a heavy key, into a few, by a hash of their `identity`."""
-    salts = _salt_count(rows, keys)
-    return rows.repartition(*keys) if salts is None else rows.repartition(*keys, F.pmod(F.hash(*identity), salts))
+    if heavy := heavy_keys(rows, F.xxhash64(*keys)):
+        return _scattered(rows, keys, identity, heavy).repartition(*keys, _SALT).drop(_SALT)
+    return rows.repartition(*keys)
 
 
 def salted_join(
@@ -68,11 +83,11 @@ def salted_join(
     them. Adaptive execution cannot do this when the facts come straight from an aggregation on the same key. A caller
     who knows that no key is heavy passes no `identity`, which saves the count.
     """
-    facts = facts.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    salts = _salt_count(rows, keys) if identity else None
-    if salts is not None:
-        rows = rows.withColumn(_SALT, F.pmod(F.hash(*identity), salts))
-        facts = facts.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    facts = facts.withColumns({key: F.col(key).cast(rows.schema[key].dataType.simpleString()) for key in keys})
+    if identity and (heavy := heavy_keys(rows, F.xxhash64(*keys))):
+        rows = _scattered(rows, keys, identity, heavy)
+        every_salt = F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1))
+        facts = _with_salt_count(facts, keys, heavy).withColumn(_SALT, every_salt).drop(_SALTS)
         keys = [*keys, _SALT]
 
     fact_keys = {key: f"_fact_{key}" for key in keys}
