@@ -15,13 +15,23 @@ _ENTRY = f"dt double, main struct<aqi double>, components struct<{fields(POLLUTA
 def is_readable() -> Column:
     """Whether a log record is complete and its body is exactly one well-formed JSON object.
 
-    `from_json` alone ignores trailing text and reports a mistyped field like broken syntax. So the body is wrapped in a
-    document whose closing field is reached only if the parser skipped over the body without complaint.
+    `from_json` alone ignores trailing text and reports a mistyped field like broken syntax. So the body is wrapped in
+    documents whose closing field is reached only if the parser skipped over the body without complaint: as a member of
+    an object, and as an element of an array. Text after the body's closing brace cannot be valid in both.
     """
-    wrapped = F.concat(F.lit('{"body":'), "body", F.lit(',"closed":true}'))
-    parses = F.from_json(wrapped, "closed boolean", _STRICT)["closed"]
+    wrapped = (F.concat(F.lit('{"body":' + a), "body", F.lit(b + ',"closed":true}')) for a, b in (("", ""), "[]"))
+    as_member, as_element = (F.from_json(document, "closed boolean", _STRICT)["closed"] for document in wrapped)
     complete = F.col(SEQ).isNotNull() & F.col(STATION).isNotNull()
-    return F.coalesce(complete & F.col("body").rlike(r"\A\s*\{") & parses, F.lit(False))
+    return F.coalesce(complete & F.col("body").rlike(r"\A\s*\{") & as_member & as_element, F.lit(False))
+
+
+def _first_entry() -> Column:
+    """The text of the first list entry, unless it is a JSON string, whose content would look like an object's text.
+
+    A string can spell an object with fields only through escapes, so other bodies are spared the second look.
+    """
+    is_object = ~F.col("body").contains("\\") | F.get_json_object("body", "$.aqi.list").startswith("[{")
+    return F.when(is_object, F.get("document.aqi.list", 0))
 
 
 def parse(log: DataFrame, weather_time_fallback: bool = False) -> DataFrame:
@@ -32,7 +42,7 @@ def parse(log: DataFrame, weather_time_fallback: bool = False) -> DataFrame:
     """
     document = F.from_json(F.when(F.col("readable"), F.col("body")), _DOCUMENT, _STRICT)
     documents = log.withColumn("readable", is_readable()).withColumn("document", document)
-    entries = documents.withColumn("entry", F.from_json(F.get("document.aqi.list", 0), _ENTRY, _STRICT))
+    entries = documents.withColumn("entry", F.from_json(_first_entry(), _ENTRY, _STRICT))
     seconds = F.coalesce("entry.dt", "document.weather.timestamp") if weather_time_fallback else F.col("entry.dt")
     flat = entries.select(
         SEQ,
