@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.functions import clock
 from hazecast.schema import STATION, TABLES, TIME
-from hazecast.sources.keyed_table import DatedTable
+from hazecast.sources.keyed_table import DatedTable, require_settled
 
 VIEW_NAME = "air_view"
 
@@ -19,7 +19,15 @@ def feature_table(spark: SparkSession, path: str, ddl: str = TABLES["feature_row
 
 def read_range(table: DatedTable, start: datetime, end: datetime) -> DataFrame:
     """The rows from `start` to `end`, both included. Only those days' partitions are read."""
-    return table.read_period(clock.date_of(start), clock.date_of(end)).where(clock.within(TIME, start, end))
+    return table.read_periods([(clock.date_of(start), clock.date_of(end))]).where(clock.within(TIME, start, end))
+
+
+def read_any_range(spark: SparkSession, path: str, start: datetime, end: datetime) -> DataFrame:
+    """`read_range` with whatever columns the files have, from a keyed table or from plain Parquet."""
+    rows = spark.read.parquet(require_settled(spark, path))
+    if DatedTable.partition not in rows.columns:
+        return rows.where(clock.within(TIME, start, end))
+    return read_range(feature_table(spark, path, rows.drop(DatedTable.partition).schema.toDDL()), start, end)
 
 
 def feature_view(rows: DataFrame, name: str = VIEW_NAME, columns: Sequence[str] | None = None) -> DataFrame:

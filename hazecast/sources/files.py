@@ -39,6 +39,11 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
     return len(system.globStatus(location) or ())
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    system, location = _locate(spark, folder)
+    return [entry.getPath().getName() for entry in system.listStatus(location)]
+
+
 def first_existing(spark: SparkSession, paths: Sequence[str], what: str) -> str:
     """The first of `paths` that exists; `what` names the input in the error if none does."""
     for path in paths:
@@ -141,6 +146,19 @@ def appending_to(spark: SparkSession, folder: str) -> Iterator[str]:
             raise OSError(f"could not move the new files into {folder}")
 
 
+def swap_in(spark: SparkSession, source: str, target: str, displaced: str) -> None:
+    """Move the visible subfolders of `source` into `target`, and those in their way to `displaced`. Resumable."""
+    path, (system, aside) = _hadoop(spark, "Path"), _locate(spark, displaced)
+    present = set(names_in(spark, target))
+    names = [name for name in names_in(spark, source) if not name.startswith(("_", "."))]
+    if present.intersection(names):
+        system.mkdirs(aside)
+    for name in names:
+        for origin, destination in [(target, displaced)] * (name in present) + [(source, target)]:
+            if not system.rename(path(origin, name), path(destination, name)):
+                raise OSError(f"could not move {name} from {origin} to {destination}")
+
+
 def write_table(rows: DataFrame, path: str, file_format: str, **options) -> None:
     """Write a table, in place of an earlier one of the same format. A mistyped path must not cost unrelated files."""
     spark = rows.sparkSession

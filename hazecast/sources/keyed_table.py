@@ -1,11 +1,12 @@
 """Upserts on partitioned Parquet, by rewriting only the partitions that change."""
 
+import posixpath
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
 from datetime import date, timedelta
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.schema import STATION
@@ -13,10 +14,7 @@ from hazecast.session import small_table
 from hazecast.sources import files
 
 SHARDS = 4
-# A dated table's partitions cover as many days as it takes to reach this many rows, unless the setting says otherwise.
-PARTITION_DAYS_SETTING = "spark.hazecast.partitionDays"
-ROWS_PER_PARTITION = 2_000_000
-MAX_PARTITION_DAYS = 32
+_MERGES, _PENDING_NOTE, _REPLACED = "_merges", "_merges/pending", "_replaced"
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -26,8 +24,19 @@ class UpsertCounts(NamedTuple):
     replaced: int
 
 
+def require_settled(spark: SparkSession, path: str) -> str:
+    """The path of a table that exists and is not in the middle of a merge, when it could lack partitions."""
+    if files.read_text(spark, f"{files.require(spark, path, 'table')}/{_PENDING_NOTE}"):
+        raise RuntimeError(f"a merge into {path} is under way or was stopped; the next merge completes it")
+    return path
+
+
 class KeyedTable(ABC):
-    """A plain Parquet folder with one row per key. It expects one writer at a time."""
+    """A plain Parquet folder with one row per key. It expects one writer at a time.
+
+    A merge deletes no stored file. The partitions that it supersedes move to `_replaced`, which readers ignore and
+    which may be cleared at any time.
+    """
 
     partition: str
     partition_type: str
@@ -37,12 +46,10 @@ class KeyedTable(ABC):
         self.path = path
         self.ddl = ddl
         self.keys = list(keys)
-        self._merges = f"{path}/_merges"
-        self._pending_note = f"{self._merges}/pending"
 
     @abstractmethod
-    def _partition_of(self, rows: DataFrame) -> Column:
-        """The partition of each of `rows`. It depends on the keys alone, so that a row never moves."""
+    def _partition(self) -> Column:
+        """A row's partition. It depends on the keys alone, so that a row never moves."""
 
     def exists(self) -> bool:
         return files.exists(self.spark, self.path)
@@ -53,15 +60,16 @@ class KeyedTable(ABC):
         return self
 
     def fill(self, rows: DataFrame) -> None:
-        """Create the table from rows that hold each key once, writing them only once."""
+        """Create the table from rows that hold each key once."""
         if self.exists():
             raise FileExistsError(f"{self.path} exists; merge into it instead")
-        self.create()._replace_partitions(rows)
+        with files.working_folder(self.spark, "merge", f"{self.create().path}/{_MERGES}") as folder:
+            self._replace_partitions(rows, folder)
 
     def read(self, partitions: Column | None = None) -> DataFrame:
         """The stored rows, optionally only from the partitions that satisfy a condition."""
-        files.require(self.spark, self.path, "table")
-        rows = self.spark.read.schema(f"{self.ddl}, {self.partition} {self.partition_type}").parquet(self.path)
+        reader = self.spark.read.schema(f"{self.ddl}, {self.partition} {self.partition_type}")
+        rows = reader.parquet(require_settled(self.spark, self.path))
         return (rows if partitions is None else rows.where(partitions)).drop(self.partition)
 
     def merge(self, incoming: DataFrame, combine: Combine | None = None) -> int:
@@ -69,60 +77,61 @@ class KeyedTable(ABC):
 
         `combine(stored, incoming)` can decide the new content of the touched partitions instead, if they have any.
 
-        Parquet cannot swap several partitions at once. So the merged rows are first saved beside the table and noted
-        as pending; if the job stops during the swap, the next merge finishes it and no stored row is lost.
+        Parquet cannot swap several partitions at once. So the new ones are written beside the table and noted as
+        pending before they are moved in; if the job stops during the swap, the next merge finishes it.
         """
         files.require(self.spark, self.path, "table")
         self.finish_pending_merge()
-        with files.working_folder(self.spark, "merge", self._merges) as folder:
+        with files.working_folder(self.spark, "merge", f"{self.path}/{_MERGES}") as folder:
             incoming.write.parquet(f"{folder}/incoming")
             incoming = self._read_files(f"{folder}/incoming")
-            touched = dict(incoming.groupBy(self._partition_of(incoming)).count().collect())
-            stored = self._read_partitions(touched)
-            if stored is not None:
-                (combine or self._prefer_incoming)(stored, incoming).write.parquet(f"{folder}/merged")
-                files.write_text(self.spark, self._pending_note, folder.rsplit("/", 1)[1])
-                self.finish_pending_merge()
-            elif touched:
-                self._replace_partitions(incoming)
+            touched = dict(incoming.groupBy(self._partition()).count().collect())
+            if touched:
+                stored = self._read_partitions(touched)
+                merged = incoming if stored is None else (combine or self._prefer_incoming)(stored, incoming)
+                self._replace_partitions(merged, folder)
         return sum(touched.values())
 
     def upsert(self, incoming: DataFrame) -> UpsertCounts:
-        """`merge`, also counting how many keys were new."""
-        replaced = 0
+        """`merge`, also counting how many keys were new while the rows pass through its one join."""
+        observations = []
 
         def count_and_combine(stored: DataFrame, new: DataFrame) -> DataFrame:
-            nonlocal replaced
-            replaced = stored.join(new, self.keys, "left_semi").count()
-            return self._prefer_incoming(stored, new)
+            observations.append(Observation())
+            marked = stored.join(new.select(*self.keys, F.lit(True).alias("_is_replaced")), self.keys, "left")
+            both = marked.unionByName(new, allowMissingColumns=True)
+            counted = both.observe(observations[0], F.count("_is_replaced").alias("replaced"))
+            return counted.where("_is_replaced IS NULL").select(*new.columns)
 
         merged = self.merge(incoming, count_and_combine)
+        replaced = sum(observation.get["replaced"] for observation in observations)
         return UpsertCounts(merged - replaced, replaced)
 
     def finish_pending_merge(self) -> None:
-        """Swap in the partitions of a merge that was saved but not completed, if there is one."""
-        pending = files.read_text(self.spark, self._pending_note)
+        """Move in the partitions of a merge that was saved but not completed, if there is one."""
+        pending = files.read_text(self.spark, f"{self.path}/{_PENDING_NOTE}")
         if pending:
-            self._replace_partitions(self._read_files(f"{self._merges}/{pending}/merged"))
-            files.write_text(self.spark, self._pending_note, "")
+            written = f"{self.path}/{_MERGES}/{pending}/merged"
+            files.swap_in(self.spark, written, self.path, f"{self.path}/{_REPLACED}/{pending}")
+            files.write_text(self.spark, f"{self.path}/{_PENDING_NOTE}", "")
 
     def _read_files(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.ddl).parquet(path)
 
     def _read_partitions(self, values: Iterable) -> DataFrame | None:
         """The rows of some partitions, without listing the files of the others; None if none of them exists."""
-        pattern = f"{self.path}/{self.partition}={{{','.join(map(str, values))}}}"
+        pattern = f"{require_settled(self.spark, self.path)}/{self.partition}={{{','.join(map(str, values))}}}"
         return self._read_files(pattern) if files.count_matches(self.spark, pattern) else None
 
     def _prefer_incoming(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return stored.join(incoming, self.keys, "left_anti").unionByName(incoming)
 
-    def _replace_partitions(self, rows: DataFrame) -> None:
-        # Rebalancing gathers a thin partition into a few files and splits a crowded one over many tasks.
-        placed = rows.withColumns({self.partition: self._partition_of(rows), "_file": _shard(self.keys[0])})
-        laid_out = placed.hint("rebalance", self.partition, "_file").drop("_file")
-        writer = laid_out.sortWithinPartitions(self.partition, *self.keys).write.partitionBy(self.partition)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+    def _replace_partitions(self, rows: DataFrame, folder: str) -> None:
+        # Rebalancing gathers a thin partition into one file and splits a crowded one over many tasks.
+        placed = rows.withColumn(self.partition, self._partition()).hint("rebalance", self.partition)
+        placed.sortWithinPartitions(self.partition, *self.keys).write.parquet(f"{folder}/merged", None, self.partition)
+        files.write_text(self.spark, f"{self.path}/{_PENDING_NOTE}", posixpath.basename(folder))
+        self.finish_pending_merge()
 
 
 class StationTable(KeyedTable):
@@ -134,16 +143,12 @@ class StationTable(KeyedTable):
     def __init__(self, spark: SparkSession, path: str, ddl: str):
         super().__init__(spark, path, ddl, [STATION])
 
-    def _partition_of(self, rows: DataFrame) -> Column:
-        return _shard(STATION)
+    def _partition(self) -> Column:
+        return F.pmod(F.xxhash64(STATION), F.lit(SHARDS))
 
 
 class DatedTable(KeyedTable):
-    """Rows partitioned by the `day` that their key names.
-
-    A large table gets one partition per day, so that an upsert rewrites little. For a small one that would mean a great
-    many tiny files, so its partitions cover several days. The first write fixes that number for good.
-    """
+    """Rows partitioned by the `day` that their key names, so that merging an hour rewrites just its day."""
 
     partition = "first_day"
     partition_type = "date"
@@ -153,36 +158,27 @@ class DatedTable(KeyedTable):
         self.day = day
         self._span_note = f"{path}/_partition_days"
 
+    def create(self, partition_days: int = 1) -> Self:
+        """Create the table unless it exists. One that will stay small can save files by a larger `partition_days`."""
+        if not self.exists():
+            files.write_text(self.spark, self._span_note, str(partition_days))
+        return self
+
     def read_days(self, days: Iterable[date]) -> DataFrame:
-        """The rows of the partitions that cover `days`."""
-        span = self._span() or 1
-        stored = self._read_partitions({_first_day(day, span) for day in days})
+        """The rows of the partitions that cover `days`. No other partition is even listed."""
+        span = self._span()
+        stored = self._read_partitions({day - timedelta(days=(day - date.min).days % span) for day in days})
         return small_table(self.spark, [], self.ddl) if stored is None else stored
 
-    def read_period(self, first: date, last: date) -> DataFrame:
-        """The rows of the partitions that cover the days from `first` to `last`."""
-        return self.read(F.col(self.partition).between(_first_day(first, self._span() or 1), last))
+    def read_periods(self, periods: Iterable[tuple[date, date]]) -> DataFrame:
+        """`read_days` for all days of some periods (first, last), however long they are."""
+        names = files.names_in(self.spark, require_settled(self.spark, self.path))
+        prefix, span, periods = f"{self.partition}=", self._span(), list(periods)
+        stored = [date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+        return self.read_days(day for day in stored if any((a - day).days < span and day <= b for a, b in periods))
 
     def _span(self) -> int:
-        """The days per partition, or 0 before the first write."""
-        return int(files.read_text(self.spark, self._span_note) or 0)
-
-    def _choose_span(self, rows: DataFrame) -> int:
-        busiest_day = rows.groupBy(self.day).count().agg(F.max("count")).first()[0]
-        if not busiest_day:
-            return 1
-        fitting = min(max(ROWS_PER_PARTITION // busiest_day, 1), MAX_PARTITION_DAYS)
-        files.write_text(self.spark, self._span_note, self.spark.conf.get(PARTITION_DAYS_SETTING, str(fitting)))
-        return self._span()
-
-    def _partition_of(self, rows: DataFrame) -> Column:
-        span = self._span() or self._choose_span(rows)
-        return F.date_sub(self.day, F.pmod(F.datediff(self.day, F.lit("0001-01-01")), F.lit(span)))
-
-
-def _shard(key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(SHARDS))
-
+        return int(files.read_text(self.spark, self._span_note) or 1)
 
-def _first_day(day: date, span: int) -> date:
-    return day - timedelta(days=(day - date.min).days % span)
+    def _partition(self) -> Column:
+        return F.date_sub(self.day, F.pmod(F.datediff(self.day, F.lit("0001-01-01")), F.lit(self._span())))
