@@ -9,18 +9,22 @@ from pyspark.sql import functions as F
 
 from hazecast.functions import clock
 from hazecast.operators import feeds
-from hazecast.operators.feeds import HOUR
+from hazecast.operators.feeds import FRESHNESS, HOUR
+from hazecast.operators.ranking import number_in_order
 from hazecast.schema import ARCHIVE_WEATHER, LIVE_WEATHER, POLLUTION_ENTRY, SEQ, STATION, fields
 from hazecast.sources import files, raw_log
 
 log = logging.getLogger(__name__)
 
-# A collected record is a raw-log record whose `seq` is the pollution response's id, with notes on where it came from.
+# A collected record is a raw-log record with notes on where it came from.
 _COLLECTED = (
-    f"seq bigint, station_id bigint, origin string, {HOUR} timestamp, weather_response_id bigint, has_weather boolean, "
+    f"seq bigint, station_id bigint, origin string, {HOUR} timestamp, response_id bigint, "
+    "weather_response_id bigint, has_weather boolean, "
     f"body struct<aqi struct<coord struct<lon double, lat double>, list array<{POLLUTION_ENTRY}>>, "
     f"weather struct<{fields(ARCHIVE_WEATHER)}>>"
 )
+# The order in which the readings of one run count as having arrived.
+_ARRIVAL_ORDER = {"backfill": (HOUR, STATION), "live": FRESHNESS}
 _ENTRIES = feeds.entry_summary("body.aqi.list")
 # How far the file system's clock may lag behind the services'.
 _CLOCK_MARGIN = timedelta(days=1)
@@ -49,16 +53,27 @@ def _logged(spark: SparkSession, log_path: str, origin: str, since: datetime) ->
 
 
 def _append_new(readings: DataFrame, log_path: str, origin: str, key: list[str], since: datetime) -> DataFrame:
-    """Append the readings whose `key` the log lacks, and return the log's records of this origin and period."""
+    """Append the readings whose `key` the log lacks, and return the log's records of this origin and period.
+
+    Their `seq` continues the log's, so it tells the order in which readings reached the log, whatever their age.
+    """
     spark = readings.sparkSession
-    notes = [name for name in ("has_weather", "weather_response_id") if name in readings.columns]
-    records = readings.selectExpr(
-        f"response_id AS {SEQ}", STATION, "fetched_at AS landed_at", f"'{origin}' AS origin", HOUR, *notes, "body"
-    )
-    raw_log.append_log(records.join(_logged(spark, log_path, origin, since), key, "left_anti"), log_path)
+    notes = [name for name in ("response_id", "has_weather", "weather_response_id") if name in readings.columns]
+    first, *ties = _ARRIVAL_ORDER[origin]
+    with files.working_folder(spark, "collect") as folder:
+        unseen = readings.join(_logged(spark, log_path, origin, since), key, "left_anti")
+        unseen = files.stage(unseen.select(STATION, "fetched_at", HOUR, *notes, "body"), f"{folder}/new")
+        numbered, _ = number_in_order(unseen, first, SEQ, ties)
+        arrival = [f"{SEQ} + {raw_log.next_seq(spark, log_path)} AS {SEQ}", STATION, "fetched_at AS landed_at"]
+        raw_log.append_log(numbered.selectExpr(*arrival, f"'{origin}' AS origin", HOUR, *notes, "body"), log_path)
     return _logged(spark, log_path, origin, since)
 
 
+def origins(spark: SparkSession, log_path: str) -> DataFrame:
+    """Per record of the log, its `origin`: `backfill`, `live`, or null if it was added in another way."""
+    return spark.read.json(log_path, "seq bigint, station_id bigint, origin string", recursiveFileLookup=True)
+
+
 def backfill(
     stations: DataFrame,
     places: DataFrame,
@@ -101,12 +116,12 @@ def collect_hourly(pollution: DataFrame, weather: DataFrame, log_path: str) -> C
         unpaired, first_hour = paired.agg(F.count_if(~has_weather), F.unix_seconds(F.min(HOUR))).first()
         since = datetime.fromtimestamp(first_hour or 0, timezone.utc)
         documents = paired.where(has_weather).withColumn("body", feeds.reading_document(LIVE_WEATHER))
-        logged = _append_new(documents, log_path, "live", [SEQ], since)
+        logged = _append_new(documents, log_path, "live", ["response_id"], since)
     finally:
         paired.unpersist()
     log.info("%s polls found no weather", unpaired)
 
     values = [f"body.weather.{name}" for name in LIVE_WEATHER]
-    readings = logged.selectExpr(f"{SEQ} AS response_id", STATION, HOUR, "weather_response_id", *_ENTRIES, *values)
+    readings = logged.selectExpr("response_id", STATION, HOUR, "weather_response_id", *_ENTRIES, *values)
     these_polls = feeds.answered(pollution, "current").select("response_id").distinct()
     return Collection(readings.join(these_polls, "response_id", "left_semi"), unpaired)

@@ -1,6 +1,7 @@
 """Streams that continue each station's series: the cleaned feature table and the exponential features.
 
-Both expect batches in arrival order, and both give what the batch job would give on all rows at once.
+Both give what the batch job would give on all rows at once, and both ignore rows that are delivered again. Batches are
+expected in order of `seq`, as the raw log writes them; neither stream ever skips a row that breaks this order.
 """
 
 from collections.abc import Sequence
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hazecast.functions import aqi, clock
+from hazecast.functions import aqi, clock, derived
 from hazecast.functions.numeric import packed_sql
 from hazecast.jobs.prepare import flatten_to
 from hazecast.operators import cleaning, features
@@ -19,7 +20,7 @@ from hazecast.operators.exponential import STATE, Exponential
 from hazecast.operators.gaps import POSITION, between_anchors
 from hazecast.operators.ranking import first_rows, latest_rows
 from hazecast.operators.skew import salted_join
-from hazecast.schema import AQI, CLEANED_FIELDS, OBSERVED, SEQ, STATION, TIME
+from hazecast.schema import AQI, CALENDAR, CLEANED_FIELDS, OBSERVED, SEQ, STATION, TIME
 from hazecast.sources import feature_store, files
 from hazecast.sources.keyed_table import DatedTable
 from hazecast.streaming.runtime import StationState, for_each_batch
@@ -43,54 +44,76 @@ def _is_settled(position: str, columns: Sequence[str] = INTERPOLATED) -> str:
     return " OR ".join(f"(after_{name} IS NOT NULL AND {_is_provisional(name, position)})" for name in columns)
 
 
-def _revised(table: DatedTable, stations: DataFrame, open_days: DataFrame, anchored: DataFrame) -> DataFrame:
-    """The stored rows with a provisional fill that this batch settles. Only days that hold such rows are read.
+def _revised(table: DatedTable, stations: DataFrame, anchored: DataFrame) -> DataFrame:
+    """The stored rows with a provisional fill that this batch settles. Only the days of those gaps are read.
 
     The batch's first known value closes the gap, and a row's stored position says where it lies on the line across that
     gap, so no earlier reading is needed again.
     """
     gaps = stations.join(first_rows(anchored, [SEQ]).select(STATION, *AFTER), STATION).where(_is_settled("n_rows - 1"))
-    days = open_days.join(gaps, STATION).where(_is_settled("last_position")).select("date").distinct().collect()
+    settled = F.array(*(F.when(F.col(f"after_{name}").isNotNull(), F.col(f"open_{name}")) for name in INTERPOLATED))
+    periods = gaps.select(F.inline(settled)).dropna().groupBy("first").agg(F.max("last")).collect()
     in_gap = F.expr(f"{POSITION} < n_rows AND ({_is_settled(POSITION)})")
-    affected = salted_join(table.read_days([row.date for row in days]), gaps, [STATION], [SEQ], condition=in_gap)
+    affected = salted_join(table.read_periods(periods), gaps, [STATION], [SEQ], condition=in_gap)
     fills = {c: F.expr(f"if({_is_settled(POSITION, [c])}, {between_anchors(c)}, `{c}`)") for c in INTERPOLATED}
     return affected.withColumns(fills).select(*_STORED)
 
 
-def _open_days(earlier: DataFrame | None, added: DataFrame, stations: DataFrame) -> DataFrame:
-    """The stations' days that hold a provisional fill, each with the `last_position` of its rows."""
-    days = added.select(STATION, clock.utc_date(TIME).alias("date"), F.col(POSITION).alias("last_position"))
-    days = (days if earlier is None else days.union(earlier)).groupBy(STATION, "date")
-    latest = days.agg(F.max("last_position").alias("last_position"))
-    is_open = " OR ".join(_is_provisional(name, "last_position") for name in INTERPOLATED)
-    return latest.join(stations, STATION).where(is_open).select(*latest.columns)
+def _next_state(anchored: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """Per station of a batch: where its series ends, each column's last known value, and the days of later fills.
+
+    Those days are kept as the first and the last, so the state does not grow if a column is never reported.
+    """
+    calendar = {name: F.col(f"before_{name}") for name in CALENDAR}
+    dated = anchored.withColumns(calendar).withColumn("date", clock.utc_date(clock.from_calendar()))
+    ends = [
+        F.expr(f"{pick}(date) FILTER (WHERE after_{name} IS NULL) AS {pick}_{name}")
+        for name in INTERPOLATED
+        for pick in ("min", "max")
+    ]
+    stations = latest_rows(anchored, [SEQ]).join(dated.groupBy(STATION).agg(*ends), STATION)
+    if previous is not None:
+        earlier = previous.select(STATION, "n_rows", *(f"open_{name}" for name in INTERPOLATED))
+        widened = {
+            f"{pick}_{name}": f"{widen}({pick}_{name}, if(before_{name}_at >= n_rows, NULL, open_{name}.{end}))"
+            for name in INTERPOLATED
+            for pick, widen, end in (("min", "least", "first"), ("max", "greatest", "last"))
+        }
+        stations = stations.join(earlier, STATION, "left").withColumns(derived.columns(widened))
+    open_days = [f"struct(min_{name} AS first, max_{name} AS last) AS open_{name}" for name in INTERPOLATED]
+    return stations.selectExpr(STATION, f"{SEQ} AS last_seq", f"{POSITION} + 1 AS n_rows", *BEFORE, *open_days)
 
 
 def feature_table(
     records: DataFrame, table_path: str, quarantine_path: str, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Flatten and repair raw records as they land, and merge them into a `cleaned_table`."""
+    """Flatten and repair raw records as they land, and merge them into a `cleaned_table`.
+
+    The flat rows are kept in the checkpoint folder. A row that belongs in the middle of a series shifts the positions
+    of all later ones, so its station, and no other, is repaired anew from them.
+    """
     spark = records.sparkSession
     table = cleaned_table(spark, table_path).create()
-    state = StationState(spark, checkpoint)
+    state, flat_path = StationState(spark, checkpoint), f"{checkpoint}/flat"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        previous = state.before(batch_id)
-        open_days = state.before(batch_id, "open_days")
         table.finish_pending_merge()
-        with files.working_folder(spark, "batch") as folder:
-            write_flat = partial(files.stage, path=f"{folder}/flat")
-            flat = flatten_to(batch, write_flat, f"{quarantine_path}/batch={batch_id}", weather_time_fallback=True)
-            anchored = cleaning.find_anchors(state.in_order(flat, previous, batch_id), previous)
-            anchored = files.stage(anchored, f"{folder}/anchored")
+        write_flat = partial(files.stage, path=f"{flat_path}/batch={batch_id}")
+        flat = flatten_to(batch, write_flat, f"{quarantine_path}/batch={batch_id}", weather_time_fallback=True)
+        previous = state.before(batch_id)
+        rows, late = state.sort_out(flat, previous, flat_path, batch_id)
+        if late is not None:
+            restarted = late.select(STATION).distinct()
+            earlier = state.history(flat_path, batch_id).join(restarted, STATION, "left_semi")
+            rows = rows.unionByName(late).unionByName(earlier.dropDuplicates([STATION, SEQ]))
+            previous = previous.join(restarted, STATION, "left_anti")
 
+        with files.working_folder(spark, "batch") as folder:
+            anchored = files.stage(cleaning.find_anchors(rows, previous), f"{folder}/anchored")
             added = cleaning.timed(cleaning.fill_from_anchors(anchored)).select(*_STORED)
-            changes = added if previous is None else _revised(table, previous, open_days, anchored).union(added)
+            changes = added if previous is None else _revised(table, previous, anchored).union(added)
             table.merge(latest_rows(changes, [SEQ], keys=[STATION, TIME]).withColumn(AQI, aqi.calculated_aqi()))
-
-            progress = [f"{SEQ} AS last_seq", f"{POSITION} + 1 AS n_rows"]
-            state.save(batch_id, latest_rows(anchored, [SEQ]).selectExpr(STATION, *progress, *BEFORE), previous)
-            state.leave(batch_id, _open_days(open_days, added, state.before(batch_id + 1)), "open_days")
+            state.save(batch_id, _next_state(anchored, previous), previous)
 
     return for_each_batch(records, apply, checkpoint, every)
 
@@ -102,14 +125,20 @@ def exponential_features(
     exponential: Exponential = features.TRAINING.exponential,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Append every observation's exponentially weighted means and deviations. A batch owns one folder of the table."""
+    """Append every observation's exponentially weighted means and deviations. A batch owns one folder of the table.
+
+    Written rows never change, so a row that belongs before them fails its batch, and with it the stream.
+    """
     spark = observations.sparkSession
     state = StationState(spark, checkpoint)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         previous = state.before(batch_id)
         resumed = None if previous is None else previous.select(STATION, STATE)
-        smoothed = features.add_exponential(state.in_order(batch, previous, batch_id), [SEQ], exponential, resumed)
+        rows, late = state.sort_out(batch, previous, table_path, batch_id)
+        if late is not None:
+            raise ValueError(f"batch {batch_id} is out of order: {late.first()} precedes rows that are already written")
+        smoothed = features.add_exponential(rows, [SEQ], exponential, resumed)
         written = files.stage(smoothed, f"{table_path}/batch={batch_id}")
         packed = f"{packed_sql(exponential.state_names)} AS {STATE}"
         state.save(batch_id, latest_rows(written, [SEQ]).selectExpr(STATION, "seq AS last_seq", packed), previous)

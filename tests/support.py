@@ -104,9 +104,10 @@ def _assert_same_values(name: str, actual: pa.Array, expected: pa.Array) -> None
         numbers = [values.to_numpy(zero_copy_only=False) for values in (actual, expected)]
         np.testing.assert_allclose(*numbers, rtol=1e-9, atol=1e-9, err_msg=name)
     else:
-        zoneless = actual.cast(pa.timestamp("us")) if pa.types.is_timestamp(actual.type) else actual
-        assert zoneless.type == expected.type, name
-        assert zoneless.equals(expected), f"{name}: {zoneless.diff(expected)[:500]}"
+        if pa.types.is_timestamp(actual.type) and pa.types.is_timestamp(expected.type):
+            actual = actual.cast(pa.timestamp("us", expected.type.tz))
+        assert actual.type == expected.type, name
+        assert actual.equals(expected), f"{name}: {actual.diff(expected)[:500]}"
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
