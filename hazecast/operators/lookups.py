@@ -12,13 +12,11 @@ from hazecast.operators.ranking import latest_rows
 from hazecast.operators.series import Series
 from hazecast.operators.skew import salted_join
 from hazecast.schema import CLEANED, SEQ, STATION, TIME, VALUES
-from hazecast.session import estimated_bytes
 
 # How many of a station's newest rows stand in for an empty range: per whole day, and for a range under a day.
 FALLBACK_ROWS_PER_DAY = 24
 FALLBACK_ROWS_UNDER_A_DAY = 100
-# Request keys are broadcast only below both limits. The first is an estimate, which spares large tables the count.
-MAX_BROADCAST_BYTES = 8 << 20
+# The keys of up to this many requests are broadcast.
 MAX_BROADCAST_ROWS = 500_000
 
 
@@ -49,10 +47,19 @@ def trailing_days(rows: DataFrame, days: int) -> DataFrame:
     return salted_join(rows, newest, [STATION], [TIME], condition=is_recent)
 
 
-def _narrowed(features: DataFrame, requests: DataFrame, keys: list[str]) -> DataFrame:
-    """If the requests' keys are few enough to broadcast, drop all other feature rows before they are shuffled."""
+def _narrowed(features: DataFrame, requests: DataFrame, keys: list[str], max_age: timedelta | None) -> DataFrame:
+    """The feature rows that can answer requests for the times `TIME`, with rows up to `max_age` older.
+
+    The requests' range of times reaches the scan. If their keys are few enough to broadcast, all rows of other keys are
+    dropped too before anything is shuffled.
+    """
+    micros = F.unix_micros(TIME)
+    n_requests, first, last = requests.agg(F.count("*"), F.min(micros), F.max(micros)).first()
+    features = features.where(F.col(TIME) <= F.timestamp_micros(F.lit(last).cast("bigint")))
+    if max_age is not None and first is not None:
+        features = features.where(F.col(TIME) >= F.timestamp_micros(F.lit(first - max_age // timedelta.resolution)))
     wanted = requests.select(*keys)
-    if estimated_bytes(wanted) > MAX_BROADCAST_BYTES or wanted.count() > MAX_BROADCAST_ROWS:
+    if n_requests > MAX_BROADCAST_ROWS:
         return features
     return features.join(F.broadcast(wanted), keys, "left_semi")
 
@@ -65,7 +72,7 @@ def lookup_features(requests: DataFrame, features: DataFrame, view: str) -> Data
     timed = requests.select("request_id", STATION, clock.from_epoch("epoch_seconds").alias(TIME), "features")
     wanted = timed.dropDuplicates(["request_id"])
     values = f"array({', '.join(map(finite_sql, CLEANED))}) AS stored"
-    stored = _narrowed(features, timed, [STATION, TIME]).selectExpr(STATION, TIME, values)
+    stored = _narrowed(features, timed, [STATION, TIME], timedelta(0)).selectExpr(STATION, TIME, values)
     known_names = F.lit(list(CLEANED))
     slots = salted_join(wanted, stored, [STATION, TIME], ["request_id"], "left").select(
         "request_id", "stored", F.posexplode(F.coalesce("features", known_names)).alias("slot", "name")
@@ -93,7 +100,8 @@ def as_of_join(
     """Give each spine row the `columns` of its station's latest feature row at or before `asked_at`, and `matched_at`.
 
     Both sides are merged into one series, in which the last feature row is carried forward, so no pairs are formed.
-    `identity` is a whole-number column that tells apart spine rows of the same station and time.
+    `identity` is a whole-number column that tells apart spine rows of the same station and time. A row that is
+    older than `max_age` does not match.
     """
     answerable = F.col(STATION).isNotNull() & F.col(asked_at).isNotNull()
     questions = spine.where(answerable).selectExpr("*", f"{asked_at} AS _at", "1 AS _side", f"{identity} AS _id")
@@ -107,11 +115,12 @@ def as_of_join(
     return matched.select(*spine.columns, "_match.*").unionByName(spine.where(~answerable), allowMissingColumns=True)
 
 
-def point_in_time(requests: DataFrame, features: DataFrame) -> DataFrame:
+def point_in_time(requests: DataFrame, features: DataFrame, max_age: timedelta | None = None) -> DataFrame:
     """`as_of_join` for distinct requests, which give their time as a timestamp or else as epoch seconds."""
-    asked_at = F.coalesce(TIME, clock.from_epoch("epoch_seconds")).alias("asked_at")
-    spine = requests.select("request_id", STATION, asked_at).distinct()
-    return as_of_join(spine, only_finite(_narrowed(features, requests, [STATION]), VALUES), "asked_at", "request_id")
+    timed = requests.select("request_id", STATION, F.coalesce(TIME, clock.from_epoch("epoch_seconds")).alias(TIME))
+    relevant = only_finite(_narrowed(features, timed, [STATION], max_age), VALUES)
+    spine = timed.withColumnRenamed(TIME, "asked_at").distinct()
+    return as_of_join(spine, relevant, "asked_at", "request_id", max_age=max_age)
 
 
 def hourly_spine(stations: DataFrame, start: datetime, end: datetime) -> DataFrame:

@@ -70,11 +70,11 @@ def profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def sketch_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def sketch_profile(rows: DataFrame, columns: Sequence[str], gather: bool = False) -> DataFrame:
     """Per station and column: exact count and range, with quartiles and distinct count from mergeable sketches.
 
-    In a log ordered by arrival, every split holds a few rows of very many stations, and their sketches would be larger
-    than the rows. So the rows are gathered by station first.
+    Each task sketches what it reads, and only the sketches are shuffled. Set `gather` to shuffle the rows by station
+    instead where a split holds just a few rows each of very many stations, whose sketches would be the larger.
     """
     statistics = {
         "n_values": "count({c})",
@@ -84,7 +84,7 @@ def sketch_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         "quartiles": f"percentile_approx({{c}}, array{tuple(QUARTILES.values())}, {QUANTILE_ACCURACY})",
         "max_value": "max({c})",
     }
-    values = only_finite(gathered(rows, [STATION], [SEQ]), columns)
+    values = only_finite(gathered(rows, [STATION], [SEQ]) if gather else rows, columns)
     summary = side_by_side(values, columns, statistics, by=[STATION])
     quartiles = [f"quartiles[{position}] AS {name}" for position, name in enumerate(QUARTILES)]
     return summary.select(STATION, F.inline("columns")).selectExpr(

@@ -8,7 +8,7 @@ from hazecast.operators.skew import BLOCK_ROWS_SETTING
 from hazecast.plans.quality import approx_profile
 from hazecast.schema import MEASURES, SEQ, STATION
 from hazecast.sources.catalog import load
-from tests.support import INF, NAN, arrivals, column, frame, records, settings, table
+from tests.support import INF, NAN, arrivals, column, frame, plan_of, records, settings, table
 
 
 def test_profile_of_ordinary_constant_single_and_empty_columns(any_blocks, spark):
@@ -61,3 +61,11 @@ def test_the_audit_warns_of_stations_whose_labels_are_off(spark):
     rows = table(spark, "feature_rows", [dict(zip((STATION, "nh3", "calculated_aqi"), case)) for case in cases])
     audit = quality.audit_labels(rows).orderBy(STATION).select("n_compared", "match_percent", "warning")
     assert audit.collect() == [(2, 50, False), (1, 0, True), (0, None, None)]
+
+
+def test_only_sketches_are_shuffled_unless_the_rows_are_to_be_gathered(spark):
+    rows = arrivals(spark, co=[1, 2, 2])
+    plain, gathered = (profiling.sketch_profile(rows, ["co"], gather) for gather in (False, True))
+    below_the_sketches = [plan_of(found).split("partial_percentile")[-1] for found in (plain, gathered)]
+    assert ["Exchange" in plan for plan in below_the_sketches] == [False, True]
+    assert records(plain) == records(gathered)
