@@ -15,8 +15,8 @@ from hazecast.functions import clock
 from hazecast.functions.numeric import only_finite, round_half_even
 from hazecast.jobs.publish import read_cleaned
 from hazecast.models import evaluation, forests, shapley
-from hazecast.models.examples import stage_examples
-from hazecast.models.forests import ForestModel
+from hazecast.models.examples import INPUTS, stage_examples
+from hazecast.models.forests import DEPTH, ForestModel
 from hazecast.models.linear import LinearModel
 from hazecast.models.trees import Trees
 from hazecast.operators import forecasting, selection, splits
@@ -38,12 +38,12 @@ def fit_scaler(spark: SparkSession, data_path: str, scaler_path: str) -> Scaler:
     return Scaler.load(spark, scaler_path)
 
 
-def study_importance(cleaned: DataFrame, explanations_path: str, trees: int = 100) -> DataFrame:
+def study_importance(cleaned: DataFrame, explanations_path: str, trees: int = 100, depth: int = DEPTH) -> DataFrame:
     """Fit a forest for the ordinal, write every row's contributions, and rank the features in both ways."""
     spark = cleaned.sparkSession
     rows = forests.labelled(cleaned, [ORDINAL])
-    examples = stage_examples(rows, FEATURES, [SEQ], [ORDINAL])
-    forest = Trees.from_saved(spark, forests.fit_forest(examples, ORDINAL, trees), FEATURES)
+    examples = stage_examples(rows, FEATURES, [SEQ], [ORDINAL], trees)
+    forest = Trees.from_saved(spark, forests.fit_forest(examples, ORDINAL, trees, depth), FEATURES)
     importance = shapley.shapley_importance(files.stage(shapley.explain(rows, forest, [SEQ]), explanations_path))
     ranked = selection.ranked(importance)
     log.info("strongest features: %s; weakest: %s", ranked[:5], ranked[:-6:-1])
@@ -55,23 +55,31 @@ def _held_out(cleaned: DataFrame, seed: int) -> DataFrame:
     return splits.random_holdout(forests.labelled(cleaned, LABELS), [SEQ], seed=seed)
 
 
-def load_or_fit_forests(cleaned: DataFrame, model_path: str, trees: int = 300, seed: int = 42) -> list[ForestModel]:
+def load_or_fit_forests(
+    cleaned: DataFrame, model_path: str, trees: int = 300, depth: int = DEPTH, seed: int = 42
+) -> list[ForestModel]:
     """The saved forests for the ordinal and the AQI. If none load, they are fitted on four fifths of the rows."""
     spark = cleaned.sparkSession
     try:
         return forests.load_forests(spark, model_path)
     except (OSError, ValueError, KeyError, PySparkException, Py4JJavaError) as error:
         log.info("fitting new forests, as none load from %s: %s", model_path, error)
-    examples = stage_examples(splits.part(_held_out(cleaned, seed), splits.TRAIN), FEATURES, [SEQ], LABELS)
-    fitted = run_together(spark, partial(forests.fit_forest, examples, trees=trees, seed=seed), LABELS)
-    models = [ForestModel(forest, FEATURES) for forest in fitted]
+    examples = stage_examples(splits.part(_held_out(cleaned, seed), splits.TRAIN), FEATURES, [SEQ], LABELS, trees)
+    fitted = run_together(spark, partial(forests.fit_forest, examples, trees=trees, depth=depth, seed=seed), LABELS)
+    means = examples.agg(*(F.avg(F.col(INPUTS)[number]) for number in range(len(FEATURES)))).first()
+    models = [ForestModel(forest, dict(zip(FEATURES, means))) for forest in fitted]
     forests.save_forests(spark, models, model_path)
     return models
 
 
-def predict_both_labels(cleaned: DataFrame, model_path: str, trees: int = 300, seed: int = 42) -> DataFrame:
+def predict_both_labels(
+    cleaned: DataFrame, model_path: str, trees: int = 300, depth: int = DEPTH, seed: int = 42
+) -> DataFrame:
     """Predict both labels of every labelled row with `load_or_fit_forests`, and report the errors on the holdout."""
-    models = load_or_fit_forests(cleaned, model_path, trees, seed)
+    return _predict_and_report(cleaned, load_or_fit_forests(cleaned, model_path, trees, depth, seed), seed)
+
+
+def _predict_and_report(cleaned: DataFrame, models: Sequence[ForestModel], seed: int) -> DataFrame:
     rows = _held_out(cleaned, seed)
     predictions = {f"predicted_{model.label}": model for model in models}
     for name, model in predictions.items():
@@ -95,7 +103,7 @@ def batch_forecast(
 ) -> DataFrame:
     """Forecast each model's label from the stations' typical levels for the month, and overwrite the results CSV.
 
-    In a linear model, a measurement that a station never had takes its centre, so that it does not move the score.
+    In a linear model or a forest, a measurement that a station never had takes the value that was typical in training.
     """
     today = clock.date_of(run_date)
     baseline = forecasting.seasonal_baseline(read_cleaned(spark, data_path), today.year, today.month)
@@ -103,8 +111,25 @@ def batch_forecast(
     shown = []
     for model in models:
         name = f"predicted_{model.label}"
-        scorer = replace(model, missing_as_center=True) if isinstance(model, LinearModel) else model
+        scorer = replace(model, missing_as_center=True) if isinstance(model, LinearModel | ForestModel) else model
         future = scorer.score(future, name)
         shown.append(round_half_even(name, 2).alias(name))
     results = future.select(STATION, forecasting.DATE, "tier", *forecasting.DRIFTING, *shown)
     return csv_tables.write_csv(results, output_path)
+
+
+def forecast_with_forests(
+    spark: SparkSession,
+    data_path: str,
+    model_path: str,
+    run_date: date,
+    output_path: str,
+    trees: int = 300,
+    depth: int = DEPTH,
+    seed: int = 42,
+) -> DataFrame:
+    """The offline prediction job: `load_or_fit_forests`, report how good they are, and write their `batch_forecast`."""
+    cleaned = files.stage(read_cleaned(spark, data_path))
+    models = load_or_fit_forests(cleaned, model_path, trees, depth, seed)
+    _predict_and_report(cleaned, models, seed)
+    return batch_forecast(spark, data_path, models, run_date, output_path, seed=seed)

@@ -5,6 +5,7 @@ Predictions are columns, one per model, so that all models are measured in a sin
 
 import logging
 from collections.abc import Mapping, Sequence
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -30,15 +31,21 @@ def column_of(model: str) -> str:
     return f"prediction_{model.encode().hex()}"
 
 
-def with_predictions(rows: DataFrame, predictions: Mapping[str, Column]) -> DataFrame:
+class Scorer(Protocol):
+    def score(self, rows: DataFrame, output: str) -> DataFrame:
+        """Add the model's prediction for each row as the column `output`."""
+
+
+def with_predictions(rows: DataFrame, models: Mapping[str, Scorer]) -> DataFrame:
     """Add each model's prediction, floored at 0."""
-    raw = rows.withColumns({column_of(name): value for name, value in predictions.items()})
-    return raw.withColumns({column_of(name): clip(column_of(name), low=0) for name in predictions})
+    for name, model in models.items():
+        rows = model.score(rows, column_of(name))
+    return rows.withColumns({column_of(name): clip(column_of(name), low=0) for name in models})
 
 
 def score_models(rows: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
-    """`with_predictions` for linear models."""
-    return with_predictions(rows, {model.name: model.prediction(rows.columns) for model in models})
+    """`with_predictions` for models that know their names."""
+    return with_predictions(rows, {model.name: model for model in models})
 
 
 def by_model(scored: DataFrame, models: Sequence[str], keep: Sequence[str], name: str = "model_name") -> DataFrame:

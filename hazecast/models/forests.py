@@ -1,20 +1,20 @@
 """Random forests on MLlib: fitting, storage, cross-validation and feature ablation."""
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from statistics import fmean, pstdev
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.functions.numeric import finite_sql, only_finite
+from hazecast.functions.numeric import only_finite
 from hazecast.models import bundle
-from hazecast.models.examples import INPUTS, stage_examples, with_vectors
-from hazecast.models.trees import ForestRegressor
+from hazecast.models.examples import stage_examples, with_prediction, with_vectors
 from hazecast.operators.cleaning import drop_incomplete
 from hazecast.operators.features import RAW
 from hazecast.operators.splits import contiguous_folds
@@ -38,10 +38,14 @@ class Fold(NamedTuple):
 
 @dataclass(frozen=True)
 class ForestModel:
-    """A fitted forest with the order of its features. Missing values count as 0, as they did in training."""
+    """A fitted forest with its features in order, each with its mean over the train rows.
+
+    Missing values count as 0, as they did in training, or with `missing_as_center` as that mean.
+    """
 
     forest: RandomForestRegressionModel
-    features: Sequence[str]
+    features: Mapping[str, float]
+    missing_as_center: bool = False
     preset = RAW
 
     @property
@@ -49,9 +53,8 @@ class ForestModel:
         return self.forest.getLabelCol()
 
     def score(self, rows: DataFrame, output: str) -> DataFrame:
-        inputs = F.expr(f"array({', '.join(finite_sql(name, 0.0) for name in self.features)})")
-        scored = self.forest.transform(with_vectors(rows.withColumn(INPUTS, inputs)))
-        return scored.select(*rows.columns, F.col(self.forest.getPredictionCol()).alias(output))
+        defaults = self.features if self.missing_as_center else dict.fromkeys(self.features, 0.0)
+        return with_prediction(rows, self.forest, defaults, output)
 
     def importance(self) -> dict[str, float]:
         """Each feature's share of the forest's variance reduction."""
@@ -82,7 +85,7 @@ def fit_forest(
     examples: DataFrame, label: str, trees: int = 100, depth: int = DEPTH, seed: int = 42
 ) -> RandomForestRegressionModel:
     """A forest on bootstrap samples that considers every feature at every split. It predicts `predicted_<label>`."""
-    forest = ForestRegressor(
+    forest = RandomForestRegressor(
         labelCol=label,
         predictionCol=f"predicted_{label}",
         numTrees=trees,
@@ -94,17 +97,22 @@ def fit_forest(
 
 
 def cross_validate(
-    rows: DataFrame, features: Sequence[str], label: str = ORDINAL, folds: int = FOLDS, trees: int = 100
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str = ORDINAL,
+    folds: int = FOLDS,
+    trees: int = 100,
+    depth: int = DEPTH,
 ) -> list[Fold]:
     """Test a forest on each run of arrivals after fitting it on the others, beside predicting their mean."""
-    examples = stage_examples(contiguous_folds(rows, SEQ, folds), features, [SEQ], [label, "fold_no"])
+    examples = stage_examples(contiguous_folds(rows, SEQ, folds), features, [SEQ], [label, "fold_no"], trees)
     summaries = examples.groupBy("fold_no").agg(F.count("*"), F.min(SEQ), F.max(SEQ), F.avg(label), F.var_pop(label))
     summaries = sorted(summaries.collect())
 
     def evaluate(summary) -> Fold:
         fold_no, n_rows, first_seq, last_seq, mean, variance = summary
         others = [(other_mean, size) for number, size, _, _, other_mean, _ in summaries if number != fold_no]
-        forest = fit_forest(examples.where(f"fold_no != {fold_no}"), label, trees)
+        forest = fit_forest(examples.where(f"fold_no != {fold_no}"), label, trees, depth)
         scored = forest.transform(with_vectors(examples.where(f"fold_no = {fold_no}")))
         mse = scored.selectExpr(f"avg(pow({label} - predicted_{label}, 2))").first()[0]
         return Fold(fold_no, n_rows, first_seq, last_seq, variance + (mean - fmean(*zip(*others))) ** 2, mse)
@@ -117,9 +125,9 @@ def _overall(folds: Sequence[Fold]) -> tuple[float, float, float]:
     return fmean(errors), fmean(errors) ** 0.5, pstdev(errors)
 
 
-def fold_report(rows: DataFrame, features: Sequence[str] = FEATURES, trees: int = 100) -> DataFrame:
+def fold_report(rows: DataFrame, features: Sequence[str] = FEATURES, trees: int = 100, depth: int = DEPTH) -> DataFrame:
     """`cross_validate` as a table, with the mean error, its root and its deviation over the folds."""
-    folds = cross_validate(rows, features, trees=trees)
+    folds = cross_validate(rows, features, trees=trees, depth=depth)
     ddl = (
         "fold_no int, n_rows bigint, first_seq bigint, last_seq bigint, baseline_mse double, mse double, "
         "mean_mse double, rmse double, mse_sd double"
@@ -133,11 +141,14 @@ def _percent_change(before: float, after: float) -> float | None:
     return 100 * (after - before) / before if before else None
 
 
-def ablation_report(rows: DataFrame, importance: dict[str, float], n_dropped: int = 2, trees: int = 100) -> DataFrame:
+def ablation_report(
+    rows: DataFrame, importance: dict[str, float], n_dropped: int = 2, trees: int = 100, depth: int = DEPTH
+) -> DataFrame:
     """Cross-validate with all the features of `importance` and without the weakest ones, on the same folds."""
     weakest = sorted(importance, key=lambda name: (importance[name], name))[:n_dropped]
     variants = {"full": list(importance), "reduced": [name for name in importance if name not in weakest]}
-    results = run_together(rows.sparkSession, lambda kept: cross_validate(rows, kept, trees=trees), variants.values())
+    validate = partial(cross_validate, rows, trees=trees, depth=depth)
+    results = run_together(rows.sparkSession, validate, variants.values())
     full_rmse = _overall(results[0])[1]
     records = []
     for (variant, kept), folds, dropped in zip(variants.items(), results, (None, ",".join(weakest))):

@@ -64,7 +64,9 @@ class LinearModel:
         weights = np.zeros((steps, len(columns)))
         offset = self._offset
         for feature, step, _, scale, weight in self.terms:
-            if feature in columns and step in range(1, steps + 1):
+            if step not in range(1, steps + 1):
+                raise ValueError(f"{self.name} reads {feature} {step} rows back, outside its window of {steps}")
+            if feature in columns:
                 weights[steps - step, columns.index(feature)] += weight / scale
         return lambda windows: offset + np.einsum("nsf,sf->n", windows, weights)
 

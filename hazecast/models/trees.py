@@ -1,11 +1,10 @@
-"""Regression trees as flat arrays: the common form of stored forests and of the ones MLlib grows."""
+"""Forests as flat arrays, for explaining them: the common form of stored ones and of those that MLlib grows."""
 
-import re
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.sources import files
@@ -26,18 +25,6 @@ _NODE = np.dtype(
         ("impurity", np.float64),
     ]
 )
-_DESCRIBED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
-
-
-class _ForestModel(RandomForestRegressionModel):
-    trees = None
-
-
-class ForestRegressor(RandomForestRegressor):
-    """MLlib's random forest, minus the Python wrapper for every tree, which can take longer to build than the tree."""
-
-    def _create_model(self, java_model) -> RandomForestRegressionModel:
-        return _ForestModel(java_model)
 
 
 @dataclass(frozen=True)
@@ -84,45 +71,10 @@ class Trees:
             )
             return cls.from_table(nodes, features)
 
-    @classmethod
-    def from_description(cls, model: RandomForestRegressionModel, features: Sequence[str]) -> "Trees":
-        """An MLlib forest's splits and leaf values, from its pre-order listing. Enough to predict, and needs no job."""
-        described = _DESCRIBED_NODE.findall(model.toDebugString)
-        if len(described) != model.totalNumNodes:
-            raise ValueError("this Spark version describes its trees in an unknown format")
-        nodes = np.zeros(len(described), _NODE)
-
-        def read_subtree(at: int, tree: int, is_root: bool = False) -> int:
-            """Fill in the subtree that starts at a node, and return the number of the node after it."""
-            feature, threshold, value = described[at]
-            if value:
-                nodes[at] = (tree, is_root, 0, 0.0, at, at, float(value), 0, 0)
-                return at + 1
-            right = read_subtree(at + 1, tree)
-            nodes[at] = (tree, is_root, int(feature), float(threshold), at + 1, right, 0.0, 0, 0)
-            return read_subtree(right, tree)
-
-        root = 0
-        for tree in range(model.getNumTrees):
-            root = read_subtree(root, tree, is_root=True)
-        return cls(tuple(features), nodes)
-
     @property
     def roots(self) -> np.ndarray:
         return np.flatnonzero(self.nodes["is_root"])
 
-    def leaf_values(self, inputs: np.ndarray, roots: np.ndarray | None = None) -> np.ndarray:
-        """What each tree says about each row of `inputs`, with shape (rows, trees)."""
-        feature, threshold = (np.ascontiguousarray(self.nodes[name]) for name in ("feature", "threshold"))
-        children = np.column_stack([self.nodes["left"], self.nodes["right"]]).astype(np.intp).ravel()
-        row_starts = np.arange(len(inputs))[:, None] * len(self.features)
-        at = np.tile(self.roots if roots is None else roots, (len(inputs), 1))
-        while True:
-            moved = children.take(2 * at + (inputs.take(row_starts + feature.take(at)) > threshold.take(at)))
-            if np.array_equal(moved, at):
-                return self.nodes["value"][at]
-            at = moved
-
     def impurity_importance(self) -> dict[str, float]:
         """Each feature's share of a tree's variance reduction, averaged over the trees that achieve any."""
         nodes = self.nodes
@@ -134,29 +86,3 @@ class Trees:
         useful = gains[gains.sum(axis=1) > 0]
         shares = (useful / useful.sum(axis=1, keepdims=True)).sum(axis=0) / max(len(useful), 1)
         return dict(zip(self.features, shares.tolist()))
-
-    def weighted(self, weights: np.ndarray) -> "Trees":
-        """The same trees with their values multiplied by one weight each."""
-        nodes = self.nodes.copy()
-        nodes["value"] *= weights[nodes["tree"]]
-        return replace(self, nodes=nodes)
-
-    def first(self, count: int) -> "Trees":
-        """Only the first `count` trees."""
-        return replace(self, nodes=self.nodes[self.nodes["tree"] < count])
-
-    def followed_by(self, other: "Trees") -> "Trees":
-        """These trees and then the other's, as one list."""
-        added = other.nodes.copy()
-        added["tree"] += len(self.roots)
-        added["left"] += len(self.nodes)
-        added["right"] += len(self.nodes)
-        return replace(self, nodes=np.concatenate([self.nodes, added]))
-
-    def to_document(self) -> dict:
-        return {"features": self.features, "nodes": {name: self.nodes[name].tolist() for name in _NODE.names}}
-
-    @classmethod
-    def from_document(cls, document: dict) -> "Trees":
-        records = list(zip(*(document["nodes"][name] for name in _NODE.names)))
-        return cls(tuple(document["features"]), np.array(records, _NODE))

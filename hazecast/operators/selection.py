@@ -59,10 +59,12 @@ def with_target(rows: DataFrame, label: str | None = None) -> DataFrame:
     return rows.withColumn(TARGET, finite(label, rows.agg(F.avg(finite(label))).first()[0]))
 
 
-def training_matrix(feature_rows: DataFrame, label: str | None = None) -> DataFrame:
+def training_matrix(
+    feature_rows: DataFrame, label: str | None = None, identity: Sequence[str] = (STATION, TIME)
+) -> DataFrame:
     """The raw features as doubles, missing ones as 0, and the target."""
     features = leak_free_features(feature_rows)
-    return only_finite(with_target(feature_rows, label), features, 0.0).select(STATION, TIME, *features, TARGET)
+    return only_finite(with_target(feature_rows, label), features, 0.0).select(*identity, *features, TARGET)
 
 
 def ranked(strength: Mapping[str, float]) -> list[str]:

@@ -1,6 +1,7 @@
 """Dividing rows into train, validation and test, and checking that the division is sound."""
 
 import logging
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -106,25 +107,25 @@ def _deviation() -> Column:
     return F.expr(f"if(count({TARGET}) > 1 AND min({TARGET}) = max({TARGET}), 0D, stddev_samp({TARGET}))")
 
 
-def guarded_split(rows: DataFrame, seed: int = 42) -> tuple[DataFrame, Trim]:
+def guarded_split(rows: DataFrame, seed: int = 42, order: Sequence[str] = (TIME,)) -> tuple[DataFrame, Trim]:
     """`time_split`, except that stations failing `target_order_check` are split in random order and marked `shuffled`.
 
     If the train target is then constant once outliers are trimmed, every station is shuffled. Returns all rows, written
     to shared storage, and the outlier rule that goes with their split.
     """
-    series = Series.of(rows, [TIME], history=1)
+    series = Series.of(rows, order, history=1)
     flags = stage(_order_check(series).where("needs_shuffle").select(STATION, "needs_shuffle"))
-    identity = [TIME] if series.is_split else []
+    identity = order if series.is_split else []
     flagged = series.map(lambda all_rows: salted_join(all_rows, flags, [STATION], identity, "left"))
-    ticket = F.when(F.col("shuffled"), draws.lottery(seed, "split", [STATION, TIME])).otherwise(0)
+    ticket = F.when(F.col("shuffled"), draws.lottery(seed, "split", [STATION, *order])).otherwise(0)
     for shuffled in ("needs_shuffle IS NOT NULL", "true"):
         ticketed = flagged.with_columns({"shuffled": shuffled}).with_columns({"ticket": ticket})
-        split = stage(_split(ticketed.ordered_by(["ticket", TIME])).drop("needs_shuffle", "ticket"))
+        split = stage(_split(ticketed.ordered_by(["ticket", *order])).drop("needs_shuffle", "ticket"))
         trim = Trim.of(split)
         if trim.train_varies:
             return split, trim
-    # Trimming may be what removes the last variation; the untrimmed rows can still be learned from.
     if trim.lower is not None:
+        warnings.warn("outliers are kept, because without them the train target would be constant", stacklevel=2)
         return split, Trim(None, None, trim.sizes, dict.fromkeys(SPLITS, 0), True)
     raise ValueError("the train target is missing or constant, even after shuffling")
 

@@ -58,9 +58,9 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_from_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From training to serving: fit the linear models, save the best as a bundle, and forecast with that bundle."""
+    """From training to serving: fit all models of the daily job, save the best, and forecast with that bundle."""
     bundle_path = session_folder(spark, "bundle")
-    train.train_and_select(spark, location(data_dir, "feature_rows"), bundle_path, boosters={})
+    train.train_and_select(spark, location(data_dir, "feature_rows"), bundle_path)
     model = Bundle.load(spark, bundle_path)
     return forecasting.forecast(load(spark, data_dir, "feature_rows"), model, AS_OF, days=3).drop(*_GUIDANCE)
 
@@ -77,3 +77,10 @@ def batch_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     data_path = exports.as_csv(spark, data_dir, "cleaned_rows", folder)
     models = [load_model(stored, "ordinal"), load_model(stored, "main")]
     return offline.batch_forecast(spark, data_path, models, AS_OF, f"{folder}/results")
+
+
+def forecast_from_two_target_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results file of the seasonal forecast of both labels, from newly fitted and saved forests."""
+    folder = session_folder(spark, "forecast")
+    data_path = exports.as_csv(spark, data_dir, "cleaned_rows", folder)
+    return offline.forecast_with_forests(spark, data_path, f"{folder}/model", AS_OF, f"{folder}/results")

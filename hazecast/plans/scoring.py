@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from hazecast.functions.numeric import clip, finite
 from hazecast.models import evaluation, linear
 from hazecast.operators import selection, sequences, splits
-from hazecast.schema import AQI, FEATURES, STATION, TARGET, TIME
+from hazecast.schema import AQI, FEATURES, SPLIT, STATION, TARGET, TIME
 from hazecast.sources.catalog import load
+from hazecast.sources.files import stage
 
 
 def _scored(spark: SparkSession, data_dir: str, rows: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -16,9 +17,10 @@ def _scored(spark: SparkSession, data_dir: str, rows: DataFrame) -> tuple[DataFr
 
 
 def _scored_and_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
-    """Scoring comes first, so that a few predictions are shuffled instead of all the features."""
+    """The held-out rows, split once. Scoring comes first, so that a few predictions are shuffled, not all features."""
     scored, names = _scored(spark, data_dir, selection.with_target(load(spark, data_dir, "feature_rows")))
-    return splits.time_split(scored.select(STATION, TIME, TARGET, *map(evaluation.column_of, names))), names
+    split = splits.time_split(scored.select(STATION, TIME, TARGET, *map(evaluation.column_of, names)))
+    return stage(split.where(F.col(SPLIT) != splits.TRAIN)), names
 
 
 def score_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,12 +49,6 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.repartition(cores, *columns) if estimated_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
 
 
-def task_count(rows: DataFrame, min_rows: int, max_rows: int) -> int:
-    """How many tasks should share `rows`: one per core if each gets `min_rows`, and more to stay under `max_rows`."""
-    n_rows = rows.count()
-    return max(min(n_rows // min_rows, rows.sparkSession.sparkContext.defaultParallelism), n_rows // max_rows + 1, 2)
-
-
 def small_table(spark: SparkSession, records: Iterable[Sequence], ddl: str) -> DataFrame:
     """A DataFrame of a few summary records, such as one per feature or model."""
     schema = StructType.fromDDL(ddl)

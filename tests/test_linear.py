@@ -64,3 +64,9 @@ def test_the_model_listed_first_wins_a_tie_and_one_model_makes_no_blend(spark):
         evaluation.leaderboard(scored, ["b.1", "B.1"]), "model_name", "rmse_rank"
     ) == ["b.1", "B.1", "ensemble"]
     assert column(evaluation.leaderboard(scored, ["b.1"]), "model_name") == ["b.1"]
+
+
+@pytest.mark.parametrize("step", [None, 0, 25])
+def test_a_sequence_model_cannot_read_outside_its_window(step):
+    with pytest.raises(ValueError, match="outside its window"):
+        LinearModel("far", 0, (Term("co", step, 0, 1, 1),)).on_windows()

@@ -10,10 +10,11 @@ from hazecast.jobs import offline
 from hazecast.models import boosting, forests, shapley
 from hazecast.models.examples import stage_examples, with_vectors
 from hazecast.models.trees import Trees
-from hazecast.plans import AS_OF, explanation, exports, training
-from hazecast.schema import FEATURES, ORDINAL, SEQ, SPLIT
+from hazecast.plans import AS_OF, explanation, exports, forecasts, training
+from hazecast.plans.shared_sql import MATRIX, split
+from hazecast.schema import FEATURES, ORDINAL, SEQ, SPLIT, STATION, fields
 from hazecast.sources.catalog import load
-from tests.support import NAN, arrivals, frame, records, table
+from tests.support import NAN, arrivals, column, frame, records, run_sql, settings, table
 
 
 def expected_value(nodes: dict, node: dict, row: dict, known: set) -> float:
@@ -111,18 +112,33 @@ def labelled(spark, tiny_dir):
     return forests.labelled(load(spark, tiny_dir, "cleaned_rows"), [ORDINAL])
 
 
-def test_both_readings_of_an_mllib_forest_predict_as_it_does(spark, labelled):
+def test_the_arrays_of_an_mllib_forest_predict_as_it_does(spark, labelled):
     examples = stage_examples(labelled, FEATURES, [SEQ], [ORDINAL])
     model = forests.fit_forest(examples, ORDINAL, trees=7)
     scored = frame(model.transform(with_vectors(examples)).drop("features"), SEQ)
     saved = Trees.from_saved(spark, model, FEATURES)
-    for trees in (saved, Trees.from_description(model, FEATURES), Trees.from_document(saved.to_document())):
-        assert trees.leaf_values(np.stack(scored["inputs"])).mean(axis=1) == pytest.approx(
-            scored["predicted_aqi_index"]
-        )
+    explained = frame(shapley.explain(labelled, saved, [SEQ]).where("feature = 'co'"), SEQ)
+    assert list(explained["prediction"]) == pytest.approx(list(scored["predicted_aqi_index"]))
     assert list(saved.impurity_importance().values()) == pytest.approx(model.featureImportances.toArray(), abs=1e-9)
 
 
+def test_a_fit_is_the_same_on_any_number_of_cores(spark, labelled):
+    def fitted(cores: int) -> list[str]:
+        names = ("spark.sql.shuffle.partitions", "spark.sql.leafNodeDefaultParallelism")
+        with settings(spark, dict.fromkeys(names, str(cores))), pytest.MonkeyPatch.context() as patch:
+            patch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+            examples = stage_examples(labelled.repartition(cores), FEATURES, [SEQ], [ORDINAL], trees_at_once=20_000)
+            assert examples.rdd.getNumPartitions() > 2
+            return forests.fit_forest(examples, ORDINAL, trees=3).toDebugString.splitlines()[1:]
+
+    assert fitted(2) == fitted(4)
+
+
+def test_the_jobs_pass_on_the_depth_of_their_forests(spark, tiny_dir, tmp_path):
+    models = offline.load_or_fit_forests(load(spark, tiny_dir, "cleaned_rows"), str(tmp_path), trees=2, depth=7)
+    assert max(tree.depth for model in models for tree in model.forest.trees) == 7
+
+
 def test_the_study_finds_dust_and_writes_additive_explanations(spark, tiny_dir, tmp_path):
     study = frame(
         offline.study_importance(load(spark, tiny_dir, "cleaned_rows"), f"{tmp_path}/why", trees=10), "shapley_rank"
@@ -170,11 +186,26 @@ def test_saved_forests_are_reused_and_damaged_ones_replaced(spark, tiny_dir, tmp
     monkeypatch.delattr(forests, "fit_forest")
     assert frame(offline.predict_both_labels(cleaned, str(tmp_path)), SEQ).equals(first)
 
-    models = offline.load_or_fit_forests(cleaned, str(tmp_path))
     data_path = exports.as_csv(spark, tiny_dir, "cleaned_rows", str(tmp_path))
-    results = frame(offline.batch_forecast(spark, data_path, models, AS_OF, f"{tmp_path}/results"), "forecast_date")
+    results = frame(offline.forecast_with_forests(spark, data_path, str(tmp_path), AS_OF, f"{tmp_path}/out"), STATION)
     assert results["predicted_aqi_index"].between(1, 5).all() and results["predicted_calculated_aqi"].nunique() > 5
 
+    model = replace(offline.load_or_fit_forests(cleaned, str(tmp_path))[1], missing_as_center=True)
+    seen = frame(forests.labelled(cleaned, offline.LABELS), SEQ).merge(train[[SEQ]])[list(FEATURES)].mean()
+    assert model.features == pytest.approx(seen.to_dict())
+    blank, typical = column(model.score(table(spark, fields(FEATURES), [{}, model.features]), "score"), "score")
+    assert blank == typical
+
+
+def test_the_forests_forecast_follows_each_stations_typical_labels(spark, small_dir):
+    predicted = frame(forecasts.forecast_from_two_target_forest(spark, small_dir), "forecast_date")
+    predicted = predicted.groupby(STATION).first()
+    rows = frame(forests.labelled(load(spark, small_dir, "cleaned_rows"), offline.LABELS), SEQ)
+    rows["tier"] = np.select([(rows["month"] == 4) & (rows["year"] == 2025), rows["month"] == 4], [1, 2], 3)
+    typical = rows[rows["tier"] == rows.groupby(STATION)["tier"].transform("min")].groupby(STATION).mean()
+    for label in offline.LABELS:
+        assert ((predicted[f"predicted_{label}"] - typical[label]) ** 2).mean() <= 0.8**2 * typical[label].var(ddof=0)
+
 
 @pytest.fixture(scope="module")
 def curved(spark):
@@ -189,46 +220,47 @@ def curved(spark):
     )
 
 
-def test_growing_trees_together_tracks_growing_them_one_by_one(curved):
-    preset = replace(boosting.PRESETS["hist"], max_trees=12, rate=0.04)
-    presets = {size: replace(preset, trees_per_pass=size) for size in (1, 12)}
-    one_by_one, together = boosting.fit_presets(curved, ["a", "b"], presets).values()
-    assert np.array(together.curve) == pytest.approx(np.array(one_by_one.curve), rel=0.03)
+def test_every_tree_fits_the_residuals_of_all_earlier_trees_at_the_rate(spark, curved):
+    preset = replace(boosting.PRESETS["hist"], max_trees=4, max_depth=2, row_share=1.0)
+    model = boosting.fit_presets(curved, ["a", "b"], {"exact": preset})["exact"].model
+    scored = curved.where("split_name = 'train'")
+    for count in range(1, 5):
+        scored = replace(model, trees=boosting._first_trees(spark, model.trees, count)).score(scored, f"after_{count}")
+    rows = frame(scored, "id")
+    for count in range(2, 5):
+        earlier = rows[f"after_{count - 1}"]
+        leaves = (rows["target"] - earlier).groupby((rows[f"after_{count}"] - earlier).round(9)).mean()
+        assert len(leaves) == 4 and list(leaves.index) == pytest.approx(list(0.01 * leaves), abs=1e-8)
 
 
 def test_the_curve_is_that_of_the_model_and_ignores_test_rows(curved):
-    presets = {"quick": replace(boosting.PRESETS["hist"], max_trees=25, rate=0.1, trees_per_pass=10)}
+    presets = {"quick": replace(boosting.PRESETS["hist"], max_trees=12, rate=0.3)}
     fit = boosting.fit_presets(curved, ["a", "b"], presets)["quick"]
-    early = replace(fit.model, trees=fit.model.trees.first(13))
-    for model, (train_rmse, validation_rmse) in ((early, fit.curve[12]), (fit.model, fit.curve[-1])):
-        errors = curved.withColumn("miss", F.col("target") - model.prediction(curved.columns)).groupBy(SPLIT)
-        rmse = dict(errors.agg(F.expr("sqrt(avg(miss * miss))")).collect())
-        assert (rmse["train"], rmse["validation"]) == pytest.approx((train_rmse, validation_rmse))
+    rmse = dict(fit.model.score(curved, "y").groupBy(SPLIT).agg(F.expr("sqrt(avg(pow(target - y, 2)))")).collect())
+    assert (rmse["train"], rmse["validation"]) == pytest.approx(fit.curve[fit.n_trees - 1])
     assert rmse["test"] < fit.curve[0][1] / 2
     spoiled = curved.withColumn("target", F.expr("if(split_name = 'test', 1e9, target)")).repartition(5)
-    assert np.array(
-        boosting.fit_presets(spoiled, ["a", "b"], presets)["quick"].curve
-    ) == pytest.approx(np.array(fit.curve))
+    refitted = boosting.fit_presets(spoiled, ["a", "b"], presets)["quick"]
+    assert np.array(refitted.curve) == pytest.approx(np.array(fit.curve))
 
 
 def test_boosting_on_noise_stops_when_its_patience_runs_out(curved):
-    preset = replace(boosting.PRESETS["classic"], rate=0.3, patience=7, trees_per_pass=5)
+    preset = replace(boosting.PRESETS["classic"], rate=0.3, patience=7, max_trees=25)
     fit = boosting.fit_presets(curved, ["noise"], {"noise": preset})["noise"]
     errors = [error for _, error in fit.curve]
-    assert len(errors) - 7 == fit.n_trees == len(fit.model.trees.roots) == errors.index(min(errors)) + 1
+    assert len(errors) - 7 == fit.n_trees == fit.model.trees.getNumTrees == errors.index(min(errors)) + 1
 
 
 def test_only_a_strictly_lower_error_is_an_improvement():
     assert boosting.stopping_point([5, 4, 4, 4, 1], patience=2) == (2, 4)
     assert boosting.stopping_point([5, 4, 4, 3, 3], patience=2) == (4, None)
-
-
-def test_gains_below_the_minimum_do_not_keep_a_fit_going():
-    assert boosting.stopping_point([100, 90, 89.9, 89.8, 50], patience=2, min_gain=0.01) == (4, 4)
+    assert boosting.stopping_point([100, 90, 89.9, 89.8, 50], patience=2) == (5, None)
 
 
 def test_the_full_learning_curve_of_the_tables(spark, tiny_dir):
     curve = frame(training.boosting_early_stop(spark, tiny_dir), "round_no")
     (best,) = curve[curve["is_best"]].to_dict("records")
     assert list(curve["round_no"]) == list(range(1, min(1000, best["round_no"] + 50) + 1))
-    assert best["validation_rmse"] == curve["validation_rmse"].min() < 0.8 * curve.loc[0, "validation_rmse"]
+    rows = run_sql(tiny_dir, f"SELECT * FROM {split(MATRIX)}").to_pandas().groupby(SPLIT)["target"]
+    baseline = ((rows.get_group("validation") - rows.mean()["train"]) ** 2).mean() ** 0.5
+    assert best["validation_rmse"] == curve["validation_rmse"].min() <= 0.8 * baseline
