@@ -12,15 +12,16 @@ RATIO_GUARD = 1e-6
 _DATE = f"date_from_unix_date(int(floor(unix_seconds({TIME}) / {clock.DAY})))"
 
 
-def _cycle(name: str, value: str, period: float) -> dict[str, str]:
+def cycle(name: str, value: str, period: float) -> dict[str, str]:
+    """SQL for the sine and cosine of a value that repeats after `period`."""
     return {f"{name}_{wave}": f"{wave}(2 * pi() * {value} / {period}D)" for wave in ("sin", "cos")}
 
 
 CALENDAR_FEATURES = {
-    **_cycle("hour", "hour", 24),
-    **_cycle("month", "month", 12),
+    **cycle("hour", "hour", 24),
+    **cycle("month", "month", 12),
     "day_of_year": f"dayofyear({_DATE})",
-    **_cycle("day_of_year", f"dayofyear({_DATE})", 365.25),
+    **cycle("day_of_year", f"dayofyear({_DATE})", 365.25),
     "is_weekend": f"int(weekday({_DATE}) >= 5)",
 }
 BASIC_INTERACTIONS = {

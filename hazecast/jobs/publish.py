@@ -12,10 +12,11 @@ from hazecast.functions import clock
 from hazecast.functions.numeric import only_finite
 from hazecast.jobs.prepare import flatten_to
 from hazecast.operators import cleaning
+from hazecast.operators.lookups import require_rows
 from hazecast.operators.ranking import latest_rows
 from hazecast.schema import CALENDAR, TABLES, TIME, VALUES
 from hazecast.sources import csv_tables, files, raw_log
-from hazecast.sources.feature_store import VIEW_NAME, feature_table, feature_view
+from hazecast.sources.feature_store import VIEW_NAME, feature_table, feature_view, read_range
 from hazecast.sources.keyed_table import KeyedTable, StationTable
 
 log = logging.getLogger(__name__)
@@ -72,6 +73,14 @@ def upsert_feature_table(spark: SparkSession, data_path: str, table_path: str, r
     return _merge(table, cleaned, run_time, _check_times(cleaned)[1])
 
 
+def clean_log(spark: SparkSession, log_path: str, stages_path: str) -> DataFrame:
+    """Flatten and repair the whole log, overwriting the tables `flat`, `quarantine` and `cleaned` in `stages_path`."""
+    records = raw_log.read_log(spark, log_path)
+    write_flat = partial(files.stage, path=f"{stages_path}/flat")
+    flat = flatten_to(records, write_flat, f"{stages_path}/quarantine", weather_time_fallback=True)
+    return files.stage(cleaning.repair(flat), f"{stages_path}/cleaned")
+
+
 def refresh_from_raw(
     spark: SparkSession, log_path: str, table_path: str, run_time: datetime, stages_path: str | None = None
 ) -> Published:
@@ -80,14 +89,16 @@ def refresh_from_raw(
     The `flat`, `quarantine` and `cleaned` tables are overwritten in `stages_path`, so any stage can be run again.
     """
     table = feature_table(spark, files.require(spark, table_path, "feature table"))
-    stages = stages_path or files.session_folder(spark, "refresh")
-    records = raw_log.read_log(spark, log_path)
-    write_flat = partial(files.stage, path=f"{stages}/flat")
-    flat = flatten_to(records, write_flat, f"{stages}/quarantine", weather_time_fallback=True)
-    cleaned = files.stage(cleaning.repair(flat), f"{stages}/cleaned")
+    cleaned = clean_log(spark, log_path, stages_path or files.session_folder(spark, "refresh"))
     return _merge(table, cleaned, run_time, _check_times(cleaned)[1])
 
 
+def read_feature_range(spark: SparkSession, table_path: str, start: datetime, end: datetime) -> DataFrame:
+    """All stations' rows from `start` to `end`, reading no other day. A missing table or an empty range is an error."""
+    rows = read_range(feature_table(spark, table_path), start, end)
+    return only_finite(require_rows(rows, f"feature rows from {start} to {end}"), VALUES)
+
+
 def last_cutoff(spark: SparkSession, snapshot_path: str) -> datetime | None:
     """The time up to which a snapshot is complete."""
     stored = files.read_text(spark, f"{snapshot_path}/{_CUTOFF_NOTE}")

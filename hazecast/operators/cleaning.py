@@ -97,7 +97,7 @@ def timed(rows: DataFrame) -> DataFrame:
     return with_event_time(rows).where(F.col(TIME).isNotNull())
 
 
-def to_feature_rows(cleaned: DataFrame, run_time: datetime) -> DataFrame:
+def to_feature_rows(cleaned: DataFrame, run_time: datetime, keep: Sequence[str] = ()) -> DataFrame:
     """One feature-table row per station and valid hour: the last to arrive, whole."""
     newest = latest_rows(timed(cleaned), [SEQ], keys=[STATION, TIME])
-    return only_finite(newest, VALUES).withColumn("created", clock.instant(run_time)).select(*FEATURE_COLUMNS)
+    return only_finite(newest, VALUES).withColumn("created", clock.instant(run_time)).select(*FEATURE_COLUMNS, *keep)

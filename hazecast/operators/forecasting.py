@@ -59,16 +59,18 @@ def with_horizon(rows: DataFrame, today: date, days: int) -> DataFrame:
     return dated.withColumn(TIME, clock.hours_into(DATE, FORECAST_HOUR)).withColumns(clock.calendar_of(TIME))
 
 
-def _future_inputs(context: DataFrame, model: Model, as_of: datetime, days: int, from_means: bool) -> DataFrame:
+def _future_inputs(
+    context: DataFrame, model: Model, as_of: datetime, days: int, from_means: bool, cyclic_hour: int
+) -> DataFrame:
     if from_means:
         means = context.groupBy(STATION).agg(*[F.expr(f"avg({finite_sql(name)}) AS `{name}`") for name in SENSORS])
         return with_horizon(means, as_of, days)
     if model.preset == features.RAW:
         return with_horizon(latest_rows(context, [TIME]), as_of, days)
 
-    # Lags and rolling values stay those of the newest row. The daily cycle is taken at the start of the forecast day.
+    # Lags and rolling values stay those of the newest row.
     future = with_horizon(latest_rows(features.build(context, features.PRESETS[model.preset]), [TIME]), as_of, days)
-    return future.withColumns(derived.columns({**derived.CALENDAR_FEATURES, "hour_sin": "0D", "hour_cos": "1D"}))
+    return future.withColumns(derived.columns(derived.CALENDAR_FEATURES | derived.cycle("hour", str(cyclic_hour), 24)))
 
 
 def _from_ordinal(scored: DataFrame, context: DataFrame) -> DataFrame:
@@ -93,16 +95,18 @@ def forecast(
     days: int = 3,
     from_means: bool = False,
     required: bool = True,
+    cyclic_hour: int = 0,
 ) -> DataFrame:
     """The graded AQI of the next `days` days, with advice, for every station heard from in the last 200 hours.
 
     The model sees the station's newest row or, with `from_means`, its means over those hours. A model of the 1-5
     ordinal also yields `predicted_index` and `calibrated_aqi`. Unless `required` is off, having no station is an error.
+    The forecast is for noon, but a model that reads the daily cycle's sine and cosine gets those of `cyclic_hour`.
     """
     context = recent(feature_rows, as_of, CONTEXT_HOURS)
     if required:
         require_rows(context, f"feature rows in the last {CONTEXT_HOURS} hours")
-    inputs = _future_inputs(context, model, as_of, days, from_means)
+    inputs = _future_inputs(context, model, as_of, days, from_means, cyclic_hour)
     if model.label == ORDINAL:
         scored = _from_ordinal(model.score(inputs, "predicted_index"), context)
         details = ["predicted_index", "calibrated_aqi"]

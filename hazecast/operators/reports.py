@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hazecast.functions import aqi, clock, health
 from hazecast.functions.numeric import only_finite, round_half_even
 from hazecast.operators import calibration
-from hazecast.operators.cleaning import drop_incomplete
+from hazecast.operators.cleaning import drop_incomplete, require_columns
 from hazecast.operators.feeds import answered
 from hazecast.operators.lookups import recent, require_rows
 from hazecast.schema import AQI, ORDINAL, STATION, TIME
@@ -43,6 +43,17 @@ def history(feature_rows: DataFrame, as_of: datetime, days: int = 30, required:
     )
 
 
+def history_with_fallback(feature_rows: DataFrame, as_of: datetime, days: int = 30) -> DataFrame:
+    """`history` with its `basis`: the AQI column or, for a table without that column, the converted 1-5 ordinal."""
+    basis = AQI if AQI in feature_rows.columns else ORDINAL
+    if basis == ORDINAL:
+        rated = drop_incomplete(require_columns(feature_rows, [STATION, TIME, ORDINAL]), [ORDINAL])
+        require_rows(recent(rated, as_of, 24 * days), f"AQI or ordinal values in the last {days} days")
+        feature_rows = rated.withColumn(AQI, calibration.rule_of_thumb(ORDINAL))
+    daily = history(feature_rows, as_of, days, required=basis == AQI)
+    return daily.select(STATION, DAY, F.lit(basis).alias("basis"), *daily.columns[2:])
+
+
 def history_from_ordinal(rows: DataFrame, feature_rows: DataFrame, as_of: datetime, days: int = 30) -> DataFrame:
     """The daily AQI of rows that carry only the 1-5 ordinal, converted by each station's ratio of the last day."""
     daily = daily_means(recent(rows, as_of, 24 * days), ORDINAL)

@@ -26,7 +26,7 @@ def make_sequences(
     """Pair every run of `steps` rows with the target of the next row, or an array of the next `horizon` targets.
 
     A sample stays within one station and one split, which must be consecutive in time. Its `event_timestamp` is that
-    of its first target, and `first_timestamp` that of its oldest input.
+    of its first target, and `first_timestamp` that of its oldest input. Several `targets` end at `last_timestamp`.
     """
     reach = steps + horizon - 1
     vectors = rows.selectExpr(STATION, TIME, SPLIT, TARGET, f"{packed_sql(features)} AS inputs")
@@ -36,11 +36,14 @@ def make_sequences(
         "first_timestamp": f"lag({TIME}, {reach}) {series.over()}",
         "inputs": f"array({', '.join(f'lag(inputs, {reach - step}) {series.over()}' for step in range(steps))})",
     }
+    outputs = ["inputs", TARGET]
     if horizon > 1:
+        outputs = ["last_timestamp", "inputs", "targets"]
+        sample["last_timestamp"] = TIME
         sample[TIME] = f"lag({TIME}, {horizon - 1}) {series.over()}"
-        sample[TARGET] = f"collect_list({TARGET}) {series.over(f'ROWS {horizon - 1} PRECEDING')}"
+        sample["targets"] = f"collect_list({TARGET}) {series.over(f'ROWS {horizon - 1} PRECEDING')}"
     complete = series.with_columns(sample).result().where(f"first_split = {SPLIT}")
-    return complete.select(STATION, TIME, SPLIT, "first_timestamp", "inputs", TARGET)
+    return complete.select(STATION, TIME, SPLIT, "first_timestamp", *outputs)
 
 
 @dataclass(frozen=True)

@@ -114,6 +114,11 @@ def training_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.make_sequences(minmax_scaled(spark, data_dir)[0])
 
 
+def multi_step_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windows of 24 scaled rows, each with the targets of the 72 rows that follow, to forecast three days at once."""
+    return sequences.make_sequences(minmax_scaled(spark, data_dir)[0], horizon=72)
+
+
 def random_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random 80/20 split of the labelled cleaned rows."""
     labelled = drop_incomplete(load(spark, data_dir, "cleaned_rows"), [ORDINAL, AQI])

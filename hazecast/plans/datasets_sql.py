@@ -104,3 +104,11 @@ TRAINING_SEQUENCES = f"""
     WINDOW steps AS (
         PARTITION BY station_id, split_name ORDER BY event_timestamp ROWS BETWEEN 24 PRECEDING AND 1 PRECEDING)
     QUALIFY count(*) OVER steps = 24"""
+
+MULTI_STEP_SEQUENCES = f"""
+    SELECT station_id, event_timestamp, split_name, first_timestamp,
+        max(event_timestamp) OVER ahead AS last_timestamp, inputs, list(target) OVER ahead AS targets
+    FROM ({TRAINING_SEQUENCES})
+    WINDOW ahead AS (
+        PARTITION BY station_id, split_name ORDER BY event_timestamp ROWS BETWEEN CURRENT ROW AND 71 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 72"""

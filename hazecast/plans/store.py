@@ -1,11 +1,11 @@
 """Writing to and reading from the feature table."""
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.functions.numeric import only_finite
-from hazecast.jobs import publish
+from hazecast.jobs import publish, setup
 from hazecast.operators import cleaning, lookups
 from hazecast.plans import AS_OF, RUN_TIME, exports
 from hazecast.schema import AQI, SEQ, STATION, TIME, VALUES
@@ -24,6 +24,13 @@ def create_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.create_feature_table(spark, data_path, f"{folder}/features", RUN_TIME).rows
 
 
+def setup_from_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new feature table from nothing but the services' responses: 180 days of archives, then the live polls."""
+    folder = session_folder(spark, "setup")
+    feeds = [load(spark, data_dir, name) for name in ("stations", "places", "pollution_responses", "weather_responses")]
+    return setup.setup_from_feeds(*feeds, f"{folder}/log", f"{folder}/features", AS_OF, RUN_TIME, stages_path=folder)
+
+
 def upsert_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the feature table after the cleaned rows have been merged into it."""
     folder = session_folder(spark, "upsert")
@@ -55,6 +62,12 @@ def recent_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.require_rows(lookups.recent(view, AS_OF, 24), "feature rows in the last 24 hours")
 
 
+def read_feature_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last 30 days of a stored copy of the feature table, whose other days are not read."""
+    table_path = exports.as_feature_table(spark, data_dir, session_folder(spark, "range"))
+    return publish.read_feature_range(spark, table_path, AS_OF - timedelta(days=30), AS_OF)
+
+
 def range_or_latest_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned rows since the start of yesterday or, for stations that have none, their newest rows."""
     rows = lookups.range_or_latest(cleaning.timed(load(spark, data_dir, "cleaned_rows")), RANGE_START, AS_OF)
@@ -78,6 +91,12 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.point_in_time(load(spark, data_dir, "feature_requests"), load(spark, data_dir, "feature_rows"))
 
 
+def point_in_time_with_max_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each request, the latest feature row of the 24 hours up to its time, so that no stale row is served."""
+    requests = load(spark, data_dir, "feature_requests")
+    return lookups.point_in_time(requests, load(spark, data_dir, "feature_rows"), max_age=timedelta(hours=24))
+
+
 def hourly_spine_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free hourly grid of the last 30 days per station, with the features known at each hour."""
     return lookups.features_on_grid(load(spark, data_dir, "stations"), load(spark, data_dir, "feature_rows"), AS_OF, 30)

@@ -1,8 +1,19 @@
 """The results of the feature-table queries, in DuckDB SQL."""
 
-from hazecast.plans.ingest_sql import flattened, repaired
-from hazecast.plans.shared_sql import AS_OF, CLEANED_ROWS, FEATURE_ROWS, RUN_TIME, each, last_hours, listed, timed, utc
-from hazecast.schema import CLEANED, VALUES
+from hazecast.plans.ingest_sql import BACKFILL_READINGS, COLLECT_HOURLY_READINGS, flattened, repaired
+from hazecast.plans.shared_sql import (
+    AS_OF,
+    CLEANED_ROWS,
+    FEATURE_ROWS,
+    RUN_TIME,
+    each,
+    finite,
+    last_hours,
+    listed,
+    timed,
+    utc,
+)
+from hazecast.schema import CALENDAR, CLEANED, POLLUTANTS, VALUES, WEATHER
 
 CLEANED_LOG = repaired(flattened("aqi.list[0].dt", "weather.timestamp"))
 
@@ -30,6 +41,28 @@ def _as_of(spine: str, asked_at: str) -> str:
 
 CREATE_FEATURE_TABLE = last_arrivals(CLEANED_ROWS)
 
+SETUP_FROM_FEEDS = f"""
+    WITH answers AS (SELECT DISTINCT ON (response_id) * FROM pollution_responses WHERE status = 200),
+    readings AS (
+        SELECT 'backfill' AS origin, logged.station_id, reading_hour, reading_hour AS arrived, response_id, entries,
+            {listed(WEATHER)}
+        FROM ({BACKFILL_READINGS}) AS logged JOIN answers
+            ON logged.station_id = answers.station_id AND reading_hour = {utc("asked_hour")} AND endpoint = 'history'
+        QUALIFY row_number() OVER (
+            PARTITION BY logged.station_id, reading_hour ORDER BY fetched_at DESC, response_id DESC) = 1
+        UNION ALL
+        SELECT 'live', station_id, reading_hour, {utc("fetched_at")}, response_id, entries, {listed(WEATHER)}
+        FROM ({COLLECT_HOURLY_READINGS}) JOIN answers USING (station_id, response_id)),
+    flat AS MATERIALIZED (
+        SELECT row_number() OVER (ORDER BY origin, arrived, response_id) AS seq, station_id, origin,
+            coalesce(make_timestamp(entries[1].dt * 1000000), reading_hour) AS moment,
+            entries[1].main.aqi::DOUBLE AS aqi_index,
+            {each(finite('entries[1].components."@"') + ' AS "@"', POLLUTANTS)},
+            {each(finite("@") + " AS @", WEATHER)}, {each('@(moment)::INT AS "@"', CALENDAR)}
+        FROM readings),
+    traced AS (SELECT cleaned.*, origin FROM {repaired("flat")} AS cleaned JOIN flat USING (seq))
+    SELECT * EXCLUDE (origin), origin FROM ({last_arrivals("traced", f"{RUN_TIME} AS created, origin")})"""
+
 UPSERT_FEATURE_TABLE = _merged(CLEANED_ROWS)
 
 REFRESH_FEATURES_FROM_RAW = _merged(CLEANED_LOG)
@@ -43,6 +76,8 @@ MATERIALIZE_LATEST_FEATURES = f"""
 
 RECENT_FEATURES = f"SELECT * FROM {last_hours(24)}"
 
+READ_FEATURE_RANGE = f"SELECT * FROM {last_hours(720)}"
+
 RANGE_OR_LATEST_ROWS = f"""
     WITH marked AS (
         SELECT *, event_timestamp BETWEEN TIMESTAMP '2025-04-24' AND {AS_OF} AS in_range FROM {timed(CLEANED_ROWS)})
@@ -75,6 +110,11 @@ POINT_IN_TIME_FEATURES = _as_of(
     "asked_at",
 )
 
+POINT_IN_TIME_WITH_MAX_AGE = f"""
+    SELECT request_id, station_id, asked_at,
+        {each('CASE WHEN is_fresh THEN "@" END AS "@"', ("matched_at", *VALUES))}
+    FROM (SELECT *, matched_at >= asked_at - INTERVAL 24 HOUR AS is_fresh FROM ({POINT_IN_TIME_FEATURES}))"""
+
 HOURLY_SPINE_FEATURES = _as_of(
     f"""SELECT station_id, spine_hour, epoch(spine_hour)::BIGINT AS epoch_seconds
         FROM stations, generate_series({AS_OF} - INTERVAL 30 DAY, {AS_OF}, INTERVAL 1 HOUR) AS grid(spine_hour)""",

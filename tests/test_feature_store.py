@@ -1,14 +1,15 @@
-import shutil
+import os
 from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
 
-from hazecast.jobs import publish
+from hazecast.jobs import publish, train
+from hazecast.jobs.history import report_history
 from hazecast.operators import lookups
 from hazecast.schema import SEQ, STATION, TIME
-from hazecast.sources import csv_tables, feature_store, files, keyed_table
-from hazecast.sources.keyed_table import PARTITION_DAYS_SETTING, KeyedTable
+from hazecast.sources import csv_tables, feature_store, files
+from hazecast.sources.keyed_table import KeyedTable
 from tests.support import NAN, arrivals, at, calendar, column, plan_of, records, settings, table
 
 
@@ -22,8 +23,7 @@ def stored(spark, tmp_path) -> KeyedTable:
     """Two hours of one day and one hour of the next."""
     features = feature_store.feature_table(spark, f"{tmp_path}/features")
     rows = [{TIME: at(hours), "created": at(50), **calendar(hours), "co": hours, "o3": 9} for hours in (0, 1, 24)]
-    with settings(spark, {PARTITION_DAYS_SETTING: "1"}):
-        features.fill(table(spark, "feature_rows", rows))
+    features.fill(table(spark, "feature_rows", rows))
     return features
 
 
@@ -49,14 +49,17 @@ def test_upsert_replaces_whole_rows_and_leaves_other_days_alone(spark, tmp_path,
     assert (records(again.rows, TIME), again.inserted, again.replaced) == (rows, 0, 2)
 
 
-def test_a_stop_between_deleting_and_replacing_a_partition_loses_nothing(spark, stored, changes, monkeypatch):
-    def stop_halfway(self, rows):
-        shutil.rmtree(f"{self.path}/first_day=2025-04-01")
+def test_after_a_stop_in_mid_swap_reads_fail_and_the_next_merge_loses_nothing(spark, stored, changes, monkeypatch):
+    def stop_halfway(spark, source, target, displaced):
+        os.renames(f"{target}/first_day=2025-04-01", f"{displaced}/first_day=2025-04-01")
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(KeyedTable, "_replace_partitions", stop_halfway)
+        patch.setattr(files, "swap_in", stop_halfway)
         publish.upsert_feature_table(spark, changes, stored.path, at(60))
+    for read in (stored.read, lambda: stored.read_days([]), lambda: train.read_training_rows(spark, stored.path)):
+        with pytest.raises(RuntimeError, match="the next merge completes it"):
+            read()
     assert column(publish.upsert_feature_table(spark, changes, stored.path, at(60)).rows, "co", TIME) == [0, 6, 7, 24]
 
 
@@ -83,26 +86,59 @@ def test_setup_rejects_files_without_usable_times(spark, tmp_path):
     assert not (tmp_path / "new").exists()
 
 
-def test_range_reads_prune_partitions_and_views_pick_columns(stored):
-    rows = feature_store.read_range(stored, at(1), at(23))
-    assert "PartitionFilters: [isnotnull(first_day" in plan_of(rows)
+def test_range_reads_open_only_their_days_and_views_pick_columns(spark, tmp_path, stored):
+    rows = publish.read_feature_range(spark, stored.path, at(1), at(23))
+    assert ["2025-04-01" in path for path in rows.inputFiles()] == [True]
     assert records(feature_store.feature_view(rows, "few", ["few:co", "o3"])) == [{"co": 1, "o3": 9}]
-
-
-@pytest.mark.parametrize(("rows_per_partition", "n_partitions"), [(10, 10), (100, 3), (10**6, 1)])
-def test_thin_days_share_a_partition_and_are_still_found(
-    spark, tmp_path, monkeypatch, rows_per_partition, n_partitions
-):
-    monkeypatch.setattr(keyed_table, "ROWS_PER_PARTITION", rows_per_partition)
-    rows = arrivals(spark, "feature_rows", co=[1] * 240)
-    feature_store.feature_table(spark, str(tmp_path)).merge(rows)
-    reopened = feature_store.feature_table(spark, str(tmp_path))
+    with pytest.raises(ValueError, match="no feature rows"):
+        publish.read_feature_range(spark, stored.path, at(100), at(200))
+    with pytest.raises(FileNotFoundError):
+        publish.read_feature_range(spark, f"{tmp_path}/none", at(0), at(1))
+
+
+@pytest.mark.parametrize(("options", "n_partitions"), [({}, 10), ({"partition_days": 4}, 3)])
+def test_partitions_are_days_after_a_tiny_first_write_unless_asked_otherwise(spark, tmp_path, options, n_partitions):
+    rows, path = arrivals(spark, "feature_rows", co=[1] * 240), tmp_path / "table"
+    feature_store.feature_table(spark, str(path)).create(**options).merge(rows.limit(1))
+    reopened = feature_store.feature_table(spark, str(path)).create()
+    assert reopened.upsert(rows) == (239, 1)
+    before = set(path.glob("first_day=*/part-*"))
     assert reopened.upsert(rows.where("day = 5 AND hour = 0")) == (0, 1)
-    assert len(list(tmp_path.glob("first_day=*"))) == n_partitions
+    assert (len(before), len(before - set(path.glob("first_day=*/part-*")))) == (n_partitions, 1)
     assert feature_store.read_range(reopened, at(95), at(145)).count() == 51
     assert reopened.read_days([at(200).date()]).where("day = 9").count() == 24
 
 
+def test_history_falls_back_to_the_ordinal_only_without_an_aqi_column(spark, tmp_path):
+    rows = arrivals(spark, "feature_rows", calculated_aqi=[10, None, None], aqi_index=[1, 2, NAN])
+    tables = {"full": rows, "bare": rows.drop("calculated_aqi"), "blank": rows.drop("calculated_aqi").where("hour = 2")}
+    for name, content in tables.items():
+        content.write.parquet(f"{tmp_path}/{name}")
+    for name, expected in (("full", ("calculated_aqi", 1, 10)), ("bare", ("aqi_index", 2, 80))):
+        report = report_history(spark, f"{tmp_path}/{name}", at(5))
+        assert report.select("basis", "n_rows", "aqi").collect() == [expected]
+    for name, as_of in (("blank", at(5)), ("full", at(-1))):
+        with pytest.raises(ValueError, match="there are no"):
+            report_history(spark, f"{tmp_path}/{name}", as_of)
+
+
+def test_the_requests_range_of_times_reaches_the_scan_of_the_features(spark, stored):
+    asked = [{"request_id": n, "epoch_seconds": int(at(n).timestamp())} for n in (3, 5)]
+    requests, features = table(spark, "feature_requests", asked), stored.read()
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000", "spark.sql.datetime.java8API.enabled": "true"}):
+        exact, as_of, fresh = map(
+            plan_of,
+            [
+                lookups.lookup_features(requests, features, "view"),
+                lookups.point_in_time(requests, features),
+                lookups.point_in_time(requests, features, timedelta(hours=2)),
+            ],
+        )
+    assert all(f"LessThanOrEqual({TIME},2025-04-01T05:00:00Z)" in plan for plan in (exact, as_of, fresh))
+    assert f"GreaterThanOrEqual({TIME},2025-04-01T03:00:00Z)" in exact and "GreaterThan" not in as_of
+    assert f"GreaterThanOrEqual({TIME},2025-04-01T01:00:00Z)" in fresh
+
+
 def test_a_write_never_replaces_something_that_is_not_its_own_kind_of_table(spark, tmp_path, stored, changes):
     (tmp_path / "notes.txt").write_text("keep me")
     for path in (str(tmp_path), f"{tmp_path}/notes.txt", stored.path):

@@ -98,7 +98,7 @@ def test_sequences_stay_within_their_split(any_blocks, spark):
     assert [sample["target"] for sample in single] == [3, 4, 5, 6, 10, 11]
     assert (single[4]["inputs"], single[4]["first_timestamp"]) == ([[7], [8], [9]], at(7))
     double = records(sequences.make_sequences(rows, ["co"], steps=3, horizon=2), TIME)
-    assert [sample["target"] for sample in double] == [[3, 4], [4, 5], [5, 6], [10, 11]]
+    assert [sample["targets"] for sample in double] == [[3, 4], [4, 5], [5, 6], [10, 11]]
     assert (double[0]["inputs"], double[0][TIME]) == ([[0], [1], [2]], at(3))
 
 
@@ -119,7 +119,7 @@ def test_first_and_latest_rows(any_blocks, spark, rows, threshold):
 @pytest.mark.parametrize("n_cuts", [0, 1, 4, 7])
 def test_buckets_are_a_binary_search(spark, n_cuts):
     cuts = [3 * i + 1 for i in range(n_cuts)]
-    bucketed = with_bucket(spark.range(25), "bucket", F.col("id"), [str(cut) for cut in cuts])
+    bucketed = with_bucket(spark.range(25), "bucket", F.col("id"), F.lit(cuts), n_cuts)
     assert column(bucketed, "bucket", "id") == list(np.searchsorted(cuts, range(25), side="right"))
 
 
@@ -139,10 +139,24 @@ def largest_group(rows, *keys) -> int:
 
 def test_no_block_holds_much_of_a_heavy_station(lopsided):
     series = Series.of(lopsided, [TIME, SEQ])
-    assert list(series.long_keys) == [0]
+    assert records(series.long_keys.table) == [{"key": 0, "count": 20_000}]
     assert largest_group(series.rows, STATION, BLOCK) < 2000
 
 
+def test_blocks_stay_bounded_with_more_heavy_keys_and_cuts_than_are_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("hazecast.operators.skew.MAX_BROADCAST_KEYS", 5)
+    monkeypatch.setattr("hazecast.operators.series.BRANCHES", 8)
+    rows = spark.range(90_000).selectExpr("id AS seq", "if(id < 30000, 0, id DIV 600) AS station_id")
+    with settings(spark, {BLOCK_ROWS_SETTING: "100", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        series = Series.of(rows, [SEQ])
+        assert series.long_keys.table.count() == 101 and "SortMergeJoin" in plan_of(series.rows)
+        assert largest_group(series.rows, STATION, BLOCK) < 200
+        numbered = series.numbered("position").result()
+        assert numbered.where("position = if(station_id = 0, seq, seq % 600)").count() == 90_000
+        joined = salted_join(rows, rows.groupBy(STATION).count(), [STATION], [SEQ])
+        assert joined.agg(F.sum("count")).first()[0] == 30_000**2 + 100 * 600**2
+
+
 def test_no_task_gathers_or_joins_a_whole_heavy_station(spark, lopsided):
     facts = lopsided.groupBy(STATION).count()
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
