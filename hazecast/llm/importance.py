@@ -27,7 +27,7 @@ _RESOLUTION = 2.0**-20
 
 
 def _features(chunk: words.Chunk, buckets: int) -> words.Hashes:
-    """The bucket of every unigram and bigram. All bigrams of a doubled token share one, so stutter is learnt as such."""
+    """The bucket of every unigram and bigram. All doubled tokens share one, so stutter is learnt as such."""
     found = words.tokens(chunk, words.WORDS_AND_PUNCTUATION)
     starts = words.window_starts(found, 2)
     bigrams = words.combined(found.values, 2)
@@ -65,7 +65,7 @@ def fit(raw: DataFrame, target: DataFrame, buckets: int = BUCKETS, smoothing: fl
     """Per bucket, the log of its probability in the target model over that in the raw model.
 
     The target is the smaller sample, so each of its counts is moved towards the raw model by up to two standard errors.
-    Otherwise every document outside the target would lose for its rare n-grams. Both models are then mixed with the same
+    Otherwise every document outside the target would lose for its rare n-grams. Both models then get the same
     uniform share, `smoothing` counts per bucket at the target's size. Without target or raw text, all ratios are one.
     """
     raw_counts, target_counts = count_features(raw, buckets), count_features(target, buckets)

@@ -54,7 +54,7 @@ def _find_links(tile: tiles.Tile, percent: int) -> tiles.Pairs:
 
 
 def _cell_members(points: DataFrame, percent: int, keep: frames.Stager) -> DataFrame:
-    """A row for each point and cell. A partner shares `percent` of a set, so it cannot miss all of the rest plus one."""
+    """A row for each point and cell. A partner shares `percent` of a set, so it cannot miss more than the rest."""
     n_rarest = F.expr(f"n_shared - ({percent} * n_shingles + 99) DIV 100 + 1").cast("int")
     rarest = points.select("node", F.explode(F.slice("shared", 1, n_rarest)).alias("shingle"))
     holders = rarest.groupBy("shingle").agg(F.min("node").alias("cell"), F.count("*").alias("n"))

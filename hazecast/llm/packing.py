@@ -38,7 +38,7 @@ def best_fill(stock: Iterable[tuple[int, int]], room: int) -> Counter[int]:
     """How many of each length to take, out of (length, count) in `stock`, for the largest sum up to `room`.
 
     Bit s of `sums` says that s can be reached. A length enters in bundles of 1, 2, 4 and so on, which can make up any
-    count. Walking back, a bundle is taken only if the sum was out of reach without it, so earlier lengths are preferred.
+    count. Walking back, a bundle is taken only if the sum was out of reach without it, which favours earlier lengths.
     """
     sums, all_sums, trail = 1, (2 << room) - 1, []
     for length, count in stock:
@@ -144,7 +144,7 @@ def pack(
 
     A document is its tokens and `end_id`; each of them lies in exactly one piece. `ids` holds little-endian unsigned
     32-bit integers. Documents are cut only if they exceed `capacity`, or to keep a sequence's padding within
-    `max_slack`. A null or empty text is the end id alone. Every row is packed, whatever its id, repeated rows each time.
+    `max_slack`. A null or empty text is the end id alone. Every row is packed, whatever its id, repeats included.
     Sequence ids are unique but not consecutive, and do not depend on how the input is partitioned.
     """
     encoder = tokenization.Encoder(docs.sparkSession, tokenizer_file, end_id)
@@ -175,9 +175,8 @@ def padded_length(n_tokens: Column, capacity: int = CAPACITY) -> Column:
 
 def sequences(pieces: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
     """The result of `pack` as one row per sequence: sequence_id, n_tokens, doc_ids, their offsets, and padded `ids`."""
-    gathered = pieces.groupBy("sequence_id").agg(
-        F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("all")
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    gathered = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), in_order.alias("all"))
     n_pads = (padded_length(F.col("n_tokens"), capacity) - F.col("n_tokens")).cast("int")
     padding = F.repeat(F.lit(np.array(pad_id, tokenization.ID_TYPE).tobytes().hex()), n_pads)
     content = F.array_join(F.transform("all.ids", lambda ids: F.hex(ids)), "")

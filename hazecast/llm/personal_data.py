@@ -24,7 +24,7 @@ MIN_PRECISION = 0.97
 _CANDIDATES_PER_TASK = 50_000
 _SCORE_STEPS = 1000
 _ROWS_PER_BATCH = 10_000
-_CANDIDATE = pa.schema({"start": pa.int32(), "end": pa.int32(), "kind": pa.string(), "features": pa.list_(pa.float64())})
+_CANDIDATE = pa.schema(dict(start=pa.int32(), end=pa.int32(), kind=pa.string(), features=pa.list_(pa.float64())))
 
 
 @dataclass(frozen=True)
@@ -68,7 +68,7 @@ def _scored(described: DataFrame, trees: GBTClassificationModel) -> DataFrame:
 def calibrate(scored: DataFrame, min_precision: float = MIN_PRECISION) -> dict[str, float]:
     """From rows (kind, score, label), the threshold per kind that finds the most at `min_precision` or better.
 
-    Of the thresholds that find equally many, the highest is taken. A kind that never gets so precise is left to the rules.
+    Of thresholds that find equally many, the highest is taken. A kind that is never so precise is left to the rules.
     """
     step = (F.floor(F.col("score") * _SCORE_STEPS) / _SCORE_STEPS).alias("step")
     histogram = scored.groupBy("kind", step).agg(F.sum("label").alias("right"), F.count("*").alias("all"))

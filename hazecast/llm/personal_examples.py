@@ -15,7 +15,7 @@ N_EXAMPLES = 8_000
 PERSONAL_LAYOUTS = {
     "email": ("~ [at] ~ [dot] com", "~.~(at)~.org", "~ at ~ dot net", "~#[at]~[dot]de", "~ @ ~.com", "~é@~ü.fr"),
     "ip": ("2001:^^^:^^^^:^:^^^^:^^:^^^^:^^^^", "2a0^:^^^^::^^^^", "fe80::^^^^:^^^:^^^^:^^^^", "2001:db8::^^"),
-    "card": ("4##############?", "5### #### #### ###?", "4###-####-####-###?", "37## ###### ####?", "6###.####.####.###?"),
+    "card": ("4##############?", "5### #### #### ###?", "4###-####-####-###?", "37## ###### ####?", "6###.####.####?"),
     "phone": (
         *("(%##) ###-####", "%##-###-####", "%##.###.####", "1-8##-###-####", "+1 (###) ###-####", "+## ## ########"),
         *("0## #### ####", "0# ## ## ## ##", "0###/#######", "0#### ######"),
@@ -83,7 +83,7 @@ def _example(doc_id: int, seed: int) -> dict:
 
 
 def labelled_examples(spark: SparkSession, n_examples: int = N_EXAMPLES, seed: int = 0) -> DataFrame:
-    """Rows (doc_id, text, spans), where `spans` lists all the personal data in the text. They depend on the seed only."""
+    """Rows (doc_id, text, spans), where `spans` lists all the personal data in the text. The seed decides them."""
 
     def generate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

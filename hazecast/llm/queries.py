@@ -76,7 +76,7 @@ def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document go into a mix of the corpus's own size, with sources weighing 1, 2, 3 in turn."""
+    """How many words of every document go into a mix as large as the corpus, sources weighing 1, 2, 3 in turn."""
     docs = _documents(spark, data_dir, "source")
     planned = mixing.plan(docs, mixing.cycling_weights(docs))
     return planned.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")

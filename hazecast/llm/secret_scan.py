@@ -71,7 +71,7 @@ def _identifier(parts: Column, ticket: Column) -> Column:
 def labelled_samples(docs: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENTS) -> DataFrame:
     """Training rows (token, is_random) for a corpus that has none labelled by hand.
 
-    Random tokens are drawn from `KEY_ALPHABETS`. Ordinary ones are put together from `CODE_WORDS`, and from neighbouring
+    Random tokens are drawn from `KEY_ALPHABETS`. Ordinary ones are built from `CODE_WORDS`, and from neighbouring
     words of about `max_documents` documents, so that the long words of the corpus's own languages count as ordinary.
     """
     ticket, code_words = F.xxhash64("id"), F.split(F.lit(" ".join(CODE_WORDS)), " ")
@@ -104,10 +104,10 @@ def _transitions(token: Column) -> Column:
 def fit(samples: DataFrame, smoothing: float = 0.02) -> np.ndarray:
     """From rows (token, is_random): per transition, the log of its probability among random over ordinary tokens.
 
-    Each model is mixed with a uniform share `smoothing`, which limits what a single odd step can weigh. Rows with a null
-    are skipped. A state that a class has never been in is uniform.
+    Each model is mixed with a uniform share `smoothing`, which limits what a single odd step can weigh. Rows with a
+    null are skipped. A state that a class has never been in is uniform.
     """
-    steps = samples.dropna(subset="is_random").select("is_random", F.explode(_transitions(F.col("token"))).alias("step"))
+    steps = samples.select("is_random", F.explode(_transitions(F.col("token"))).alias("step")).dropna()
     counts = np.full((2, _N_STATES**2), 1 / _N_STATES)
     for is_random, step, count in steps.groupBy("is_random", "step").count().collect():
         counts[int(is_random), step] += count
@@ -142,8 +142,8 @@ def find_secrets(text: Column, log_ratios: np.ndarray, min_log_ratio: float = MI
 def scan(docs: DataFrame, log_ratios: np.ndarray, min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
     """Add the `spans` of the secrets in each whole text, and the text with them `redacted`. Nothing is shuffled.
 
-    Every row is scanned on its own, whatever its id. A null or empty text has no spans and stays as it is. A token right
-    at `min_log_ratio` is reported, unless it lies within the span of a rule.
+    Every row is scanned on its own, whatever its id. A null or empty text has no spans and stays as it is. A token
+    right at `min_log_ratio` is reported, unless it lies within the span of a rule.
     """
     found = docs.withColumn("spans", find_secrets(F.col("text"), log_ratios, min_log_ratio))
     return found.withColumn("redacted", spans.redact(F.col("text"), F.col("spans")))

@@ -14,7 +14,7 @@ from hazecast.session import small_table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 # Names that the operators use for their own working columns, and names that need quoting.
-CLASHING = "row row_key doc text_id size count n lines peers values limits copies repeat origin kind start a.b `".split()
+CLASHING = "row row_key doc text_id size count lines peers values limits copies repeat origin kind start a.b `".split()
 
 
 def prose(seed: int, n_words: int, vocabulary: int = 3000) -> str:

@@ -4,7 +4,16 @@ import numpy as np
 import pytest
 
 from hazecast.llm import count_tree, jaccard
-from tests.llm.support import LONG_TEXT, ODD_ROWS, assert_carried, documents, linked_groups, odd_documents, prose, words_of
+from tests.llm.support import (
+    LONG_TEXT,
+    ODD_ROWS,
+    assert_carried,
+    documents,
+    linked_groups,
+    odd_documents,
+    prose,
+    words_of,
+)
 from tests.support import column, records
 
 
@@ -41,7 +50,8 @@ def test_links_and_components_equal_those_of_all_pairs(spark, texts, width, perc
     found = records(jaccard.near_duplicates(documents(spark, texts), width, percent, slice_rows), "doc_id")
     assert [row["n_shingles"] for row in found] == [len(one) for one in sets]
     assert [row["n_links"] for row in found] == n_links
-    assert [(row["component_id"], row["kept"]) for row in found] == [(first, first == n) for n, first in enumerate(firsts)]
+    assert [row["component_id"] for row in found] == firsts
+    assert [row["doc_id"] for row in found if row["kept"]] == sorted(set(firsts))
 
 
 def test_exactly_the_threshold_links_and_so_do_very_long_texts(spark):
