@@ -2,12 +2,17 @@
 
 Every stage takes (spark, docs, data_dir). Its result is written as Parquet and read back as the next stage's `docs`, so
 a lost executor costs at most part of one stage. All stages but the last return the columns that they were given.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.llm import frames, importance, jaccard, line_dedup, mixing, packing, queries, tokenization, words
+from hazecast.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,11 +56,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` of a data folder."""
+def run(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """Apply all stages to the `documents` of a data folder. Without a path, the result lasts as long as the session."""
     *preparations, (_, last) = STAGES
     docs = queries.table(spark, data_dir, "documents")
     with frames.scratch(spark, "corpus") as keep:
         for _, prepare in preparations:
             docs = keep(prepare(spark, docs, data_dir))
-        return frames.stage(last(spark, docs, data_dir))
+        return frames.stage(last(spark, docs, data_dir), output_path)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the Parquet folder to write the packed pieces to")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.output)
+
+
+if __name__ == "__main__":
+    main()
