@@ -122,6 +122,7 @@ def near_duplicates(vectors: DataFrame, search: CollisionSearch | None = None) -
     below it ever links. A null label, or a vector that is null, empty, zero, or has a null or non-finite component,
     links with nothing, and vectors of different lengths do not link. `component_id` is the smallest id that links lead
     to, null only if they lead to none, and the rows with that id are kept. Every row counts, whatever its id.
+    Other columns do not affect the result, and an empty table gives an empty one.
     """
     search = search or CollisionSearch()
     is_finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))

@@ -117,6 +117,11 @@ def top_k(weighted: DataFrame, k: int | None = None) -> DataFrame:
 
 
 def resample(docs: DataFrame, target: DataFrame, k: int | None = None, seed: int = 0) -> DataFrame:
-    """The documents that `top_k` draws for their likeness to `target`, with their own columns only."""
+    """The documents that `top_k` draws for their likeness to `target`, with their own columns only.
+
+    Null and blank texts go. Every other row is weighed on its whole text, whatever its id, and repeated rows stay or go
+    together. With an empty target all weights are equal, and by default all rows with words stay. An empty table gives
+    an empty sample.
+    """
     rows = frames.packed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
     return frames.unpacked(top_k(with_weights(rows, fit(docs, target), seed), k).where("kept"))

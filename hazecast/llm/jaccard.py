@@ -104,6 +104,7 @@ def near_duplicates(
     `min_percent`. A shorter text is one shingle, and one without words links with nothing. `component_id` is the
     smallest id that links lead to, and null only if they lead to none. The first row of each component is kept. Every
     row is a document of its own, whatever its id; full copies of a row link with each other and get the same result.
+    Other columns only break ties between equal ids, and an empty table gives an empty result.
     """
     if not 0 < min_percent <= 100 or width < 1:
         raise ValueError("min_percent must be from 1 to 100, and width at least 1")

@@ -163,6 +163,7 @@ def remove_repeated_lines(docs: DataFrame, unit: Unit = WORDS) -> DataFrame:
     Lines end at U+000A and are compared without the white space at their ends; `WORDS` are parted by single spaces. A
     line goes if an earlier one, by document and then by line number, is equal or one edit away, even if that one goes
     too. Blank lines always stay, and a null text stays null. Full copies of a row are one document, with one result.
+    Other columns are carried along, but for those named like an output, and an empty table gives an empty result.
     """
     rows = frames.packed(docs, doc=frames.row_key(docs))
     with frames.scratch(docs.sparkSession, "lines") as keep:

@@ -53,6 +53,7 @@ def plan(
     source's size; the excess goes to the others by weight. A null source is a source like any other. One without a
     positive weight gets nothing, and several weights for one source add up. Texts without words are never taken.
     Repeated rows and rows without an id each count as a document. The result depends on the rows and the seed only.
+    Documents of equal size line up by a hash of all their columns, and an empty table gives an empty plan.
     """
     origin = F.struct("source").alias("origin")
     size = F.zeroifnull(F.regexp_count("text", F.lit(words.WORD))).cast("long")

@@ -146,6 +146,7 @@ def pack(
     32-bit integers. Documents are cut only if they exceed `capacity`, or to keep a sequence's padding within
     `max_slack`. A null or empty text is the end id alone. Every row is packed, whatever its id, repeats included.
     Sequence ids are unique but not consecutive, and do not depend on how the input is partitioned.
+    Other columns do not affect the result, and an empty table gives an empty one.
     """
     encoder = tokenization.Encoder(docs.sparkSession, tokenizer_file, end_id)
     n_docs, n_bytes = docs.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()

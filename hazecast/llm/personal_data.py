@@ -112,6 +112,7 @@ def scan(docs: DataFrame, detector: Detector) -> DataFrame:
     The spans of the rules always stay. A candidate is added if its score is at or above its threshold, unless it lies
     within another span. A null or empty text has no spans and stays as it is. Every row gets the spans of its own text,
     whatever its id, and repeated rows each get them.
+    Other columns are carried along, but for those named like an output, and an empty table gives an empty result.
     """
     rows = frames.packed(docs, row_key=frames.row_key(docs))
     thresholds = F.create_map(*map(F.lit, itertools.chain.from_iterable(detector.thresholds.items())))

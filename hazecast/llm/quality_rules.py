@@ -163,6 +163,7 @@ def judge(counted: DataFrame, signals: Sequence[Signal] = SIGNALS, **limit_optio
 
     Every row gets a verdict, whatever its id, and repeated rows each count. A null lang or source is a group like any
     other. Texts without words fail the base rules and do not shape the limits.
+    Other columns are carried along, but for those named like an output, and an empty table gives an empty result.
     """
     with frames.scratch(counted.sparkSession, "quality") as keep:
         group_limits = frames.stage(limits(keep(sketch(counted, signals)), signals, **limit_options))

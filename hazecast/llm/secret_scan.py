@@ -144,6 +144,7 @@ def scan(docs: DataFrame, log_ratios: np.ndarray, min_log_ratio: float = MIN_LOG
 
     Every row is scanned on its own, whatever its id. A null or empty text has no spans and stays as it is. A token
     right at `min_log_ratio` is reported, unless it lies within the span of a rule.
+    Other columns are carried along, but for those named like an output, and an empty table gives an empty result.
     """
     found = docs.withColumn("spans", find_secrets(F.col("text"), log_ratios, min_log_ratio))
     return found.withColumn("redacted", spans.redact(F.col("text"), F.col("spans")))

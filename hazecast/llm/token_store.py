@@ -102,7 +102,7 @@ def write(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0, shar
 
     A null or empty text is stored as the end id alone. Rows without an id come first, rows with equal ids go by their
     text, and repeated rows are stored each time. An empty table makes a store without shards. `path` must be reachable
-    from all executors, for Hadoop and for Arrow, and must not hold a store yet.
+    from all executors, for Hadoop and for Arrow, and must not hold a store yet. Other columns are not stored.
     """
     spark = docs.sparkSession
     if files.exists(spark, f"{path}/manifest"):
