@@ -169,9 +169,10 @@ def remove_repeated_lines(docs: DataFrame, unit: Unit = WORDS) -> DataFrame:
     with frames.scratch(docs.sparkSession, "lines") as keep:
         repeats = frames.stage(_repeats(rows.select("doc", "row.text"), unit, keep))
 
-    text, lines = F.col("row.text"), F.col("lines")
-    joined = rows.join(repeats, "doc", "left").withColumn("lines", F.split(text, "\n"))
-    staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.concat("exact_lines", "near_lines"))
-    shortened = F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
+    def shortened(lines: Column) -> Column:
+        staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.concat("exact_lines", "near_lines"))
+        return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
+
+    text = F.when(F.col("exact_lines").isNotNull(), frames.let(F.split("row.text", "\n"), shortened))
     removed = {name: F.coalesce(name, F.array()) for name in ("exact_lines", "near_lines")}
-    return frames.unpacked(joined, text=F.coalesce(shortened, text), **removed)
+    return frames.unpacked(rows.join(repeats, "doc", "left"), text=F.coalesce(text, "row.text"), **removed)

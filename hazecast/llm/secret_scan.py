@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hazecast.functions import draws
 from hazecast.llm import spans
+from hazecast.llm.frames import let
 
 KINDS = ("assign", "access", "hex", "random")
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -81,7 +82,7 @@ def labelled_samples(docs: DataFrame, max_documents: int = MAX_TRAINING_DOCUMENT
         return F.transform(F.sequence(F.lit(1), F.lit(count)), lambda at: _pick(options, F.xxhash64("id", at)))
 
     alphabet = F.split(_pick(F.lit(list(KEY_ALPHABETS)), ticket), "")
-    keys = made_up.select(F.array_join(spans.let(alphabet, lambda letters: drawn(letters, 24)), "").alias("token"))
+    keys = made_up.select(F.array_join(let(alphabet, lambda letters: drawn(letters, 24)), "").alias("token"))
     code = made_up.select(drawn(code_words, 3).alias("parts"))
 
     share = max_documents / max(docs.count(), 1)
@@ -98,7 +99,7 @@ def _transitions(token: Column) -> Column:
     def steps(states: Column) -> Column:
         return F.transform(states, lambda state, at: F.coalesce(F.get(states, at - 1), F.lit(0)) * _N_STATES + state)
 
-    return spans.let(F.transform(F.split(token, ""), lambda character: F.instr(F.lit(ALPHABET), character)), steps)
+    return let(F.transform(F.split(token, ""), lambda character: F.instr(F.lit(ALPHABET), character)), steps)
 
 
 def fit(samples: DataFrame, smoothing: float = 0.02) -> np.ndarray:
@@ -133,7 +134,7 @@ def find_secrets(text: Column, log_ratios: np.ndarray, min_log_ratio: float = MI
 
     def if_random(token: Column, *at: Column) -> Column:
         ratio = F.when(token.rlike("[A-Za-z]"), log_likelihood_ratio(token, log_ratios))
-        return spans.let(ratio, lambda score: F.when(score >= min_log_ratio, spans.span(*at, F.lit("random"), score)))
+        return let(ratio, lambda score: F.when(score >= min_log_ratio, spans.span(*at, F.lit("random"), score)))
 
     rules = [by_rule("assign", ASSIGNMENT, has_long_value), by_rule("access", ACCESS_KEY), by_rule("hex", HEXADECIMAL)]
     return spans.merged(F.concat(*rules, spans.matches(text, CANDIDATE, if_random)))

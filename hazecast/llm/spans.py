@@ -9,10 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body` of `value`, computing the value once even if the body uses it for every element of an array."""
-    return F.transform(F.array(value), body)[0]
+from hazecast.llm.frames import let
 
 
 def span(start: Column, end: Column, kind: Column, score: Column | None = None) -> Column:

@@ -65,6 +65,12 @@ def test_one_word_is_found_in_a_very_long_line(spark):
     assert column(line_dedup.remove_repeated_lines(documents(spark, [line, edited])), "text", "doc_id") == [line, ""]
 
 
+def test_a_filter_on_a_text_of_very_many_lines_splits_it_only_once(spark):
+    lines = [f"line {number}" for number in range(100_000)]
+    cleaned = line_dedup.remove_repeated_lines(documents(spark, ["\n".join(lines + lines[:5])]))
+    assert column(cleaned.where("length(text) > 9"), "text") == ["\n".join(lines)]
+
+
 def test_odd_rows_stay_but_for_the_later_copy_under_another_id(spark):
     cleaned = records(line_dedup.remove_repeated_lines(odd_documents(spark)))
     assert_carried(cleaned)
