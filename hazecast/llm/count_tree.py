@@ -35,8 +35,8 @@ def count_vectors(tokens: np.ndarray, owners: np.ndarray, sizes: np.ndarray) ->
     return Boxes(counts.astype(np.min_scalar_type(counts.max())).reshape(len(sizes), n_groups), sizes)
 
 
-def reaches(overlap, size, other_size, percent: int):
-    """Whether sets of these sizes with this overlap are `percent` alike; for arrays and Columns, in whole numbers."""
+def reaches(overlap, size, other_size, percent: float):
+    """Whether sets of these sizes with this overlap are `percent` alike; for arrays and Columns, without division."""
     return 100 * overlap >= percent * (size + other_size - overlap)
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.llm import components, frames, tiles
@@ -26,6 +26,10 @@ def _unit_vectors(vectors: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _dot(one: Column, other: Column) -> Column:
+    return F.aggregate(F.zip_with(one, other, lambda a, b: a.cast("double") * b), F.lit(0.0), lambda a, b: a + b)
+
+
 @dataclass(frozen=True)
 class CollisionSearch:
     """The parameters of a search, and its steps within a task.
@@ -89,6 +93,14 @@ class CollisionSearch:
             counts += (ranks >= first[:, None]) & (ranks < last[:, None])
         return counts
 
+    def is_close(self, centre: Column) -> Column:
+        """Whether a vector is safely within half the linking angle of another. One of extreme length never is."""
+        own, other = F.col("embedding"), centre["embedding"]
+        squares = _dot(own, own), _dot(other, other)
+        is_moderate = squares[0].between(1e-100, 1e100) & squares[1].between(1e-100, 1e100)
+        least = math.cos(0.499 * math.acos(self.min_cosine))
+        return is_moderate & (_dot(own, other) >= least * F.sqrt(squares[0] * squares[1]))
+
     def find_links(self, tile: tiles.Tile) -> tiles.Pairs:
         units = _unit_vectors(tile.members["embedding"])
         counts = self.count_collisions(units[tile.probes], units[tile.targets])
@@ -133,7 +145,8 @@ def near_duplicates(vectors: DataFrame, search: CollisionSearch | None = None) -
         points = points.agg(F.count("*").alias("weight"), F.any_value("embedding").alias("embedding"))
         points = keep(points.withColumn("node", F.monotonically_increasing_id()))
         members, cell = _cell_members(points, search, keep), ["family", "cutting", "cell"]
-        linked = tiles.link_cells(members, cell, 8 * F.col("n_dimensions"), search.find_links, keep, search.cell_rows)
+        n_bytes = 8 * F.col("n_dimensions")
+        linked = tiles.link_cells(members, cell, n_bytes, search.is_close, search.find_links, keep, search.cell_rows)
         groups = points.join(linked, "node", "left").select(
             "point_id",
             F.coalesce("root", "node").alias("group"),

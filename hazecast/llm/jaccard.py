@@ -16,7 +16,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.llm import components, count_tree, frames, shingles, tiles
@@ -53,6 +53,12 @@ def _find_links(tile: tiles.Tile, percent: int) -> tiles.Pairs:
     return tiles.where(pairs, count_tree.reaches(overlaps, sizes[left], sizes[right], percent))
 
 
+def _is_close(centre: Column, percent: int) -> Column:
+    """Whether a point is halfway to equal with another, or nearer. One minus the Jaccard similarity is a metric."""
+    overlap = F.size(F.array_intersect("shared", centre["shared"])).cast("long")
+    return count_tree.reaches(overlap, F.col("n_shingles"), centre["n_shingles"], (100 + percent) / 2)
+
+
 def _cell_members(points: DataFrame, percent: int, keep: frames.Stager) -> DataFrame:
     """A row for each point and cell. A partner shares `percent` of a set, so it cannot miss more than the rest."""
     n_rarest = F.expr(f"n_shared - ({percent} * n_shingles + 99) DIV 100 + 1").cast("int")
@@ -75,8 +81,9 @@ def _group_texts(texts: DataFrame, width: int, percent: int, slice_rows: int, ke
         F.min("node").alias("node"), F.sum("copies").alias("weight"), F.any_value("shared").alias("shared")
     )
     points = keep(points.withColumn("n_shared", F.size("shared").cast("long")))
-    members, find_links = _cell_members(points, percent, keep), partial(_find_links, percent=percent)
-    linked = tiles.link_cells(members, ["cell"], 8 * F.col("n_shared"), find_links, keep, slice_rows)
+    members = _cell_members(points, percent, keep)
+    is_close, find_links = partial(_is_close, percent=percent), partial(_find_links, percent=percent)
+    linked = tiles.link_cells(members, ["cell"], 8 * F.col("n_shared"), is_close, find_links, keep, slice_rows)
 
     # The texts of one point overlap in just their shared shingles, which may or may not be enough to link them.
     is_clique = count_tree.reaches(F.col("n_shared"), F.col("n_shingles"), F.col("n_shingles"), percent)

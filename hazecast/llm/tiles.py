@@ -3,9 +3,13 @@
 A cell that is too large for one task is cut into slices, and every two slices form a tile. Linked pairs never leave the
 task that finds them. It reports one row per linked member, with its number of links and the smallest member that it
 reaches within the tile, which is all that link counts and components need.
+
+A crowd of very close copies needs no tiles among itself. Members within half the linking distance of one centre form a
+*ball*, in which all link with all by the triangle inequality, so those links are counted instead of searched for.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -15,9 +19,11 @@ from pyspark.sql import functions as F
 
 from hazecast.llm import arrays, components, frames
 
-SLICE_ROWS = 1024
+# A tile holds about two slices.
+SLICE_ROWS = 512
 SLICE_BYTES = 8 << 20
 Pairs = tuple[np.ndarray, np.ndarray]
+Closeness = Callable[[Column], Column]
 
 
 class Tile(NamedTuple):
@@ -28,9 +34,10 @@ class Tile(NamedTuple):
     targets: np.ndarray
 
     def pairs(self, probe_numbers: np.ndarray, target_numbers: np.ndarray) -> Pairs:
-        """Search hits as positions in `members`. Where a slice meets itself, each pair is given once."""
+        """Search hits as positions in `members`, each pair once, and without the pairs within a ball."""
         left, right = self.probes[probe_numbers], self.targets[target_numbers]
-        return where((left, right), left < right) if self.probes is self.targets else (left, right)
+        balls, is_one_slice = self.members["ball"].to_numpy(), self.probes is self.targets
+        return where((left, right), (balls[left] != balls[right]) & ((left < right) | (not is_one_slice)))
 
 
 def where(pairs: Pairs, condition: np.ndarray) -> Pairs:
@@ -70,10 +77,40 @@ def _search(members: pa.RecordBatch, find_links: Callable[[Tile], Pairs]) -> np.
     return np.stack([nodes, nodes[_local_roots(len(nodes), (left, right))], n_links.astype(np.int64)])[:, n_links > 0]
 
 
+def _balls(members: DataFrame, centres: DataFrame, is_close: Closeness, keep: frames.Stager) -> DataFrame:
+    """Per node that is close to the centre of one of its cells: the first such centre as its `ball`, and its weight."""
+    cell = centres.drop("node").columns
+    described = keep(members.join(centres, centres.columns).select(*cell, F.struct("*").alias("centre")))
+    close = members.join(described, cell).where(is_close(F.col("centre")))
+    return keep(close.groupBy("node", "weight").agg(F.min("centre.node").alias("ball")))
+
+
+def _links_within(balls: DataFrame, keep: frames.Stager) -> DataFrame:
+    totals = keep(balls.groupBy("ball").agg(F.sum("weight").alias("total")))
+    in_company = balls.join(totals, "ball").where("total > weight")
+    return in_company.selectExpr("node", "ball AS root", "total - weight AS n_links")
+
+
+def _tiled(crowds: DataFrame, cell: list[str], share: Column, keep: frames.Stager) -> DataFrame:
+    """The members of crowded cells, once per tile. The slices of a cell's largest ball meet only the `outer` ones."""
+    loads = crowds.groupBy(*cell, "ball").agg(F.sum(share).alias("load"))
+    layouts = loads.groupBy(*cell).agg(
+        F.max_by("ball", "load").alias("inner"),
+        F.ceil(F.max("load")).alias("n_inner"),
+        F.ceil(F.sum("load") - F.max("load")).alias("n_outer"),
+    )
+    is_inner, n_inner, n_outer = F.col("ball") == F.col("inner"), F.col("n_inner"), F.col("n_outer")
+    own = F.when(is_inner, n_outer + F.pmod(F.hash("node"), n_inner)).otherwise(F.pmod(F.hash("node"), n_outer))
+    others = F.sequence(F.lit(0), n_outer + F.when(is_inner, 0).otherwise(n_inner) - 1)
+    dealt = crowds.join(keep(layouts.where("n_outer > 0")), cell)
+    return dealt.select(*crowds.columns, own.alias("slice"), F.explode(others).alias("other"))
+
+
 def link_cells(
     members: DataFrame,
-    cell: Sequence[str],
+    cell: list[str],
     n_bytes: Column,
+    is_close: Closeness,
     find_links: Callable[[Tile], Pairs],
     keep: frames.Stager,
     slice_rows: int = SLICE_ROWS,
@@ -82,13 +119,22 @@ def link_cells(
 
     `members` has a row for each `node` and cell, with the integer columns `cell`, the `weight` of the rows that the
     node stands for, and whatever `find_links` reads, which takes `n_bytes`. Two nodes may meet in several cells;
-    `find_links` must report their link in just one of them.
+    `find_links` must report their link in just one of them. `is_close` gets another member as a struct, and says
+    whether the row is within half the linking distance of it.
     """
-    n_slices = F.ceil(F.greatest(F.count("*") / slice_rows, F.sum(n_bytes) / SLICE_BYTES)).cast("int")
-    crowded = keep(members.groupBy(*cell).agg(n_slices.alias("n_slices")).where("n_slices > 1"))
-    sliced = members.join(crowded, list(cell), "left").fillna({"n_slices": 1})
-    sliced = sliced.withColumn("slice", F.pmod(F.hash("node"), "n_slices"))
-    dealt = sliced.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
+    share = F.greatest(F.lit(1 / slice_rows), n_bytes / SLICE_BYTES)
+    loads = members.groupBy(*cell).agg(F.min("node").alias("node"), F.sum(share).alias("load"))
+    centres = keep(loads.where("load > 2").drop("load"))
+    # Outside a crowd, a node is a ball of its own and a cell is one tile.
+    dealt = members.withColumns({"ball": -F.col("node") - 1, "slice": F.lit(0), "other": F.lit(0)})
+    counted = []
+    if not centres.isEmpty():
+        balls, crowded = _balls(members, centres, is_close, keep), centres.drop("node")
+        placed = dealt.join(balls.selectExpr("node", "ball AS shared_ball"), "node", "left")
+        placed = placed.withColumn("ball", F.coalesce("shared_ball", "ball")).drop("shared_ball")
+        crowds = placed.join(crowded, cell, "left_semi").drop("slice", "other")
+        dealt = placed.join(crowded, cell, "left_anti").unionByName(_tiled(crowds, cell, share, keep))
+        counted.append(_links_within(balls, keep))
     dealt = dealt.withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
     tile = [*cell, "low", "high"]
 
@@ -99,6 +145,6 @@ def link_cells(
                 yield pa.record_batch(list(found), names=["node", "root", "n_links"])
 
     tiles = dealt.repartition(*tile).sortWithinPartitions(*tile, "node")
-    found = keep(tiles.mapInArrow(search, "node long, root long, n_links long"))
-    counted = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    return counted.join(components.connect(found, keep), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    found = keep(reduce(DataFrame.union, counted, tiles.mapInArrow(search, "node long, root long, n_links long")))
+    totals = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    return totals.join(components.connect(found, keep), "node", "left").withColumn("root", F.coalesce("root", "node"))

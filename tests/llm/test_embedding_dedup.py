@@ -28,7 +28,7 @@ def test_links_and_components_equal_those_of_all_pairs(spark, cell_rows):
     draw = np.random.default_rng(0)
     originals = units(draw.standard_normal((200, 32)))
     pairs = turned(originals, draw.uniform(0.975, 0.985, (200, 1)), draw)
-    crowd = turned(originals[[0] * 200], draw.uniform(0.975, 1, (200, 1)), draw)
+    crowd = turned(originals[[0] * 200], 1 - 0.025 * draw.uniform(0, 1, (200, 1)) ** 4, draw)
     vectors = np.vstack([originals, pairs, crowd]) * draw.uniform(0.1, 10, (600, 1))
     vectors = np.vstack([vectors, vectors[[1] * 20]])
     rows = [(number, vector, int(number % 7 == 0)) for number, vector in enumerate(vectors)]
@@ -39,6 +39,16 @@ def test_links_and_components_equal_those_of_all_pairs(spark, cell_rows):
     assert [tuple(row.values()) for row in records(found, "vec_id")] == expected
 
 
+def test_a_crowd_of_very_close_vectors_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    def refuse(self, tile):
+        raise AssertionError("a tile was searched")
+
+    monkeypatch.setattr(CollisionSearch, "find_links", refuse)
+    crowd = spark.range(20_000).selectExpr("id AS vec_id", "array(1D, 2D, 3 + id * 1e-12D) AS embedding", "1 AS label")
+    found = embedding_dedup.near_duplicates(crowd).groupBy("n_links", "component_id").count()
+    assert found.collect() == [(19_999, 0, 20_000)]
+
+
 def test_pairs_at_the_threshold_are_found_at_the_calibrated_recall():
     draw, search = np.random.default_rng(1), CollisionSearch(miss_rate=0.1)
     queries = units(draw.standard_normal((2000, 64)))

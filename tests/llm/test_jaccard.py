@@ -34,6 +34,7 @@ def edited(text: str, n_edits: int, draw: random.Random) -> str:
 def texts() -> list[str | None]:
     draw, template = random.Random(0), prose(1, 60)
     found = [edited(prose(0, 100), draw.randrange(6), draw) for _ in range(200)]
+    found += [edited(prose(500, 400), draw.choice([1, 1, 2, 8]), draw) for _ in range(100)]
     found += [edited(prose(seed // 3, 10 + seed // 3), seed % 3, draw) for seed in range(9, 200)]
     found += [f"{template} {number}" for number in range(30)] + [template, template.upper(), f" {template}\n"]
     found += [f"{prose(2, 40)} {prose(number, 9)}" for number in range(1000, 1020)] * 2
