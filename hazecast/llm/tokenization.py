@@ -7,12 +7,15 @@ than the library alone, and gives the same ids.
 
 import json
 import os
+import re
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,8 +23,9 @@ from tokenizers import Tokenizer
 from hazecast.llm import arrays, words
 
 ID_TYPE = np.dtype("<u4")
-MAX_REMEMBERED_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 130
+# A worker's memo takes about 100 MB when it is full.
+MEMO_SLOTS, MEMO_IDS = 1 << 22, 1 << 23
+_MEMO_ENTRY = np.dtype([("tag", np.uint64), ("start", np.int32), ("length", np.int32)])
 
 # The split pattern and normalisation of the word-end BPE family. The byte-level family has its own built in.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -41,6 +45,11 @@ _MARKS = ".,;:!?)\"#$%&*"
 _MAY_BEGIN_WHITE_SPACE = {*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3}
 _FIRSTS = bytes(_SPACE_PAIR * (chr(b) == " ") + _MARK_PAIR * (chr(b) in string.ascii_letters) for b in range(256))
 _SECONDS = bytes(_SPACE_PAIR * (b not in _MAY_BEGIN_WHITE_SPACE) + _MARK_PAIR * (chr(b) in _MARKS) for b in range(256))
+# The first bytes of the accents that can merge with an ASCII letter, some with only one case of it.
+_COMBINING_MARK_BYTES = (b"\xcc", b"\xcd")
+# A space and letters, or bytes that may be letters.
+_PLAIN_WORD = re.compile(rb" [A-Za-z\xC3-\xE0\xE4-\xFF][A-Za-z\x80-\xFF]*")
+_WORDS_PER_TEXT = 64
 
 
 def vocabulary_file(name: str) -> str:
@@ -53,40 +62,82 @@ def encodable(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def _may_cut(definition: dict) -> bool:
-    """Whether the tokenizer is of a family whose splits are known, and has no special token that a cut could hit."""
+def _family(definition: dict) -> list[dict] | None:
+    """A tokenizer's steps before its model, if their splits are known and no cut could hit a special token."""
     steps = []
     for stage, members in (("normalizer", "normalizers"), ("pre_tokenizer", "pretokenizers")):
         steps += definition[stage].get(members, [definition[stage]]) if definition[stage] else []
     steps = [{name: value for name, value in step.items() if name != "trim_offsets"} for step in steps]
     is_touchy = (
-        set(token["content"]) & set(f" {_MARKS}") or token["lstrip"] or token["rstrip"] or token["single_word"]
+        set(token["content"]) & set(f" \n{_MARKS}") or token["lstrip"] or token["rstrip"] or token["single_word"]
         for token in definition["added_tokens"]
     )
-    return steps in (_BYTE_STEPS, _WORD_STEPS) and not any(is_touchy)
+    return steps if steps in (_BYTE_STEPS, _WORD_STEPS) and not any(is_touchy) else None
 
 
 class _Memo:
-    """The ids of the fragments that a worker has met. It starts afresh when it is full."""
+    """The ids of the fragments that a worker has met, end to end, and a hash table that says where each one's lie.
 
-    def __init__(self, definition: str):
+    A fragment takes over the slot of any other with the same one, and the memo starts afresh when its ids fill up.
+    """
+
+    def __init__(self, definition: str, may_join: bool):
         # Spark already runs a worker per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer, self.may_join = Tokenizer.from_str(definition), may_join
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known, self.n_bytes = {}, 0
-
-    def ids(self, fragments: list[bytes]) -> pa.Array:
-        if self.n_bytes > MAX_REMEMBERED_BYTES:
-            self.known, self.n_bytes = {}, 0
-        found = list(map(self.known.get, fragments))
-        new = [number for number, ids in enumerate(found) if ids is None]
-        encodings = self.tokenizer.encode_batch_fast([fragments[n].decode() for n in new], add_special_tokens=False)
-        for number, encoding in zip(new, encodings, strict=True):
-            found[number] = self.known[fragments[number]] = np.array(encoding.ids, ID_TYPE).tobytes()
-            self.n_bytes += _BYTES_PER_ENTRY + len(fragments[number]) + len(found[number])
-        return pa.array(found, pa.large_binary())
+        self.table, self.ids, self.n_ids = np.zeros(MEMO_SLOTS, _MEMO_ENTRY), np.empty(MEMO_IDS, ID_TYPE), 0
+
+        # One family marks the last token of a word by a suffix, the other its first by the byte-level sign for a space.
+        self.suffix, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
+        self.is_edge = np.zeros(max(vocabulary.values()) + 1, bool)
+        marks = (token.endswith(self.suffix) if self.suffix else token.startswith("Ġ") for token in vocabulary)
+        self.is_edge[list(vocabulary.values())] = list(marks)
+
+    def _encode(self, texts: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        encodings = self.tokenizer.encode_batch_fast(list(map(bytes.decode, texts)), add_special_tokens=False)
+        ids = [encoding.ids for encoding in encodings]
+        return np.fromiter(chain.from_iterable(ids), ID_TYPE), np.fromiter(map(len, ids), np.int64)
+
+    def _encode_words(self, plain_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Encode words as one text, in half the time. Each has an edge token, so they can be parted if none has two."""
+        ids, _ = self._encode([b"".join(plain_words)])
+        edges = np.flatnonzero(self.is_edge[ids])
+        if len(edges) != len(plain_words):
+            return self._encode(plain_words)
+        return ids, np.diff(edges, prepend=-1) if self.suffix else np.diff(edges, append=len(ids))
+
+    def _learn(self, fragments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Add the ids of new fragments, and return where each one's start and how many they are."""
+        is_plain = np.fromiter(map(bool, map(_PLAIN_WORD.fullmatch, fragments)), bool) & self.may_join
+        plain, parts = fragments[is_plain], [self._encode(fragments[~is_plain])]
+        parts += [self._encode_words(plain[at : at + _WORDS_PER_TEXT]) for at in range(0, len(plain), _WORDS_PER_TEXT)]
+        ids, lengths = map(np.concatenate, zip(*parts, strict=True))
+        bounds = self.n_ids + arrays.bounds_of(lengths)
+        if bounds[-1] > len(self.ids):
+            self.ids = np.resize(self.ids, bounds[-1])
+        self.ids[bounds[0] : bounds[-1]], self.n_ids = ids, bounds[-1]
+        places = np.argsort(np.argsort(is_plain, kind="stable"))
+        return bounds[places], lengths[places]
+
+    def look_up(self, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all the fragments, end to end, and their bounds."""
+        if self.n_ids >= MEMO_IDS:
+            self.table, self.n_ids = np.zeros_like(self.table), 0
+        coded = fragments.dictionary_encode()
+        distinct, numbers = coded.dictionary.to_numpy(zero_copy_only=False), coded.indices.to_numpy()
+        digests = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, distinct)), np.uint64)
+        slots, tags = (digests[::2] % MEMO_SLOTS).astype(np.int64), digests[1::2]
+        entries = self.table.take(slots)
+        new = np.flatnonzero(entries["tag"] != tags)
+        entries["start"][new], entries["length"][new] = self._learn(distinct[new])
+        entries["tag"] = tags
+        self.table[slots[new]] = entries[new]
+
+        starts, lengths = entries["start"][numbers], entries["length"][numbers]
+        bounds = arrays.bounds_of(lengths)
+        return self.ids[np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])], bounds
 
 
 class Encoder:
@@ -96,10 +147,20 @@ class Encoder:
         definition = Path(tokenizer_file).read_text(encoding="utf-8")
         self.end_id = end_id
         self.largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-        self._may_cut = _may_cut(json.loads(definition))
+        parsed = json.loads(definition)
+        self._may_cut, self._folds_case = _family(parsed) is not None, _family(parsed) == _WORD_STEPS
+        self._specials = [token["content"].encode().lower() for token in parsed["added_tokens"]]
         # A worker keeps a broadcast value from task to task, and with it the memo that it adds to this one.
         self._shared = spark.sparkContext.broadcast({"definition": definition})
 
+    def _simplified(self, chunk: words.Chunk) -> words.Chunk:
+        """For a tokenizer that ignores case and the kind of white space, the same text in fewer distinct fragments."""
+        if not self._folds_case:
+            return chunk
+        folded = chunk.data.lower().replace(b"\n", b" ")
+        case_matters = any(part in folded for part in (*_COMBINING_MARK_BYTES, *self._specials))
+        return chunk if case_matters else chunk._replace(data=folded)
+
     def _cuts(self, chunk: words.Chunk) -> np.ndarray:
         is_cut = np.zeros(len(chunk.data) + 1, bool)
         if self._may_cut:
@@ -113,13 +174,11 @@ class Encoder:
         """For some rows of (doc_id, text) at a time: their ids, their tokens with the end id after each, and bounds."""
         state = self._shared.value
         if "memo" not in state:
-            state["memo"] = _Memo(state["definition"])
+            state["memo"] = _Memo(state["definition"], self._may_cut)
         first = 0
-        for chunk in words.chunks(batch["text"]):
+        for chunk in map(self._simplified, words.chunks(batch["text"])):
             cuts, n_texts = self._cuts(chunk), len(chunk.bounds) - 1
-            coded = chunk.cut_at(cuts).dictionary_encode()
-            distinct = state["memo"].ids(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-            tokens, fragment_bounds = arrays.from_binary(distinct.take(coded.indices), ID_TYPE)
+            tokens, fragment_bounds = state["memo"].look_up(chunk.cut_at(cuts))
             bounds = fragment_bounds[np.searchsorted(cuts, chunk.bounds)]
             ended = np.insert(tokens, bounds[1:], self.end_id)
             yield batch["doc_id"].slice(first, n_texts), ended, bounds + np.arange(n_texts + 1)

@@ -21,7 +21,8 @@ from tests.support import records
 FRAGMENTS = [
     *" \n\t\r\x0b\x1c\x00\x7f\x85\xa0   　﻿",
     *"aZ7.,!?)\"'#&*<|éΣİ中😀̸́",
-    *("  ", " ", " ", "word", "'s", "'ll", "<|endoftext|>", "<|startoftext|>"),
+    *("  ", " ", " ", " and", "word", "'s", "'ll", "<|endoftext|>", "<|startoftext|>"),
+    *("<|ENDOFTEXT|>", "J\u030c", "I\u0307", " Word", " été"),
 ]
 
 
@@ -32,7 +33,8 @@ def encode(encoder: tokenization.Encoder, texts: list[str]) -> list[list[int]]:
 
 @pytest.mark.parametrize("vocabulary", [STORE_VOCABULARY, PACKING_VOCABULARY])
 def test_encoding_by_fragments_gives_the_ids_of_the_whole_text(spark, vocabulary, monkeypatch):
-    monkeypatch.setattr(tokenization, "MAX_REMEMBERED_BYTES", 20_000)
+    monkeypatch.setattr(tokenization, "MEMO_SLOTS", 64)
+    monkeypatch.setattr(tokenization, "MEMO_IDS", 2000)
     path = tokenization.vocabulary_file(vocabulary)
     encoder, tokenizer = tokenization.Encoder(spark, path, 0), Tokenizer.from_file(path)
 
