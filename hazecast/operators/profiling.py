@@ -52,7 +52,10 @@ def profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     The built-in `percentile` gathers all distinct values in one task. Here they are counted in one pass over the table
     and ranked as a `Series`, and every statistic follows from the ranked counts.
     """
-    counts = stage(cells(rows, columns).groupBy("column_no", "value").agg(F.count("*").alias("copies")))
+    # A last column that is never missing counts the rows in the same pass.
+    values = cells(rows.withColumn("_present", F.lit(1.0)), [*columns, "_present"])
+    counts = stage(values.groupBy("column_no", "value").agg(F.count("*").alias("copies")))
+    n_rows = counts.where(F.col("column_no") == len(columns)).agg(F.zeroifnull(F.sum("copies"))).scalar()
     ranked = Series.of(counts, ["value"], key="column_no").numbered("below", "total", weight="copies").result()
     means = counts.groupBy("column_no").agg(F.expr("sum(value * copies) / sum(copies) AS center"))
     statistics = {
@@ -65,8 +68,8 @@ def profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     found = ranked.join(F.broadcast(means), "column_no").groupBy("column_no")
     found = found.agg(F.max("total").alias("total"), *[F.expr(f"{sql} AS {name}") for name, sql in statistics.items()])
     names = small_table(rows.sparkSession, enumerate(columns), "column_no int, column_name string")
-    return names.join(found, "column_no", "left").selectExpr(
-        "column_name", f"{rows.count()}L AS n_rows", "coalesce(total, 0) AS n_values", *statistics
+    return names.join(found, "column_no", "left").select(
+        "column_name", n_rows.alias("n_rows"), F.zeroifnull("total").alias("n_values"), *statistics
     )
 
 
