@@ -11,6 +11,11 @@ from hazecast.sources.catalog import load
 from tests.support import INF, NAN, arrivals, column, frame, plan_of, records, settings, table
 
 
+def test_profile_of_an_empty_table_counts_no_rows(spark):
+    (found,) = records(profiling.profile(spark.range(0).selectExpr("double(id) AS co"), ["co"]))
+    assert (found["n_rows"], found["n_values"], found["mean"]) == (0, 0, None)
+
+
 def test_profile_of_ordinary_constant_single_and_empty_columns(any_blocks, spark):
     values = [*np.random.default_rng(0).integers(0, 15, 30).tolist(), NAN, INF]
     rows = arrivals(spark, co=values, no=[0.1] * 32, o3=[4] + [None] * 31)
