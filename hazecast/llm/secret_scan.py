@@ -7,9 +7,9 @@ better. Unlike an entropy limit, that lets `AbstractSingletonProxyFactoryBean` p
 
 import json
 import string
+from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions import draws
@@ -102,28 +102,33 @@ def _transitions(token: Column) -> Column:
     return let(F.transform(F.split(token, ""), lambda character: F.instr(F.lit(ALPHABET), character)), steps)
 
 
-def fit(samples: DataFrame, smoothing: float = 0.02) -> np.ndarray:
+def fit(samples: DataFrame, smoothing: float = 0.02) -> list[float]:
     """From rows (token, is_random): per transition, the log of its probability among random over ordinary tokens.
 
     Each model is mixed with a uniform share `smoothing`, which limits what a single odd step can weigh. Rows with a
     null are skipped. A state that a class has never been in is uniform.
     """
     steps = samples.select("is_random", F.explode(_transitions(F.col("token"))).alias("step")).dropna()
-    counts = np.full((2, _N_STATES**2), 1 / _N_STATES)
-    for is_random, step, count in steps.groupBy("is_random", "step").count().collect():
-        counts[int(is_random), step] += count
-    counts = counts.reshape(2, _N_STATES, _N_STATES)
-    ordinary, random = (1 - smoothing) * counts / counts.sum(axis=2, keepdims=True) + smoothing / _N_STATES
-    return np.log(random / ordinary).ravel()
+    possible = samples.sparkSession.range(_N_STATES**2).toDF("step")
+    by_step = steps.unionByName(possible, allowMissingColumns=True).groupBy("step")
+    counts = by_step.agg(F.count_if("is_random").alias("n_random"), F.count_if(~F.col("is_random")).alias("n_ordinary"))
+    from_same_state = Window.partitionBy(F.floor(F.col("step") / _N_STATES))
 
+    def probability(count: str) -> Column:
+        share = (F.col(count) + 1 / _N_STATES) / (F.sum(count).over(from_same_state) + 1)
+        return (1 - smoothing) * share + smoothing / _N_STATES
 
-def log_likelihood_ratio(token: Column, log_ratios: np.ndarray) -> Column:
+    ratios = counts.select("step", F.round(F.log(probability("n_random") / probability("n_ordinary")), 3))
+    return [ratio for _, ratio in sorted(ratios.collect())]
+
+
+def log_likelihood_ratio(token: Column, log_ratios: Sequence[float]) -> Column:
     """By how many nats the random model explains a token better than the ordinary one."""
-    table = F.from_json(F.lit(json.dumps(log_ratios.round(3).tolist())), "array<double>")
+    table = F.from_json(F.lit(json.dumps(list(log_ratios))), "array<double>")
     return F.aggregate(_transitions(token), F.lit(0.0), lambda total, step: total + table[step])
 
 
-def find_secrets(text: Column, log_ratios: np.ndarray, min_log_ratio: float = MIN_LOG_RATIO) -> Column:
+def find_secrets(text: Column, log_ratios: Sequence[float], min_log_ratio: float = MIN_LOG_RATIO) -> Column:
     """The spans of the secrets in a text, in order. Each rule matches on its own, so their spans may overlap."""
 
     def by_rule(kind: str, pattern: str, holds=lambda match: F.lit(True)) -> Column:
@@ -140,7 +145,7 @@ def find_secrets(text: Column, log_ratios: np.ndarray, min_log_ratio: float = MI
     return spans.merged(F.concat(*rules, spans.matches(text, CANDIDATE, if_random)))
 
 
-def scan(docs: DataFrame, log_ratios: np.ndarray, min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
+def scan(docs: DataFrame, log_ratios: Sequence[float], min_log_ratio: float = MIN_LOG_RATIO) -> DataFrame:
     """Add the `spans` of the secrets in each whole text, and the text with them `redacted`. Nothing is shuffled.
 
     Every row is scanned on its own, whatever its id. A null or empty text has no spans and stays as it is. A token

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import math
 import random
 import re
 import string
@@ -72,6 +73,16 @@ def test_the_models_learn_the_order_of_characters_from_any_labels(spark):
     assert alternating > 0 > sorted_out
 
 
+def test_the_log_ratios_are_those_of_the_smoothed_counts(spark):
+    samples = small_table(spark, [("ab", True)] * 3 + [("aa", False)], "token string, is_random boolean")
+    log_ratios, n_states = secret_scan.fit(samples, smoothing=0), len(secret_scan.ALPHABET) + 1
+    prior, a, b = 1 / n_states, 1, 2
+    assert len(log_ratios) == n_states**2
+    assert log_ratios[a * n_states + b] == pytest.approx(math.log((3 + prior) / 4 / (prior / 2)), abs=1e-3)
+    assert log_ratios[a * n_states + a] == pytest.approx(math.log(prior / 4 / ((1 + prior) / 2)), abs=1e-3)
+    assert set(log_ratios[b * n_states :]) == {0}
+
+
 def test_overlapping_secrets_are_redacted_as_one(spark, model):
     text = '😀 token = "0123456789abcdef0123" and Zx8Qw3Lk9Jv2Mq7Xp4Yt, done'
     (row,) = records(secret_scan.scan(documents(spark, [text]), model))
