@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hazecast.operators.skew import block_rows, shuffle_partitions
 from hazecast.sources import files
 
 Stager = Callable[[DataFrame], DataFrame]
@@ -101,11 +102,29 @@ def with_totals_before(
     return ranges.join(F.broadcast(carried), "_run", "left").withColumns(columns).select(*rows.columns, *totals)
 
 
+def many_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Every row as often as its positive `copies` says, numbered from 0 in `copy`.
+
+    The copies of a row are made in blocks, which are dealt out by the row's `key` and their number, so that neither an
+    array nor a task has to hold them all.
+    """
+    spark, copies, first = rows.sparkSession, F.col("copies"), F.col("copy")
+    size = block_rows(spark)
+    blocks = rows.withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(size))))
+    dealt = blocks.repartition(shuffle_partitions(spark), key, "copy")
+    return dealt.withColumn("copy", F.explode(F.sequence(first, F.least(first + size, copies) - 1))).drop("copies")
+
+
 def take_copies(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Each document as often as the `copies` of its `row_key` in `wanted` add up to. The texts are shuffled once."""
+    """Each document as often as the `copies` of its `row_key` in `wanted` add up to.
+
+    The texts are shuffled once, and again only if some document has too many copies for one task.
+    """
     counts = wanted.where("copies > 0").groupBy("row_key").agg(F.sum("copies").alias("copies"))
     distinct = packed(rows, row_key=row_key(rows)).withColumn(
         "repeat", F.row_number().over(Window.partitionBy("row_key").orderBy("row_key"))
     )
     chosen = distinct.where("repeat = 1").join(counts, "row_key")
-    return unpacked(chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))))
+    if counts.where(F.col("copies") > block_rows(rows.sparkSession)).isEmpty():
+        return unpacked(chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))))
+    return unpacked(many_copies(chosen, "row_key"))

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.llm import arrays, tokenization
+from hazecast.llm import arrays, frames, tokenization
+from hazecast.operators.skew import heavy_keys
 
 CAPACITY = 2048
 MAX_SLACK = 8
@@ -111,6 +112,30 @@ def _cut(doc_ids: pa.Array, tokens: np.ndarray, bounds: np.ndarray, capacity: in
     return pa.record_batch(columns)
 
 
+def _ticketed_pieces(docs: DataFrame, encoder: tokenization.Encoder, capacity: int) -> DataFrame:
+    """The pieces of all documents, each with the hash that picks its pool, as `ticket`.
+
+    Repeats of a row would all draw the same pool. So those under a very frequent id are counted, and made again with a
+    number each.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from (_cut(*encoded, capacity) for encoded in encoder.encode(batch))
+
+    def pieces_of(rows: DataFrame) -> DataFrame:
+        return rows.mapInArrow(cut, _PIECES).withColumn("ticket", F.xxhash64("doc_id", "doc_tokens", "start", "ids"))
+
+    texts = docs.select(F.col("doc_id").cast("long"), tokenization.encodable("text").alias("text"))
+    heavy = heavy_keys(texts, F.xxhash64("doc_id"))
+    if heavy is None:
+        return pieces_of(texts)
+    is_heavy = F.xxhash64("doc_id") == F.col("key")
+    rare, frequent = (pieces_of(texts.join(heavy.table, is_heavy, how)) for how in ("left_anti", "left_semi"))
+    numbered = frames.many_copies(frequent.groupBy(*frequent.columns).agg(F.count("*").alias("copies")), "ticket")
+    return rare.unionByName(numbered.withColumn("ticket", F.xxhash64("ticket", "copy")).drop("copy"))
+
+
 def _place(pieces: pa.RecordBatch, sequence_ids: Iterator[int], capacity: int, max_slack: int) -> pa.RecordBatch:
     tokens, bounds = arrays.from_binary(pieces["ids"], tokenization.ID_TYPE)
     placed = []
@@ -152,18 +177,13 @@ def pack(
     n_docs, n_bytes = docs.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("text")))).first()
     n_pools = max(math.ceil((n_docs + n_bytes / (_BYTES_PER_TOKEN * capacity)) / pool_pieces), 1)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (_cut(*encoded, capacity) for encoded in encoder.encode(batch))
-
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         portions = arrays.key_groups(batches, ["pool"], max_rows=2 * pool_pieces)
         for pool, own in itertools.groupby(portions, lambda pieces: pieces["pool"][0].as_py()):
             sequence_ids = itertools.count(pool, n_pools)
             yield from (_place(pieces, sequence_ids, capacity, max_slack) for pieces in own)
 
-    texts = docs.select(F.col("doc_id").cast("long"), tokenization.encodable("text").alias("text"))
-    pieces = texts.mapInArrow(cut, _PIECES).withColumn("ticket", F.xxhash64("doc_id", "doc_tokens", "start", "ids"))
+    pieces = _ticketed_pieces(docs, encoder, capacity)
     pools = pieces.withColumn("pool", F.pmod("ticket", F.lit(n_pools))).repartition("pool")
     schema = f"{_PIECES}, length long, sequence_id long, offset long"
     return pools.sortWithinPartitions("pool", "ticket").mapInArrow(place, schema)

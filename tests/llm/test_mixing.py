@@ -4,6 +4,7 @@ from collections import Counter
 import pytest
 
 from hazecast.llm import mixing
+from hazecast.operators.skew import BLOCK_ROWS_SETTING
 from hazecast.session import small_table
 from tests.llm.support import DOCUMENTS, ODD_ROWS, assert_carried, documents, odd_documents, words_of
 from tests.support import column, frame, records, settings
@@ -44,6 +45,14 @@ def test_a_hot_source_gets_its_expected_copies_whatever_the_partitions(any_block
         assert Counter(column(mixed, "doc_id")) == Counter(dict(zip(planned["doc_id"], planned["copies"])))
 
 
+def test_the_copies_of_a_hot_row_are_made_by_many_tasks(spark):
+    docs = spark.range(505).selectExpr("7L AS doc_id", "'a b' AS text", "'web' AS source")
+    with settings(spark, {BLOCK_ROWS_SETTING: "20"}):
+        mixed = mixing.mix(docs, weights(spark, web=1), share=2)
+        by_task = Counter(column(mixed.selectExpr("spark_partition_id() AS task"), "task"))
+    assert by_task.total() == 1010 and max(by_task.values()) < 350
+
+
 def test_the_offset_is_uniform_across_sources(spark):
     docs = corpus(spark, **{f"source{number}": [1] for number in range(1000)})
     planned = mixing.plan(docs, mixing.cycling_weights(docs, [1]), share=0.3)

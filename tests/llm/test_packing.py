@@ -8,6 +8,8 @@ from hypothesis import strategies as st
 
 from hazecast.llm import packing, tokenization
 from hazecast.llm.queries import PACKING_VOCABULARY
+from hazecast.operators.skew import BLOCK_ROWS_SETTING
+from tests import support
 from tests.llm.support import ODD_ROWS, documents, encoded, odd_documents, prose
 from tests.support import records
 
@@ -95,5 +97,18 @@ def test_one_row_repeated_beyond_a_pool_gets_distinct_places(spark):
     assert len(pieces) == 100 and len(assert_gapless(pieces, 9)) == 34
 
 
+def test_the_repeats_of_a_hot_row_are_spread_over_all_pools(spark):
+    docs = spark.range(900).selectExpr("CASE id % 3 WHEN 0 THEN id WHEN 1 THEN -1 END AS doc_id", "'a b' AS text")
+    with support.settings(spark, {BLOCK_ROWS_SETTING: "70"}):
+        pieces, again = (
+            records(pack(rows, capacity=9, pool_pieces=100), "sequence_id", "offset")
+            for rows in (docs, docs.repartition(3))
+        )
+    assert pieces == again and assert_gapless(pieces, 9)
+    assert Counter(piece["doc_id"] for piece in pieces) == Counter([*range(0, 900, 3), *[-1, None] * 300])
+    by_pool = Counter(piece["sequence_id"] % 10 for piece in pieces)
+    assert len(by_pool) == 10 and max(by_pool.values()) < 130
+
+
 def test_an_empty_table_gives_no_sequences(spark):
     assert packing.sequences(pack(documents(spark, []))).isEmpty()
