@@ -62,6 +62,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
+def _move(spark: SparkSession, origin: str, destination: str) -> None:
+    system, location = _locate(spark, origin)
+    if not system.rename(location, _hadoop(spark, "Path")(destination)):
+        raise OSError(f"could not move {origin} to {destination}")
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file, or the empty string if there is no such file."""
     system, location = _locate(spark, path)
@@ -141,9 +147,7 @@ def appending_to(spark: SparkSession, folder: str) -> Iterator[str]:
     """
     with working_folder(spark, "append", f"{folder}/_incoming") as private:
         yield f"{private}/files"
-        system, written = _locate(spark, f"{private}/files")
-        if not system.rename(written, _hadoop(spark, "Path")(folder, posixpath.basename(private))):
-            raise OSError(f"could not move the new files into {folder}")
+        _move(spark, f"{private}/files", f"{folder}/{posixpath.basename(private)}")
 
 
 def swap_in(spark: SparkSession, source: str, target: str, displaced: str) -> None:
@@ -160,14 +164,26 @@ def swap_in(spark: SparkSession, source: str, target: str, displaced: str) -> No
 
 
 def write_table(rows: DataFrame, path: str, file_format: str, **options) -> None:
-    """Write a table, in place of an earlier one of the same format. A mistyped path must not cost unrelated files."""
+    """Write a table, in place of an earlier one of the same format. Nothing is deleted.
+
+    The earlier table stays readable until the new one is complete, and then moves to `_replaced` beside it. So a failed
+    write costs nothing, and a stop between the two moves leaves no table rather than part of one.
+    """
     spark = rows.sparkSession
     system, location = _locate(spark, path)
-    if system.exists(location):
-        n_visible, n_parts = (count_matches(spark, f"{path}/{name}") for name in ("[^_.]*", f"part-*.{file_format}"))
-        if system.getFileStatus(location).isFile() or n_visible > n_parts:
-            raise FileExistsError(f"{path} holds something other than a {file_format} table")
-    rows.write.save(path, file_format, mode="overwrite", **options)
+    if not (system.exists(location) and names_in(spark, path)):
+        rows.write.save(path, file_format, mode="append", **options)
+        return
+    n_visible, n_parts = (count_matches(spark, f"{path}/{name}") for name in ("[^_.]*", f"part-*.{file_format}"))
+    if system.getFileStatus(location).isFile() or n_visible > n_parts:
+        raise FileExistsError(f"{path} holds something other than a {file_format} table")
+
+    parent = system.makeQualified(location).getParent().toString()
+    with working_folder(spark, "_draft", parent) as private:
+        rows.write.save(f"{private}/table", file_format, **options)
+        make_folder(spark, f"{parent}/_replaced")
+        _move(spark, path, f"{parent}/_replaced/{location.getName()}-{uuid.uuid4().hex}")
+        _move(spark, f"{private}/table", path)
 
 
 def stage(rows: DataFrame, path: str | None = None) -> DataFrame:

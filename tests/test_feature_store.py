@@ -147,6 +147,19 @@ def test_a_write_never_replaces_something_that_is_not_its_own_kind_of_table(spar
     assert csv_tables.write_csv(spark.range(1), changes).count() == 1
 
 
+def test_a_replaced_table_is_kept_and_a_failed_write_changes_nothing(spark, tmp_path):
+    path = f"{tmp_path}/batch=0"
+    first = files.stage(spark.range(3), path)
+    with pytest.raises(Exception, match="bad row"):
+        files.stage(spark.range(9).selectExpr("if(id < 8, id, raise_error('bad row')) AS id"), path)
+    assert column(spark.read.parquet(str(tmp_path)), "id", "id") == [0, 1, 2]
+
+    files.stage(first.selectExpr("id + 10 AS id"), f"{path}/")
+    assert column(spark.read.parquet(str(tmp_path)), "id", "id") == [10, 11, 12]
+    (earlier,) = (tmp_path / "_replaced").iterdir()
+    assert column(spark.read.parquet(str(earlier)), "id", "id") == [0, 1, 2]
+
+
 def test_the_snapshot_resumes_from_its_stored_cutoff(spark, tmp_path):
     rows = table(spark, "feature_rows", [{TIME: at(1), "co": 1}, {TIME: at(5)}, {STATION: 2, TIME: at(2), "co": 2}])
     for cutoff in (0, 2, 6, 6, 3):
