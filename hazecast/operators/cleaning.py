@@ -53,14 +53,15 @@ def find_anchors(observations: DataFrame, resumed: DataFrame | None = None) -> D
     `resumed` continues series begun earlier: per station, its `n_rows` so far and the `BEFORE` values of its last row.
     """
     rows = apply_weather_rules(only_finite(require_columns(observations, (SEQ, STATION, *OBSERVED)), MEASURES))
-    anchored = Series.of(rows, [SEQ]).numbered(POSITION).with_nearest(BEFORE, AFTER).result()
+    series = Series.of(rows, [SEQ])
+    anchored = series.numbered(POSITION).with_nearest(BEFORE, AFTER).result()
     if resumed is None:
         return anchored
 
     earlier = resumed.selectExpr(STATION, "n_rows", *[f"{name} AS _earlier_{name}" for name in BEFORE])
     positions = [POSITION, *[name for name in (*BEFORE, *AFTER) if name.endswith("_at")]]
     return (
-        salted_join(anchored, earlier, [STATION], [SEQ], "left")
+        salted_join(anchored, earlier, [STATION], [SEQ] if series.is_split else [], "left")
         .withColumns({name: F.expr(f"{name} + coalesce(n_rows, 0)") for name in positions})
         .withColumns({name: F.coalesce(name, f"_earlier_{name}") for name in BEFORE})
         .select(*anchored.columns)

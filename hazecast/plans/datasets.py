@@ -91,14 +91,14 @@ def split_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standard_scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows' features standardised by the train rows' mean and deviation."""
-    rows = splits.time_split(_zero_filled(spark, data_dir))
+    rows = files.stage(splits.time_split(_zero_filled(spark, data_dir)))
     scaler = _saved_and_reloaded(spark, Scaler.standard(splits.part(rows, splits.TRAIN), FEATURES))
     return scaler.transform(rows).select(STATION, TIME, SPLIT, *FEATURES)
 
 
 def minmax_scaled(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Scaler]:
     """The time-split training matrix scaled to its train range, and the scaler."""
-    rows = splits.time_split(selection.training_matrix(load(spark, data_dir, "feature_rows")))
+    rows = files.stage(splits.time_split(selection.training_matrix(load(spark, data_dir, "feature_rows"))))
     scaler = _saved_and_reloaded(spark, Scaler.min_max(splits.part(rows, splits.TRAIN), [*FEATURES, TARGET]))
     return scaler.transform(rows), scaler
 
