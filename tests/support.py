@@ -1,5 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
+import re
+import uuid
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -73,6 +75,17 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def bytes_read(spark: SparkSession) -> int:
+    """How many bytes Spark's readers have taken from local files so far, in a local session."""
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+    return statistics.getLong("bytesRead") if statistics else 0
+
+
+def days_opened(rows: DataFrame) -> set[str]:
+    """The day partitions whose files a query will open."""
+    return {day for path in rows.inputFiles() for day in re.findall(r"first_day=([\d-]+)", path)}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     before = {key: spark.conf.get(key, None) for key in values}
@@ -88,6 +101,19 @@ def settings(spark: SparkSession, values: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def counting_jobs(spark: SparkSession):
+    """A list that holds, after the block, the ids of the jobs that ran in it."""
+    group, jobs = uuid.uuid4().hex, []
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):

@@ -14,7 +14,7 @@ from hazecast.plans import AS_OF, explanation, exports, forecasts, training
 from hazecast.plans.shared_sql import MATRIX, split
 from hazecast.schema import FEATURES, ORDINAL, SEQ, SPLIT, STATION, fields
 from hazecast.sources.catalog import load
-from tests.support import NAN, arrivals, column, frame, records, run_sql, settings, table
+from tests.support import NAN, arrivals, column, counting_jobs, frame, records, run_sql, settings, table
 
 
 def expected_value(nodes: dict, node: dict, row: dict, known: set) -> float:
@@ -245,12 +245,33 @@ def test_the_curve_is_that_of_the_model_and_ignores_test_rows(curved):
 
 
 def test_boosting_on_noise_stops_when_its_patience_runs_out(curved):
-    preset = replace(boosting.PRESETS["classic"], rate=0.3, patience=7, max_trees=25)
+    preset = replace(boosting.PRESETS["classic"], rate=0.3, patience=7, max_trees=25).patient
     fit = boosting.fit_presets(curved, ["noise"], {"noise": preset})["noise"]
     errors = [error for _, error in fit.curve]
     assert len(errors) - 7 == fit.n_trees == fit.model.trees.getNumTrees == errors.index(min(errors)) + 1
 
 
+def test_a_fit_on_noise_launches_few_jobs(spark, curved):
+    with counting_jobs(spark) as jobs:
+        fits = boosting.fit_presets(curved, ["noise"])
+    assert all(fit.n_rounds < 20 for fit in fits.values()) and 10 < len(jobs) < 400
+
+
+def test_a_patient_fit_on_noise_grows_few_of_its_trees(curved):
+    preset = replace(boosting.PRESETS["classic"], rate=0.3, patience=3).patient
+    assert boosting.fit_presets(curved, ["noise"], {"noise": preset})["noise"].grown.getNumTrees <= 16
+
+
+def test_the_fit_itself_stops_before_the_first_tree_that_gains_too_little(curved):
+    eager = replace(boosting.PRESETS["hist"], max_depth=3, rate=0.5, patience=2, min_gain=0.1)
+    presets = {"eager": eager, "spared": replace(eager, patience=14)}
+    eager_fit, spared_fit = boosting.fit_presets(curved, ["a", "b"], presets).values()
+    squares = np.array(spared_fit.curve)[:, 1] ** 2
+    n_gaining = np.flatnonzero(-np.diff(squares) < 0.1 * squares[1:])[0] + 1
+    assert 2 < eager_fit.grown.getNumTrees == n_gaining < spared_fit.grown.getNumTrees == 14
+    assert np.array(eager_fit.curve) == pytest.approx(np.array(spared_fit.curve[:n_gaining]))
+
+
 def test_only_a_strictly_lower_error_is_an_improvement():
     assert boosting.stopping_point([5, 4, 4, 4, 1], patience=2) == (2, 4)
     assert boosting.stopping_point([5, 4, 4, 3, 3], patience=2) == (4, None)
