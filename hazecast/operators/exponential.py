@@ -82,9 +82,8 @@ class Exponential:
         summaries = summaries.join(series.scan_edges([self], self.state_names).drop("first"), [key, BLOCK])
         if resumed is not None:
             summaries = summaries.join(series.of_long_keys(resumed), key, "left")
-        chained = summaries.groupBy(key).applyInArrow(
-            lambda blocks: self._chain(blocks, key), f"{key} bigint, {BLOCK} int, {STATE} array<double>"
-        )
+        ddl = f"{summaries.select(key).schema.toDDL()}, {BLOCK} int, {STATE} array<double>"
+        chained = summaries.groupBy(key).applyInArrow(lambda blocks: self._chain(blocks, key), ddl)
         return chained if unsplit is None else chained.unionByName(series.of_long_keys(unsplit, "left_anti"))
 
     @property

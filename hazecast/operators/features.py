@@ -1,6 +1,7 @@
 """Time-series features and the presets that combine them.
 
-Every length counts rows of the station, not hours: `co_lag_24h` is the value 24 rows earlier, across any gap.
+Every length counts rows of the series, not hours: `co_lag_24h` is the value 24 rows earlier, across any gap. A series is
+a station's, unless other `keys` are given.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 
 from hazecast.functions import clock, derived
 from hazecast.functions.numeric import only_finite, packed_sql
-from hazecast.operators.exponential import Exponential
+from hazecast.operators.exponential import STATE, Exponential
 from hazecast.operators.gaps import EdgeFill
 from hazecast.operators.rolling import Rolling
-from hazecast.operators.series import BLOCK, Series
+from hazecast.operators.series import BLOCK, BY_STATION, Series, distinct_names, time_order, with_key
 from hazecast.schema import AQI, CALENDAR, FEATURES, POLLUTANTS, SENSORS, STATION, TIME
 
 
@@ -106,27 +107,34 @@ def names_of(preset: str) -> list[str]:
     return list(FEATURES) if preset == RAW else PRESETS[preset].names
 
 
-def add_windowed(rows: DataFrame, order: Sequence[str], family: Lags | RateChanges) -> DataFrame:
+def add_windowed(
+    rows: DataFrame, order: Sequence[str], family: Lags | RateChanges, keys: Sequence[str] = BY_STATION
+) -> DataFrame:
     """Add a family's columns, treating non-finite inputs as null."""
-    series = Series.of(only_finite(rows, family.columns), order, family.history).with_history().on_all_cores()
+    series = Series.of(only_finite(rows, family.columns), order, family.history, keys).with_history().on_all_cores()
     return series.with_columns(family.formulas(series.over())).result()
 
 
-def add_rolling(rows: DataFrame, order: Sequence[str], rolling: Rolling) -> DataFrame:
-    """The station and order columns with the rolling statistics."""
-    values = only_finite(rows.select(STATION, *order, *rolling.columns), rolling.columns)
-    series = Series.of(values, order, rolling.history).with_history().on_all_cores()
-    return series.scan([rolling], [STATION, *order, *rolling.names])
+def add_rolling(rows: DataFrame, order: Sequence[str], rolling: Rolling, keys: Sequence[str] = BY_STATION) -> DataFrame:
+    """The key and order columns with the rolling statistics."""
+    values = only_finite(rows.select(distinct_names(keys, order, rolling.columns)), rolling.columns)
+    series = Series.of(values, order, rolling.history, keys).with_history().on_all_cores()
+    return series.scan([rolling], distinct_names(keys, order, rolling.names))
 
 
 def add_exponential(
-    rows: DataFrame, order: Sequence[str], exponential: Exponential, resumed: DataFrame | None = None
+    rows: DataFrame,
+    order: Sequence[str],
+    exponential: Exponential,
+    resumed: DataFrame | None = None,
+    keys: Sequence[str] = BY_STATION,
 ) -> DataFrame:
-    """The station and order columns with the `state_names` of `exponential`, continuing from `resumed` states."""
-    series = Series.of(only_finite(rows.select(STATION, *order, *exponential.columns), exponential.columns), order)
-    seeds = exponential.seeds(series, resumed)
+    """The key and order columns with the `state_names` of `exponential`, continuing from `resumed` states."""
+    values = only_finite(rows.select(distinct_names(keys, order, exponential.columns)), exponential.columns)
+    series = Series.of(values, order, keys=keys)
+    seeds = exponential.seeds(series, None if resumed is None else with_key(resumed, keys)[0].select(series.key, STATE))
     seeded = series if seeds is None else series.with_seeds(seeds)
-    return seeded.on_all_cores().scan([exponential], [STATION, *order, *exponential.state_names])
+    return seeded.on_all_cores().scan([exponential], distinct_names(keys, order, exponential.state_names))
 
 
 def by_pollutant(rows: DataFrame, family: Lags | Rolling) -> DataFrame:
@@ -136,16 +144,23 @@ def by_pollutant(rows: DataFrame, family: Lags | Rolling) -> DataFrame:
     return rows.sparkSession.sql(f"SELECT * FROM {{rows}} {unpivot}", rows=rows)
 
 
-def build(feature_rows: DataFrame, preset: Preset, labels: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+def build(
+    feature_rows: DataFrame,
+    preset: Preset,
+    labels: Sequence[str] = (),
+    keep: Sequence[str] = (),
+    keys: Sequence[str] = BY_STATION,
+) -> DataFrame:
     """A preset's features (or only those in `keep`) for every station and hour, with one shuffle.
 
     Features are computed on the unfilled values. Only then does each gap in a feature, or in one of the `labels`, take
-    the station's next value, else its previous one, else 0.
+    the series' next value, else its previous one, else 0.
     """
-    measured = list(dict.fromkeys([*SENSORS, *preset.lags.columns, *labels]))
-    values = only_finite(feature_rows.select(STATION, TIME, *CALENDAR, *measured), measured)
+    measured = distinct_names(SENSORS, preset.lags.columns, labels)
+    identity = distinct_names(keys, [STATION, TIME])
+    values = only_finite(feature_rows.select(distinct_names(identity, CALENDAR, measured)), measured)
     values = values.withColumns({name: F.coalesce(name, part) for name, part in clock.calendar_of(TIME).items()})
-    series = Series.of(values, [TIME], max(preset.lags.history, preset.rolling.history))
+    series = Series.of(values, time_order(keys), max(preset.lags.history, preset.rolling.history), keys)
     steps = [preset.rolling, preset.exponential] if preset.exponential.columns else [preset.rolling]
     wanted = [*(keep or preset.names), *labels]
     fill = EdgeFill([name for name in wanted if name not in (*CALENDAR, *derived.CALENDAR_FEATURES)])
@@ -160,8 +175,8 @@ def build(feature_rows: DataFrame, preset: Preset, labels: Sequence[str] = (), k
     if series.is_split:
         states = preset.exponential.seeds(series) if preset.exponential.columns else None
         neighbours = fill.seeds(with_sql_features(states), steps)
-        seeds = neighbours if states is None else neighbours.join(states, [STATION, BLOCK])
-    return with_sql_features(seeds).scan([*steps, fill], [STATION, TIME, *wanted])
+        seeds = neighbours if states is None else neighbours.join(states, [series.key, BLOCK])
+    return with_sql_features(seeds).scan([*steps, fill], distinct_names(identity, wanted))
 
 
 def packed(table: DataFrame, preset: Preset) -> DataFrame:

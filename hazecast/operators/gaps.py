@@ -1,4 +1,4 @@
-"""Filling gaps in a series: carrying values forward, interpolating, and closing the edges."""
+"""Listing and filling the gaps in a series: carrying values forward, interpolating, and closing the edges."""
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -8,9 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazecast.functions.numeric import only_finite
 from hazecast.operators import batches
 from hazecast.operators.batches import BORROWED, DEPTH
-from hazecast.operators.series import BLOCK, Series, Step
+from hazecast.operators.series import BLOCK, BY_STATION, Series, Step
+from hazecast.schema import SEQ
 
 POSITION = "row_index"
 
@@ -29,6 +31,34 @@ def between_anchors(column: str) -> str:
     return f"if({after}_at > {before}_at, {slope} * ({POSITION} - {before}_at) + {before}, coalesce({before}, {after}))"
 
 
+def outages(rows: DataFrame, measures: Sequence[str], keys: Sequence[str] = BY_STATION, order: str = SEQ) -> DataFrame:
+    """Every unbroken run of null, NaN or infinite values of a `measure`, in the series that any `keys` define.
+
+    A run has its first and last `order` value, `n_rows`, and the known values next to it. Its `kind` tells which of
+    those exist: both if it is `inner`, one if it is `leading` or `trailing`, and none if it is the `whole` series.
+
+    Rows stay wide until the known values around each cell are found, so all measures share one shuffle. Only missing
+    cells then become rows, and those of a run, being neighbours, are added up before they are shuffled.
+    """
+    values = only_finite(rows.select(*keys, order, *measures), measures)
+    before = {f"_before_{no}": f"`{name}`" for no, name in enumerate(measures)}
+    since = {f"_since_{no}": f"nvl2(`{name}`, `{order}`, NULL)" for no, name in enumerate(measures)}
+    after = {f"_after_{no}": f"`{name}`" for no, name in enumerate(measures)}
+    anchored = Series.of(values, [order], keys=keys).with_nearest(before | since, after).result()
+    cell = "struct({0} AS _no, _since_{0} AS _since, _before_{0} AS value_before, _after_{0} AS value_after)"
+    cells = ", ".join(f"if(`{name}` IS NULL, {cell.format(no)}, NULL)" for no, name in enumerate(measures))
+    incomplete = anchored.where(" OR ".join(f"`{name}` IS NULL" for name in measures))
+    missing = incomplete.select(*keys, order, F.expr(f"inline(array({cells}))")).where("_no IS NOT NULL")
+    extent = {f"first_{order}": F.min(order), f"last_{order}": F.max(order), "n_rows": F.count("*")}
+    runs = missing.groupBy(*keys, "_no", "_since").agg(
+        *(value.alias(name) for name, value in extent.items()),
+        *(F.first(name).alias(name) for name in ("value_before", "value_after")),
+    )
+    kind = F.expr("nvl2(value_before, nvl2(value_after, 'inner', 'trailing'), nvl2(value_after, 'leading', 'whole'))")
+    measure = F.lit(list(measures))[F.col("_no")]
+    return runs.select(*keys, measure.alias("measure"), *extent, "value_before", "value_after", kind.alias("kind"))
+
+
 def forward_fill(series: Series, columns: Sequence[str]) -> Series:
     """Carry the last known value forward. Leading nulls stay."""
     return series.with_nearest({c: f"`{c}`" for c in columns})

@@ -21,13 +21,12 @@ def _end_rows(rows: DataFrame, order: Sequence[str], n: int, keys: Sequence[str]
     if n <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
         window = Window.partitionBy(*keys).orderBy(*[F.desc(name) if last else F.asc(name) for name in order])
         return rows.withColumn("_rank", F.row_number().over(window)).where(f"_rank <= {n}").drop("_rank")
-    (key,) = keys
-    numbered = Series.of(rows, order, key=key).numbered("_rank", "_size").result()
+    numbered = Series.of(rows, order, keys=keys).numbered("_rank", "_size").result()
     return numbered.where(f"_rank >= _size - {n}" if last else f"_rank < {n}").select(*rows.columns)
 
 
 def latest_rows(rows: DataFrame, order: Sequence[str], n: int = 1, keys: Sequence[str] = (STATION,)) -> DataFrame:
-    """The last `n` rows of every key. More than Spark's limit for window groups, 1,000, need a single integer key."""
+    """The last `n` rows of every key."""
     return _end_rows(rows, order, n, keys, last=True)
 
 

@@ -4,6 +4,8 @@ A window partitioned by station sends a station's whole history through one task
 consecutive *blocks* and partitions by station and block instead. What a block needs from its neighbours (a row offset,
 the nearest known value, the last few rows) is worked out from one summary row per block. Results are exactly those of a
 window over the whole station, and when no history is long the plan is that plain window.
+
+A series is a station's by default, but any columns can key it: a city's name, a station and a year, or none at all.
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -19,11 +21,12 @@ from hazecast.operators import batches, skew
 from hazecast.operators.batches import BORROWED, DEPTH
 from hazecast.operators.buckets import with_bucket
 from hazecast.operators.skew import HeavyKeys, block_rows, heavy_keys
-from hazecast.schema import STATION
+from hazecast.schema import STATION, TIME
 from hazecast.session import spread
 from hazecast.sources.files import stage
 
-BLOCK = "_block"
+BLOCK, _PACKED_KEY = "_block", "_series"
+BY_STATION = (STATION,)
 # Rows find their block in a search tree of cut points, with one join per level and this many branches per node.
 BRANCHES = 1024
 _SAMPLES_PER_BLOCK = 32
@@ -31,9 +34,30 @@ _SAMPLES_PER_BLOCK = 32
 Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
+def with_key(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, str]:
+    """The rows with one column that stands for all `keys`, and its name.
+
+    That is a struct, whose null fields equal each other in a plain equi-join. A null-safe join on the columns
+    themselves could not reuse the partitioning of a window over them, and would shuffle every row again.
+    """
+    if tuple(keys) == BY_STATION:
+        return rows, STATION
+    return rows.withColumn(_PACKED_KEY, F.struct(*keys) if keys else F.struct(F.lit(0).alias("all"))), _PACKED_KEY
+
+
+def time_order(keys: Sequence[str]) -> list[str]:
+    """The order of feature rows within `keys`. Where a series spans several stations, they go by id within an hour."""
+    return [TIME] if STATION in keys else [TIME, STATION]
+
+
+def distinct_names(*groups: Sequence[str]) -> list[str]:
+    """The columns of some groups in order, each once; a key may also be a feature or part of the order."""
+    return list(dict.fromkeys(name for group in groups for name in group))
+
+
 @dataclass(frozen=True)
 class Series:
-    """Rows that are ordered within an integer `key` by the `order` columns, which must be unique and not null."""
+    """Rows that are ordered within a `key` by the `order` columns, which must be unique and not null."""
 
     rows: DataFrame
     key: str
@@ -42,8 +66,12 @@ class Series:
     long_keys: HeavyKeys | None
 
     @classmethod
-    def of(cls, rows: DataFrame, order: Sequence[str], history: int = 0, key: str = STATION) -> "Series":
-        """Cut `rows` into blocks. `history` is how many earlier rows `with_history` has to supply."""
+    def of(cls, rows: DataFrame, order: Sequence[str], history: int = 0, keys: Sequence[str] = BY_STATION) -> "Series":
+        """Cut `rows` into blocks. `history` is how many earlier rows `with_history` has to supply.
+
+        The `keys` may be of any types that can be sorted, and null is a value like any other.
+        """
+        rows, key = with_key(rows, keys)
         return cls(rows.withColumn(BORROWED, F.lit(False)), key, (), history, heavy_keys(rows, key)).ordered_by(order)
 
     def ordered_by(self, order: Sequence[str]) -> "Series":
@@ -77,26 +105,33 @@ class Series:
         return rows.join(self.long_keys.table.selectExpr("key AS _long"), F.col(self.key) == F.col("_long"), how)
 
     def only_long(self) -> "Series":
-        """Only the split series. The range of their keys reaches the scan, which spares block summaries other rows."""
-        in_range = self.rows.where(F.col(self.key).between(self.long_keys.lowest, self.long_keys.highest))
+        """Only the split series. The range of integer keys reaches the scan, which spares it most other rows."""
+        bounds = self.long_keys.bounds
+        in_range = self.rows.where(F.col(self.key).between(*bounds)) if bounds else self.rows
         return replace(self, rows=self.of_long_keys(in_range))
 
     def result(self) -> DataFrame:
         """The rows without the ones that blocks borrowed, and without the bookkeeping columns."""
-        return self.without_history().rows.drop(BLOCK, BORROWED)
+        return self.without_history().rows.drop(BLOCK, BORROWED, _PACKED_KEY)
 
     def numbered(self, position: str, size: str | None = None, weight: str = "1L") -> "Series":
         """Add each row's `position` in its series, from 0, and the series' `size`. A row counts `weight` times."""
-        within = {position: f"sum({weight}) {self.over('ROWS UNBOUNDED PRECEDING')} - {weight}"}
-        if size:
-            within[size] = f"sum({weight}) {self.over('ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING')}"
-        series = self.with_columns(within)
+        return self.with_totals({position: weight}, {size: weight} if size else {})
+
+    def with_totals(self, earlier: Mapping[str, str], overall: Mapping[str, str] | None = None) -> "Series":
+        """Add, under each name, the sum of a SQL expression that is never null over the earlier rows, or over all."""
+        so_far = self.over("ROWS UNBOUNDED PRECEDING")
+        whole = self.over("ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
+        overall = overall or {}
+        within = {name: f"sum({value}) {so_far} - ({value})" for name, value in earlier.items()}
+        series = self.with_columns(within | {name: f"sum({value}) {whole}" for name, value in overall.items()})
         if not self.is_split:
             return series
 
-        elsewhere = {position: f"sum(_n) {self._over_blocks()}", size: f"sum(_n) OVER (PARTITION BY {self.key}) - _n"}
-        offsets = self._per_block({"_n": f"sum({weight})"})
-        return series._combined(offsets, {name: elsewhere[name] for name in within}, "{own} + coalesce({other}, 0)")
+        sums = self._per_block({name: f"sum({value})" for name, value in {**earlier, **overall}.items()})
+        elsewhere = {name: f"sum(`{name}`) {self._over_blocks()}" for name in earlier}
+        elsewhere |= {name: f"sum(`{name}`) OVER (PARTITION BY {self.key}) - `{name}`" for name in overall}
+        return series._combined(sums, elsewhere, "{own} + coalesce({other}, 0)")
 
     def with_nearest(self, earlier: Mapping[str, str], later: Mapping[str, str] | None = None) -> "Series":
         """Add, under each name, the nearest non-null value of a SQL expression at or before, or at or after, the row.

@@ -5,9 +5,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from hazecast.functions.numeric import as_column
-from hazecast.session import small_table
 from hazecast.sources.files import stage
 
 BLOCK_ROWS_SETTING = "spark.hazecast.blockRows"
@@ -27,27 +27,29 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 class HeavyKeys(NamedTuple):
-    """A `table` (key, count) of any size, with the range of its keys, its largest count and the sum of its counts."""
+    """A `table` (key, count) of any size, with the `bounds` of integer keys, its largest count and the sum of all."""
 
     table: DataFrame
-    lowest: int
-    highest: int
+    bounds: tuple[int, int] | None
     most_rows: int
     n_rows: int
 
 
 def heavy_keys(rows: DataFrame, key: Column | str) -> HeavyKeys | None:
-    """All integer keys with more than `block_rows` rows, if any. Only the key is read, and counted map-side."""
-    counts = rows.groupBy(as_column(key).alias("key")).count()
-    heavy = counts.where(f"key IS NOT NULL AND count > {block_rows(rows.sparkSession)}")
-    found = dict(heavy.orderBy("key").take(MAX_BROADCAST_KEYS + 1))
-    if not found:
+    """All keys but null with more than `block_rows` rows, if any. Only the key is read, and counted map-side."""
+    spark = rows.sparkSession
+    heavy = rows.groupBy(as_column(key).alias("key")).count().where(f"key IS NOT NULL AND count > {block_rows(spark)}")
+    is_integer = isinstance(heavy.schema["key"].dataType, IntegralType)
+    found = heavy.orderBy("key").limit(MAX_BROADCAST_KEYS + 1).toArrow()
+    if not found.num_rows:
         return None
-    if len(found) > MAX_BROADCAST_KEYS:
+    if found.num_rows > MAX_BROADCAST_KEYS:
         table = stage(heavy)
-        return HeavyKeys(table, *table.agg(F.min("key"), F.max("key"), F.max("count"), F.sum("count")).first())
-    table = F.broadcast(small_table(rows.sparkSession, found.items(), heavy.schema.toDDL()))
-    return HeavyKeys(table, min(found), max(found), max(found.values()), sum(found.values()))
+        bounds = tuple(table.agg(F.min("key"), F.max("key")).first()) if is_integer else None
+        return HeavyKeys(table, bounds, *table.agg(F.max("count"), F.sum("count")).first())
+    counts = found["count"].to_pylist()
+    bounds = (found["key"][0].as_py(), found["key"][-1].as_py()) if is_integer else None
+    return HeavyKeys(F.broadcast(spark.createDataFrame(found, heavy.schema)), bounds, max(counts), sum(counts))
 
 
 def _with_salt_count(rows: DataFrame, keys: Sequence[str], heavy: HeavyKeys) -> DataFrame:

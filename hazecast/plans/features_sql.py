@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 
 from hazecast.plans.quality_sql import edges_filled
-from hazecast.plans.shared_sql import BY_TIME, FEATURE_ROWS, OBSERVATIONS, listed, timed
+from hazecast.plans.shared_sql import BY_TIME, FEATURE_ROWS, INTERPOLATED, OBSERVATIONS, both_ways, each, listed, timed
 from hazecast.schema import FEATURES, POLLUTANTS
 
 _TIMED = timed(OBSERVATIONS)
@@ -146,3 +146,14 @@ SERVING_FEATURE_TABLE = f"""
     SELECT station_id, event_timestamp, {listed(FEATURES)}, [{listed(_SERVING_LAGS)}] AS lag_values,
         [{listed(_SERVING_ROLLING)}] AS rolling_values, {listed(_CYCLES | _BASIC_PRODUCTS)}
     FROM {serving_features(FEATURE_ROWS)}"""
+
+CITY_DUST_SERIES = f"""
+    WITH numbered AS (
+        SELECT *, row_number() OVER (PARTITION BY city, year ORDER BY event_timestamp, seq) - 1 AS row_index
+        FROM {_TIMED} LEFT JOIN (SELECT station_id, nullif(trim(city, ' '), '') AS city FROM stations)
+            USING (station_id)),
+    filled AS (
+        SELECT city, year, seq, station_id, event_timestamp, {each(INTERPOLATED, ("pm2_5", "pm10"))}, row_index
+        FROM numbered {both_ways("row_index", "city, year")})
+    SELECT *, {each("lag(pm2_5, @) OVER series AS pm2_5_lag_@h, lag(pm10, @) OVER series AS pm10_lag_@h", (1, 24))}
+    FROM filled WINDOW series AS (PARTITION BY city, year ORDER BY row_index)"""

@@ -30,6 +30,11 @@ def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missing_values(load(spark, data_dir, "observations"), OBSERVED)
 
 
+def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of missing values of a station's measure, with the known values around it: what repair must invent."""
+    return gaps.outages(load(spark, data_dir, "observations"), MEASURES)
+
+
 def drop_empty_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the log's weather records without the fields that are always empty, and report which those are."""
     folder = files.session_folder(spark, "weather")

@@ -56,6 +56,18 @@ DUPLICATE_REPORT = f"""
         n_rows - n_distinct AS n_duplicates
     FROM {OBSERVATIONS} GROUP BY station_id"""
 
+SENSOR_OUTAGES = f"""
+    WITH cells AS (
+        SELECT station_id, seq, unnest({list(MEASURES)}) AS measure, unnest([{listed(MEASURES)}]) AS cell
+        FROM {OBSERVATIONS}),
+    counted AS (
+        SELECT *, count(cell) OVER series AS n_known, lag(cell) OVER series AS previous, lead(cell) OVER series AS next
+        FROM cells WINDOW series AS (PARTITION BY station_id, measure ORDER BY seq))
+    SELECT station_id, measure, min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS n_rows,
+        max(previous) AS value_before, max(next) AS value_after,
+        ['whole', 'trailing', 'leading', 'inner'][1 + count(previous) + 2 * count(next)] AS kind
+    FROM counted WHERE cell IS NULL GROUP BY station_id, measure, n_known"""
+
 DROP_DUPLICATE_ROWS = f"SELECT min(seq) AS seq, station_id, {listed(OBSERVED)} FROM {OBSERVATIONS} GROUP BY ALL"
 
 FILL_SERIES_EDGES = edges_filled(

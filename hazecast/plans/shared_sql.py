@@ -93,11 +93,11 @@ def split(rows: str) -> str:
         FROM {rows})"""
 
 
-def both_ways(order: str) -> str:
+def both_ways(order: str, keys: str = "station_id") -> str:
     """The windows that `CARRIED`, `INTERPOLATED` and `EDGE_FILLED` refer to."""
     return f"""
-        WINDOW earlier AS (PARTITION BY station_id ORDER BY {order} ROWS UNBOUNDED PRECEDING),
-            later AS (PARTITION BY station_id ORDER BY {order} ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"""
+        WINDOW earlier AS (PARTITION BY {keys} ORDER BY {order} ROWS UNBOUNDED PRECEDING),
+            later AS (PARTITION BY {keys} ORDER BY {order} ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)"""
 
 
 def scores(rows: str, keys: str, models: str, features: Iterable[str] = FEATURES) -> str:

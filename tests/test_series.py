@@ -60,6 +60,68 @@ def test_fills(any_blocks, rows, readings, fill, expected):
     assert_frame_equal(filled[COLUMNS], per_station(readings, expected))
 
 
+@pytest.fixture(scope="module")
+def by_place(spark, readings):
+    """The readings under other keys, with nulls, as a table and for pandas. Two keys differ only in which is null."""
+    places = [("Zürich", "a"), (None, "a"), ("a", None), ("Zürich", "b"), ("Zürich", "a")]
+    keyed = readings.assign(seq=range(len(readings)))
+    keyed[["city", "district"]] = [places[number % 5] for number in range(len(keyed))]
+    ddl = "city string, district string, station_id bigint, seq bigint, co double, o3 double"
+    return table(spark, ddl, keyed.sample(frac=1, random_state=1).replace({np.nan: None}).to_dict("records")), keyed
+
+
+@pytest.mark.parametrize("keys", [["city"], ["city", "district"], []])
+def test_fills_and_lags_follow_any_keys_across_blocks(spark, by_place, keys):
+    rows, keyed = by_place
+    groups, lags = keyed.groupby(keys or np.zeros(len(keyed)), dropna=False), Lags(["o3"], [8])
+    with settings(spark, {BLOCK_ROWS_SETTING: "6"}):
+        series = Series.of(rows, [SEQ], lags.history, keys)
+        assert largest_group(series.rows, *keys, BLOCK) <= 8
+        lagged = gaps.interpolate(series, ["co"]).with_history().with_columns(lags.formulas(series.over()))
+        found = frame(lagged.result(), SEQ)
+    assert list(found.columns) == [*rows.columns, "row_index", "o3_lag_8h"]
+    assert list(found["row_index"]) == list(groups.cumcount())
+    np.testing.assert_allclose(found["co"], groups["co"].transform(lambda v: v.interpolate(limit_direction="both")))
+    np.testing.assert_allclose(found["o3_lag_8h"], groups["o3"].shift(8))
+
+
+def test_a_whole_preset_follows_a_composite_key_across_blocks(spark, rows, readings):
+    preset = Preset(Lags(["co"], [2]), Rolling(["co"], [3]), {}, exponential=Exponential(["co"], [5]))
+    shifts = rows.withColumn("shift", F.expr("if(seq % 2 = 0, 'even', NULL)"))
+    wanted = ["co_lag_2h", "co_rolling_max_3h", "co_ema_5h"]
+    with settings(spark, {BLOCK_ROWS_SETTING: "6"}):
+        found = frame(features.build(shifts, preset, keep=wanted, keys=[STATION, "shift"]), STATION, TIME)
+    definitions = [
+        lambda values: values.shift(2),
+        lambda values: values.rolling(3, 1).max(),
+        lambda values: values.ewm(span=5, adjust=False, ignore_na=True).mean(),
+    ]
+    groups = readings.groupby([STATION, readings[SEQ] % 2])["co"]
+    for name, define in zip(wanted, definitions):
+        np.testing.assert_allclose(found[name], groups.transform(lambda v: define(v).bfill().ffill().fillna(0)))
+
+
+def test_more_rows_than_spark_trims_by_itself_can_be_taken_for_several_keys(spark):
+    rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, NULL, 'x') AS city", "id % 2 AS year")
+    with settings(spark, {BLOCK_ROWS_SETTING: "500"}):
+        found = column(ranking.latest_rows(rows, ["id"], 1200, ["city", "year"]), "id")
+    assert found == list(frame(rows, "id").groupby(["city", "year"], dropna=False).tail(1200)["id"])
+
+
+def test_outages_of_every_kind_are_listed_whole_for_any_keys(any_blocks, spark):
+    co = [None, 1, *[np.nan] * 15, -9999, np.inf, 3, None, None]
+    rows = arrivals(spark, co=co, no=[0] * len(co)).withColumn("city", F.lit(None).cast("string"))
+    found = gaps.outages(rows, ["co", "o3", "no"], ["city", "year"]).orderBy("measure", "first_seq").collect()
+    assert [run[:2] for run in found] == [(None, 2025)] * 5
+    assert [run[2:] for run in found] == [
+        ("co", 0, 0, 1, None, 1, "leading"),
+        ("co", 20, 160, 15, 1, -9999, "inner"),
+        ("co", 180, 180, 1, -9999, 3, "inner"),
+        ("co", 200, 210, 2, 3, None, "trailing"),
+        ("o3", 0, 210, 22, None, None, "whole"),
+    ]
+
+
 def test_a_preset_equals_pandas_features_filled_afterwards(any_blocks, rows, readings):
     preset = Preset(
         Lags(COLUMNS, (1, 4)),
