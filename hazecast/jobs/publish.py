@@ -16,8 +16,9 @@ from hazecast.operators.lookups import require_rows
 from hazecast.operators.ranking import latest_rows
 from hazecast.schema import CALENDAR, TABLES, TIME, VALUES
 from hazecast.sources import csv_tables, files, raw_log
-from hazecast.sources.feature_store import VIEW_NAME, feature_table, feature_view, read_range
+from hazecast.sources.feature_store import VIEW_NAME, feature_table, read_range
 from hazecast.sources.keyed_table import KeyedTable, StationTable
+from hazecast.sources.views import FeatureView
 
 log = logging.getLogger(__name__)
 
@@ -63,7 +64,7 @@ def create_feature_table(
         raise ValueError(f"{data_path} has no row with a valid calendar")
     table = feature_table(spark, table_path).create()
     published = _merge(table, cleaned, run_time, invalid) if insert else Published(table.read(), 0, 0, invalid)
-    return published._replace(rows=feature_view(published.rows, view))
+    return published._replace(rows=FeatureView.create(table, view).read())
 
 
 def upsert_feature_table(spark: SparkSession, data_path: str, table_path: str, run_time: datetime) -> Published:

@@ -9,7 +9,8 @@ from hazecast.jobs import collect, publish
 from hazecast.operators import cleaning
 from hazecast.schema import SEQ, STATION, TABLES
 from hazecast.sources import files
-from hazecast.sources.feature_store import VIEW_NAME, feature_table, feature_view
+from hazecast.sources.feature_store import VIEW_NAME, feature_table
+from hazecast.sources.views import FeatureView
 
 log = logging.getLogger(__name__)
 
@@ -40,4 +41,4 @@ def setup_from_feeds(
     table = feature_table(spark, table_path, f"{TABLES['feature_rows']}, origin string").create()
     counts = table.upsert(cleaning.to_feature_rows(traced, run_time, keep=["origin"]))
     log.info("%s rows inserted, %s replaced", *counts)
-    return feature_view(table.read(), view)
+    return FeatureView.create(table, view).read()

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from hazecast.functions import clock
 from hazecast.functions.numeric import finite_sql, only_finite
+from hazecast.operators import pruning
+from hazecast.operators.pruning import Features
 from hazecast.operators.ranking import latest_rows
 from hazecast.operators.series import Series
 from hazecast.operators.skew import salted_join
@@ -16,8 +18,6 @@ from hazecast.schema import CLEANED, SEQ, STATION, TIME, VALUES
 # How many of a station's newest rows stand in for an empty range: per whole day, and for a range under a day.
 FALLBACK_ROWS_PER_DAY = 24
 FALLBACK_ROWS_UNDER_A_DAY = 100
-# The keys of up to this many requests are broadcast.
-MAX_BROADCAST_ROWS = 500_000
 
 
 def recent(rows: DataFrame, as_of: datetime, hours: int) -> DataFrame:
@@ -47,34 +47,22 @@ def trailing_days(rows: DataFrame, days: int) -> DataFrame:
     return salted_join(rows, newest, [STATION], [TIME], condition=is_recent)
 
 
-def _narrowed(features: DataFrame, requests: DataFrame, keys: list[str], max_age: timedelta | None) -> DataFrame:
-    """The feature rows that can answer requests for the times `TIME`, with rows up to `max_age` older.
+def exact_matches(requests: DataFrame, features: Features, columns: Sequence[str]) -> DataFrame:
+    """Each distinct request with the array `stored`: the `columns` of the row at its `epoch_seconds`, or null."""
+    timed = requests.select("request_id", STATION, clock.from_epoch("epoch_seconds").alias(TIME), "features")
+    values = f"array({', '.join(map(finite_sql, columns))}) AS stored"
+    stored = pruning.answering_rows(features, timed, timedelta(0)).selectExpr(STATION, TIME, values)
+    return salted_join(timed.dropDuplicates(["request_id"]), stored, [STATION, TIME], ["request_id"], "left")
 
-    The requests' range of times reaches the scan. If their keys are few enough to broadcast, all rows of other keys are
-    dropped too before anything is shuffled.
-    """
-    micros = F.unix_micros(TIME)
-    n_requests, first, last = requests.agg(F.count("*"), F.min(micros), F.max(micros)).first()
-    features = features.where(F.col(TIME) <= F.timestamp_micros(F.lit(last).cast("bigint")))
-    if max_age is not None and first is not None:
-        features = features.where(F.col(TIME) >= F.timestamp_micros(F.lit(first - max_age // timedelta.resolution)))
-    wanted = requests.select(*keys)
-    if n_requests > MAX_BROADCAST_ROWS:
-        return features
-    return features.join(F.broadcast(wanted), keys, "left_semi")
-
-
-def lookup_features(requests: DataFrame, features: DataFrame, view: str) -> DataFrame:
+
+def lookup_features(requests: DataFrame, features: Features, view: str) -> DataFrame:
     """One row per distinct request and wanted feature, from the row at exactly the request's `epoch_seconds`.
 
     A null list asks for every feature. Names may carry the prefix `<view>:`. Misses and unknown names give null.
+    Of a stored table or view, only the days that the requests name are opened.
     """
-    timed = requests.select("request_id", STATION, clock.from_epoch("epoch_seconds").alias(TIME), "features")
-    wanted = timed.dropDuplicates(["request_id"])
-    values = f"array({', '.join(map(finite_sql, CLEANED))}) AS stored"
-    stored = _narrowed(features, timed, [STATION, TIME], timedelta(0)).selectExpr(STATION, TIME, values)
     known_names = F.lit(list(CLEANED))
-    slots = salted_join(wanted, stored, [STATION, TIME], ["request_id"], "left").select(
+    slots = exact_matches(requests, features, CLEANED).select(
         "request_id", "stored", F.posexplode(F.coalesce("features", known_names)).alias("slot", "name")
     )
     name = F.col("name")
@@ -115,10 +103,13 @@ def as_of_join(
     return matched.select(*spine.columns, "_match.*").unionByName(spine.where(~answerable), allowMissingColumns=True)
 
 
-def point_in_time(requests: DataFrame, features: DataFrame, max_age: timedelta | None = None) -> DataFrame:
-    """`as_of_join` for distinct requests, which give their time as a timestamp or else as epoch seconds."""
+def point_in_time(requests: DataFrame, features: Features, max_age: timedelta | None = None) -> DataFrame:
+    """`as_of_join` for distinct requests, which give their time as a timestamp or else as epoch seconds.
+
+    Only the rows around the requested times are shuffled, however long the stations' histories are.
+    """
     timed = requests.select("request_id", STATION, F.coalesce(TIME, clock.from_epoch("epoch_seconds")).alias(TIME))
-    relevant = only_finite(_narrowed(features, timed, [STATION], max_age), VALUES)
+    relevant = only_finite(pruning.answering_rows(features, timed, max_age), VALUES)
     spine = timed.withColumnRenamed(TIME, "asked_at").distinct()
     return as_of_join(spine, relevant, "asked_at", "request_id", max_age=max_age)
 

@@ -34,9 +34,9 @@ def newest(rows: str) -> str:
     return f"(SELECT * FROM {rows} QUALIFY event_timestamp = max(event_timestamp) OVER (PARTITION BY station_id))"
 
 
-def persistence_scores(model: str) -> str:
+def persistence_scores(model: str, context: str = CONTEXT) -> str:
     """A model's scores on each station's newest row, under the dates of the next three days."""
-    inputs = f"(SELECT station_id, event_timestamp, {listed(SENSORS)} FROM {newest(CONTEXT)}), {HORIZON}"
+    inputs = f"(SELECT station_id, event_timestamp, {listed(SENSORS)} FROM {newest(context)}), {HORIZON}"
     return scores(inputs, "station_id, event_timestamp, day_no, forecast_date", f"model_name = '{model}'")
 
 

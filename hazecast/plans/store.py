@@ -3,14 +3,17 @@
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hazecast.functions import clock
 from hazecast.functions.numeric import only_finite
-from hazecast.jobs import publish, setup
+from hazecast.jobs import publish, serve, setup
+from hazecast.models.linear import load_model
 from hazecast.operators import cleaning, lookups
 from hazecast.plans import AS_OF, RUN_TIME, exports
 from hazecast.schema import AQI, SEQ, STATION, TIME, VALUES
 from hazecast.sources.catalog import load
-from hazecast.sources.feature_store import VIEW_NAME, feature_view
+from hazecast.sources.feature_store import VIEW_NAME, feature_table, feature_view
 from hazecast.sources.files import session_folder
 
 SNAPSHOT_CUTOFFS = (datetime(2025, 4, 1, tzinfo=timezone.utc), datetime(2025, 4, 20, tzinfo=timezone.utc), AS_OF)
@@ -47,6 +50,16 @@ def refresh_features_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.refresh_from_raw(spark, log_path, table_path, RUN_TIME, folder).rows
 
 
+def serve_during_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station's overview from one view, as the table grows by the last two days' rows and the cleaned rows."""
+    stored, is_old = load(spark, data_dir, "feature_rows"), F.col("created") < clock.instant(RANGE_START)
+    cleaned = cleaning.to_feature_rows(load(spark, data_dir, "cleaned_rows"), RUN_TIME)
+    requests = load(spark, data_dir, "feature_requests")
+    model = load_model(load(spark, data_dir, "stored_models"), "main")
+    deliveries = [stored.where(is_old), stored.where(~is_old), cleaned]
+    return serve.serve_between_merges(deliveries, f"{session_folder(spark, 'serve')}/features", requests, model, AS_OF)
+
+
 def materialize_latest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serving snapshot after three incremental runs."""
     feature_rows = load(spark, data_dir, "feature_rows")
@@ -91,6 +104,12 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookups.point_in_time(load(spark, data_dir, "feature_requests"), load(spark, data_dir, "feature_rows"))
 
 
+def point_in_time_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`point_in_time_features` from a stored copy of the feature table, opening only the days that hold answers."""
+    table = feature_table(spark, exports.as_feature_table(spark, data_dir, session_folder(spark, "lookup")))
+    return lookups.point_in_time(load(spark, data_dir, "feature_requests"), table)
+
+
 def point_in_time_with_max_age(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each request, the latest feature row of the 24 hours up to its time, so that no stale row is served."""
     requests = load(spark, data_dir, "feature_requests")

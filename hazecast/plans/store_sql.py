@@ -1,6 +1,7 @@
 """The results of the feature-table queries, in DuckDB SQL."""
 
 from hazecast.plans.ingest_sql import BACKFILL_READINGS, COLLECT_HOURLY_READINGS, flattened, repaired
+from hazecast.plans.reports_sql import persistence_scores
 from hazecast.plans.shared_sql import (
     AS_OF,
     CLEANED_ROWS,
@@ -10,6 +11,7 @@ from hazecast.plans.shared_sql import (
     finite,
     last_hours,
     listed,
+    tenths,
     timed,
     utc,
 )
@@ -39,6 +41,26 @@ def _as_of(spine: str, asked_at: str) -> str:
             ON spine.station_id = known.station_id AND spine.{asked_at} >= known.event_timestamp"""
 
 
+def _overview(stage: int, rows: str) -> str:
+    return f"""(
+        WITH present AS MATERIALIZED ({rows}),
+        sizes AS (SELECT station_id, count(*) AS n_rows, max(event_timestamp) AS newest_at FROM present GROUP BY ALL),
+        days AS (
+            SELECT station_id, event_timestamp::DATE, avg(calculated_aqi) AS mean
+            FROM {last_hours(720, "present")} GROUP BY ALL),
+        periods AS (SELECT station_id, {tenths("avg(mean)")} AS period_avg FROM days GROUP BY station_id),
+        forecasts AS (
+            SELECT station_id, {tenths("score")} AS predicted_aqi
+            FROM {persistence_scores("main", last_hours(200, "present"))} WHERE day_no = 1),
+        hits AS (
+            SELECT asked.station_id, count(*) AS n_hits, avg(calculated_aqi) AS hit_aqi
+            FROM (SELECT DISTINCT request_id, station_id, epoch_seconds FROM feature_requests) AS asked
+            JOIN present ON asked.station_id = present.station_id AND epoch_seconds = epoch(event_timestamp)
+            GROUP BY ALL)
+        SELECT {stage} AS stage, sizes.*, period_avg, predicted_aqi, coalesce(n_hits, 0) AS n_hits, hit_aqi
+        FROM sizes {each("LEFT JOIN @ USING (station_id)", ("periods", "forecasts", "hits"), " ")})"""
+
+
 CREATE_FEATURE_TABLE = last_arrivals(CLEANED_ROWS)
 
 SETUP_FROM_FEEDS = f"""
@@ -67,6 +89,11 @@ UPSERT_FEATURE_TABLE = _merged(CLEANED_ROWS)
 
 REFRESH_FEATURES_FROM_RAW = _merged(CLEANED_LOG)
 
+SERVE_DURING_UPDATES = f"""
+    {_overview(0, f"SELECT * FROM {FEATURE_ROWS} WHERE created < TIMESTAMP '2025-04-24'")}
+    UNION ALL {_overview(1, f"SELECT * FROM {FEATURE_ROWS}")}
+    UNION ALL {_overview(2, UPSERT_FEATURE_TABLE)}"""
+
 MATERIALIZE_LATEST_FEATURES = f"""
     SELECT *, CASE WHEN event_timestamp <= TIMESTAMP '2025-04-01' THEN TIMESTAMP '2025-04-01'
                    WHEN event_timestamp <= TIMESTAMP '2025-04-20' THEN TIMESTAMP '2025-04-20'
@@ -110,6 +137,8 @@ POINT_IN_TIME_FEATURES = _as_of(
     "asked_at",
 )
 
+POINT_IN_TIME_FROM_TABLE = POINT_IN_TIME_FEATURES
+
 POINT_IN_TIME_WITH_MAX_AGE = f"""
     SELECT request_id, station_id, asked_at,
         {each('CASE WHEN is_fresh THEN "@" END AS "@"', ("matched_at", *VALUES))}

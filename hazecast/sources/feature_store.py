@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.functions import clock
 from hazecast.schema import STATION, TABLES, TIME
+from hazecast.sources import files
 from hazecast.sources.keyed_table import DatedTable, require_settled
 
 VIEW_NAME = "air_view"
+_DAY_FOLDER = f"{DatedTable.partition}="
 
 
 def feature_table(spark: SparkSession, path: str, ddl: str = TABLES["feature_rows"]) -> DatedTable:
@@ -24,14 +26,17 @@ def read_range(table: DatedTable, start: datetime, end: datetime) -> DataFrame:
 
 def read_any_range(spark: SparkSession, path: str, start: datetime, end: datetime) -> DataFrame:
     """`read_range` with whatever columns the files have, from a keyed table or from plain Parquet."""
-    rows = spark.read.parquet(require_settled(spark, path))
-    if DatedTable.partition not in rows.columns:
-        return rows.where(clock.within(TIME, start, end))
-    return read_range(feature_table(spark, path, rows.drop(DatedTable.partition).schema.toDDL()), start, end)
+    days = [name for name in files.names_in(spark, require_settled(spark, path)) if name.startswith(_DAY_FOLDER)]
+    if not days:
+        return spark.read.parquet(path).where(clock.within(TIME, start, end))
+    return read_range(feature_table(spark, path, spark.read.parquet(f"{path}/{max(days)}").schema.toDDL()), start, end)
 
 
 def feature_view(rows: DataFrame, name: str = VIEW_NAME, columns: Sequence[str] | None = None) -> DataFrame:
-    """Publish feature rows to SQL users under `name`. Columns may be written `view:column`; the default is all."""
+    """Name fixed rows for this session's SQL. Columns may be written `view:column`; the default is all.
+
+    A table that is still being merged into needs a `views.FeatureView` instead.
+    """
     selected = rows.select(*[column.removeprefix(f"{name}:") for column in columns]) if columns else rows
     selected.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)

@@ -5,12 +5,14 @@ import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_CONCURRENT_MOVES = 16
 
 
 def _hadoop(spark: SparkSession, class_name: str):
@@ -27,6 +29,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isFile()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """An absolute path with its scheme and host. Unlike a `uri`, it has no escapes."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def uri(spark: SparkSession, path: str) -> str:
     """A path with the scheme and host that Spark takes it to have, for libraries with other defaults."""
     system, location = _locate(spark, path)
@@ -68,25 +81,25 @@ def _move(spark: SparkSession, origin: str, destination: str) -> None:
         raise OSError(f"could not move {origin} to {destination}")
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small file, or the empty string if there is no such file."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file, which is empty if there is no such file."""
     system, location = _locate(spark, path)
     if not system.exists(location):
-        return ""
+        return b""
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create or replace a small file by renaming a finished draft, so that a stop never leaves half of it."""
     folder, name = posixpath.split(path)
     system, draft = _locate(spark, posixpath.join(folder, f".{name}-{uuid.uuid4().hex}"))
     stream = system.create(draft)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     rename = _hadoop(spark, "Options$Rename")
@@ -96,6 +109,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     context.rename(draft, _hadoop(spark, "Path")(path), options)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    return read_bytes(spark, path).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode())
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     return json.loads(read_text(spark, require(spark, path, "JSON document")))
 
@@ -151,17 +172,24 @@ def appending_to(spark: SparkSession, folder: str) -> Iterator[str]:
 
 
 def swap_in(spark: SparkSession, source: str, target: str, displaced: str) -> None:
-    """Move the visible subfolders of `source` into `target`, and those in their way to `displaced`. Resumable."""
+    """Move the visible subfolders of `source` into `target`, and those in their way to `displaced`. Resumable.
+
+    The moves run side by side, as each waits for the file system and, on an object store, for a copy.
+    """
     path, (system, aside) = _hadoop(spark, "Path"), _locate(spark, displaced)
     present = set(names_in(spark, target))
     names = [name for name in names_in(spark, source) if not name.startswith(("_", "."))]
     if present.intersection(names):
         system.mkdirs(aside)
-    for name in names:
+
+    def swap(name: str) -> None:
         for origin, destination in [(target, displaced)] * (name in present) + [(source, target)]:
             if not system.rename(path(origin, name), path(destination, name)):
                 raise OSError(f"could not move {name} from {origin} to {destination}")
 
+    with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
+        list(pool.map(swap, names))
+
 
 def write_table(rows: DataFrame, path: str, file_format: str, **options) -> None:
     """Write a table, in place of an earlier one of the same format. Nothing is deleted.
@@ -175,7 +203,7 @@ def write_table(rows: DataFrame, path: str, file_format: str, **options) -> None
         rows.write.save(path, file_format, mode="append", **options)
         return
     n_visible, n_parts = (count_matches(spark, f"{path}/{name}") for name in ("[^_.]*", f"part-*.{file_format}"))
-    if system.getFileStatus(location).isFile() or n_visible > n_parts:
+    if is_file(spark, path) or n_visible > n_parts:
         raise FileExistsError(f"{path} holds something other than a {file_format} table")
 
     parent = system.makeQualified(location).getParent().toString()

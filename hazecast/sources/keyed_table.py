@@ -1,5 +1,6 @@
 """Upserts on partitioned Parquet, by rewriting only the partitions that change."""
 
+import hashlib
 import posixpath
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable
@@ -15,6 +16,7 @@ from hazecast.sources import files
 
 SHARDS = 4
 _MERGES, _PENDING_NOTE, _REPLACED = "_merges", "_merges/pending", "_replaced"
+_VERSION_NOTE = "_merges/last"
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -24,9 +26,14 @@ class UpsertCounts(NamedTuple):
     replaced: int
 
 
+def is_settled(spark: SparkSession, path: str) -> bool:
+    """Whether a table, which must exist, is not in the middle of a merge, when it could lack partitions."""
+    return not files.read_text(spark, f"{files.require(spark, path, 'table')}/{_PENDING_NOTE}")
+
+
 def require_settled(spark: SparkSession, path: str) -> str:
-    """The path of a table that exists and is not in the middle of a merge, when it could lack partitions."""
-    if files.read_text(spark, f"{files.require(spark, path, 'table')}/{_PENDING_NOTE}"):
+    """The path of a table that `is_settled`."""
+    if not is_settled(spark, path):
         raise RuntimeError(f"a merge into {path} is under way or was stopped; the next merge completes it")
     return path
 
@@ -113,8 +120,42 @@ class KeyedTable(ABC):
         if pending:
             written = f"{self.path}/{_MERGES}/{pending}/merged"
             files.swap_in(self.spark, written, self.path, f"{self.path}/{_REPLACED}/{pending}")
+            if self.version():
+                files.write_text(self.spark, f"{self.path}/{_VERSION_NOTE}", pending)
+                self.refresh_catalog()
             files.write_text(self.spark, f"{self.path}/{_PENDING_NOTE}", "")
 
+    @property
+    def catalog_name(self) -> str:
+        """The table's name in a catalog. It follows from the location, so that every writer finds it."""
+        return f"hazecast_{hashlib.sha256(files.uri(self.spark, self.path).encode()).hexdigest()[:16]}"
+
+    def register(self) -> None:
+        """Enter the table in the session's catalog, as an external one. From then on, merges keep the entry current."""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self.catalog_name} ({self.ddl}, {self.partition} {self.partition_type}) "
+            f"USING parquet PARTITIONED BY ({self.partition}) LOCATION {{location}}",
+            location=files.qualified(self.spark, require_settled(self.spark, self.path)),
+        )
+        if not self.version():
+            files.write_text(self.spark, f"{self.path}/{_VERSION_NOTE}", "registered")
+        self.refresh_catalog()
+
+    def version(self) -> str:
+        """A text that changes with every merge into a registered table. It is empty for any other table."""
+        return files.read_text(self.spark, f"{self.path}/{_VERSION_NOTE}")
+
+    def refresh_catalog(self) -> None:
+        """If the session's catalog has the table, add its new partitions and forget the files listed so far."""
+        name, prefix = self.catalog_name, f"{self.partition}="
+        if not self.spark.catalog.tableExists(name):
+            return
+        stored = {folder for folder in files.names_in(self.spark, self.path) if folder.startswith(prefix)}
+        if new := stored - {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}:
+            clauses = " ".join(f"PARTITION ({prefix}'{folder.removeprefix(prefix)}')" for folder in sorted(new))
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")
+        self.spark.catalog.refreshTable(name)
+
     def _read_files(self, path: str) -> DataFrame:
         return self.spark.read.schema(self.ddl).parquet(path)
 
@@ -172,10 +213,14 @@ class DatedTable(KeyedTable):
 
     def read_periods(self, periods: Iterable[tuple[date, date]]) -> DataFrame:
         """`read_days` for all days of some periods (first, last), however long they are."""
+        return self.read_days(self.partitions_in(periods))
+
+    def partitions_in(self, periods: Iterable[tuple[date, date]]) -> list[date]:
+        """The stored partitions that overlap some periods."""
         names = files.names_in(self.spark, require_settled(self.spark, self.path))
-        prefix, span, periods = f"{self.partition}=", self._span(), list(periods)
+        prefix, span, periods = f"{self.partition}=", self._span(), set(periods)
         stored = [date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
-        return self.read_days(day for day in stored if any((a - day).days < span and day <= b for a, b in periods))
+        return [day for day in stored if any((first - day).days < span and day <= last for first, last in periods)]
 
     def _span(self) -> int:
         return int(files.read_text(self.spark, self._span_note) or 1)

@@ -135,7 +135,8 @@ def test_the_requests_range_of_times_reaches_the_scan_of_the_features(spark, sto
             ],
         )
     assert all(f"LessThanOrEqual({TIME},2025-04-01T05:00:00Z)" in plan for plan in (exact, as_of, fresh))
-    assert f"GreaterThanOrEqual({TIME},2025-04-01T03:00:00Z)" in exact and "GreaterThan" not in as_of
+    assert f"GreaterThanOrEqual({TIME},2025-04-01T03:00:00Z)" in exact
+    assert f"GreaterThanOrEqual({TIME},2025-04-01T00:00:00Z)" in as_of
     assert f"GreaterThanOrEqual({TIME},2025-04-01T01:00:00Z)" in fresh
 
 
