@@ -70,7 +70,7 @@ def _append_new(readings: DataFrame, log_path: str, origin: str, key: list[str],
 
 
 def origins(spark: SparkSession, log_path: str) -> DataFrame:
-    """Per record of the log, its `origin`: `backfill`, `live`, or null if it was added in another way."""
+    """Per record of the log, its `origin`: `backfill`, `live`, `import`, or null if it was added in another way."""
     return spark.read.json(log_path, "seq bigint, station_id bigint, origin string", recursiveFileLookup=True)
 
 

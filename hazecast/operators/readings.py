@@ -1,5 +1,7 @@
 """Flattening the nested JSON bodies of the raw log."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -67,6 +69,28 @@ def unreadable(parsed: DataFrame) -> DataFrame:
     return parsed.where("NOT readable").select(SEQ, STATION, "body")
 
 
+def with_coordinates(records: DataFrame) -> DataFrame:
+    """Add the `lat` and `lon` that each `body` was asked for."""
+    place = F.from_json("body", "aqi struct<coord struct<lat double, lon double>>", _STRICT)["aqi"]["coord"]
+    return records.withColumn("_place", place).select(*records.columns, "_place.*")
+
+
+def summaries(records: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """Enough of each `body` to recognise it: its place, its number of entries, and both feeds' time and main value."""
+    documents = with_coordinates(records).withColumn("document", F.from_json("body", _DOCUMENT, _STRICT))
+    return documents.withColumn("entry", F.from_json(_first_entry(), _ENTRY, _STRICT)).selectExpr(
+        *keep,
+        "lat",
+        "lon",
+        "coalesce(array_size(document.aqi.list), 0) AS n_entries",
+        "if(abs(entry.dt) < 9e18, floor(entry.dt), NULL) AS dt",
+        f"entry.main.aqi AS {ORDINAL}",
+        "entry.components.pm2_5",
+        "document.weather.temperature_2m",
+        "document.weather.timestamp AS weather_timestamp",
+    )
+
+
 def weather_records(log: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """The given fields of every readable body's weather record."""
     record = F.from_json("body", f"weather struct<{fields(columns)}>", _STRICT)["weather"]
