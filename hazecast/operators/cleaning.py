@@ -47,13 +47,17 @@ def apply_weather_rules(rows: DataFrame) -> DataFrame:
     return rows.withColumns({RAIN: F.coalesce(RAIN, F.lit(0.0)), **zero_at_night})
 
 
+def prepared(observations: DataFrame) -> DataFrame:
+    """The observations with every value settled that needs no other row, and null in the gaps that remain."""
+    return apply_weather_rules(only_finite(require_columns(observations, (SEQ, STATION, *OBSERVED)), MEASURES))
+
+
 def find_anchors(observations: DataFrame, resumed: DataFrame | None = None) -> DataFrame:
     """Number each station's rows in arrival order and add the `BEFORE` and `AFTER` values around every cell.
 
     `resumed` continues series begun earlier: per station, its `n_rows` so far and the `BEFORE` values of its last row.
     """
-    rows = apply_weather_rules(only_finite(require_columns(observations, (SEQ, STATION, *OBSERVED)), MEASURES))
-    series = Series.of(rows, [SEQ])
+    series = Series.of(prepared(observations), [SEQ])
     anchored = series.numbered(POSITION).with_nearest(BEFORE, AFTER).result()
     if resumed is None:
         return anchored

@@ -4,10 +4,10 @@ Both give what the batch job would give on all rows at once, and both ignore row
 expected in order of `seq`, as the raw log writes them; neither stream ever skips a row that breaks this order.
 """
 
+import itertools
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,18 +19,24 @@ from hazecast.operators.cleaning import AFTER, BEFORE, INTERPOLATED
 from hazecast.operators.exponential import STATE, Exponential
 from hazecast.operators.gaps import POSITION, between_anchors
 from hazecast.operators.ranking import first_rows, latest_rows
-from hazecast.operators.skew import salted_join
+from hazecast.operators.series import Series
 from hazecast.schema import AQI, CALENDAR, CLEANED_FIELDS, OBSERVED, SEQ, STATION, TIME
+from hazecast.session import run_together
 from hazecast.sources import feature_store, files
 from hazecast.sources.keyed_table import DatedTable
+from hazecast.streaming import late_rows
+from hazecast.streaming.history import COLUMNS, SEGMENT, History, new_segment
+from hazecast.streaming.late_rows import Stager
 from hazecast.streaming.runtime import StationState, for_each_batch
 
-_STORED = (STATION, TIME, SEQ, POSITION, *OBSERVED)
+_STORED = (STATION, TIME, SEQ, *OBSERVED)
+# What the state keeps about the rows of an open gap: each field with its column, its aggregate and how two combine.
+_EXTENT = {"first": ("date", "min", "least"), "last": ("date", "max", "greatest"), SEGMENT: (SEGMENT, "min", "least")}
 
 
 def cleaned_table(spark: SparkSession, path: str) -> DatedTable:
-    """A feature table whose rows also record their reading's arrival number and position in its series."""
-    ddl = f"station_id bigint, {TIME} timestamp, seq bigint, {POSITION} bigint, {CLEANED_FIELDS}"
+    """A feature table whose rows also record their reading's arrival number."""
+    ddl = f"station_id bigint, {TIME} timestamp, seq bigint, {CLEANED_FIELDS}"
     return feature_store.feature_table(spark, path, ddl)
 
 
@@ -44,44 +50,70 @@ def _is_settled(position: str, columns: Sequence[str] = INTERPOLATED) -> str:
     return " OR ".join(f"(after_{name} IS NOT NULL AND {_is_provisional(name, position)})" for name in columns)
 
 
-def _revised(table: DatedTable, stations: DataFrame, anchored: DataFrame) -> DataFrame:
-    """The stored rows with a provisional fill that this batch settles. Only the days of those gaps are read.
+def _revised(
+    table: DatedTable, stations: DataFrame, anchored: DataFrame, history: History, late: DataFrame | None, keep: Stager
+) -> DataFrame | None:
+    """The stored rows with a provisional fill that this batch settles, if any. Only the days of those gaps are read.
 
-    The batch's first known value closes the gap, and a row's stored position says where it lies on the line across that
-    gap, so no earlier reading is needed again.
+    The batch's first known value closes the gap. Where a row lies on the line across it follows from the number of
+    readings since, which are counted in the history and among this batch's `late` rows.
     """
     gaps = stations.join(first_rows(anchored, [SEQ]).select(STATION, *AFTER), STATION).where(_is_settled("n_rows - 1"))
     settled = F.array(*(F.when(F.col(f"after_{name}").isNotNull(), F.col(f"open_{name}")) for name in INTERPOLATED))
-    periods = gaps.select(F.inline(settled)).dropna().groupBy("first").agg(F.max("last")).collect()
-    in_gap = F.expr(f"{POSITION} < n_rows AND ({_is_settled(POSITION)})")
-    affected = salted_join(table.read_periods(periods), gaps, [STATION], [SEQ], condition=in_gap)
+    gaps = keep(gaps.select(STATION, "n_rows", *BEFORE, *AFTER, settled.alias("settled")))
+    extents = gaps.select(F.inline("settled")).dropna().groupBy("first").agg(F.max("last"), F.min(SEGMENT)).collect()
+    if not extents:
+        return None
+
+    recent = history.since(min(segment for _, _, segment in extents))
+    starts = gaps.select(STATION, F.array_min(f"settled.{SEGMENT}").alias("start"))
+    tails = (recent if late is None else recent.unionByName(late)).join(starts, STATION).where(f"{SEGMENT} >= start")
+    places = Series.of(tails.select(STATION, SEQ), [SEQ]).numbered("place", "n_places").result()
+    stored = table.read_periods(extent[:2] for extent in extents).join(places, [STATION, SEQ]).join(gaps, STATION)
+    affected = stored.withColumn(POSITION, F.expr("n_rows - n_places + place")).where(_is_settled(POSITION))
     fills = {c: F.expr(f"if({_is_settled(POSITION, [c])}, {between_anchors(c)}, `{c}`)") for c in INTERPOLATED}
     return affected.withColumns(fills).select(*_STORED)
 
 
 def _next_state(anchored: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """Per station of a batch: where its series ends, each column's last known value, and the days of later fills.
+    """Per station of a batch: where its series ends, each column's last known value, and the extent of later fills.
 
-    Those days are kept as the first and the last, so the state does not grow if a column is never reported.
+    The extent is a first and last day and a first segment, so the state does not grow if a column is never reported.
+    It includes the `previous` one, unless the column has a value from position `n_rows` on.
     """
     calendar = {name: F.col(f"before_{name}") for name in CALENDAR}
     dated = anchored.withColumns(calendar).withColumn("date", clock.utc_date(clock.from_calendar()))
     ends = [
-        F.expr(f"{pick}(date) FILTER (WHERE after_{name} IS NULL) AS {pick}_{name}")
+        F.expr(f"{pick}({column}) FILTER (WHERE after_{name} IS NULL) AS {field}_{name}")
         for name in INTERPOLATED
-        for pick in ("min", "max")
+        for field, (column, pick, _) in _EXTENT.items()
     ]
     stations = latest_rows(anchored, [SEQ]).join(dated.groupBy(STATION).agg(*ends), STATION)
     if previous is not None:
         earlier = previous.select(STATION, "n_rows", *(f"open_{name}" for name in INTERPOLATED))
         widened = {
-            f"{pick}_{name}": f"{widen}({pick}_{name}, if(before_{name}_at >= n_rows, NULL, open_{name}.{end}))"
+            f"{field}_{name}": f"{widen}({field}_{name}, if(before_{name}_at >= n_rows, NULL, open_{name}.{field}))"
             for name in INTERPOLATED
-            for pick, widen, end in (("min", "least", "first"), ("max", "greatest", "last"))
+            for field, (_, _, widen) in _EXTENT.items()
         }
         stations = stations.join(earlier, STATION, "left").withColumns(derived.columns(widened))
-    open_days = [f"struct(min_{name} AS first, max_{name} AS last) AS open_{name}" for name in INTERPOLATED]
-    return stations.selectExpr(STATION, f"{SEQ} AS last_seq", f"{POSITION} + 1 AS n_rows", *BEFORE, *open_days)
+    extents = [f"struct({', '.join(f'{f}_{name} AS {f}' for f in _EXTENT)}) AS open_{name}" for name in INTERPOLATED]
+    return stations.selectExpr(STATION, f"{SEQ} AS last_seq", f"{POSITION} + 1 AS n_rows", *BEFORE, *extents)
+
+
+def _insert(
+    table: DatedTable, earlier: DataFrame, stations: DataFrame, history: History, keep: Stager
+) -> tuple[DataFrame | None, DataFrame]:
+    """Repair rows with `earlier` numbers into the table. Returns those that were new, if any, and the state after."""
+    index = keep(history.index(earlier))
+    late = late_rows.placed(earlier, history, index, keep)
+    if late.isEmpty():
+        return None, stations
+    anchored = late_rows.anchored_spans(late, history, index.join(late, STATION, "left_semi"), keep)
+    table.merge(late_rows.changed_rows(table, anchored, keep))
+    # Only parts of the open gaps were read, so no value counts as having closed the extent known so far.
+    changed = _next_state(anchored, stations.withColumn("n_rows", F.lit(None).cast("bigint")))
+    return late, keep(stations.join(changed, STATION, "left_anti").unionByName(changed))
 
 
 def feature_table(
@@ -89,35 +121,50 @@ def feature_table(
 ) -> StreamingQuery:
     """Flatten and repair raw records as they land, and merge them into a `cleaned_table`.
 
-    The flat rows are kept in the checkpoint folder. A row that belongs in the middle of a series shifts the positions
-    of all later ones, so its station, and no other, is repaired anew from them.
+    The flat rows are kept in the checkpoint folder, with an index. A row that belongs in the middle of a series is
+    repaired into it from there, which rewrites only the days between its nearest known neighbours.
     """
     spark = records.sparkSession
     table = cleaned_table(spark, table_path).create()
-    state, flat_path = StationState(spark, checkpoint), f"{checkpoint}/flat"
+    state = StationState(spark, checkpoint)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        table.finish_pending_merge()
-        write_flat = partial(files.stage, path=f"{flat_path}/batch={batch_id}")
-        flat = flatten_to(batch, write_flat, f"{quarantine_path}/batch={batch_id}", weather_time_fallback=True)
-        previous = state.before(batch_id)
-        rows, late = state.sort_out(flat, previous, flat_path, batch_id)
-        if late is not None:
-            restarted = late.select(STATION).distinct()
-            earlier = state.history(flat_path, batch_id).join(restarted, STATION, "left_semi")
-            rows = rows.unionByName(late).unionByName(earlier.dropDuplicates([STATION, SEQ]))
-            previous = previous.join(restarted, STATION, "left_anti")
+    def process(batch: DataFrame, batch_id: int, keep: Stager) -> None:
+        history, previous, late = History(spark, f"{checkpoint}/history", batch_id), state.before(batch_id), None
+        flat = flatten_to(batch, keep, f"{quarantine_path}/batch={batch_id}", weather_time_fallback=True)
+        rows, earlier = state.divide(flat, previous)
+        if earlier is not None:
+            late, previous = _insert(table, earlier, previous, history, keep)
 
-        with files.working_folder(spark, "batch") as folder:
-            anchored = files.stage(cleaning.find_anchors(rows, previous), f"{folder}/anchored")
+        anchored = keep(cleaning.find_anchors(rows, previous).withColumn(SEGMENT, new_segment(batch_id)))
+
+        def merge() -> None:
             added = cleaning.timed(cleaning.fill_from_anchors(anchored)).select(*_STORED)
-            changes = added if previous is None else _revised(table, previous, anchored).union(added)
+            revised = None if previous is None else _revised(table, previous, anchored, history, late, keep)
+            changes = added if revised is None else revised.union(added)
             table.merge(latest_rows(changes, [SEQ], keys=[STATION, TIME]).withColumn(AQI, aqi.calculated_aqi()))
+
+        def remember() -> None:
+            history.append(anchored if late is None else anchored.select(*COLUMNS).unionByName(late))
             state.save(batch_id, _next_state(anchored, previous), previous)
 
+        run_together(spark, lambda step: step(), [merge, remember])
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        table.finish_pending_merge()
+        with files.working_folder(spark, "batch") as folder:
+            numbers = itertools.count()
+            process(batch, batch_id, lambda rows: files.stage(rows, f"{folder}/{next(numbers)}"))
+
     return for_each_batch(records, apply, checkpoint, every)
 
 
+def _first_unseen(rows: DataFrame, table_path: str, batch_id: int) -> Row | None:
+    """One of the rows that no earlier batch has written to a table with a folder `batch=<id>` for each."""
+    first, last = rows.agg(F.min(SEQ), F.max(SEQ)).first()
+    seen = rows.sparkSession.read.parquet(table_path).where(f"batch < {batch_id} AND {SEQ} BETWEEN {first} AND {last}")
+    return rows.join(seen, [STATION, SEQ], "left_anti").first()
+
+
 def exponential_features(
     observations: DataFrame,
     table_path: str,
@@ -135,9 +182,9 @@ def exponential_features(
     def apply(batch: DataFrame, batch_id: int) -> None:
         previous = state.before(batch_id)
         resumed = None if previous is None else previous.select(STATION, STATE)
-        rows, late = state.sort_out(batch, previous, table_path, batch_id)
-        if late is not None:
-            raise ValueError(f"batch {batch_id} is out of order: {late.first()} precedes rows that are already written")
+        rows, earlier = state.divide(batch, previous)
+        if earlier is not None and (late := _first_unseen(earlier, table_path, batch_id)):
+            raise ValueError(f"batch {batch_id} is out of order: {late} precedes rows that are already written")
         smoothed = features.add_exponential(rows, [SEQ], exponential, resumed)
         written = files.stage(smoothed, f"{table_path}/batch={batch_id}")
         packed = f"{packed_sql(exponential.state_names)} AS {STATE}"
