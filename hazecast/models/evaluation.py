@@ -66,10 +66,14 @@ def _errors(label: str) -> dict[str, str]:
     }
 
 
+def error_columns(prediction: str, names: Sequence[str], prefix: str = "", label: str = TARGET) -> list[Column]:
+    """Some of `n_rows`, `rmse`, `mae` and `r2` of a prediction column, as aggregates for any grouping."""
+    return [F.expr(_errors(label)[name].format(c=prediction)).alias(prefix + name) for name in names]
+
+
 def measure_column(rows: DataFrame, prediction: str, label: str = TARGET) -> dict[str, float]:
     """The `n_rows`, `rmse`, `mae` and `r2` of one prediction column."""
-    aggregates = [F.expr(f"{sql.format(c=prediction)} AS {name}") for name, sql in _errors(label).items()]
-    return rows.agg(*aggregates).first().asDict()
+    return rows.agg(*error_columns(prediction, list(_errors(label)), label=label)).first().asDict()
 
 
 def _per_model(scored: DataFrame, models: Sequence[str], aggregates: dict[str, str]) -> dict[str, Row]:

@@ -1,7 +1,7 @@
 """Linear models: stored ones and fitted ones, both scored as plain column arithmetic."""
 
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from hazecast.functions.numeric import double_sql, finite_sql
 from hazecast.operators import features
 from hazecast.operators.moments import Moments
+from hazecast.operators.scaling import Scaler
 from hazecast.operators.sequences import STEPS, WindowModel
 from hazecast.schema import AQI, FEATURES
 
@@ -42,14 +43,14 @@ class LinearModel:
     missing_as_center: bool = False
 
     @property
-    def _offset(self) -> float:
+    def offset(self) -> float:
         """The score when every feature is 0."""
         return self.intercept - sum(term.weight * term.center / term.scale for term in self.terms)
 
     def prediction(self, columns: Collection[str]) -> Column:
         """The score on a table with `columns`."""
         usable = set(features.names_of(self.preset)).intersection(columns)
-        parts = [double_sql(self._offset)]
+        parts = [double_sql(self.offset)]
         for feature, _, center, scale, weight in self.terms:
             default = center if self.missing_as_center else 0.0
             value = finite_sql(feature, default) if feature in usable else double_sql(default)
@@ -59,15 +60,19 @@ class LinearModel:
     def score(self, rows: DataFrame, output: str) -> DataFrame:
         return rows.withColumn(output, self.prediction(rows.columns))
 
-    def on_windows(self, columns: Sequence[str] = FEATURES, steps: int = STEPS) -> WindowModel:
-        """A sequence model in the form that `score_windows` takes."""
+    def window_weights(self, columns: Sequence[str], steps: int) -> np.ndarray:
+        """A sequence model's weights for unscaled windows of `columns`, oldest step first."""
         weights = np.zeros((steps, len(columns)))
-        offset = self._offset
         for feature, step, _, scale, weight in self.terms:
             if step not in range(1, steps + 1):
                 raise ValueError(f"{self.name} reads {feature} {step} rows back, outside its window of {steps}")
             if feature in columns:
                 weights[steps - step, columns.index(feature)] += weight / scale
+        return weights
+
+    def on_windows(self, columns: Sequence[str] = FEATURES, steps: int = STEPS) -> WindowModel:
+        """A sequence model in the form that `score_windows` takes."""
+        weights, offset = self.window_weights(columns, steps), self.offset
         return lambda windows: offset + np.einsum("nsf,sf->n", windows, weights)
 
     def in_label_units(self, score: str) -> Column:
@@ -132,3 +137,10 @@ def fit_linear(name: str, moments: Moments, penalty: float = 0.0, preset: str =
     weights = np.linalg.pinv(gram, _RANK_TOLERANCE, hermitian=True) @ (moments.scatter[:-1, -1] / deviation)
     terms = tuple(Term(feature, None, 0.0, 1.0, weight) for feature, weight in zip(moments.names, weights.tolist()))
     return LinearModel(name, float(moments.mean[-1]), terms, preset=preset)
+
+
+def fit_unscaled(name: str, moments: Moments, penalty: float = 0.0) -> LinearModel:
+    """`fit_linear` with the standard scaler built into the terms, so that the model takes unscaled rows."""
+    model, scales = fit_linear(name, moments, penalty), Scaler.from_moments(moments, moments.names[:-1]).scales
+    terms = (term._replace(center=scale.center, scale=scale.scale) for term, scale in zip(model.terms, scales))
+    return replace(model, terms=tuple(terms))

@@ -17,7 +17,7 @@ from hazecast.operators import batches
 
 # The tasks' partial results are merged in this many groups first, so that only so many are ever collected.
 MERGE_GROUPS = 32
-_PARTIAL = "count bigint, numbers binary"
+STORED_FIELDS = "count bigint, numbers binary"
 
 
 @dataclass(frozen=True)
@@ -35,16 +35,39 @@ class Moments:
         names = tuple(columns)
 
         def per_task(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield cls._total(names, (cls._of_batch(names, batch) for batch in stream))._encoded()
+            parts = (cls.of_values(names, batches.matrix(batch, names)) for batch in stream)
+            yield pa.RecordBatch.from_pylist([cls.total(names, parts).stored()])
 
         def per_group(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            parts = (cls._decoded(names, **part) for batch in stream for part in batch.to_pylist())
-            yield cls._total(names, parts)._encoded()
+            parts = (cls.from_stored(names, **part) for batch in stream for part in batch.to_pylist())
+            yield pa.RecordBatch.from_pylist([cls.total(names, parts).stored()])
 
-        partials = rows.selectExpr(*[f"`{name}`" for name in names]).mapInArrow(per_task, _PARTIAL)
+        partials = rows.selectExpr(*[f"`{name}`" for name in names]).mapInArrow(per_task, STORED_FIELDS)
         groups = partials.withColumn("group", F.pmod(F.hash("numbers"), F.lit(MERGE_GROUPS))).repartition("group")
-        merged = groups.drop("group").mapInArrow(per_group, _PARTIAL).where("count > 0").collect()
-        return cls._total(names, (cls._decoded(names, *part) for part in merged))
+        merged = groups.drop("group").mapInArrow(per_group, STORED_FIELDS).where("count > 0").collect()
+        return cls.total(names, (cls.from_stored(names, *part) for part in merged))
+
+    @classmethod
+    def of_values(cls, names: tuple[str, ...], values: np.ndarray) -> "Moments":
+        """The moments of an array of shape (columns, rows)."""
+        # Averaging the offsets from the first row keeps the mean of a constant column exact.
+        mean = values[:, 0] + (values - values[:, :1]).mean(axis=1)
+        deviations = values - mean[:, None]
+        return cls(names, values.shape[1], mean, deviations @ deviations.T)
+
+    @classmethod
+    def total(cls, names: tuple[str, ...], parts: Iterator["Moments"]) -> "Moments":
+        """All `parts` merged."""
+        return reduce(cls.merged, parts, cls(names, 0, np.zeros(len(names)), np.zeros((len(names), len(names)))))
+
+    @classmethod
+    def from_stored(cls, names: tuple[str, ...], count: int, numbers: bytes) -> "Moments":
+        stacked = np.frombuffer(numbers).reshape(len(names) + 1, len(names))
+        return cls(names, count, stacked[0], stacked[1:])
+
+    def stored(self) -> dict:
+        """The `STORED_FIELDS` of a table row."""
+        return {"count": self.count, "numbers": np.vstack([self.mean, self.scatter]).tobytes()}
 
     @property
     def variance(self) -> np.ndarray:
@@ -58,6 +81,11 @@ class Moments:
         spread = np.where(spread > 0, spread, np.nan)
         return np.clip(self.scatter / np.outer(spread, spread), -1.0, 1.0)
 
+    def only(self, columns: Sequence[str]) -> "Moments":
+        """The moments of some of the columns, in the given order."""
+        places = [self.names.index(name) for name in columns]
+        return Moments(tuple(columns), self.count, self.mean[places], self.scatter[np.ix_(places, places)])
+
     def merged(self, other: "Moments") -> "Moments":
         """The moments of both sets of rows together (Chan, Golub and LeVeque, 1979)."""
         count = self.count + other.count
@@ -65,23 +93,3 @@ class Moments:
         share = other.count / max(count, 1)
         scatter = self.scatter + other.scatter + np.outer(gap, gap) * (self.count * share)
         return Moments(self.names, count, self.mean + gap * share, scatter)
-
-    @classmethod
-    def _of_batch(cls, names: tuple[str, ...], batch: pa.RecordBatch) -> "Moments":
-        values = batches.matrix(batch, names)
-        # Averaging the offsets from the first row keeps the mean of a constant column exact.
-        mean = values[:, 0] + (values - values[:, :1]).mean(axis=1)
-        deviations = values - mean[:, None]
-        return cls(names, batch.num_rows, mean, deviations @ deviations.T)
-
-    @classmethod
-    def _total(cls, names: tuple[str, ...], parts: Iterator["Moments"]) -> "Moments":
-        return reduce(cls.merged, parts, cls(names, 0, np.zeros(len(names)), np.zeros((len(names), len(names)))))
-
-    def _encoded(self) -> pa.RecordBatch:
-        return pa.record_batch({"count": [self.count], "numbers": [np.vstack([self.mean, self.scatter]).tobytes()]})
-
-    @classmethod
-    def _decoded(cls, names: tuple[str, ...], count: int, numbers: bytes) -> "Moments":
-        stacked = np.frombuffer(numbers).reshape(len(names) + 1, len(names))
-        return cls(names, count, stacked[0], stacked[1:])

@@ -1,6 +1,7 @@
 """Standard and min-max scaling of plain columns.
 
 MLlib's scalers work on vectors, divide by the sample deviation and map a constant to 0.5; these do none of that.
+`models.stages.FeatureScaler` offers them as a stage of an MLlib pipeline.
 """
 
 from collections.abc import Sequence
@@ -25,6 +26,14 @@ class Scale(NamedTuple):
     center: float | None
     scale: float | None
 
+    def sql(self, value: str) -> str:
+        """SQL for the scaled form of a value."""
+        return f"({value} - {double_sql(self.center)}) / {double_sql(self.scale)}"
+
+    def restore(self, scaled: Column | str) -> Column:
+        """Map a scaled value, or a prediction of one, back to the feature's own unit."""
+        return as_column(scaled) * self.scale + self.center
+
 
 @dataclass(frozen=True)
 class Scaler:
@@ -65,13 +74,12 @@ class Scaler:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Replace every fitted column by its scaled value."""
-        formulas = {s.feature: f"(`{s.feature}` - {double_sql(s.center)}) / {double_sql(s.scale)}" for s in self.scales}
-        return rows.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
+        return rows.withColumns({scale.feature: F.expr(scale.sql(f"`{scale.feature}`")) for scale in self.scales})
 
     def restore(self, feature: str, scaled: Column | str) -> Column:
-        """Map a scaled value, or a prediction of one, back to the feature's own unit."""
+        """`Scale.restore` for one of the features."""
         (found,) = self.only([feature]).scales
-        return as_column(scaled) * found.scale + found.center
+        return found.restore(scaled)
 
     def describe(self, spark: SparkSession) -> DataFrame:
         """The scales as a table."""

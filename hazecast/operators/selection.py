@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from hazecast.functions.numeric import finite, only_finite
+from hazecast.functions.numeric import TIE_TOLERANCE, finite, finite_sql, only_finite
 from hazecast.operators.cleaning import drop_incomplete
 from hazecast.operators.gaps import POSITION
+from hazecast.operators.keyed_moments import KeyedMoments
 from hazecast.operators.moments import Moments
 from hazecast.operators.profiling import cells
+from hazecast.operators.skew import salted_join
 from hazecast.schema import AQI, FEATURES, ORDINAL, SEQ, STATION, TARGET, TIME
 from hazecast.session import small_table
 
@@ -59,6 +61,15 @@ def with_target(rows: DataFrame, label: str | None = None) -> DataFrame:
     return rows.withColumn(TARGET, finite(label, rows.agg(F.avg(finite(label))).first()[0]))
 
 
+def with_own_target(
+    rows: DataFrame, label: str, by: Sequence[str] = (STATION,), identity: Sequence[str] = (TIME,)
+) -> DataFrame:
+    """`with_target` within each key, whose own mean fills its gaps. A key without a finite label has null targets."""
+    value = finite_sql(label)
+    means = rows.groupBy(*by).agg(F.expr(f"if(min({value}) = max({value}), min({value}), avg({value})) AS _mean"))
+    return salted_join(rows, means, by, identity).withColumn(TARGET, F.coalesce(F.expr(value), "_mean")).drop("_mean")
+
+
 def training_matrix(
     feature_rows: DataFrame, label: str | None = None, identity: Sequence[str] = (STATION, TIME)
 ) -> DataFrame:
@@ -87,8 +98,15 @@ def target_correlations(rows: DataFrame, features: Sequence[str], label: str = A
     return small_table(rows.sparkSession, records, f"{ddl}, n_above_0_1 int, n_above_0_3 int")
 
 
-def correlation_pairs(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The absolute correlation of every pair of features; null if either is constant."""
+def correlation_pairs(
+    rows: DataFrame, features: Sequence[str], by: Sequence[str] = (), identity: Sequence[str] = ()
+) -> DataFrame:
+    """The absolute correlation of every pair of features, in the whole table or `by` keys; null if either is constant.
+
+    The rows of a heavy key are dealt out by their `identity`, by default their values.
+    """
+    if by:
+        return correlations_by_key(KeyedMoments.of(rows, features, by, identity or features), features)
     strength = np.abs(Moments.of(rows, features).correlation)
     pairs = [
         (features[a], features[b], None if np.isnan(strength[a, b]) else strength[a, b])
@@ -97,23 +115,49 @@ def correlation_pairs(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return small_table(rows.sparkSession, pairs, "feature_a string, feature_b string, abs_corr double")
 
 
-def prune(
-    rows: DataFrame,
-    features: Sequence[str],
-    max_correlation: float = MAX_CORRELATION,
-    min_variance: float = MIN_VARIANCE,
+def correlations_by_key(moments: KeyedMoments, features: Sequence[str]) -> DataFrame:
+    """`correlation_pairs` from each key's moments."""
+
+    def strengths(own: Moments) -> dict:
+        return {"strengths": np.abs(own.only(features).correlation[np.triu_indices(len(features), 1)])}
+
+    pairs = moments.derive("strengths array<double>", strengths).select(*moments.by, F.posexplode("strengths"))
+    firsts, seconds = (F.lit(list(names))[F.col("pos")] for names in zip(*combinations(features, 2)))
+    strength = F.when(~F.isnan("col"), F.col("col"))
+    return pairs.select(*moments.by, firsts.alias("feature_a"), seconds.alias("feature_b"), strength.alias("abs_corr"))
+
+
+def judge(
+    moments: Moments, max_correlation: float = MAX_CORRELATION, min_variance: float = MIN_VARIANCE
 ) -> list[Verdict]:
-    """Judge each feature: `correlated` with any earlier one (even a dropped one), of `low_variance`, or `kept`."""
-    moments = Moments.of(rows, features)
-    too_close = np.abs(moments.correlation) > max_correlation
+    """Judge each column: `correlated` with any earlier one (even a dropped one), of `low_variance`, or `kept`.
+
+    A value within 1e-9 of a limit equals it, so that the order of a sum cannot flip a verdict.
+    """
+    too_close = np.abs(moments.correlation) > max_correlation + TIE_TOLERANCE
     verdicts = []
-    for number, (feature, variance) in enumerate(zip(features, moments.variance.tolist())):
-        twin = next((features[earlier] for earlier in np.flatnonzero(too_close[number, :number])), None)
-        verdict = "correlated" if twin else "low_variance" if variance <= min_variance else "kept"
+    for number, (feature, variance) in enumerate(zip(moments.names, moments.variance.tolist())):
+        twin = next((moments.names[earlier] for earlier in np.flatnonzero(too_close[number, :number])), None)
+        verdict = "correlated" if twin else "low_variance" if variance <= min_variance + TIE_TOLERANCE else "kept"
         verdicts.append(Verdict(feature, number + 1, twin, variance, verdict))
     return verdicts
 
 
+def prune(rows: DataFrame, features: Sequence[str], **limits: float) -> list[Verdict]:
+    """`judge` the features on a whole table."""
+    return judge(Moments.of(rows, features), **limits)
+
+
+def prune_by_key(moments: KeyedMoments, features: Sequence[str], **limits: float) -> DataFrame:
+    """`judge` the features within each key. Returns one row per key and feature."""
+
+    def verdicts(own: Moments) -> dict:
+        return {"verdicts": [verdict._asdict() for verdict in judge(own.only(features), **limits)]}
+
+    judged = moments.derive(f"verdicts array<struct<{VERDICT_FIELDS}>>", verdicts)
+    return judged.select(*moments.by, F.inline("verdicts"))
+
+
 def kept_features(rows: DataFrame, features: Sequence[str]) -> list[str]:
     """The features that `prune` keeps, in order."""
     return [verdict.feature for verdict in prune(rows, features) if verdict.verdict == "kept"]

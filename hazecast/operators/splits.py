@@ -107,6 +107,22 @@ def _deviation() -> Column:
     return F.expr(f"if(count({TARGET}) > 1 AND min({TARGET}) = max({TARGET}), 0D, stddev_samp({TARGET}))")
 
 
+def outlier_bounds(rows: DataFrame, by: Sequence[str] = (STATION,), identity: Sequence[str] = (TIME,)) -> DataFrame:
+    """The rule of `Trim` within each key, as a table: the `lower` and `upper` bound of those keys that it trims."""
+    train = part(rows, TRAIN).select(*by, *identity, TARGET)
+    spreads = train.groupBy(*by).agg(F.avg(TARGET).alias("mean"), (OUTLIER_DEVIATIONS * _deviation()).alias("reach"))
+    bounds = spreads.where("reach > 0").selectExpr(*by, "greatest(0D, mean - reach) AS lower", "mean + reach AS upper")
+    kept_share = F.count_if(F.expr(f"{TARGET} BETWEEN lower AND upper")) / F.count("*")
+    tried = salted_join(train, bounds, by, identity).groupBy(*by, "lower", "upper").agg(kept_share.alias("share"))
+    return tried.where(F.col("share") >= MIN_KEPT_SHARE).drop("share")
+
+
+def mark_outliers(rows: DataFrame, bounds: DataFrame, identity: Sequence[str] = (TIME,)) -> DataFrame:
+    """Add whether each row `is_kept` by the `outlier_bounds` of its key."""
+    bounded = salted_join(rows, bounds, bounds.drop("lower", "upper").columns, identity, "left")
+    return bounded.select(*rows.columns, F.expr(f"lower IS NULL OR {TARGET} BETWEEN lower AND upper AS is_kept"))
+
+
 def guarded_split(rows: DataFrame, seed: int = 42, order: Sequence[str] = (TIME,)) -> tuple[DataFrame, Trim]:
     """`time_split`, except that stations failing `target_order_check` are split in random order and marked `shuffled`.
 

@@ -45,6 +45,11 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.correlation_pairs(_zero_filled(spark, data_dir), FEATURES)
 
 
+def station_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The absolute correlation of every pair of raw features within each station."""
+    return selection.correlation_pairs(_zero_filled(spark, data_dir), FEATURES, by=[STATION], identity=[TIME])
+
+
 def prune_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which raw features training drops as nearly collinear or nearly constant."""
     return small_table(spark, selection.prune(_zero_filled(spark, data_dir), FEATURES), selection.VERDICT_FIELDS)

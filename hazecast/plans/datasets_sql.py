@@ -23,11 +23,12 @@ def _scaled(columns: tuple[str, ...], center: str, scale: str) -> str:
         FROM parts, fitted)"""
 
 
+_CELLS = f"""(
+    SELECT station_id, event_timestamp, unnest({_NAMES}) AS feature,
+        unnest(generate_series(1, {len(FEATURES)}))::INT AS feature_no, unnest({_VALUES}) AS cell
+    FROM {MATRIX})"""
 _PAIRS = f"""(
-    WITH cells AS (
-        SELECT station_id, event_timestamp, unnest({_NAMES}) AS feature,
-            unnest(generate_series(1, {len(FEATURES)}))::INT AS feature_no, unnest({_VALUES}) AS cell
-        FROM {MATRIX})
+    WITH cells AS {_CELLS}
     SELECT a.feature AS feature_a, a.feature_no AS no_a, b.feature AS feature_b, b.feature_no AS no_b,
         {_strength("a.cell", "b.cell")} AS abs_corr, var_pop(b.cell) AS variance_b
     FROM cells AS a JOIN cells AS b USING (station_id, event_timestamp) WHERE a.feature_no <= b.feature_no
@@ -49,6 +50,11 @@ TARGET_CORRELATIONS = f"""
 
 CORRELATION_MATRIX = f"SELECT feature_a, feature_b, abs_corr FROM {_PAIRS} WHERE no_a < no_b"
 
+STATION_CORRELATIONS = f"""
+    SELECT station_id, a.feature AS feature_a, b.feature AS feature_b, {_strength("a.cell", "b.cell")} AS abs_corr
+    FROM {_CELLS} AS a JOIN {_CELLS} AS b USING (station_id, event_timestamp) WHERE a.feature_no < b.feature_no
+    GROUP BY ALL"""
+
 PRUNE_FEATURES = f"""
     SELECT feature_b AS feature, no_b AS feature_no,
         arg_min(feature_a, no_a) FILTER (no_a < no_b AND abs_corr > 0.95) AS correlated_with,
