@@ -3,37 +3,22 @@
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
-from statistics import fmean, pstdev
-from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hazecast.functions.numeric import only_finite
 from hazecast.models import bundle
-from hazecast.models.examples import stage_examples, with_prediction, with_vectors
+from hazecast.models.examples import with_prediction, with_vectors
+from hazecast.models.validation import Fold, Folds, Overall
 from hazecast.operators.cleaning import drop_incomplete
 from hazecast.operators.features import RAW
-from hazecast.operators.splits import contiguous_folds
-from hazecast.schema import FEATURES, ORDINAL, SEQ
-from hazecast.session import run_together, small_table
+from hazecast.schema import FEATURES, ORDINAL
+from hazecast.session import small_table
 
 DEPTH = 5
-FOLDS = 5
-
-
-class Fold(NamedTuple):
-    """A fold's extent, and the errors on it of the other folds' mean and of their forest."""
-
-    fold_no: int
-    n_rows: int
-    first_seq: int
-    last_seq: int
-    baseline_mse: float
-    mse: float
 
 
 @dataclass(frozen=True)
@@ -81,11 +66,9 @@ def labelled(cleaned: DataFrame, labels: Sequence[str]) -> DataFrame:
     return only_finite(drop_incomplete(cleaned, labels), FEATURES, 0.0)
 
 
-def fit_forest(
-    examples: DataFrame, label: str, trees: int = 100, depth: int = DEPTH, seed: int = 42
-) -> RandomForestRegressionModel:
+def regressor(label: str, trees: int = 100, depth: int = DEPTH, seed: int = 42) -> RandomForestRegressor:
     """A forest on bootstrap samples that considers every feature at every split. It predicts `predicted_<label>`."""
-    forest = RandomForestRegressor(
+    return RandomForestRegressor(
         labelCol=label,
         predictionCol=f"predicted_{label}",
         numTrees=trees,
@@ -93,46 +76,33 @@ def fit_forest(
         featureSubsetStrategy="all",
         seed=seed,
     )
-    return forest.fit(with_vectors(examples))
 
 
-def cross_validate(
-    rows: DataFrame,
-    features: Sequence[str],
-    label: str = ORDINAL,
-    folds: int = FOLDS,
-    trees: int = 100,
-    depth: int = DEPTH,
-) -> list[Fold]:
-    """Test a forest on each run of arrivals after fitting it on the others, beside predicting their mean."""
-    examples = stage_examples(contiguous_folds(rows, SEQ, folds), features, [SEQ], [label, "fold_no"], trees)
-    summaries = examples.groupBy("fold_no").agg(F.count("*"), F.min(SEQ), F.max(SEQ), F.avg(label), F.var_pop(label))
-    summaries = sorted(summaries.collect())
-
-    def evaluate(summary) -> Fold:
-        fold_no, n_rows, first_seq, last_seq, mean, variance = summary
-        others = [(other_mean, size) for number, size, _, _, other_mean, _ in summaries if number != fold_no]
-        forest = fit_forest(examples.where(f"fold_no != {fold_no}"), label, trees, depth)
-        scored = forest.transform(with_vectors(examples.where(f"fold_no = {fold_no}")))
-        mse = scored.selectExpr(f"avg(pow({label} - predicted_{label}, 2))").first()[0]
-        return Fold(fold_no, n_rows, first_seq, last_seq, variance + (mean - fmean(*zip(*others))) ** 2, mse)
-
-    return run_together(rows.sparkSession, evaluate, summaries)
+def fit_forest(
+    examples: DataFrame, label: str, trees: int = 100, depth: int = DEPTH, seed: int = 42
+) -> RandomForestRegressionModel:
+    """The `regressor`, fitted on staged examples."""
+    return regressor(label, trees, depth, seed).fit(with_vectors(examples))
 
 
-def _overall(folds: Sequence[Fold]) -> tuple[float, float, float]:
-    errors = [fold.mse for fold in folds]
-    return fmean(errors), fmean(errors) ** 0.5, pstdev(errors)
+def _cross_validate(
+    rows: DataFrame, variants: Mapping[str, Sequence[str]], trees: int, depth: int
+) -> dict[str, list[Fold]]:
+    """Cross-validate a forest for the ordinal on each set of features, all on the same folds."""
+    used = list(dict.fromkeys(name for features in variants.values() for name in features))
+    assemblers = {name: VectorAssembler(inputCols=list(own), outputCol="features") for name, own in variants.items()}
+    pipelines = {name: Pipeline(stages=[first, regressor(ORDINAL, trees, depth)]) for name, first in assemblers.items()}
+    return Folds.of(rows, used, ORDINAL, trees_at_once=trees).validate(pipelines)
 
 
 def fold_report(rows: DataFrame, features: Sequence[str] = FEATURES, trees: int = 100, depth: int = DEPTH) -> DataFrame:
-    """`cross_validate` as a table, with the mean error, its root and its deviation over the folds."""
-    folds = cross_validate(rows, features, trees=trees, depth=depth)
+    """A forest's error on each fold, with the mean error, its root and its deviation over the folds."""
+    folds = _cross_validate(rows, {"all": features}, trees, depth)["all"]
     ddl = (
         "fold_no int, n_rows bigint, first_seq bigint, last_seq bigint, baseline_mse double, mse double, "
         "mean_mse double, rmse double, mse_sd double"
     )
-    return small_table(rows.sparkSession, [(*fold, *_overall(folds)) for fold in folds], ddl)
+    return small_table(rows.sparkSession, [(*fold, *Overall.of(folds)) for fold in folds], ddl)
 
 
 def _percent_change(before: float, after: float) -> float | None:
@@ -147,12 +117,11 @@ def ablation_report(
     """Cross-validate with all the features of `importance` and without the weakest ones, on the same folds."""
     weakest = sorted(importance, key=lambda name: (importance[name], name))[:n_dropped]
     variants = {"full": list(importance), "reduced": [name for name in importance if name not in weakest]}
-    validate = partial(cross_validate, rows, trees=trees, depth=depth)
-    results = run_together(rows.sparkSession, validate, variants.values())
-    full_rmse = _overall(results[0])[1]
+    results = list(_cross_validate(rows, variants, trees, depth).values())
+    full_rmse = Overall.of(results[0]).rmse
     records = []
     for (variant, kept), folds, dropped in zip(variants.items(), results, (None, ",".join(weakest))):
-        mse, rmse, deviation = _overall(folds)
+        mse, rmse, deviation = Overall.of(folds)
         change = _percent_change(full_rmse, rmse)
         records.append((variant, len(kept), dropped, sum(fold.n_rows for fold in folds), mse, rmse, deviation, change))
     ddl = (
