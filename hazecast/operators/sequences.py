@@ -6,31 +6,39 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.ml.functions import predict_batch_udf
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from hazecast.functions.numeric import only_finite, packed_sql
 from hazecast.operators import batches
 from hazecast.operators.batches import DEPTH
-from hazecast.operators.series import Series
+from hazecast.operators.series import BY_STATION, Series, distinct_names, time_order
 from hazecast.schema import FEATURES, SPLIT, STATION, TARGET, TIME
 
 STEPS = 24
+WINDOWS_PER_CALL = 1024
 
 # Maps windows of shape (samples, steps, features), oldest step first, to one score per sample.
 WindowModel = Callable[[np.ndarray], np.ndarray]
 
 
 def make_sequences(
-    rows: DataFrame, features: Sequence[str] = FEATURES, steps: int = STEPS, horizon: int = 1
+    rows: DataFrame,
+    features: Sequence[str] = FEATURES,
+    steps: int = STEPS,
+    horizon: int = 1,
+    keys: Sequence[str] = BY_STATION,
 ) -> DataFrame:
     """Pair every run of `steps` rows with the target of the next row, or an array of the next `horizon` targets.
 
-    A sample stays within one station and one split, which must be consecutive in time. Its `event_timestamp` is that
+    A sample stays within one series and one split, which must be consecutive in time. Its `event_timestamp` is that
     of its first target, and `first_timestamp` that of its oldest input. Several `targets` end at `last_timestamp`.
     """
-    reach = steps + horizon - 1
-    vectors = rows.selectExpr(STATION, TIME, SPLIT, TARGET, f"{packed_sql(features)} AS inputs")
-    series = Series.of(vectors, [TIME], reach).with_history()
+    reach, identity = steps + horizon - 1, distinct_names(keys, [STATION, TIME, SPLIT])
+    vectors = rows.selectExpr(*identity, TARGET, f"{packed_sql(features)} AS inputs")
+    series = Series.of(vectors, time_order(keys), reach, keys).with_history()
     sample = {
         "first_split": f"lag({SPLIT}, {reach}) {series.over()}",
         "first_timestamp": f"lag({TIME}, {reach}) {series.over()}",
@@ -43,7 +51,26 @@ def make_sequences(
         sample[TIME] = f"lag({TIME}, {horizon - 1}) {series.over()}"
         sample["targets"] = f"collect_list({TARGET}) {series.over(f'ROWS {horizon - 1} PRECEDING')}"
     complete = series.with_columns(sample).result().where(f"first_split = {SPLIT}")
-    return complete.select(STATION, TIME, SPLIT, "first_timestamp", *outputs)
+    return complete.select(*identity, "first_timestamp", *outputs)
+
+
+def score_sequences(
+    windows: DataFrame, make_predict_fn: Callable[[], WindowModel], steps: int = STEPS, n_features: int = len(FEATURES)
+) -> DataFrame:
+    """The rows of `make_sequences` with a model's `score` in place of their `inputs`.
+
+    Only `make_predict_fn` travels to the executors. Each Python worker calls it once and keeps the model for all its
+    tasks, so the model may be slow to load and need not be picklable.
+    """
+
+    def load() -> WindowModel:
+        model = make_predict_fn()
+        return lambda batch: np.asarray(model(batch), dtype=np.float64).reshape(len(batch))
+
+    predict = predict_batch_udf(
+        load, return_type=DoubleType(), batch_size=WINDOWS_PER_CALL, input_tensor_shapes=[[steps, n_features]]
+    )
+    return windows.withColumn("score", predict(F.flatten("inputs"))).drop("inputs")
 
 
 @dataclass(frozen=True)
@@ -67,11 +94,14 @@ def score_windows(
     features: Sequence[str] = FEATURES,
     steps: int = STEPS,
     keep: Sequence[str] = (),
+    keys: Sequence[str] = BY_STATION,
 ) -> DataFrame:
     """The `score` that `model` gives each row from the `steps` rows before it; rows with fewer are left out.
 
     Missing inputs are 0. Windows are cut inside the tasks, so each row is shuffled once instead of `steps` times.
+    The model travels with every task, which suits a small function; `score_sequences` takes one that must be loaded.
     """
-    values = only_finite(rows.select(STATION, TIME, *features, *keep), features, 0.0)
-    series = Series.of(values, [TIME], steps).with_history()
-    return series.scan([_WindowScores(model, features, steps)], [STATION, TIME, *keep, "score"])
+    carried = distinct_names(keys, [STATION, TIME], keep)
+    values = only_finite(rows.select(distinct_names(carried, features)), features, 0.0)
+    series = Series.of(values, time_order(keys), steps, keys).with_history()
+    return series.scan([_WindowScores(model, features, steps)], [*carried, "score"])

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.functions.numeric import clip, finite
+from hazecast.jobs import evaluate
 from hazecast.models import evaluation, linear
+from hazecast.models.sequence_models import SequenceModel, load_linear
 from hazecast.operators import selection, sequences, splits
 from hazecast.schema import AQI, FEATURES, SPLIT, STATION, TARGET, TIME
-from hazecast.sources.catalog import load
-from hazecast.sources.files import stage
+from hazecast.sources.catalog import load, location
+from hazecast.sources.files import session_folder, stage
 
 
 def _scored(spark: SparkSession, data_dir: str, rows: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -37,6 +39,13 @@ def score_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(STATION, TIME, finite(AQI).alias("actual"), prediction.alias("prediction"))
 
 
+def evaluate_sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's errors on its test windows, for the stored sequence model saved to files and loaded from them."""
+    folder = session_folder(spark, "sequence_model")
+    SequenceModel.from_linear(linear.load_model(load(spark, data_dir, "stored_models"), "lookback")).save(spark, folder)
+    return evaluate.evaluate_sequence_model(spark, location(data_dir, "feature_rows"), folder, load_linear)
+
+
 def ensemble_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blend of the stored AQI models on the test rows. A blend needs two models; with fewer there are no rows."""
     scored, names = _scored_and_split(spark, data_dir)

@@ -33,6 +33,18 @@ SCORE_SEQUENCES = f"""
             THEN greatest(target_min + (intercept + effect) * (target_max - target_min), 0) END AS prediction
     FROM numbered JOIN effects USING (station_id, place), model WHERE place > 24"""
 
+EVALUATE_SEQUENCE_MODEL = f"""
+    WITH windows AS (
+        SELECT station_id, target, prediction
+        FROM {split(MATRIX)} JOIN ({SCORE_SEQUENCES}) USING (station_id, event_timestamp)
+        WHERE row_no >= floor(0.85::DOUBLE * n) + 24),
+    errors AS (
+        SELECT station_id, count(*) AS n_windows, {_ERRORS},
+            CASE WHEN min(target) < max(target) THEN 1 - rmse ** 2 / var_pop(target) END AS r2
+        FROM windows GROUP BY ROLLUP (station_id))
+    SELECT own.*, {each("overall.@ AS overall_@", ("rmse", "mae", "r2"))}
+    FROM errors AS own, errors AS overall WHERE own.station_id IS NOT NULL AND overall.station_id IS NULL"""
+
 ENSEMBLE_BLEND = f"WITH {_BLENDED} SELECT * FROM blended"
 
 MODEL_LEADERBOARD = f"""
