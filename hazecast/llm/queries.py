@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hazecast.llm import (
     embedding_dedup,
     frames,
+    hard_negatives,
     importance,
     jaccard,
     line_dedup,
@@ -16,8 +17,10 @@ from hazecast.llm import (
     personal_candidates,
     personal_data,
     personal_examples,
+    prefix_trie,
     quality_rules,
     secret_scan,
+    substring_dedup,
     token_store,
     tokenization,
 )
@@ -26,6 +29,8 @@ from hazecast.sources import catalog, files
 
 STORE_VOCABULARY, STORE_END_ID = "byte_bpe_50k.json", 0
 PACKING_VOCABULARY, PACKING_END_ID = "word_bpe_49k.json", 1
+# Vectors whose id is a multiple of this are the anchors of the hard negatives.
+ANCHOR_STRIDE = 50
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -118,3 +123,25 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     detector = personal_data.fit(personal_examples.labelled_examples(spark))
     scanned = personal_data.scan(_documents(spark, data_dir), detector)
     return _span_report(scanned, personal_candidates.KINDS, ["email", "ip", "card", "phone"])
+
+
+def training_triplets(embeddings: DataFrame) -> DataFrame:
+    """For every fiftieth vector and each of its five best positives, up to three hard negatives among all vectors."""
+    return hard_negatives.mine(embeddings, embeddings.where(F.col("vec_id") % ANCHOR_STRIDE == 0))
+
+
+def trie_nodes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Every shared or single prefix of the conversations, with its totals and a digest of those that end in it."""
+    trie = prefix_trie.build(turns, conversations)
+    counts = ["n_convs", "n_children", "n_leaves", "saved_tokens"]
+    digest = F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256")
+    nodes = trie.nodes.join(prefix_trie.end_digests(trie.members), "node", "left")
+    return nodes.select("conv_id", "depth", "parent_conv_id", *counts, digest)
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of every document's words lie in a 50-word passage of an earlier one, and a digest of the others."""
+    cleaned = substring_dedup.remove_repeated_passages(_documents(spark, data_dir))
+    single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    digest = F.sha2(F.ifnull(single_spaced, F.lit("")), 256)
+    return cleaned.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))

@@ -1,4 +1,4 @@
-"""The results of the two similarity joins by brute force, in DuckDB SQL, for the tests to compare with."""
+"""The results of the similarity joins and of passage removal by brute force, in DuckDB SQL, for the tests to compare with."""
 
 
 def _components(table: str, key: str) -> str:
@@ -44,3 +44,20 @@ EMBEDDING_DUPLICATES = f"""
             AND CASE WHEN len(a.vector) = len(b.vector) THEN list_cosine_similarity(a.vector, b.vector) >= 0.98 END),
     {_components("embeddings", "vec_id")}
     SELECT vec_id, n_links, component_id, vec_id = component_id AS kept FROM components"""
+
+DEDUPLICATED_PASSAGES = r"""
+    WITH split AS (
+        SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents),
+    placed AS (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split),
+    windows AS (
+        SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS passage FROM placed
+        WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING)
+        QUALIFY count(*) OVER ahead = 50),
+    repeats AS (SELECT * FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)),
+    covered AS (SELECT doc_id, unnest(range(place, place + 50)) AS place FROM repeats),
+    kept AS (
+        SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS remainder
+        FROM placed ANTI JOIN covered USING (doc_id, place) GROUP BY doc_id)
+    SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+        sha256(coalesce(remainder, '')) AS kept_sha256
+    FROM split LEFT JOIN kept USING (doc_id)"""
