@@ -7,12 +7,12 @@ their spans overlap and most are wrong; a model sorts them out. All patterns tak
 import ipaddress
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone", "ssn", "iban")
 CONTEXT_CHARACTERS = 40
 CONTEXT_WORDS = 3
-MAX_DIGIT_GROUPS = 6
 
 # Words that announce personal data of a kind, and words that announce other numbers.
 CUES = {
@@ -45,13 +45,15 @@ _DIGIT_RUN = re.compile(r"[+(]?[0-9]++(?:\)?[ ./-]?\(?[0-9]++)*+")
 _DIGIT_GROUP = re.compile(r"[+(]?([0-9]+)")
 _AT, _DOT = r"(?: ?@ ?| ?[\[(]at[\])] ?| at )", r"(?:\.| ?[\[(]dot[\])] ?| dot )"
 _LOOSE_EMAIL = re.compile(rf"(?<![\w.%+-])[\w.%+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)+")
-_EMAIL_SIGNS = ("@", "[at]", "(at)", " dot ", "[dot]", "(dot)")
+_AT_SIGNS = ("@", "[at]", "(at)", " at ")
 _LONG_IP = re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}")
 _IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?")
 _SSN = re.compile(r"(?!000|666|9)[0-9]{3}[ -]?(?!00)[0-9]{2}[ -]?(?!0000)[0-9]{4}")
 _COMMON_DOMAIN = re.compile(r"\W(?:com|org|net|edu|gov|info|[a-z]{2})$")
 _LETTERS = re.compile(r"[^\W\d_]+")
 _DIGITS_BY_KIND = {"card": range(13, 20), "phone": range(7, 16), "ssn": range(9, 10)}
+_MOST_DIGITS = max(map(max, _DIGITS_BY_KIND.values()))
+_LUHN_DOUBLED = str.maketrans("0123456789", "0246813579")
 
 
 class Candidate(NamedTuple):
@@ -65,7 +67,8 @@ def _digits(value: str) -> str:
 
 
 def passes_luhn(digits: str) -> bool:
-    return sum(sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(reversed(digits))) % 10 == 0
+    weighted = digits[::-2] + digits[-2::-2].translate(_LUHN_DOUBLED)
+    return (sum(weighted.encode()) - ord("0") * len(digits)) % 10 == 0
 
 
 def iban_remainder(value: str) -> int:
@@ -119,20 +122,30 @@ def by_rule(text: str) -> Iterator[Candidate]:
 
 
 def _digit_spans(text: str) -> Iterator[Candidate]:
-    """Every stretch of neighbouring digit groups, as each kind that has so many digits."""
+    """Stretches of neighbouring digit groups, however many, as each kind that has so many digits.
+
+    A stretch in the middle of a table of numbers goes on at both ends with separators that it has inside too. Only a
+    check digit can set it apart from its neighbours, so it is proposed only as a card number that passes the check.
+    """
     for run in _DIGIT_RUN.finditer(text):
         groups = list(_DIGIT_GROUP.finditer(text, *run.span()))
+        gaps = [None, *(text[before.end() : after.start(1)] for before, after in pairwise(groups)), None]
         for number, first in enumerate(groups):
-            n_digits = 0
-            for last in groups[number : number + MAX_DIGIT_GROUPS]:
-                n_digits += len(last[1])
-                kinds = (kind for kind, allowed in _DIGITS_BY_KIND.items() if n_digits in allowed)
-                yield from (Candidate(first.start(), last.end(), kind) for kind in kinds)
+            digits, inner_gaps = "", set()
+            for following, last in enumerate(groups[number : number + _MOST_DIGITS], start=number + 1):
+                digits += last[1]
+                if len(digits) > _MOST_DIGITS:
+                    break
+                stands_out = gaps[number] not in inner_gaps or gaps[following] not in inner_gaps
+                for kind, allowed in _DIGITS_BY_KIND.items():
+                    if len(digits) in allowed and (stands_out or kind == "card" and passes_luhn(digits)):
+                        yield Candidate(first.start(), last.end(), kind)
+                inner_gaps.add(gaps[following])
 
 
 def proposed(text: str) -> Iterator[Candidate]:
     """The spans that may be personal data."""
-    if any(sign in text for sign in _EMAIL_SIGNS):
+    if any(sign in text for sign in _AT_SIGNS):
         yield from (Candidate(*found.span(), "email") for found in _LOOSE_EMAIL.finditer(text))
     if ":" in text:
         yield from (Candidate(*found.span(), "ip") for found in _LONG_IP.finditer(text))

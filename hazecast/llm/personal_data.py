@@ -117,13 +117,13 @@ def scan(docs: DataFrame, detector: Detector) -> DataFrame:
     rows = frames.packed(docs, row_key=frames.row_key(docs))
     thresholds = F.create_map(*map(F.lit, itertools.chain.from_iterable(detector.thresholds.items())))
     place = F.col("start"), F.col("end"), F.col("kind")
-    with frames.scratch(docs.sparkSession, "personal") as keep:
-        proposed = keep(candidates(rows.select("row_key", "row.text")))
-        certain = proposed.where(F.col("features").isNull()).select("row_key", spans.span(*place).alias("span"))
-        scored = _scored(proposed.dropna(subset="features"), detector.trees)
-        accepted = scored.where(F.col("score") >= thresholds[F.col("kind")])
-        both = certain.union(accepted.select("row_key", spans.span(*place, F.col("score"))))
-        found = frames.stage(both.groupBy("row_key").agg(spans.merged(F.collect_set("span")).alias("spans")))
+    # A rule's span passes through the trees with blank features, so that all is scored and filtered in one stream.
+    blank = F.array_repeat(F.lit(0.0), len(personal_candidates.FEATURES))
+    marks = {"by_rule": F.col("features").isNull(), "features": F.coalesce("features", blank)}
+    scored = _scored(candidates(rows.select("row_key", "row.text")).withColumns(marks), detector.trees)
+    accepted = scored.where(F.col("by_rule") | (F.col("score") >= thresholds[F.col("kind")]))
+    every_span = F.collect_set(spans.span(*place, F.when(~F.col("by_rule"), F.col("score"))))
+    found = frames.stage(accepted.groupBy("row_key").agg(spans.merged(every_span).alias("spans")))
 
     joined = rows.join(found, "row_key", "left").withColumn("spans", F.coalesce("spans", F.array()))
     return frames.unpacked(joined, spans=F.col("spans"), redacted=spans.redact(F.col("row.text"), F.col("spans")))

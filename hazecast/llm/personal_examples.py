@@ -18,13 +18,14 @@ PERSONAL_LAYOUTS = {
     "card": ("4##############?", "5### #### #### ###?", "4###-####-####-###?", "37## ###### ####?", "6###.####.####?"),
     "phone": (
         *("(%##) ###-####", "%##-###-####", "%##.###.####", "1-8##-###-####", "+1 (###) ###-####", "+## ## ########"),
-        *("0## #### ####", "0# ## ## ## ##", "0###/#######", "0#### ######"),
+        *("0## #### ####", "0# ## ## ## ##", "0###/#######", "0#### ######", "00 ## # ## ## ## ##"),
     ),
     "ssn": ("%#%-%#-%###", "1#% %# ###%"),
     "iban": ("DE00 #### #### #### #### ##", "FR00#######################", "GB00 WEST #### #### #### ##"),
 }
 # These are personal only after one of their cues.
 CUED_LAYOUTS = {
+    "email": ("~ at ~.com",),
     "card": ("4### #### #### ####", "5###############"),
     "phone": ("%#########", "%##-####", "%## ### ###"),
     "ssn": ("%#%%#%###",),
@@ -56,29 +57,45 @@ def _filled(layout: str, draw: random.Random, kind: str | None = None) -> str:
     return value
 
 
-def _mention(draw: random.Random) -> tuple[str, str, str | None]:
-    """A cue, which may be empty, a value, and its kind if it is personal."""
-    chance = draw.random()
-    if chance < 0.5:
+def _free_layout(draw: random.Random) -> str:
+    """Seven to thirteen digits in any grouping, so that the model trusts a cue beyond the layouts that it has seen."""
+    layout, separators = "#" * draw.randint(1, 5), draw.sample(" -./", draw.randint(1, 2))
+    n_digits = draw.randint(7, 13)
+    while (missing := n_digits - layout.count("#")) > 0:
+        layout += draw.choice(separators) + "#" * min(missing, draw.randint(2, 7))
+    return layout
+
+
+def _mention(draw: random.Random) -> tuple[str, str, str | None, int]:
+    """A cue, which may be empty, a layout, its kind if it is personal, and how many such values are listed in a row."""
+    chance, n_values = draw.random(), draw.choice((1, 1, 2, 3))
+    if chance < 0.45:
         cue = draw.choice(candidates.OTHER_CUES) if draw.random() < 0.4 else ""
-        lookalike = cue and draw.random() < 0.25
-        return cue, _filled(draw.choice(PERSONAL_LAYOUTS["phone"][1:3] if lookalike else OTHER_LAYOUTS), draw), None
+        if cue and draw.random() < 0.35:
+            return cue, draw.choice((*PERSONAL_LAYOUTS["phone"][1:3], _free_layout(draw))), None, 1
+        return cue, draw.choice(OTHER_LAYOUTS), None, n_values
+    if chance < 0.5:
+        return draw.choice(candidates.CUES["phone"]), _free_layout(draw), "phone", 1
     layouts = CUED_LAYOUTS if chance < 0.6 else PERSONAL_LAYOUTS
     kind, layout = draw.choice([(kind, layout) for kind, own in layouts.items() for layout in own])
-    is_cued = layouts is CUED_LAYOUTS or draw.random() < 0.4
-    return draw.choice(candidates.CUES[kind]) if is_cued else "", _filled(layout, draw, kind), kind
+    cue = draw.choice(candidates.CUES[kind])
+    return (cue, layout, kind, 1) if layouts is CUED_LAYOUTS else (cue * (draw.random() < 0.4), layout, kind, n_values)
 
 
 def _example(doc_id: int, seed: int) -> dict:
     draw = random.Random(f"{seed}/{doc_id}")
     text, spans = "", []
     for _ in range(2):
-        cue, value, kind = _mention(draw)
+        cue, layout, kind, n_values = _mention(draw)
         text += "".join(f"{_word(draw)} " for _ in range(draw.choice((0, 3, 4, 5))))
         text += cue and cue + draw.choice((" ", ": ", " is ", " no. "))
-        if kind:
-            spans.append({"start": len(text), "end": len(text) + len(value), "kind": kind})
-        text += value + draw.choice((" ", " ", ". ", ", ", "\n"))
+        joint = draw.choice((", ", "; ", "\n", " or ") if " " in layout else (" ", " ", ", "))
+        for number in range(n_values):
+            text, value = text + joint * bool(number), _filled(layout, draw, kind)
+            if kind:
+                spans.append({"start": len(text), "end": len(text) + len(value), "kind": kind})
+            text += value
+        text += draw.choice((" ", " ", ". ", ", ", "\n"))
     return {"doc_id": doc_id, "text": text, "spans": spans}
 
 

@@ -1,12 +1,13 @@
 """All names, addresses and numbers in these tests are made up."""
 
+import hashlib
 import random
 import re
 import time
 
 import pytest
 
-from hazecast.llm import personal_candidates, personal_data, personal_examples
+from hazecast.llm import personal_candidates, personal_data, personal_examples, queries
 from hazecast.session import small_table
 from tests.llm.support import DOCUMENTS, ODD_ROWS, assert_carried, documents, odd_documents
 from tests.support import column, records
@@ -83,6 +84,38 @@ def test_format_and_context_decide_what_the_rules_leave_open(spark, detector):
     assert column(scanned, "redacted", "doc_id") == list(cases.values())
 
 
+def test_announced_values_are_found_whole_in_layouts_that_the_examples_do_not_list(spark, detector):
+    draw = random.Random(2)
+    layouts = ["0### ### ###", "(0#) #### ####", "0##-#######", "00 ## ### ## ## # #", "0#.##.##.##.##", "## ### ## ##"]
+    texts = [f"our phone is {re.sub('#', lambda _: str(draw.randrange(10)), one)} today" for one in layouts * 30]
+    texts += ["please email jo at example.com today", "the files are at example.com today"]
+    *phones, email, site = records(personal_data.scan(documents(spark, texts), detector), "doc_id")
+    # Spans are compared, since a dotted number also begins like an IP address, and that rule's mark comes first.
+    found = [(span["kind"], span["start"], len(row["text"]) - span["end"]) for row in phones for span in row["spans"]]
+    assert found.count(("phone", len("our phone is "), len(" today"))) >= 0.9 * len(phones)
+    assert (email["redacted"], site["redacted"]) == ("please email [EMAIL] today", texts[-1])
+
+
+def test_a_long_table_of_numbers_gives_few_candidates():
+    text = " ".join(str(number) for number in random.Random(0).choices(range(100, 1000), k=25_000))
+    assert len(list(personal_candidates.proposed(text))) < 6000
+
+
+def test_the_report_has_the_counts_and_digest_of_the_plain_rules(spark, small_dir, detector, monkeypatch):
+    monkeypatch.setattr(personal_data, "fit", lambda _: detector)
+    report = records(queries.personal_data_spans(spark, small_dir), "doc_id")
+    for row, text in zip(report, column(queries.table(spark, small_dir, "documents"), "text", "doc_id"), strict=True):
+        found = sorted(
+            (match.start(), number, f"{kind}:{match.start()}:{match.end()}")
+            for number, (kind, (pattern, holds)) in enumerate(RULES.items())
+            for match in re.finditer(pattern, text or "")
+            if holds(match[0])
+        )
+        assert [row[f"n_{kind}"] for kind in RULES] == [sum(span[1] == n for span in found) for n in range(len(RULES))]
+        assert row["base_sha256"] == hashlib.sha256(",".join(span[2] for span in found).encode()).hexdigest()
+    assert sum(row["n_email"] for row in report) > 5
+
+
 def test_thresholds_reach_as_far_as_the_precision_allows(spark):
     scores = [("phone", 0.9, 1), ("phone", 0.8, 0), ("phone", 0.7, 1), ("phone", 0.6, 1), ("phone", 0.5, 0)]
     scores += [("phone", 0.4, 0), ("phone", 0.3, 1), ("card", 0.9, 0), ("card", 0.8, 1)]
