@@ -9,8 +9,10 @@ each line emits its deletion neighbourhood as hashed keys, and equal keys are jo
   remainder can a deletion inside that block find a partner, so all other variants are skipped without loss.
 """
 
+import operator
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ _MIN_BLOCKS = 3
 
 @dataclass(frozen=True)
 class Unit:
-    """What one edit inserts, deletes or replaces. Lines of under `min_length` units only match exactly."""
+    """What one edit inserts, deletes or replaces. The longer of two near lines has at least `min_length` units."""
 
     separator: str
     min_length: int
@@ -43,8 +45,11 @@ WORDS = Unit(
 CHARACTERS = Unit(separator="", min_length=16, length=F.length, head=F.left, tail=F.right)
 
 
-def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(words.WHITE_SPACE.decode()))
+def _spaced(line: Column) -> Column:
+    """A line's words with single spaces between them. Most lines are so already, and are spared the pattern."""
+    signs = ("  ", *words.WHITE_SPACE.decode().replace(" ", "").replace("\n", ""))
+    respaced = F.array_join(F.regexp_extract_all(line, F.lit(words.WORD), 0), " ")
+    return F.when(reduce(operator.or_, map(line.contains, signs)), respaced).otherwise(F.trim(line))
 
 
 def _blocks(length: Column) -> Column:
@@ -76,14 +81,14 @@ def _remainder(unit: Unit, text: Column, before: Column, after: Column) -> Colum
 def _occurrences(texts: DataFrame, unit: Unit) -> DataFrame:
     """Every line that holds a word: its `place` in the corpus, its `line_id`, and the remainders of its blocks."""
     lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("number", "raw"))
-    lines = lines.select(F.struct("doc", "number").alias("place"), _trimmed(F.col("raw")).alias("line"))
+    lines = lines.select(F.struct("doc", "number").alias("place"), _spaced(F.col("raw")).alias("line"))
     line, length = F.col("line"), F.col("length")
     remainders = F.transform(_blocks(length), lambda block: _remainder(unit, line, block["before"], block["after"]))
     measured = lines.where(line != "").withColumn("length", unit.length(line))
     return measured.select(
         "place",
         frames.fingerprint(line).alias("line_id"),
-        F.when(length >= unit.min_length, remainders).alias("remainders"),
+        F.when(length >= unit.min_length - 1, remainders).alias("remainders"),
     )
 
 
@@ -94,7 +99,7 @@ def _suspects(texts: DataFrame, distinct: DataFrame, keep: frames.Stager) -> Dat
     by_line = remainders.join(shared, "remainder").groupBy("place").agg(F.collect_list("block").alias("blocks"))
     by_doc = by_line.groupBy(F.col("place.doc").alias("doc")).agg(F.collect_list(F.struct("*")).alias("wanted"))
     found = texts.join(by_doc, "doc").select("wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
-    with_text = F.transform("wanted", lambda it: it.withField("line", _trimmed(F.col("lines")[it["place"]["number"]])))
+    with_text = F.transform("wanted", lambda it: it.withField("line", _spaced(F.col("lines")[it["place"]["number"]])))
     return found.select(F.inline(with_text))
 
 
@@ -109,9 +114,11 @@ def _variants(suspects: DataFrame, unit: Unit) -> DataFrame:
         _remainder(unit, line, before, after).alias("remainder"),
         F.array_join(F.slice(F.split(line, unit.separator), before + 1, width), unit.separator).alias("core"),
         width.alias("width"),
+        F.when(length >= unit.min_length, 1).otherwise(2).alias("stride"),
     )
-    # Even steps stand between two units and delete nothing; odd steps stand on a unit and delete it.
-    steps = cores.withColumn("step", F.explode(F.sequence(F.lit(0), 2 * F.col("width"))))
+    # Even steps stand between two units and delete nothing; odd steps stand on a unit and delete it. A line that can
+    # only be the shorter of two takes just the even ones.
+    steps = cores.withColumn("step", F.explode(F.sequence(F.lit(0), 2 * F.col("width"), "stride")))
     n_left, n_right = F.shiftright("step", 1), F.col("width") - F.shiftright(F.col("step") + 1, 1)
     variant = F.xxhash64("remainder", _remainder(unit, F.col("core"), n_left, n_right))
     return steps.select("place", variant.alias("variant"))
@@ -160,9 +167,12 @@ def _repeats(texts: DataFrame, unit: Unit, keep: frames.Stager) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, unit: Unit = WORDS) -> DataFrame:
     """Every row with its repeated lines taken out of `text`, and their numbers, from 0, in `exact_lines`, `near_lines`.
 
-    Lines end at U+000A and are compared without the white space at their ends; `WORDS` are parted by single spaces. A
-    line goes if an earlier one, by document and then by line number, is equal or one edit away, even if that one goes
-    too. Blank lines always stay, and a null text stays null. Full copies of a row are one document, with one result.
+    Lines end at U+000A and are compared as their words, whatever white space parts them. A line goes if an earlier one,
+    by document and then by line number, is equal or near, even if that one goes too. Two lines are near if they are one
+    edit apart and the longer has the unit's `min_length`, so that most of it is shared. For a script without spaces,
+    in which a line is one word, use `CHARACTERS`.
+
+    Blank lines always stay, and a null text stays null. Full copies of a row are one document, with one result.
     Other columns are carried along, but for those named like an output, and an empty table gives an empty result.
     """
     rows = frames.packed(docs, doc=frames.row_key(docs))

@@ -1,4 +1,4 @@
-"""The results of the similarity joins and of passage removal by brute force, in DuckDB SQL, for the tests to compare with."""
+"""The results of the similarity joins and of passage removal by brute force, in DuckDB SQL, for the tests."""
 
 
 def _components(table: str, key: str) -> str:

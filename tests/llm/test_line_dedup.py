@@ -4,7 +4,7 @@ import pytest
 
 from hazecast.llm import line_dedup
 from hazecast.llm.line_dedup import CHARACTERS, WORDS
-from tests.llm.support import LONG_TEXT, ODD_ROWS, assert_carried, documents, odd_documents
+from tests.llm.support import LONG_TEXT, ODD_ROWS, assert_carried, documents, odd_documents, words_of
 from tests.support import column, plan_of, records
 
 
@@ -20,8 +20,8 @@ def brute_force(texts: list[str], unit: line_dedup.Unit) -> list[dict]:
     for text in texts:
         staying, exact, near = [], [], []
         for number, line in enumerate(text.split("\n")):
-            units = line.strip().split(" ") if unit is WORDS else list(line.strip())
-            comparable = [other for other in seen if min(len(other), len(units)) >= unit.min_length]
+            units = words_of(line) if unit is WORDS else list(" ".join(words_of(line)))
+            comparable = [other for other in seen if max(len(other), len(units)) >= unit.min_length]
             if line.strip() and units in seen:
                 exact.append(number)
             elif any(is_one_edit(units, other) for other in comparable):
@@ -52,6 +52,20 @@ def test_random_edits_at_every_length_are_found_as_by_brute_force(spark, unit, a
     assert sum(len(row["near_lines"]) for row in expected) > 150
 
 
+def test_white_space_only_parts_words_and_the_longer_line_decides_what_is_near(spark):
+    pairs = {
+        ("Price:     99", "Price:     12"): False,
+        ("a\tb\tc\td\te\tf\tg", "a\tb\tc\tX\te\tf\tg"): True,
+        ("one two three four five six", "one two four five six"): True,
+        ("uno dos tres cuatro cinco", "uno dos tres cuatro cinco seis"): True,
+        ("v w x y z", "v w x y Z"): False,
+        ("same  words", " same\twords\r"): True,
+        ("今天的天气很好", "今天的天气很差"): False,
+    }
+    cleaned = line_dedup.remove_repeated_lines(documents(spark, ["\n".join(pair) for pair in pairs]))
+    assert ["\n" not in text for text in column(cleaned, "text", "doc_id")] == list(pairs.values())
+
+
 def test_a_template_on_every_page_keeps_its_first_line_and_all_blank_ones(spark):
     pages = [f"Page {number} of the yearly report\r\n\n{number}\n  Imprint" for number in range(500)]
     cleaned = line_dedup.remove_repeated_lines(documents(spark, pages))
