@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter, deduplicate, mix and pack.
 
 Every stage takes (spark, docs, data_dir). Its result is written as Parquet and read back as the next stage's `docs`, so
-a lost executor costs at most part of one stage. All stages but the last return the columns that they were given.
+a lost executor costs at most part of one stage. All stages but the last return the columns that they were given,
+whatever their names. Every stage reads texts of any length whole, and makes an empty table of an empty one.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py DATA_DIR OUTPUT
 """
@@ -16,12 +17,18 @@ from hazecast.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that importance resampling draws for their likeness to those labelled as good."""
+    """The documents that importance resampling draws for their likeness to those labelled as good.
+
+    Null and blank texts go. Other rows are judged whatever their id, and repeated or tied rows stay or go together.
+    """
     return importance.resample(docs, importance.labelled_target(docs, queries.table(spark, data_dir, "labels")))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents without their repeated lines, and with `n_chars` counted anew. Those that lose all lines go."""
+    """The documents without their repeated lines, and with `n_chars` counted anew. Those that lose all lines go.
+
+    Null and blank texts stay as they are. Rows go by id, nulls last and ties by a hash; full copies fare alike.
+    """
     others = F.struct("*").withField("text", F.lit("")).alias("row")
     cleaned = line_dedup.remove_repeated_lines(docs.select("doc_id", "text", others))
     is_untouched = F.size(F.concat("exact_lines", "near_lines")) == 0
@@ -32,17 +39,31 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of every group that shares 75% of its five-word shingles."""
-    return jaccard.drop_near_duplicates(docs)
+    """The first document of every group that shares 75% of its five-word shingles, as collected or as it is now.
+
+    Removing repeated lines takes from a near copy just what it had in common with its original, so the join runs first
+    on the texts that the data folder has for these ids. Rows with a null or unknown id are judged only as they are now.
+    Texts without words link with nothing, and of a repeated row one copy stays.
+    """
+    collected = queries.table(spark, data_dir, "documents").select("doc_id", "text").join(docs, "doc_id", "left_semi")
+    with frames.scratch(spark, "copies") as keep:
+        copies = jaccard.near_duplicates(keep(collected)).where("doc_id != component_id").select("doc_id")
+    return jaccard.drop_near_duplicates(docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document up to three times, so that the sources weigh 1, 2, 3 in turn and the corpus keeps its size."""
+    """Each document up to three times, so that the sources weigh 1, 2, 3 in turn and the corpus keeps its size.
+
+    A null source is the last source. Texts without words go, and every repeated row counts, whatever its id.
+    """
     return mixing.mix(docs, mixing.cycling_weights(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents' token ids in pieces, each with its checksum and its place in a sequence of 2,048 tokens."""
+    """The documents' token ids in pieces, each with its checksum and its place in a sequence of 2,048 tokens.
+
+    A null or empty text is just the end token, a long one is cut, and every repeated row is packed, whatever its id.
+    """
     pieces = packing.pack(docs, tokenization.vocabulary_file(queries.PACKING_VOCABULARY), queries.PACKING_END_ID)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 

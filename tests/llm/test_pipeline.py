@@ -7,7 +7,7 @@ from hazecast.llm import queries, queries_sql
 from hazecast.session import small_table
 from hazecast.sources import files
 from tests.llm.support import DOCUMENTS, documents, encoded, odd_documents, prose
-from tests.support import assert_same_table, records, run_sql
+from tests.support import assert_same_table, column, records, run_sql
 
 JUNK, EXACT_COPY, NEAR_COPY = range(100, 110), 110, 111
 FOOTER = "all rights to this page are reserved"
@@ -56,8 +56,21 @@ def test_every_stage_takes_effect_and_clean_documents_stay(spark, planted):
     assert in_one_run == sorted(pieces, key=lambda piece: (piece["sequence_id"], piece["offset"]))
 
 
+def test_a_near_copy_goes_even_after_the_lines_that_it_shared_are_gone(spark, tmp_path):
+    lines = [prose(seed, 30) for seed in range(24)]
+    texts = ["\n".join(own) for own in (lines[:20], [*lines[:19], lines[20]], [*lines[:2], *lines[21:]])]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    shortened = files.stage(corpus_pipeline.remove_repeated_lines(spark, documents(spark, texts), str(tmp_path)))
+    assert column(shortened, "text", "doc_id")[1] == lines[20]
+    assert column(corpus_pipeline.drop_near_duplicates(spark, shortened, str(tmp_path)), "doc_id") == [0, 2]
+
+
 def test_odd_rows_pass_through_all_stages(spark, planted):
-    assert all(stage_results(spark, odd_documents(spark), planted))
+    results = stage_results(spark, odd_documents(spark), planted)
+    good, lines, distinct, mixed, pieces = (Counter(row["doc_id"] for row in rows) for rows in results)
+    assert good >= Counter([5, 6, 6, 6, None, -(2**63), 2**63 - 1]) and not good.keys() & {1, 2, 3}
+    assert (good - lines, lines - distinct) == ({2**63 - 1: 1}, {6: 1})
+    assert mixed == distinct and pieces.keys() == mixed.keys()
 
 
 def test_an_empty_table_passes_through_all_stages(spark, planted):
