@@ -1,7 +1,7 @@
 """Time-series features and the presets that combine them.
 
-Every length counts rows of the series, not hours: `co_lag_24h` is the value 24 rows earlier, across any gap. A series is
-a station's, unless other `keys` are given.
+Every length counts rows of the series, not hours: `co_lag_24h` is the value 24 rows earlier, across any gap. A series
+is a station's, unless other `keys` are given.
 """
 
 from collections.abc import Mapping, Sequence
