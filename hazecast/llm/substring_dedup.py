@@ -5,8 +5,8 @@ in how many documents each window may occur. Only windows estimated above 1 are
 counts too low, so no repeat is lost, and what it lets through in vain changes no result.
 
 A window's counters are addressed by its *key*: the least hash among its stretches of two thirds of its length. Equal
-windows have equal keys, so counts stay upper bounds. About ten neighbouring windows share a key, which makes the sketch
-that much smaller and lets them travel together, as one *run*.
+windows have equal keys, so counts stay upper bounds. About nine neighbouring windows share a key, which makes the
+sketch that much smaller and lets them travel together, as one *run*.
 """
 
 import math
@@ -66,7 +66,7 @@ def windows_of(chunk: words.Chunk, width: int, with_prints: bool = True) -> Wind
     found, core = words.tokens(chunk), math.ceil(2 * width / 3)
     places = words.window_starts(found, width)
     cores = _widened(found.values, 1, core, partial(_hash_pair, 0))
-    keys = _widened(cores, core, width, np.minimum)[places]
+    keys = _widened(cores, 1, width - core + 1, np.minimum)[places]
     prints = np.empty((len(places), 2 * with_prints), np.uint64)
     if with_prints:
         prints[:, 0] = _widened(cores, core, width, partial(_hash_pair, 0))[places]
@@ -240,8 +240,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS, sketch:
 
     A null, empty or short text has no window and stays as it is, and a very long one is processed whole. A repeat
     within one document, or among rows of the same id, is none, and repeated rows each get the same result. A row
-    without an id yields to all that have one, and to no other. Other columns are carried along, but for those named like
-    an output, and an empty table gives an empty result.
+    without an id yields to all that have one, and to no other. Other columns are carried along, but for those named
+    like an output, and an empty table gives an empty result.
     """
     if width < 1:
         raise ValueError("a window needs at least one word")

@@ -2,10 +2,11 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 
-from hazecast.llm import frames, queries, queries_sql, substring_dedup
+from hazecast.llm import frames, queries, queries_sql, substring_dedup, words
 from hazecast.llm.count_min import MAX_COUNT, CountMin
 from hazecast.session import small_table
 from tests.llm.support import DOCUMENTS, LONG_TEXT, ODD_ROWS, assert_carried, documents, odd_documents, prose, words_of
@@ -73,6 +74,12 @@ def test_only_documents_with_a_repeat_reach_the_exact_pass(spark):
     assert column(substring_dedup.suspects(keyed.repartition(4), 50, CountMin(), frames.stage), "id") == [8, 300]
 
 
+def test_neighbouring_windows_share_their_key_but_not_their_hash():
+    (chunk,) = words.chunks(pa.array([prose(1, 20_000)]))
+    windows = substring_dedup.windows_of(chunk, 50)
+    assert len(np.unique(windows.prints, axis=0)) == 19_951 and len(np.unique(windows.keys)) < 19_951 / 8
+
+
 def test_merged_sketches_never_count_too_low(spark):
     blocks = np.random.default_rng(0).zipf(1.3, (4, 90_000)).astype(np.uint64)
     distinct, counts = np.unique(blocks, return_counts=True)
