@@ -263,8 +263,8 @@ def test_a_patient_fit_on_noise_grows_few_of_its_trees(curved):
 
 
 def test_the_fit_itself_stops_before_the_first_tree_that_gains_too_little(curved):
-    eager = replace(boosting.PRESETS["hist"], max_depth=3, rate=0.5, patience=2, min_gain=0.1)
-    presets = {"eager": eager, "spared": replace(eager, patience=14)}
+    eager = replace(boosting.PRESETS["hist"], max_depth=3, rate=0.5, min_trees=2, min_gain=0.1)
+    presets = {"eager": eager, "spared": replace(eager, min_trees=14)}
     eager_fit, spared_fit = boosting.fit_presets(curved, ["a", "b"], presets).values()
     squares = np.array(spared_fit.curve)[:, 1] ** 2
     n_gaining = np.flatnonzero(-np.diff(squares) < 0.1 * squares[1:])[0] + 1
