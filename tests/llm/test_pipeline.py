@@ -1,5 +1,7 @@
+import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -77,6 +79,19 @@ def test_an_empty_table_passes_through_all_stages(spark, planted):
     assert not any(stage_results(spark, documents(spark, []), planted))
 
 
+def test_the_reported_checksums_are_those_of_the_tokenizers_ids(spark, planted):
+    def checksum(ids: list[int]) -> int:
+        return zlib.crc32(np.array(ids, "<u4").tobytes())
+
+    texts = column(queries.table(spark, planted, "documents"), "text", "doc_id")
+    stored = encoded(queries.STORE_VOCABULARY, texts, 0)
+    assert column(queries.stored_tokens(spark, planted), "ids_crc32", "doc_id") == list(map(checksum, stored))
+    packed, pieces = encoded(queries.PACKING_VOCABULARY, texts, 1), records(queries.packed_pieces(spark, planted))
+    assert {piece["doc_id"] for piece in pieces} == set(range(len(texts)))
+    for piece in pieces:
+        assert piece["ids_crc32"] == checksum(packed[piece["doc_id"]][piece["start"] :][: piece["length"]])
+
+
 @pytest.mark.parametrize(
     ("query", "sql"),
     [
