@@ -56,7 +56,7 @@ def profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     values = cells(rows.withColumn("_present", F.lit(1.0)), [*columns, "_present"])
     counts = stage(values.groupBy("column_no", "value").agg(F.count("*").alias("copies")))
     n_rows = counts.where(F.col("column_no") == len(columns)).agg(F.zeroifnull(F.sum("copies"))).scalar()
-    ranked = Series.of(counts, ["value"], key="column_no").numbered("below", "total", weight="copies").result()
+    ranked = Series.of(counts, ["value"], keys=["column_no"]).numbered("below", "total", weight="copies").result()
     means = counts.groupBy("column_no").agg(F.expr("sum(value * copies) / sum(copies) AS center"))
     statistics = {
         "mean": "max(center)",

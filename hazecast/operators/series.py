@@ -37,11 +37,11 @@ Step = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 def with_key(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, str]:
     """The rows with one column that stands for all `keys`, and its name.
 
-    That is a struct, whose null fields equal each other in a plain equi-join. A null-safe join on the columns
-    themselves could not reuse the partitioning of a window over them, and would shuffle every row again.
+    A single key that is never null stands for itself. Others become a struct, whose null fields equal each other in a
+    plain equi-join; a null-safe join could not reuse the partitioning of a window, and would shuffle every row again.
     """
-    if tuple(keys) == BY_STATION:
-        return rows, STATION
+    if len(keys) == 1 and (keys[0] == STATION or not rows.schema[keys[0]].nullable):
+        return rows, keys[0]
     return rows.withColumn(_PACKED_KEY, F.struct(*keys) if keys else F.struct(F.lit(0).alias("all"))), _PACKED_KEY
 
 
