@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazecast.operators import bloom
+from hazecast.operators.buckets import with_bucket
+from hazecast.operators.ranking import latest_rows
 from hazecast.schema import STATION, TIME
 from hazecast.sources.files import stage
 
@@ -72,10 +74,15 @@ def _within(features: Features, ranges: Sequence[Range]) -> DataFrame:
     return _opened(features, ranges).where(is_inside)
 
 
-def _rows_between(features: Features, wanted: DataFrame, span: int) -> DataFrame:
-    """At least the rows of each `wanted` station from `first` to `last`, which are at most `span` apart."""
+def _daily_ranges(wanted: DataFrame) -> list[Range]:
+    """Per asked day, the range from the earliest `first` to the latest `last`. The calendar bounds their number."""
     asked_day = F.greatest(F.least(F.floor(F.col("last") / _DAY), F.lit(_LAST_DAY)), F.lit(_FIRST_DAY))
-    ranges = [row[1:] for row in wanted.groupBy(asked_day).agg(F.min("first"), F.max("last")).collect()]
+    return [row[1:] for row in wanted.groupBy(asked_day).agg(F.min("first"), F.max("last")).collect()]
+
+
+def _rows_between(features: Features, wanted: DataFrame, span: int, ranges: list[Range] | None = None) -> DataFrame:
+    """At least the rows of each `wanted` station from `first` to `last`, which are at most `span` apart."""
+    ranges = _daily_ranges(wanted) if ranges is None else ranges
     rows = _within(features, ranges).withColumn("_slot", _start_of(F.unix_micros(TIME), span))
     slots = F.explode(F.array(*(_start_of(F.col(end), span) for end in ("first", "last")))).alias("_slot")
     return bloom.probable_matches(rows, wanted.select(STATION, slots), [STATION, "_slot"]).drop("_slot")
@@ -88,7 +95,7 @@ def _by_day(rows: DataFrame) -> DataFrame:
     return days.agg(F.min(time).alias("earliest"), F.max(time).alias("last"))
 
 
-def _last_rows_before(features: Features, days: DataFrame) -> DataFrame | None:
+def _last_rows_before(features: StoredDays, days: DataFrame) -> DataFrame | None:
     """For each station and `day`, the station's last row of an earlier day. None if there are no `days`.
 
     It can be of any age, so the earlier days are searched, but only in their two key columns and only for these
@@ -106,11 +113,23 @@ def _last_rows_before(features: Features, days: DataFrame) -> DataFrame | None:
     return _rows_between(features, stage(found), 1)
 
 
+def _closing_rows(features: DataFrame, asked: DataFrame, days: Sequence[int]) -> DataFrame:
+    """Each asked station's last row of every stretch that ends where one of the ascending `days` begins.
+
+    A plain DataFrame has no days to leave unopened, so one pass serves it best. Tasks pick the rows before the shuffle.
+    """
+    earlier = features.where(F.col(TIME) < F.timestamp_micros(F.lit(days[-1])))
+    relevant = bloom.probable_matches(earlier, asked, [STATION])
+    cuts = F.expr(f"array({', '.join(f'{day}L' for day in days)})")
+    stretches = with_bucket(relevant, "_stretch", F.unix_micros(TIME), cuts, len(days))
+    return latest_rows(stretches, [TIME], keys=[STATION, "_stretch"]).drop("_stretch")
+
+
 def answering_rows(features: Features, requests: DataFrame, max_age: timedelta | None) -> DataFrame:
     """Feature rows among which is each request's latest one, unless that is older than `max_age`. A few may repeat.
 
     `requests` name a station and an `event_timestamp`. Without a `max_age`, most are answered within their own day,
-    and only the others make any earlier day be looked at.
+    and only the others make any earlier stored day be opened.
     """
     asked = requests.select(STATION, TIME).dropna()
     last = F.unix_micros(TIME).alias("last")
@@ -118,7 +137,14 @@ def answering_rows(features: Features, requests: DataFrame, max_age: timedelta |
         age = max_age // timedelta.resolution
         return _rows_between(features, asked.select(STATION, (last - age).alias("first"), last), max(age, 1))
 
-    same_day = _rows_between(features, asked.select(STATION, _start_of(last, _DAY).alias("first"), last), _DAY)
+    since_midnight = asked.select(STATION, _start_of(last, _DAY).alias("first"), last)
+    ranges = _daily_ranges(since_midnight)
+    same_day = _rows_between(features, since_midnight, _DAY, ranges)
+    if not ranges:
+        return same_day
+    if isinstance(features, DataFrame):
+        return same_day.unionByName(_closing_rows(features, asked, sorted(midnight for midnight, _ in ranges)))
+
     openings = _by_day(same_day).select(STATION, "day", F.col("earliest").alias("opening"))
     unanswered = _by_day(asked).join(openings, [STATION, "day"], "left").where("opening IS NULL OR opening > earliest")
     older = _last_rows_before(features, stage(unanswered.select(STATION, "day")))

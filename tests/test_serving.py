@@ -109,6 +109,12 @@ def test_an_old_match_adds_only_its_own_day(spark, view):
     assert lookups.point_in_time(requests_at(spark), view).isEmpty()
 
 
+def test_of_plain_rows_only_a_few_per_request_reach_the_join(spark):
+    features = hours(spark, {hour: hour for hour in range(2000) if not 960 <= hour < 1100})
+    asked = table(spark, "feature_requests", [{TIME: at(1000)}, {TIME: at(1500)}])
+    assert column(pruning.answering_rows(features, asked, None), "co") == [959, *range(1487, 1501)]
+
+
 def test_a_large_batch_still_filters_before_any_shuffle(spark):
     features = spark.range(2_000_000).selectExpr("id DIV 100 AS station_id", f"timestamp_seconds(id % 100) AS {TIME}")
     requests = features.where("(station_id + unix_seconds(event_timestamp)) % 10 < 3")
