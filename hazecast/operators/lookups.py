@@ -84,18 +84,20 @@ def as_of_join(
     identity: str,
     columns: Sequence[str] = VALUES,
     max_age: timedelta | None = None,
+    superset: DataFrame | None = None,
 ) -> DataFrame:
     """Give each spine row the `columns` of its station's latest feature row at or before `asked_at`, and `matched_at`.
 
     Both sides are merged into one series, in which the last feature row is carried forward, so no pairs are formed.
     `identity` is a whole-number column that tells apart spine rows of the same station and time. A row that is
-    older than `max_age` does not match.
+    older than `max_age` does not match. `superset` stands for the stations of both sides, as in `Series.of`.
     """
     answerable = F.col(STATION).isNotNull() & F.col(asked_at).isNotNull()
     questions = spine.where(answerable).selectExpr("*", f"{asked_at} AS _at", "1 AS _side", f"{identity} AS _id")
     match = f"struct({TIME} AS matched_at, {', '.join(f'`{name}`' for name in columns)}) AS _match"
     answers = features.selectExpr(STATION, f"{TIME} AS _at", "0 AS _side", "0L AS _id", match)
-    merged = Series.of(questions.unionByName(answers, allowMissingColumns=True), ["_at", "_side", "_id"])
+    both = questions.unionByName(answers, allowMissingColumns=True)
+    merged = Series.of(both, ["_at", "_side", "_id"], superset=superset)
     matched = merged.with_nearest({"_match": "_match"}).result().where("_side = 1")
     if max_age is not None:
         is_fresh = F.unix_micros("_at") - F.unix_micros("_match.matched_at") <= max_age // timedelta(microseconds=1)
@@ -111,7 +113,9 @@ def point_in_time(requests: DataFrame, features: Features, max_age: timedelta |
     timed = requests.select("request_id", STATION, F.coalesce(TIME, clock.from_epoch("epoch_seconds")).alias(TIME))
     relevant = only_finite(pruning.answering_rows(features, timed, max_age), VALUES)
     spine = timed.withColumnRenamed(TIME, "asked_at").distinct()
-    return as_of_join(spine, relevant, "asked_at", "request_id", max_age=max_age)
+    # A plain DataFrame is scanned anyway, and counting one column of it costs less than narrowing it a second time.
+    superset = features.select(STATION).union(timed.select(STATION)) if isinstance(features, DataFrame) else None
+    return as_of_join(spine, relevant, "asked_at", "request_id", max_age=max_age, superset=superset)
 
 
 def hourly_spine(stations: DataFrame, start: datetime, end: datetime) -> DataFrame:

@@ -66,13 +66,22 @@ class Series:
     long_keys: HeavyKeys | None
 
     @classmethod
-    def of(cls, rows: DataFrame, order: Sequence[str], history: int = 0, keys: Sequence[str] = BY_STATION) -> "Series":
+    def of(
+        cls,
+        rows: DataFrame,
+        order: Sequence[str],
+        history: int = 0,
+        keys: Sequence[str] = BY_STATION,
+        superset: DataFrame | None = None,
+    ) -> "Series":
         """Cut `rows` into blocks. `history` is how many earlier rows `with_history` has to supply.
 
-        The `keys` may be of any types that can be sorted, and null is a value like any other.
+        The `keys` may be of any types that can be sorted, and null is a value like any other. Long series are found by
+        counting. Where `rows` are costly to compute twice, a `superset` with at least their keys is counted instead.
         """
-        rows, key = with_key(rows, keys)
-        return cls(rows.withColumn(BORROWED, F.lit(False)), key, (), history, heavy_keys(rows, key)).ordered_by(order)
+        counted, key = with_key(rows if superset is None else superset, keys)
+        own = with_key(rows, keys)[0].withColumn(BORROWED, F.lit(False))
+        return cls(own, key, (), history, heavy_keys(counted, key)).ordered_by(order)
 
     def ordered_by(self, order: Sequence[str]) -> "Series":
         """The same rows in another order."""
