@@ -5,7 +5,7 @@ from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.functions import clock
@@ -40,16 +40,28 @@ def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
     return rows.withColumns({name: F.lit(None).cast("double") for name in VALUES if name not in rows.columns})
 
 
-def _check_times(cleaned: DataFrame) -> tuple[int, int]:
-    """Report the time span, and count the rows with and without a valid calendar."""
-    span = [clock.iso_text(end(TIME)) for end in (F.min, F.max)]
-    n_rows, n_valid, first, last = cleaning.with_event_time(cleaned).agg(F.count("*"), F.count(TIME), *span).first()
+def _time_summary() -> list[Column]:
+    span = [clock.iso_text(end(TIME)).alias(name) for name, end in (("first", F.min), ("last", F.max))]
+    return [F.count("*").alias("n_rows"), F.count(TIME).alias("n_valid"), *span]
+
+
+def _report_times(n_rows: int, n_valid: int, first: str | None, last: str | None) -> tuple[int, int]:
     log.info("%s rows run from %s to %s; %s more have an invalid time", n_valid, first, last, n_rows - n_valid)
     return n_valid, n_rows - n_valid
 
 
-def _merge(table: KeyedTable, cleaned: DataFrame, run_time: datetime, invalid: int) -> Published:
-    counts = table.upsert(cleaning.to_feature_rows(cleaned, run_time))
+def _check_times(cleaned: DataFrame) -> tuple[int, int]:
+    """Report the time span, and count the rows with and without a valid calendar."""
+    return _report_times(*cleaning.with_event_time(cleaned).agg(*_time_summary()).first())
+
+
+def _merge(table: KeyedTable, cleaned: DataFrame, run_time: datetime) -> Published:
+    """Upsert the cleaned rows, and check their times on the way, so that they are read once."""
+    times = Observation()
+    watched = cleaning.with_event_time(cleaned).observe(times, *_time_summary())
+    counts = table.upsert(cleaning.to_feature_rows(watched, run_time))
+    # Adaptive execution drops a stage that yields no rows, and with it what was observed there.
+    _, invalid = _report_times(**times.get) if any(counts) else _check_times(cleaned)
     log.info("%s rows inserted, %s replaced, %s invalid", counts.inserted, counts.replaced, invalid)
     return Published(only_finite(table.read(), VALUES), *counts, invalid)
 
@@ -63,15 +75,14 @@ def create_feature_table(
     if not n_valid:
         raise ValueError(f"{data_path} has no row with a valid calendar")
     table = feature_table(spark, table_path).create()
-    published = _merge(table, cleaned, run_time, invalid) if insert else Published(table.read(), 0, 0, invalid)
+    published = _merge(table, cleaned, run_time) if insert else Published(table.read(), 0, 0, invalid)
     return published._replace(rows=FeatureView.create(table, view).read())
 
 
 def upsert_feature_table(spark: SparkSession, data_path: str, table_path: str, run_time: datetime) -> Published:
     """Merge a cleaned table into the existing feature table. Repeating the run, also after a stop, is safe."""
     table = feature_table(spark, files.require(spark, table_path, "feature table"))
-    cleaned = read_cleaned(spark, data_path)
-    return _merge(table, cleaned, run_time, _check_times(cleaned)[1])
+    return _merge(table, read_cleaned(spark, data_path), run_time)
 
 
 def clean_log(spark: SparkSession, log_path: str, stages_path: str) -> DataFrame:
@@ -91,7 +102,7 @@ def refresh_from_raw(
     """
     table = feature_table(spark, files.require(spark, table_path, "feature table"))
     cleaned = clean_log(spark, log_path, stages_path or files.session_folder(spark, "refresh"))
-    return _merge(table, cleaned, run_time, _check_times(cleaned)[1])
+    return _merge(table, cleaned, run_time)
 
 
 def read_feature_range(spark: SparkSession, table_path: str, start: datetime, end: datetime) -> DataFrame:

@@ -10,7 +10,7 @@ from hazecast.operators import lookups
 from hazecast.schema import SEQ, STATION, TIME
 from hazecast.sources import csv_tables, feature_store, files
 from hazecast.sources.keyed_table import KeyedTable
-from tests.support import NAN, arrivals, at, calendar, column, plan_of, records, settings, table
+from tests.support import NAN, arrivals, at, bytes_read, calendar, column, plan_of, records, settings, table
 
 
 def cleaned_file(spark, path, rows: list[dict]) -> str:
@@ -197,3 +197,18 @@ def test_a_cluster_must_name_its_shared_folder():
     ) == "/shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         files.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_an_upsert_reads_its_text_table_once(spark, tmp_path, stored):
+    lines = [f"{seq},1,2025,4,1,{seq % 25},{'x' * 200}" for seq in range(20_000)]
+    path = tmp_path / "cleaned.csv"
+    size = path.write_text("\n".join(["seq,station_id,year,month,day,hour,note", *lines]))
+    before = bytes_read(spark)
+    published = publish.upsert_feature_table(spark, str(path), stored.path, at(60))
+    assert published[1:] == (22, 2, 800)
+    assert size <= bytes_read(spark) - before < 1.5 * size
+
+
+def test_an_upsert_of_invalid_rows_alone_still_counts_them(spark, tmp_path, stored):
+    path = cleaned_file(spark, tmp_path / "invalid", [{**calendar(0), "hour": 24}] * 2)
+    assert publish.upsert_feature_table(spark, path, stored.path, at(60))[1:] == (0, 0, 2)
