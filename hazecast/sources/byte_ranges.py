@@ -5,12 +5,20 @@ Google Cloud Storage or Azure.
 """
 
 import re
+import shutil
+import uuid
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hazecast.sources import files
 
 FILE = "_metadata.file_path"
+_COMPRESSED_NAME = r"\.(gz|bz2|zst)$"
+_COPY_BYTES = 1 << 22
 
 
 def listing(spark: SparkSession, path: str, **options: str) -> DataFrame:
@@ -23,6 +31,37 @@ def _locate(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
+def _unpack(uri: str, target: str) -> int:
+    """Stream a compressed file into a plain one, and return that one's size."""
+    (system, path), (target_system, target_path) = _locate(uri), _locate(target)
+    with system.open_input_stream(path) as packed, target_system.open_output_stream(target_path) as plain:
+        shutil.copyfileobj(packed, plain, _COPY_BYTES)
+        return plain.tell()
+
+
+def seekable(listed: DataFrame) -> DataFrame:
+    """A `listing` with the `source` at which each file's content can be read from any position, and that one's `size`.
+
+    A gzip, bzip2 or Zstandard file can only be read from its start. A task unpacks it into the shared folder, under a
+    new name at each attempt, so that a lost executor leaves nothing half-written in use.
+    """
+    spark, is_compressed = listed.sparkSession, F.col("file").rlike(_COMPRESSED_NAME)
+    plain = listed.where(~is_compressed).selectExpr("file", "modified_at", "size", "file AS source")
+    compressed = listed.where(is_compressed).select("file", "modified_at")
+    if not (n_files := compressed.count()):
+        return plain
+    folder = files.uri(spark, files.session_folder(spark, "unpacked"))
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sources = [f"{folder}/{uuid.uuid4().hex}" for _ in range(batch.num_rows)]
+            sizes = pa.array(map(_unpack, batch["file"].to_pylist(), sources), pa.int64())
+            yield batch.append_column("size", sizes).append_column("source", pa.array(sources, pa.string()))
+
+    dealt = compressed.repartition(min(n_files, 4 * spark.sparkContext.defaultParallelism))
+    return plain.union(files.stage(dealt.mapInArrow(unpack, plain.schema)).where("size > 0"))
+
+
 def open_file(uri: str) -> pa.NativeFile:
     """A listed file, for reads at any position."""
     system, path = _locate(uri)
