@@ -61,6 +61,11 @@ def labelled_target(docs: DataFrame, labels: DataFrame, max_documents: int = MAX
     return docs.join(F.broadcast(ids), "doc_id", "left_semi")
 
 
+def labelled_share(labels: DataFrame) -> float:
+    """The share of good documents among those with a `quality` label, or 1 if none has one."""
+    return labels.agg(F.coalesce(F.avg((F.col("quality") == 1).cast("int")), F.lit(1.0))).first()[0]
+
+
 def fit(raw: DataFrame, target: DataFrame, buckets: int = BUCKETS, smoothing: float = 5.0) -> np.ndarray:
     """Per bucket, the log of its probability in the target model over that in the raw model.
 
@@ -99,24 +104,32 @@ def with_weights(docs: DataFrame, log_ratios: np.ndarray, seed: int = 0) -> Data
     return frames.unpacked(rows, log_weight=F.col("log_weight"), sampling_key=F.col("log_weight") + F.col("noise"))
 
 
-def top_k(weighted: DataFrame, k: int | None = None) -> DataFrame:
+def top_k(weighted: DataFrame, k: int | None = None, share: float | None = None) -> DataFrame:
     """Add `kept`, which marks the k rows with the largest `sampling_key`, by their exact rank in the whole table.
 
-    By default k is the number of documents that reach `PLAUSIBLE_LOG_WEIGHT`, so a clean corpus loses next to nothing.
+    The sample's size is `k`, or a `share` of all rows, rounded. With neither it is the number of documents that reach
+    `PLAUSIBLE_LOG_WEIGHT`, which suits a filter: a clean corpus then loses next to nothing.
     Texts without words are never kept. Repeated rows each count towards k, and those that tie with the k-th all stay.
     """
+    if share is not None and (k is not None or not 0 <= share <= 1):
+        raise ValueError("give either k or a share from 0 to 1")
     with frames.scratch(weighted.sparkSession, "top-k") as keep:
-        keys = keep(weighted.select("log_weight", "sampling_key").dropna())
-        n_rows, n_plausible = keys.agg(F.count("*"), F.count_if(F.col("log_weight") >= PLAUSIBLE_LOG_WEIGHT)).first()
-        k = n_plausible if k is None else min(k, n_rows)
-        lowest = math.inf
+        keys = keep(weighted.select("log_weight", "sampling_key"))
+        if share is not None:
+            k = round(share * keys.count())
+        elif k is None:
+            k = keys.where(F.col("log_weight") >= PLAUSIBLE_LOG_WEIGHT).count()
+        lowest = None
         if k > 0:
-            ranked = frames.with_totals_before(keys.drop("log_weight"), [F.desc("sampling_key")], {"rank": F.lit(1)})
+            drawable = keys.select("sampling_key").dropna()
+            ranked = frames.with_totals_before(drawable, [F.desc("sampling_key")], {"rank": F.lit(1)})
             lowest = ranked.where(F.col("rank") < k).agg(F.min("sampling_key")).first()[0]
-    return weighted.withColumn("kept", F.coalesce(F.col("sampling_key") >= lowest, F.lit(False)))
+    return weighted.withColumn("kept", F.coalesce(F.col("sampling_key") >= F.lit(lowest), F.lit(False)))
 
 
-def resample(docs: DataFrame, target: DataFrame, k: int | None = None, seed: int = 0) -> DataFrame:
+def resample(
+    docs: DataFrame, target: DataFrame, k: int | None = None, seed: int = 0, share: float | None = None
+) -> DataFrame:
     """The documents that `top_k` draws for their likeness to `target`, with their own columns only.
 
     Null and blank texts go. Every other row is weighed on its whole text, whatever its id, and repeated rows stay or go
@@ -124,4 +137,4 @@ def resample(docs: DataFrame, target: DataFrame, k: int | None = None, seed: int
     an empty sample.
     """
     rows = frames.packed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
-    return frames.unpacked(top_k(with_weights(rows, fit(docs, target), seed), k).where("kept"))
+    return frames.unpacked(top_k(with_weights(rows, fit(docs, target), seed), k, share).where("kept"))
