@@ -46,7 +46,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Texts without words link with nothing, and of a repeated row one copy stays.
     """
     collected = queries.table(spark, data_dir, "documents").select("doc_id", "text").join(docs, "doc_id", "left_semi")
-    copies = jaccard.near_duplicates(collected).where("doc_id != component_id").select("doc_id")
+    copies = jaccard.near_duplicates(collected, count_links=False).where("doc_id != component_id").select("doc_id")
     return jaccard.drop_near_duplicates(docs.join(copies, docs["doc_id"] == copies["doc_id"], "left_anti"))
 
 

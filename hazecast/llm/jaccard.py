@@ -71,7 +71,7 @@ def _cell_members(points: DataFrame, percent: int, keep: frames.Stager) -> DataF
     return members.select("cell", "node", "weight", "n_shingles", "n_shared", "shared", earlier_cells)
 
 
-def _group_texts(texts: DataFrame, width: int, percent: int, slice_rows: int, keep: frames.Stager) -> DataFrame:
+def _group_texts(texts: DataFrame, width: int, percent: int, keep: frames.Stager, **tiling: int) -> DataFrame:
     """Per distinct text: text_id, n_shingles, n_links, and the number of its `group`, or null without shingles."""
     point_id = F.when(F.col("shared").isNotNull(), frames.fingerprint("n_shingles", "shared"))
     described = shingles.shared_shingles(texts, width, percent, keep).withColumn("point_id", point_id)
@@ -83,7 +83,7 @@ def _group_texts(texts: DataFrame, width: int, percent: int, slice_rows: int, ke
     points = keep(points.withColumn("n_shared", F.size("shared").cast("long")))
     members = _cell_members(points, percent, keep)
     is_close, find_links = partial(_is_close, percent=percent), partial(_find_links, percent=percent)
-    linked = tiles.link_cells(members, ["cell"], 8 * F.col("n_shared"), is_close, find_links, keep, slice_rows)
+    linked = tiles.link_cells(members, ["cell"], 8 * F.col("n_shared"), is_close, find_links, keep, **tiling)
 
     # The texts of one point overlap in just their shared shingles, which may or may not be enough to link them.
     is_clique = count_tree.reaches(F.col("n_shared"), F.col("n_shingles"), F.col("n_shingles"), percent)
@@ -103,7 +103,11 @@ def _group_texts(texts: DataFrame, width: int, percent: int, slice_rows: int, ke
 
 
 def near_duplicates(
-    docs: DataFrame, width: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT, slice_rows: int = tiles.SLICE_ROWS
+    docs: DataFrame,
+    width: int = SHINGLE_WORDS,
+    min_percent: int = MIN_PERCENT,
+    slice_rows: int = tiles.SLICE_ROWS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Per row: doc_id, n_shingles, `component_id`, `n_links` to other rows, whether it is `kept`, and its row_key.
 
@@ -112,6 +116,9 @@ def near_duplicates(
     smallest id that links lead to, and null only if they lead to none. The first row of each component is kept. Every
     row is a document of its own, whatever its id; full copies of a row link with each other and get the same result.
     Other columns only break ties between equal ids, and an empty table gives an empty result.
+
+    Counting links compares all pairs in a group of different near copies. Without `count_links` there is no `n_links`,
+    the components are exactly the same, and such a group costs in proportion to its size.
     """
     if not 0 < min_percent <= 100 or width < 1:
         raise ValueError("min_percent must be from 1 to 100, and width at least 1")
@@ -120,14 +127,14 @@ def near_duplicates(
         texts = docs.groupBy(text.alias("text")).agg(F.count("*").alias("copies"))
         facts = {"text_id": frames.fingerprint("text"), "n_bytes": F.octet_length("text")}
         texts = keep(texts.withColumns({"node": F.monotonically_increasing_id(), **facts}))
-        groups = _group_texts(texts, width, min_percent, slice_rows, keep)
+        groups = _group_texts(texts, width, min_percent, keep, slice_rows=slice_rows, count_links=count_links)
         rows = docs.select(frames.row_key(docs).alias("row_key"), frames.fingerprint(text).alias("text_id"))
         named = components.name_groups(rows.join(groups, "text_id").drop("text_id"), keep)
         columns = [F.col("row_key.id").alias("doc_id"), "n_shingles", "component_id", "n_links", "kept", "row_key"]
-        return frames.stage(named.select(*columns))
+        return frames.stage(named.select(*columns) if count_links else named.select(*columns).drop("n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, **join_options: int) -> DataFrame:
     """One document, the first, of every component of `near_duplicates`. Of a repeated row, one copy stays."""
-    kept = near_duplicates(docs, **join_options).where("kept").select("row_key").distinct()
+    kept = near_duplicates(docs, count_links=False, **join_options).where("kept").select("row_key").distinct()
     return frames.take_copies(docs, kept.withColumn("copies", F.lit(1)))

@@ -74,10 +74,13 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's importance weight towards those labelled as good, and whether the resampling keeps it."""
-    docs = _documents(spark, data_dir)
-    log_ratios = importance.fit(docs, importance.labelled_target(docs, table(spark, data_dir, "labels")))
-    return importance.top_k(frames.stage(importance.with_weights(docs, log_ratios).drop("text")))
+    """Every document's importance weight towards those labelled as good, and whether the resampling draws it.
+
+    The sample is as large a share of the corpus as the good documents are of the labelled ones.
+    """
+    docs, labels = _documents(spark, data_dir), table(spark, data_dir, "labels")
+    weighted = importance.with_weights(docs, importance.fit(docs, importance.labelled_target(docs, labels)))
+    return importance.top_k(frames.stage(weighted.drop("text")), share=importance.labelled_share(labels))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +110,8 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of near duplicates and its number of links, at 75% of its five-word shingles."""
-    return jaccard.near_duplicates(_documents(spark, data_dir)).drop("row_key")
+    """Every document's group of near duplicates, at 75% of its five-word shingles."""
+    return jaccard.near_duplicates(_documents(spark, data_dir), count_links=False).drop("row_key")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ JACCARD_COMPONENTS = rf"""
         SELECT one, other FROM common JOIN sizes AS a ON one = a.doc_id JOIN sizes AS b ON other = b.doc_id
         WHERE 100 * common.n >= 75 * (a.n + b.n - common.n)),
     {_components("documents", "doc_id")}
-    SELECT doc_id, n AS n_shingles, component_id, n_links, doc_id = component_id AS kept
+    SELECT doc_id, n AS n_shingles, component_id, doc_id = component_id AS kept
     FROM sizes JOIN components USING (doc_id)"""
 
 EMBEDDING_DUPLICATES = f"""

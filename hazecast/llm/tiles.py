@@ -6,8 +6,14 @@ reaches within the tile, which is all that link counts and components need.
 
 A crowd of very close copies needs no tiles among itself. Members within half the linking distance of one centre form a
 *ball*, in which all link with all by the triangle inequality, so those links are counted instead of searched for.
+
+Where only components are wanted, any members that are known to be connected make a ball. A crowd is then first probed
+in small random hands, and what these connect is contracted. That leaves tiles only for the members outside the largest
+component, so a group of near copies costs in proportion to its size, even if they are far from any centre.
 """
 
+import itertools
+import math
 from collections.abc import Callable, Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -22,6 +28,8 @@ from hazecast.llm import arrays, components, frames
 # A tile holds about two slices.
 SLICE_ROWS = 512
 SLICE_BYTES = 8 << 20
+# A probe deals a crowd out twice, in hands of an eighth of a slice. With few slices, tiles cost less than that.
+_DEALS, _HANDS_PER_SLICE, _FEW_SLICES = 2, 8, 4
 Pairs = tuple[np.ndarray, np.ndarray]
 Closeness = Callable[[Column], Column]
 
@@ -91,18 +99,73 @@ def _links_within(balls: DataFrame, keep: frames.Stager) -> DataFrame:
     return in_company.selectExpr("node", "ball AS root", "total - weight AS n_links")
 
 
-def _tiled(crowds: DataFrame, cell: list[str], share: Column, keep: frames.Stager) -> DataFrame:
-    """The members of crowded cells, once per tile. The slices of a cell's largest ball meet only the `outer` ones."""
+def _in_balls(members: DataFrame, balls: DataFrame | None = None) -> DataFrame:
+    """Add each member's `ball`. A node that is in none of the `balls` is a ball of its own."""
+    alone = -F.col("node") - 1
+    if balls is None:
+        return members.withColumn("ball", alone)
+    return members.join(balls.select("node", "ball"), "node", "left").withColumn("ball", F.coalesce("ball", alone))
+
+
+def _layouts(crowds: DataFrame, cell: list[str], share: Column) -> DataFrame:
+    """Per cell: its largest ball as `inner`, and how many slices that ball and the other members fill."""
     loads = crowds.groupBy(*cell, "ball").agg(F.sum(share).alias("load"))
-    layouts = loads.groupBy(*cell).agg(
+    return loads.groupBy(*cell).agg(
         F.max_by("ball", "load").alias("inner"),
         F.ceil(F.max("load")).alias("n_inner"),
         F.ceil(F.sum("load") - F.max("load")).alias("n_outer"),
     )
+
+
+def _search_tiles(dealt: DataFrame, cell: list[str], find_links: Callable[[Tile], Pairs]) -> DataFrame:
+    """(node, root, n_links) for each tile, from members that are in a `slice` and are to meet an `other` one."""
+    tile = [*cell, "low", "high"]
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tile_members in arrays.key_groups(batches, tile):
+            found = _search(tile_members, find_links)
+            if found.size:
+                yield pa.record_batch(list(found), names=["node", "root", "n_links"])
+
+    tiles = dealt.withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
+    ordered = tiles.repartition(*tile).sortWithinPartitions(*tile, "node")
+    return ordered.mapInArrow(search, "node long, root long, n_links long")
+
+
+def _contracted(
+    crowds: DataFrame,
+    balls: DataFrame,
+    cell: list[str],
+    share: Column,
+    find_links: Callable[[Tile], Pairs],
+    keep: frames.Stager,
+) -> DataFrame:
+    """`balls`, merged along the links that probes find, for as long as each round halves the outer slices.
+
+    What the probes miss is left to the tiles, so they decide the cost of the search and never its result.
+    """
+    n_before = math.inf
+    for round_no in itertools.count():
+        placed = _in_balls(crowds, balls)
+        wide = keep(_layouts(placed, cell, share).where(F.col("n_outer") > _FEW_SLICES))
+        (n_outer,) = wide.agg(F.zeroifnull(F.sum("n_outer"))).first()
+        if not 0 < n_outer <= n_before / 2:
+            return balls
+        n_before, n_hands = n_outer, (F.col("n_inner") + F.col("n_outer")) * _HANDS_PER_SLICE
+        hands = [F.pmod(F.xxhash64(F.lit([round_no, deal]), "node"), n_hands) * _DEALS + deal for deal in range(_DEALS)]
+        dealt = placed.join(wide, cell).select(*placed.columns, F.explode(F.array(*hands)).alias("slice"))
+        found = _search_tiles(dealt.withColumn("other", F.col("slice")), cell, find_links)
+        stars = components.connect(found.select("node", "root").union(balls.select("node", "ball")), keep)
+        nodes = stars.union(stars.selectExpr("root AS node", "root").distinct())
+        balls = keep(nodes.selectExpr("node", "1L AS weight", "root AS ball"))
+
+
+def _tiled(crowds: DataFrame, cell: list[str], share: Column, keep: frames.Stager) -> DataFrame:
+    """The members of crowded cells, once per tile. The slices of a cell's largest ball meet only the `outer` ones."""
     is_inner, n_inner, n_outer = F.col("ball") == F.col("inner"), F.col("n_inner"), F.col("n_outer")
     own = F.when(is_inner, n_outer + F.pmod(F.hash("node"), n_inner)).otherwise(F.pmod(F.hash("node"), n_outer))
     others = F.sequence(F.lit(0), n_outer + F.when(is_inner, 0).otherwise(n_inner) - 1)
-    dealt = crowds.join(keep(layouts.where("n_outer > 0")), cell)
+    dealt = crowds.join(keep(_layouts(crowds, cell, share).where("n_outer > 0")), cell)
     return dealt.select(*crowds.columns, own.alias("slice"), F.explode(others).alias("other"))
 
 
@@ -114,37 +177,31 @@ def link_cells(
     find_links: Callable[[Tile], Pairs],
     keep: frames.Stager,
     slice_rows: int = SLICE_ROWS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Per linked node: the smallest node of its component as `root`, and `n_links`, the weights of its partners summed.
 
     `members` has a row for each `node` and cell, with the integer columns `cell`, the `weight` of the rows that the
     node stands for, and whatever `find_links` reads, which takes `n_bytes`. Two nodes may meet in several cells;
     `find_links` must report their link in just one of them. `is_close` gets another member as a struct, and says
-    whether the row is within half the linking distance of it.
+    whether the row is within half the linking distance of it. Without `count_links`, `n_links` is null, and nodes
+    that are known to be connected are not compared.
     """
     share = F.greatest(F.lit(1 / slice_rows), n_bytes / SLICE_BYTES)
     loads = members.groupBy(*cell).agg(F.min("node").alias("node"), F.sum(share).alias("load"))
     centres = keep(loads.where("load > 2").drop("load"))
-    # Outside a crowd, a node is a ball of its own and a cell is one tile.
-    dealt = members.withColumns({"ball": -F.col("node") - 1, "slice": F.lit(0), "other": F.lit(0)})
-    counted = []
+    # Outside a crowd, a cell is one tile.
+    one_tile = {"slice": F.lit(0), "other": F.lit(0)}
+    dealt, counted = _in_balls(members).withColumns(one_tile), []
     if not centres.isEmpty():
         balls, crowded = _balls(members, centres, is_close, keep), centres.drop("node")
-        placed = dealt.join(balls.selectExpr("node", "ball AS shared_ball"), "node", "left")
-        placed = placed.withColumn("ball", F.coalesce("shared_ball", "ball")).drop("shared_ball")
-        crowds = placed.join(crowded, cell, "left_semi").drop("slice", "other")
-        dealt = placed.join(crowded, cell, "left_anti").unionByName(_tiled(crowds, cell, share, keep))
+        if not count_links:
+            balls = _contracted(members.join(crowded, cell, "left_semi"), balls, cell, share, find_links, keep)
+        placed = _in_balls(members, balls)
+        tiled = _tiled(placed.join(crowded, cell, "left_semi"), cell, share, keep)
+        dealt = placed.join(crowded, cell, "left_anti").withColumns(one_tile).unionByName(tiled)
         counted.append(_links_within(balls, keep))
-    dealt = dealt.withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
-    tile = [*cell, "low", "high"]
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for tile_members in arrays.key_groups(batches, tile):
-            found = _search(tile_members, find_links)
-            if found.size:
-                yield pa.record_batch(list(found), names=["node", "root", "n_links"])
-
-    tiles = dealt.repartition(*tile).sortWithinPartitions(*tile, "node")
-    found = keep(reduce(DataFrame.union, counted, tiles.mapInArrow(search, "node long, root long, n_links long")))
+    found = keep(reduce(DataFrame.union, counted, _search_tiles(dealt, cell, find_links)))
     totals = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    return totals.join(components.connect(found, keep), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    linked = totals.join(components.connect(found, keep), "node", "left").withColumn("root", F.coalesce("root", "node"))
+    return linked if count_links else linked.withColumn("n_links", F.lit(None).cast("long"))

@@ -3,7 +3,7 @@ import random
 import numpy as np
 import pytest
 
-from hazecast.llm import count_tree, jaccard
+from hazecast.llm import count_tree, jaccard, tiles
 from tests.llm.support import (
     LONG_TEXT,
     ODD_ROWS,
@@ -55,6 +55,41 @@ def test_links_and_components_equal_those_of_all_pairs(spark, texts, width, perc
     assert [row["doc_id"] for row in found if row["kept"]] == sorted(set(firsts))
 
 
+@pytest.fixture
+def searched(monkeypatch) -> list[int]:
+    """How many rows are shuffled into each search of tiles or probes."""
+    search, sizes = tiles._search_tiles, []
+
+    def counting(dealt, *others):
+        sizes.append(dealt.count())
+        return search(dealt, *others)
+
+    monkeypatch.setattr(tiles, "_search_tiles", counting)
+    return sizes
+
+
+def test_contraction_keeps_the_components_of_all_pairs(spark, texts, searched):
+    sets = [shingles_of(text, 5) for text in texts]
+    _, firsts = linked_groups(sets, lambda a, b: a and 100 * len(a & b) >= 75 * len(a | b))
+    found = jaccard.near_duplicates(documents(spark, texts), slice_rows=24, count_links=False)
+    assert len(searched) > 1 and "n_links" not in found.columns
+    assert column(found, "component_id", "doc_id") == firsts
+
+
+def test_four_times_the_near_copies_cost_about_four_times_the_shuffle(spark, searched):
+    def cost(n_copies: int) -> int:
+        # Every copy has two edits: enough to link with many others, but too many to be in the ball of any.
+        draw, original = random.Random(0), [f"w{at}" for at in range(140)]
+        places = [draw.sample(range(140), 2) for _ in range(n_copies)]
+        copies = [" ".join("x" if at in own else word for at, word in enumerate(original)) for own in places]
+        searched.clear()
+        found = jaccard.near_duplicates(documents(spark, copies), slice_rows=96, count_links=False)
+        assert set(column(found, "component_id")) == {0}
+        return sum(searched)
+
+    assert cost(3200) < 6 * cost(800)
+
+
 def test_exactly_the_threshold_links_and_so_do_very_long_texts(spark):
     texts = ["a b c d e f g", "a b c d e f g h", "k l m n o p", "k l m n o p q", LONG_TEXT, f"new {LONG_TEXT}"]
     assert column(jaccard.near_duplicates(documents(spark, texts)), "component_id", "doc_id") == [0, 0, 2, 3, 4, 4]
