@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+from hazecast.functions import draws
 from hazecast.llm import mixing
 from hazecast.operators.skew import BLOCK_ROWS_SETTING
 from hazecast.session import small_table
@@ -71,3 +72,23 @@ def test_odd_rows_with_words_are_all_doubled(spark):
 def test_an_empty_table_gives_an_empty_mix(spark):
     nothing = documents(spark, [])
     assert mixing.mix(nothing, mixing.cycling_weights(nothing)).isEmpty()
+
+
+def test_targets_and_copies_equal_a_plain_walk_along_each_source(spark):
+    sizes = {"a": list(range(1, 60)), "b": list(range(1, 30)), "c": [2, 3, 5]}
+    shares, budget, targets = {"a": 1, "b": 2, "c": 3}, sum(map(sum, sizes.values())), {}
+    planned = mixing.plan(corpus(spark, **sizes), weights(spark, **shares))
+    while full := [name for name in shares if budget * shares[name] / sum(shares.values()) > 3 * sum(sizes[name])]:
+        targets[full[0]] = 3 * sum(sizes[full[0]])
+        budget -= targets[full[0]]
+        del shares[full[0]]
+    targets |= {name: budget * share / sum(shares.values()) for name, share in shares.items()}
+
+    rows = records(planned.withColumn("offset", draws.uniform(draws.lottery(0, "mix offset", ["source"]))), "size")
+    places = {row["source"]: row["offset"] for row in rows}
+    for row in rows:
+        source, start = row["source"], places[row["source"]]
+        places[source] += targets[source] / sum(sizes[source])
+        assert row["target"] == pytest.approx(targets[source])
+        assert row["copies"] == math.floor(places[source]) - math.floor(start)
+    assert len(rows) == sum(map(len, sizes.values()))
