@@ -7,12 +7,14 @@ import logging
 from collections.abc import Mapping, Sequence
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from hazecast.functions.numeric import clip, double_sql
 from hazecast.models.linear import LinearModel
 from hazecast.operators.profiling import side_by_side
+from hazecast.operators.series import with_key
+from hazecast.operators.skew import salted_join
 from hazecast.operators.splits import TEST, VALIDATION, part
 from hazecast.schema import TARGET
 from hazecast.session import small_table
@@ -24,6 +26,8 @@ ENSEMBLE = "ensemble"
 WEIGHT_GUARD = 1e-6
 # A mean residual beyond this share of the target's deviation is bias.
 BIAS_LIMIT = 0.1
+# A constant target is its own mean exactly, so that its baseline error is 0 rather than a rounding error.
+_TARGET_MEAN = f"if(min({TARGET}) = max({TARGET}), min({TARGET}), avg({TARGET}))"
 
 
 def column_of(model: str) -> str:
@@ -101,25 +105,46 @@ def blend(weights: Mapping[str, float]) -> Column:
     return F.expr(" + ".join(["0D", *terms]))
 
 
+def _with_blend(scored: DataFrame, models: Sequence[str]) -> tuple[DataFrame, Sequence[str]]:
+    if len(models) < 2:
+        return scored, models
+    return scored.withColumn(column_of(ENSEMBLE), blend(blend_weights(scored, models))), [*models, ENSEMBLE]
+
+
 def leaderboard(scored: DataFrame, models: Sequence[str]) -> DataFrame:
     """The models and, if there are two or more, their blend, ranked by test error. The one listed first wins a tie."""
-    if len(models) > 1:
-        scored = scored.withColumn(column_of(ENSEMBLE), blend(blend_weights(scored, models)))
-        models = [*models, ENSEMBLE]
+    scored, models = _with_blend(scored, models)
     ranked = sorted(measure(part(scored, TEST), models).items(), key=lambda entry: entry[1].rmse or 0.0)
     records = [(model, *found[1:], rank, rank == 1) for rank, (model, found) in enumerate(ranked, start=1)]
     ddl = "model_name string, n_rows bigint, rmse double, mae double, r2 double, rmse_rank int, is_best boolean"
     return small_table(scored.sparkSession, records, ddl)
 
 
-def residual_report(scored: DataFrame, models: Sequence[str]) -> DataFrame:
-    """Per model: its gain over always predicting the rows' mean, the spread of its predictions, and its bias."""
-    mean = double_sql(scored.selectExpr(f"if(min({TARGET}) = max({TARGET}), min({TARGET}), avg({TARGET}))").first()[0])
+def _per_group(scored: DataFrame, models: Sequence[str], aggregates: dict[str, str], by: Sequence[str]) -> DataFrame:
+    """Like `_per_model`, but as a table with a row per group and model, which is numbered in `model_no`."""
+    found = side_by_side(scored, [column_of(model) for model in models], aggregates, by)
+    numbered = found.select(*by, F.posexplode("columns").alias("model_no", "found"))
+    name = F.lit(list(models))[F.col("model_no")].alias("model_name")
+    return numbered.select(*by, "model_no", name, *(f"found.{aggregate}" for aggregate in aggregates))
+
+
+def leaderboard_by(scored: DataFrame, models: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """`leaderboard` within every group that has test rows. All share one blend, and null is a key like any other.
+
+    Tasks add up their own rows first, so a group of any size is shuffled as a few sums per model.
+    """
+    scored, models = _with_blend(scored, models)
+    errors = _per_group(part(scored, TEST), models, _errors(TARGET), by)
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy("rmse", "model_no"))
+    return errors.withColumn("rmse_rank", rank).withColumn("is_best", F.col("rmse_rank") == 1).drop("model_no")
+
+
+def _residual_aggregates(mean: str) -> dict[str, str]:
     errors = _errors(TARGET)
     residual = f"{TARGET} - {{c}}"
     own = {name: errors[name] for name in ("rmse", "mae")}
     baseline = {name: sql.format(c=mean) for name, sql in own.items()}
-    aggregates = {
+    return {
         **own,
         **{f"baseline_{name}": sql for name, sql in baseline.items()},
         **{f"{name}_gain_percent": f"try_divide(100 * ({sql} - {own[name]}), {sql})" for name, sql in baseline.items()},
@@ -129,8 +154,23 @@ def residual_report(scored: DataFrame, models: Sequence[str]) -> DataFrame:
         "prediction_max": "max({c})",
         "residual_mean": f"avg({residual})",
         "residual_sd": f"stddev_samp({residual})",
+        "biased": f"abs(avg({residual})) > {BIAS_LIMIT}D * stddev_samp({TARGET})",
     }
-    ddl = f"model_name string, {', '.join(f'{name} double' for name in aggregates)}, biased boolean"
-    aggregates["biased"] = f"abs(avg({residual})) > {BIAS_LIMIT}D * stddev_samp({TARGET})"
+
+
+def residual_report(scored: DataFrame, models: Sequence[str]) -> DataFrame:
+    """Per model: its gain over always predicting the rows' mean, the spread of its predictions, and its bias."""
+    aggregates = _residual_aggregates(double_sql(scored.selectExpr(_TARGET_MEAN).first()[0]))
+    fields = [f"{name} {'boolean' if name == 'biased' else 'double'}" for name in aggregates]
     records = [(model, *found[1:]) for model, found in _per_model(scored, models, aggregates).items()]
-    return small_table(scored.sparkSession, records, ddl)
+    return small_table(scored.sparkSession, records, ", ".join(["model_name string", *fields]))
+
+
+def residuals_by(scored: DataFrame, models: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """`residual_report` within every group, against that group's own mean. Null is a key like any other.
+
+    The means stay in a table, and a large group meets its mean in many tasks. A single row gives no verdict on bias.
+    """
+    keyed, key = with_key(scored, by)
+    centred = salted_join(keyed, keyed.groupBy(key).agg(F.expr(f"{_TARGET_MEAN} AS _mean")), [key], scored.columns)
+    return _per_group(centred, models, _residual_aggregates("_mean"), by).drop("model_no")

@@ -46,30 +46,34 @@ def _quantile(share: float) -> str:
     return f"{low} + ({high} - {low}) * max({position} - floor({position}))"
 
 
-def profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def profile(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Counts, mean, sample deviation, range and exact, interpolated quartiles of every column's finite values.
 
+    They cover the whole table, or each group of equal `by` columns, where null is a value like any other.
+
     The built-in `percentile` gathers all distinct values in one task. Here they are counted in one pass over the table
-    and ranked as a `Series`, and every statistic follows from the ranked counts.
+    and ranked as a `Series`, so that a group may be of any size, and every statistic follows from the ranked counts.
     """
     # A last column that is never missing counts the rows in the same pass.
-    values = cells(rows.withColumn("_present", F.lit(1.0)), [*columns, "_present"])
-    counts = stage(values.groupBy("column_no", "value").agg(F.count("*").alias("copies")))
-    n_rows = counts.where(F.col("column_no") == len(columns)).agg(F.zeroifnull(F.sum("copies"))).scalar()
-    ranked = Series.of(counts, ["value"], keys=["column_no"]).numbered("below", "total", weight="copies").result()
-    means = counts.groupBy("column_no").agg(F.expr("sum(value * copies) / sum(copies) AS center"))
+    values, keys = cells(rows.withColumn("_present", F.lit(1.0)), [*columns, "_present"], by), [*by, "column_no"]
+    counts = Series.of(stage(values.groupBy(*keys, "value").agg(F.count("*").alias("copies"))), ["value"], keys=keys)
+    ranked = counts.with_totals({"below": "copies"}, {"total": "copies", "mass": "value * copies"}).result()
     statistics = {
-        "mean": "max(center)",
-        "sd": "sqrt(try_divide(if(count(*) > 1, sum(copies * pow(value - center, 2)), 0), max(total) - 1))",
+        "mean": "sum(value * copies) / max(total)",
+        "sd": "sqrt(try_divide(if(count(*) > 1, sum(copies * pow(value - mass / total, 2)), 0), max(total) - 1))",
         "min_value": "min(value)",
         **{name: _quantile(share) for name, share in QUARTILES.items()},
         "max_value": "max(value)",
     }
-    found = ranked.join(F.broadcast(means), "column_no").groupBy("column_no")
-    found = found.agg(F.max("total").alias("total"), *[F.expr(f"{sql} AS {name}") for name, sql in statistics.items()])
-    names = small_table(rows.sparkSession, enumerate(columns), "column_no int, column_name string")
-    return names.join(found, "column_no", "left").select(
-        "column_name", n_rows.alias("n_rows"), F.zeroifnull("total").alias("n_values"), *statistics
+    fields = ", ".join(f"{sql} AS {name}" for name, sql in {"total": "max(total)", **statistics}.items())
+    per_column = ranked.groupBy(*keys).agg(F.expr(f"struct({fields}) AS found"))
+    groups = per_column.groupBy(*by).agg(F.expr("map_from_entries(collect_list(struct(column_no, found))) AS found"))
+    return groups.select("*", F.posexplode(F.lit(list(columns))).alias("column_no", "column_name")).selectExpr(
+        *by,
+        "column_name",
+        f"zeroifnull(found[{len(columns)}].total) AS n_rows",
+        "zeroifnull(found[column_no].total) AS n_values",
+        *(f"found[column_no].{name} AS {name}" for name in statistics),
     )
 
 

@@ -146,9 +146,9 @@ def guarded_split(rows: DataFrame, seed: int = 42, order: Sequence[str] = (TIME,
     raise ValueError("the train target is missing or constant, even after shuffling")
 
 
-def split_drift(rows: DataFrame) -> DataFrame:
-    """The target's distribution per split, with the train-to-test shift of its mean and deviation."""
-    summary = rows.groupBy(SPLIT).agg(
+def split_drift(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The target's distribution per split, with the train-to-test shift of its mean and deviation, within `by`."""
+    summary = rows.groupBy(*by, SPLIT).agg(
         F.count("*").alias("n_rows"),
         F.avg(TARGET).alias("mean"),
         _deviation().alias("sd"),
@@ -163,9 +163,10 @@ def split_drift(rows: DataFrame) -> DataFrame:
         gap = F.abs(of(statistic, TRAIN) - of(statistic, TEST))
         return F.try_divide(gap, of("sd", TRAIN)).alias(f"{statistic}_shift")
 
-    compared = summary.agg(F.collect_list(F.struct("*")).alias("splits"), shift("mean"), shift("sd"))
+    own_splits = F.collect_list(F.struct(*summary.columns[len(by) :])).alias("splits")
+    compared = summary.groupBy(*by).agg(own_splits, shift("mean"), shift("sd"))
     drifts = [f"{statistic}_shift > {DRIFT_LIMIT}D AS {statistic}_drift" for statistic in ("mean", "sd")]
-    return compared.selectExpr("inline(splits)", "mean_shift", "sd_shift", *drifts)
+    return compared.selectExpr(*by, "inline(splits)", "mean_shift", "sd_shift", *drifts)
 
 
 def random_holdout(rows: DataFrame, identity: Sequence[str], test_share: float = 0.2, seed: int = 42) -> DataFrame:

@@ -94,6 +94,11 @@ def split_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.split_drift(_trimmed(spark, data_dir)[0])
 
 
+def station_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`split_drift` at each station, since shifts in opposite directions cancel out over all of them."""
+    return splits.split_drift(_trimmed(spark, data_dir)[0], by=[STATION])
+
+
 def standard_scale_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rows' features standardised by the train rows' mean and deviation."""
     rows = files.stage(splits.time_split(_zero_filled(spark, data_dir)))

@@ -98,6 +98,17 @@ SPLIT_DRIFT = f"""
     LEFT JOIN summary AS train ON train.split_name = 'train'
     LEFT JOIN summary AS test ON test.split_name = 'test'"""
 
+STATION_DRIFT = f"""
+    WITH summary AS (
+        SELECT station_id, split_name, count(*) AS n_rows, avg(target) AS mean, stddev_samp(target) AS sd,
+            min(target) AS min_value, max(target) AS max_value
+        FROM ({TRIM_TARGET_OUTLIERS}) GROUP BY station_id, split_name)
+    SELECT summary.*, {each("abs(train.@ - test.@) / nullif(train.sd, 0) AS @_shift", ("mean", "sd"))},
+        {each("@_shift > 0.2 AS @_drift", ("mean", "sd"))}
+    FROM summary
+    LEFT JOIN summary AS train ON train.station_id = summary.station_id AND train.split_name = 'train'
+    LEFT JOIN summary AS test ON test.station_id = summary.station_id AND test.split_name = 'test'"""
+
 STANDARD_SCALE_FEATURES = f"""
     SELECT * EXCLUDE (target_restored) FROM {_scaled(FEATURES, 'avg("@")', 'stddev_pop("@")')}"""
 

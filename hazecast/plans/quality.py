@@ -20,6 +20,11 @@ def profile_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile(load(spark, data_dir, "observations"), OBSERVED)
 
 
+def station_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics with exact quartiles for every station's measures, to tell its sensors from the others'."""
+    return profiling.profile(load(spark, data_dir, "observations"), MEASURES, by=[STATION])
+
+
 def approx_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-pass profile of every station's measures, from sketches."""
     return profiling.sketch_profile(load(spark, data_dir, "observations"), MEASURES)
@@ -30,6 +35,11 @@ def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.missing_values(load(spark, data_dir, "observations"), OBSERVED)
 
 
+def monthly_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measures ranked by their missing values in each month, to show when a feed got worse. Undated rows too."""
+    return quality.missing_values(load(spark, data_dir, "observations"), MEASURES, by=["year", "month"])
+
+
 def sensor_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of missing values of a station's measure, with the known values around it: what repair must invent."""
     return gaps.outages(load(spark, data_dir, "observations"), MEASURES)

@@ -25,18 +25,26 @@ from hazecast.plans.shared_sql import (
 from hazecast.schema import ARCHIVE_WEATHER, MEASURES, OBSERVED, POLLUTANTS
 
 _CELLS = f"""(
-    SELECT unnest({list(OBSERVED)}) AS column_name, unnest([{each('"@"::DOUBLE', OBSERVED)}]) AS cell
+    SELECT station_id, year, month,
+        unnest({list(OBSERVED)}) AS column_name, unnest([{each('"@"::DOUBLE', OBSERVED)}]) AS cell
     FROM {OBSERVATIONS})"""
+_MEASURE_CELLS = f"(SELECT * FROM {_CELLS} WHERE column_name IN {tuple(MEASURES)})"
+_STATISTICS = f"""count(*) AS n_rows, count(cell) AS n_values, avg(cell) AS mean, stddev_samp(cell) AS sd,
+    min(cell) AS min_value, {each("quantile_cont(cell, 0.@) AS q@", (25, 50, 75))}, max(cell) AS max_value"""
 
 
 def edges_filled(rows: str, keep: str, columns: Iterable[str], order: str) -> str:
     return f"SELECT {keep}, {each(EDGE_FILLED, columns)} FROM {rows} {both_ways(order)}"
 
 
-PROFILE_OBSERVATIONS = f"""
-    SELECT column_name, count(*) AS n_rows, count(cell) AS n_values, avg(cell) AS mean, stddev_samp(cell) AS sd,
-        min(cell) AS min_value, {each("quantile_cont(cell, 0.@) AS q@", (25, 50, 75))}, max(cell) AS max_value
-    FROM {_CELLS} GROUP BY column_name"""
+PROFILE_OBSERVATIONS = f"SELECT column_name, {_STATISTICS} FROM {_CELLS} GROUP BY column_name"
+
+STATION_PROFILE = f"SELECT station_id, column_name, {_STATISTICS} FROM {_MEASURE_CELLS} GROUP BY ALL"
+
+MONTHLY_MISSING_VALUES = f"""
+    SELECT year, month, column_name, count(*) - count(cell) AS n_missing, count(*) AS n_rows,
+        row_number() OVER (PARTITION BY year, month ORDER BY n_missing DESC, column_name)::INT AS missing_rank
+    FROM {_MEASURE_CELLS} GROUP BY year, month, column_name"""
 
 MISSING_VALUE_REPORT = f"""
     SELECT column_name, count(*) - count(cell) AS n_missing, count(*) AS n_rows,

@@ -62,3 +62,14 @@ def residual_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored AQI model's gain, spread and bias on the test rows."""
     scored, names = _scored_and_split(spark, data_dir)
     return evaluation.residual_report(splits.part(scored, splits.TEST), names)
+
+
+def station_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored AQI models and their blend, ranked by test error at each station: which one serves it best."""
+    return evaluation.leaderboard_by(*_scored_and_split(spark, data_dir), [STATION])
+
+
+def station_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored AQI model's gain, spread and bias at each station, which can cancel out over all of them."""
+    scored, names = _scored_and_split(spark, data_dir)
+    return evaluation.residuals_by(splits.part(scored, splits.TEST), names, [STATION])

@@ -47,23 +47,41 @@ EVALUATE_SEQUENCE_MODEL = f"""
 
 ENSEMBLE_BLEND = f"WITH {_BLENDED} SELECT * FROM blended"
 
+_CANDIDATES = """(
+    SELECT station_id, model_name, list_order, target, prediction FROM predictions WHERE split_name = 'test'
+    UNION ALL
+    SELECT station_id, 'ensemble', NULL, target, prediction FROM blended)"""
+_MEASURED = f"model_name, count(*) AS n_rows, {_ERRORS}, 1 - rmse ** 2 / nullif(var_pop(target), 0) AS r2"
+
 MODEL_LEADERBOARD = f"""
     WITH {_BLENDED}
-    SELECT model_name, count(*) AS n_rows, {_ERRORS}, 1 - rmse ** 2 / nullif(var_pop(target), 0) AS r2,
+    SELECT {_MEASURED},
         row_number() OVER (ORDER BY rmse, list_order NULLS LAST)::INT AS rmse_rank, rmse_rank = 1 AS is_best
-    FROM (
-        SELECT model_name, list_order, target, prediction FROM predictions WHERE split_name = 'test'
-        UNION ALL
-        SELECT 'ensemble', NULL, target, prediction FROM blended)
-    GROUP BY model_name, list_order"""
+    FROM {_CANDIDATES} GROUP BY model_name, list_order"""
+
+STATION_LEADERBOARD = f"""
+    WITH {_BLENDED}
+    SELECT station_id, {_MEASURED},
+        row_number() OVER (PARTITION BY station_id ORDER BY rmse, list_order NULLS LAST)::INT AS rmse_rank,
+        rmse_rank = 1 AS is_best
+    FROM {_CANDIDATES} GROUP BY station_id, model_name, list_order"""
+
 
-RESIDUAL_REPORT = f"""
+def _residuals(keys: str) -> str:
+    return f"""
     WITH {_PREDICTIONS}
-    SELECT model_name, {_ERRORS}, stddev_pop(target) AS baseline_rmse, avg(abs(target - test_mean)) AS baseline_mae,
+    SELECT {keys}, {_ERRORS}, stddev_pop(target) AS baseline_rmse, avg(abs(target - test_mean)) AS baseline_mae,
         {each("100 * (baseline_@ - @) / nullif(baseline_@, 0) AS @_gain_percent", ("rmse", "mae"))},
         avg(prediction) AS prediction_mean, stddev_pop(prediction) AS prediction_sd,
         min(prediction) AS prediction_min, max(prediction) AS prediction_max,
         avg(target - prediction) AS residual_mean, stddev_samp(target - prediction) AS residual_sd,
         abs(residual_mean) > 0.1 * stddev_samp(target) AS biased
-    FROM (SELECT *, avg(target) OVER (PARTITION BY model_name) AS test_mean FROM predictions WHERE split_name = 'test')
-    GROUP BY model_name"""
+    FROM (
+        SELECT *, greatest(min(target) OVER own, least(max(target) OVER own, avg(target) OVER own)) AS test_mean
+        FROM predictions WHERE split_name = 'test' WINDOW own AS (PARTITION BY {keys}))
+    GROUP BY {keys}"""
+
+
+RESIDUAL_REPORT = _residuals("model_name")
+
+STATION_RESIDUALS = _residuals("station_id, model_name")
