@@ -285,3 +285,28 @@ def test_the_full_learning_curve_of_the_tables(spark, tiny_dir):
     rows = run_sql(tiny_dir, f"SELECT * FROM {split(MATRIX)}").to_pandas().groupby(SPLIT)["target"]
     baseline = ((rows.get_group("validation") - rows.mean()["train"]) ** 2).mean() ** 0.5
     assert best["validation_rmse"] == curve["validation_rmse"].min() <= 0.8 * baseline
+
+
+@pytest.mark.parametrize("fading", [0.9, 0.98, 0.99, 0.995])
+def test_the_first_trees_tell_where_the_gains_will_have_faded(fading):
+    preset, squared = boosting.PRESETS["classic"], 600 + 2400 * fading ** np.arange(1000)
+    last_gaining = np.flatnonzero(1 - squared[1:] / squared[:-1] >= preset.min_gain)[-1] + 2
+    assert abs(boosting.trees_worth_growing(np.sqrt(squared[:100]), preset) - max(last_gaining, 100)) < 50
+
+
+def test_only_a_falling_curve_asks_for_more_trees_and_never_for_more_than_allowed():
+    preset = boosting.PRESETS["classic"]
+    for errors in ([5.0], [5.0, 4.0], [5.0] * 9, [3.0, 4.0, 5.0], [5.0, 1.0, 0.0], [0.0] * 3):
+        assert boosting.trees_worth_growing(errors, preset) == len(errors)
+    assert boosting.trees_worth_growing(0.99 ** np.arange(100), preset) == preset.max_trees
+
+
+def test_unlucky_trees_do_not_end_a_fit_that_gains_on_average(curved):
+    """Each stump sees one feature, so about every third is grown on noise."""
+    preset = boosting.BoostingPreset("1", 5, 50, max_trees=45, max_depth=1, rate=0.05, min_trees=21)
+    for seed in range(5):
+        fit = boosting.fit_presets(curved, ["a", "b", "noise"], {"stumps": preset}, seed)["stumps"]
+        if fit.n_rounds > 1:
+            break
+    errors = fit.examples.errors(fit.grown)
+    assert fit.n_trees > preset.min_trees and errors[fit.n_trees - 1] < 0.97 * errors[preset.min_trees - 1]
