@@ -17,10 +17,13 @@ from hazecast.operators import bloom
 from hazecast.operators.buckets import with_bucket
 from hazecast.operators.ranking import latest_rows
 from hazecast.schema import STATION, TIME
+from hazecast.session import estimated_bytes
 from hazecast.sources.files import stage
 
 # A scan is given at most this many ranges of times. Beyond that, the nearest ones are joined.
 MAX_SCAN_RANGES = 32
+# A request without an age limit keeps its station's rows since midnight, which take about this much of a Parquet file.
+_KEPT_BYTES_PER_STATION_DAY = 1 << 10
 
 # Times are epoch microseconds here.
 _DAY = timedelta(days=1) // timedelta.resolution
@@ -74,15 +77,19 @@ def _within(features: Features, ranges: Sequence[Range]) -> DataFrame:
     return _opened(features, ranges).where(is_inside)
 
 
-def _daily_ranges(wanted: DataFrame) -> list[Range]:
-    """Per asked day, the range from the earliest `first` to the latest `last`. The calendar bounds their number."""
+def _daily_ranges(wanted: DataFrame) -> dict[Range, int]:
+    """Per asked day, the range from the earliest `first` to the latest `last`, with about how many stations ask.
+
+    The calendar bounds their number.
+    """
     asked_day = F.greatest(F.least(F.floor(F.col("last") / _DAY), F.lit(_LAST_DAY)), F.lit(_FIRST_DAY))
-    return [row[1:] for row in wanted.groupBy(asked_day).agg(F.min("first"), F.max("last")).collect()]
+    days = wanted.groupBy(asked_day).agg(F.min("first"), F.max("last"), F.approx_count_distinct(STATION, 0.2))
+    return {(first, last): n_stations for _, first, last, n_stations in days.collect()}
 
 
 def _rows_between(features: Features, wanted: DataFrame, span: int, ranges: list[Range] | None = None) -> DataFrame:
     """At least the rows of each `wanted` station from `first` to `last`, which are at most `span` apart."""
-    ranges = _daily_ranges(wanted) if ranges is None else ranges
+    ranges = list(_daily_ranges(wanted)) if ranges is None else ranges
     rows = _within(features, ranges).withColumn("_slot", _start_of(F.unix_micros(TIME), span))
     slots = F.explode(F.array(*(_start_of(F.col(end), span) for end in ("first", "last")))).alias("_slot")
     return bloom.probable_matches(rows, wanted.select(STATION, slots), [STATION, "_slot"]).drop("_slot")
@@ -129,7 +136,8 @@ def answering_rows(features: Features, requests: DataFrame, max_age: timedelta |
     """Feature rows among which is each request's latest one, unless that is older than `max_age`. A few may repeat.
 
     `requests` name a station and an `event_timestamp`. Without a `max_age`, most are answered within their own day,
-    and only the others make any earlier stored day be opened.
+    and only the others make any earlier stored day be opened. Where the requests would keep most of a plain DataFrame
+    anyway, as when a training set is drawn from it, filters would cost more than they save, and only its future is cut.
     """
     asked = requests.select(STATION, TIME).dropna()
     last = F.unix_micros(TIME).alias("last")
@@ -138,7 +146,11 @@ def answering_rows(features: Features, requests: DataFrame, max_age: timedelta |
         return _rows_between(features, asked.select(STATION, (last - age).alias("first"), last), max(age, 1))
 
     since_midnight = asked.select(STATION, _start_of(last, _DAY).alias("first"), last)
-    ranges = _daily_ranges(since_midnight)
+    stations_by_day = _daily_ranges(since_midnight)
+    ranges, kept_bytes = list(stations_by_day), _KEPT_BYTES_PER_STATION_DAY * sum(stations_by_day.values())
+    if isinstance(features, DataFrame) and estimated_bytes(features) < kept_bytes:
+        return features.where(F.col(TIME) <= F.timestamp_micros(F.lit(max(end for _, end in ranges))))
+
     same_day = _rows_between(features, since_midnight, _DAY, ranges)
     if not ranges:
         return same_day

@@ -53,8 +53,11 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder. They leave the JVM as one text, which spares several round trips for each."""
     system, location = _locate(spark, folder)
-    return [entry.getPath().getName() for entry in system.listStatus(location)]
+    paths = _hadoop(spark, "FileUtil").stat2Paths(system.listStatus(location))
+    joined = getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return [posixpath.basename(path) for path in joined.split("\0") if path]
 
 
 def first_existing(spark: SparkSession, paths: Sequence[str], what: str) -> str:

@@ -6,7 +6,7 @@ import pytest
 
 from hazecast.jobs import publish, train
 from hazecast.jobs.history import report_history
-from hazecast.operators import lookups
+from hazecast.operators import lookups, pruning
 from hazecast.schema import SEQ, STATION, TIME
 from hazecast.sources import csv_tables, feature_store, files
 from hazecast.sources.keyed_table import KeyedTable
@@ -212,3 +212,26 @@ def test_an_upsert_reads_its_text_table_once(spark, tmp_path, stored):
 def test_an_upsert_of_invalid_rows_alone_still_counts_them(spark, tmp_path, stored):
     path = cleaned_file(spark, tmp_path / "invalid", [{**calendar(0), "hour": 24}] * 2)
     assert publish.upsert_feature_table(spark, path, stored.path, at(60))[1:] == (0, 0, 2)
+
+
+def test_a_plain_table_is_filtered_by_keys_only_if_the_requests_leave_most_of_it_out(spark, tmp_path):
+    spark.range(2000).selectExpr(
+        f"id % 200 AS {STATION}", f"timestamp_seconds({int(at(0).timestamp())} + id DIV 200 * 3600) AS {TIME}"
+    ).write.parquet(f"{tmp_path}/plain")
+    features = spark.read.parquet(f"{tmp_path}/plain")
+
+    def answering(stations: list[int]):
+        requests = table(spark, "feature_requests", [{STATION: station, TIME: at(4)} for station in stations])
+        return pruning.answering_rows(features, requests, None)
+
+    everywhere, repeated = answering(list(range(200))), answering([7] * 200)
+    assert "Join" not in plan_of(everywhere) and everywhere.count() == 1000
+    assert column(repeated, STATION) == [7] * 5
+
+
+def test_a_folder_is_listed_whatever_its_names(spark, tmp_path):
+    assert files.names_in(spark, str(tmp_path)) == []
+    names = ["a, b", "c\nd", "first_day=2025-04-01", "é %20#"]
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert sorted(files.names_in(spark, str(tmp_path))) == names
