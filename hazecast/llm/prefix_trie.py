@@ -42,20 +42,30 @@ class Trie(NamedTuple):
     members: DataFrame
 
 
-def _steps(turns: DataFrame, size: Column, keep: frames.Stager) -> DataFrame:
-    """Per turn: conv_id, its `depth` from 1, the `node` that it leads to from its `parent`, `size` and `is_end`."""
-    content = frames.fingerprint(*(F.coalesce(name, F.lit("")) for name in ("role", "text")))
-    described = turns.where(F.col("conv_id").isNotNull()).select(
-        F.col("conv_id").cast("long"),
+def _said(turns: DataFrame, *columns: Column) -> DataFrame:
+    """Per turn of a conversation: conv_id, role and text, which are never null, their hash `content`, and `columns`."""
+    spoken = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
+    content = frames.fingerprint(*spoken).alias("content")
+    return turns.where(F.col("conv_id").isNotNull()).select(F.col("conv_id").cast("long"), *spoken, content, *columns)
+
+
+def _in_order(turns: DataFrame, size: Column, keep: frames.Stager) -> Series:
+    """Each conversation's turns without their texts: `content`, `size`, `place` from 0, and `n_turns` in all."""
+    described = _said(
+        turns,
         F.col("turn").isNotNull().alias("is_numbered"),
         F.zeroifnull("turn").alias("turn"),
-        content.alias("content"),
         F.zeroifnull(size).cast("long").alias("size"),
         F.monotonically_increasing_id().alias("copy"),
-    )
+    ).drop("role", "text")
     series = Series.of(keep(described), ["is_numbered", "turn", "content", "copy"], keys=["conv_id"])
+    return series.numbered("place", "n_turns")
+
+
+def _steps(turns: DataFrame, size: Column, keep: frames.Stager) -> DataFrame:
+    """Per turn: conv_id, its `depth` from 1, the `node` that it leads to from its `parent`, `size` and `is_end`."""
     lanes = {f"lane_{lane}": f"shiftright(xxhash64({lane}, place, content), 32)" for lane in range(_LANES)}
-    summed = series.numbered("place", "n_turns").with_totals(lanes).result()
+    summed = _in_order(turns, size, keep).with_totals(lanes).result()
     return summed.select(
         "conv_id",
         (F.col("place") + 1).alias("depth"),
@@ -163,6 +173,23 @@ def build(
         return Trie(frames.stage(described), members.select("conv_id", "depth", "node", "is_end"))
 
 
+def with_turns(nodes: DataFrame, turns: DataFrame) -> DataFrame:
+    """The `nodes` of the trie of `turns`, each with the `role` and whole `text` of its last turn.
+
+    This is the corpus with every shared prefix stored once: the parents of the node in which a conversation ends spell
+    it out. Texts are fetched by their hashes, each from the node's smallest member, and never sorted into place.
+
+    The root has a null role and text. Nulls, ties, repeated rows, other columns and empty tables count as in `build`.
+    """
+    with frames.scratch(turns.sparkSession, "turns") as keep:
+        places = _in_order(turns, F.lit(0), keep).result().selectExpr("conv_id", "place + 1 AS depth", "content")
+        own = frames.packed(nodes, conv_id=F.col("conv_id"), depth=F.col("depth"))
+        wanted = keep(own.join(places, ["conv_id", "depth"], "left"))
+        texts = _said(turns).dropDuplicates(["conv_id", "content"])
+        found = salted_join(wanted, texts, ["conv_id", "content"], ["depth"], "left")
+        return frames.stage(frames.unpacked(found, role=F.col("role"), text=F.col("text")))
+
+
 def end_digests(members: DataFrame) -> DataFrame:
     """Per `node` in which conversations end, `ends_sha256`: the hash of their ids, ascending and comma-joined.
 

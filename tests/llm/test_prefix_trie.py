@@ -94,3 +94,19 @@ def test_tied_turns_have_one_order_in_every_conversation(spark):
 
 def test_an_empty_table_has_no_root(spark):
     assert queries.trie_nodes(small_table(spark, [], TURNS)).isEmpty()
+
+
+def test_the_nodes_with_their_turns_spell_out_every_conversation(any_blocks, spark):
+    opening, loop = [("system", "be brief"), ("user", "é" * 100_000)], [("user", "again")] * 20
+    chats = {1: opening, 2: [*opening, ("assistant", "")], 3: [*opening[:1], ("", "😀")], 4: loop, 5: loop[:9]}
+    rows = [(key, no or None, *(it or None for it in said)) for key in chats for no, said in enumerate(chats[key])]
+    turns = with_clashing_columns(small_table(spark, [*rows, (None, 0, "user", "nobody's")], TURNS))
+    trie = prefix_trie.build(turns)
+    nodes = {row.node: row for row in prefix_trie.with_turns(trie.nodes, turns).collect()}
+
+    def spelled(node) -> list[tuple]:
+        return [*spelled(nodes[node.parent]), (node.role, node.text)] if node.depth else []
+
+    assert {end.conv_id: spelled(nodes[end.node]) for end in trie.members.where("is_end").collect()} == chats
+    assert len(nodes) == 25 and [(it.role, it.text) for it in nodes.values() if not it.depth] == [(None, None)]
+    assert prefix_trie.with_turns(trie.nodes.limit(0), turns.limit(0)).isEmpty()
