@@ -1,4 +1,4 @@
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -84,3 +84,35 @@ def test_the_verdicts_on_the_tables_follow_their_labels(spark, small_dir):
     judged = frame(queries.quality_verdicts(spark, small_dir).where("NOT base_failed").join(labels, "doc_id"), "doc_id")
     kept = judged.groupby("quality")["kept"].mean()
     assert kept[1] > 0.98 and kept[0] < 0.05
+
+
+def test_every_verdict_follows_from_exact_quartiles_unless_it_is_within_the_sketches_error(spark, small_dir):
+    docs = [row | counts_of(row["text"]) for row in records(queries.table(spark, small_dir, "documents"), "doc_id")]
+    judged, n_failing, n_open = records(queries.quality_verdicts(spark, small_dir), "doc_id"), 0, 0
+    for signal in quality_rules.SIGNALS:
+        measured = [(doc, row) for doc, row in zip(docs, judged, strict=True) if doc[signal.denominator]]
+        peers = defaultdict(list)
+        for doc, _ in measured:
+            for depth in range(3):
+                peers[(doc["lang"], doc["source"])[:depth]].append(doc[signal.numerator] / doc[signal.denominator])
+        quartiles = {scope: np.quantile(own, [0.25, 0.75], method="inverted_cdf") for scope, own in peers.items()}
+        for doc, row in measured:
+            scopes = [(doc["lang"], doc["source"]), (doc["lang"],)]
+            lower, upper = quartiles[next((scope for scope in scopes if len(peers[scope]) >= 100), ())]
+            value, margin = doc[signal.numerator] / doc[signal.denominator], 3 * max(upper - lower, signal.min_spread)
+            excess = max(value - upper, (lower - value) * signal.has_lower_limit) - margin
+            is_open = abs(excess) <= 7 * sketches.RELATIVE_ERROR * upper
+            assert is_open or (signal.name in row["failed_signals"]) == (excess > 0)
+            n_failing, n_open = n_failing + (excess > 0), n_open + is_open
+    for doc, row in zip(docs, judged):
+        assert row["base_failed"] == (doc["n_words"] < 50 or 2 * doc["n_repeat_words"] > doc["n_words"])
+        assert row["kept"] == (not row["base_failed"] and not row["failed_signals"])
+    assert n_failing > 50 > n_open
+
+
+def test_a_value_on_an_adaptive_limit_passes(spark):
+    texts = [" ".join(f"{'#' if no < n_symbols else 'w'}{no:03}" for no in range(64)) for n_symbols in (32, 33)]
+    limit = "map('symbol_share', struct(0D AS low, 0.125D AS high)) AS limits"
+    group_limits = spark.range(1).selectExpr("'en' AS lang", "'web' AS source", limit)
+    judged = quality_rules.apply_limits(quality_rules.with_counts(documents(spark, texts)), group_limits)
+    assert [row["failed_signals"] for row in records(judged, "doc_id")] == [[], ["symbol_share"]]
