@@ -6,17 +6,16 @@ from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from hazecast.functions.numeric import TIE_TOLERANCE, finite, finite_sql, only_finite
-from hazecast.operators.cleaning import drop_incomplete
+from hazecast.functions.numeric import TIE_TOLERANCE, finite, finite_sql, only_finite, packed_sql
 from hazecast.operators.gaps import POSITION
 from hazecast.operators.keyed_moments import KeyedMoments
 from hazecast.operators.moments import Moments
-from hazecast.operators.profiling import cells
-from hazecast.operators.skew import salted_join
+from hazecast.operators.series import distinct_names
+from hazecast.operators.skew import group_join
 from hazecast.schema import AQI, FEATURES, ORDINAL, SEQ, STATION, TARGET, TIME
 from hazecast.session import small_table
 
@@ -55,10 +54,18 @@ def leak_free_features(rows: DataFrame, raw_only: bool = True) -> list[str]:
     return [name for name in numeric if name not in (*_BOOKKEEPING, *leaking)]
 
 
-def with_target(rows: DataFrame, label: str | None = None) -> DataFrame:
-    """Add `target`: the label or, where it is not finite, the mean of the whole table's finite labels."""
+def with_target(
+    rows: DataFrame, label: str | None = None, by: Sequence[str] = (), identity: Sequence[str] = (STATION, TIME)
+) -> DataFrame:
+    """Add `target`: the label or, where it is not finite, the mean of the whole table's finite labels.
+
+    With `by`, the mean of the row's own group comes first, if it has one. Heavy groups are dealt out by `identity`.
+    """
     label = label or label_of(rows)
-    return rows.withColumn(TARGET, finite(label, rows.agg(F.avg(finite(label))).first()[0]))
+    overall = rows.agg(F.avg(finite(label))).first()[0]
+    if by:
+        return with_own_target(rows, label, by, identity).withColumn(TARGET, finite(TARGET, overall))
+    return rows.withColumn(TARGET, finite(label, overall))
 
 
 def with_own_target(
@@ -67,15 +74,16 @@ def with_own_target(
     """`with_target` within each key, whose own mean fills its gaps. A key without a finite label has null targets."""
     value = finite_sql(label)
     means = rows.groupBy(*by).agg(F.expr(f"if(min({value}) = max({value}), min({value}), avg({value})) AS _mean"))
-    return salted_join(rows, means, by, identity).withColumn(TARGET, F.coalesce(F.expr(value), "_mean")).drop("_mean")
+    return group_join(rows, means, by, identity).withColumn(TARGET, F.coalesce(F.expr(value), "_mean")).drop("_mean")
 
 
 def training_matrix(
-    feature_rows: DataFrame, label: str | None = None, identity: Sequence[str] = (STATION, TIME)
+    feature_rows: DataFrame, label: str | None = None, identity: Sequence[str] = (STATION, TIME), by: Sequence[str] = ()
 ) -> DataFrame:
-    """The raw features as doubles, missing ones as 0, and the target."""
+    """The raw features as doubles, missing ones as 0, and the target, whose gaps are filled within `by`."""
     features = leak_free_features(feature_rows)
-    return only_finite(with_target(feature_rows, label), features, 0.0).select(*identity, *features, TARGET)
+    filled = only_finite(with_target(feature_rows, label, by, identity), features, 0.0)
+    return filled.select(*distinct_names(identity, features, by), TARGET)
 
 
 def ranked(strength: Mapping[str, float]) -> list[str]:
@@ -83,19 +91,38 @@ def ranked(strength: Mapping[str, float]) -> list[str]:
     return sorted(strength, key=lambda name: (-strength[name], name))
 
 
-def target_correlations(rows: DataFrame, features: Sequence[str], label: str = AQI) -> DataFrame:
-    """Rank features by their absolute correlation with the label, each over the rows where both are finite."""
+def _label_strengths(rows: DataFrame, features: Sequence[str], label: str, by: Sequence[str]) -> DataFrame:
+    """Per group, the map `found` from a feature's number to its `n_pairs` with the label and their `abs_corr`."""
+    cells = rows.selectExpr(*by, f"{finite_sql(label)} AS _y", f"posexplode({packed_sql(features)}) AS (_no, _x)")
+    sides = (f"if(abs(_x) < double('inf') AND _y IS NOT NULL, {side}, NULL) AS {side}" for side in ("_x", "_y"))
     # `corr` raises on a constant column, and only the ranges can tell one for certain.
-    varies = f"min(value) < max(value) AND min({label}) < max({label})"
-    strength = f"abs(try_divide(covar_pop(value, {label}), stddev_pop(value) * stddev_pop({label})))"
-    pairs = cells(drop_incomplete(rows, [label]), features, [label]).groupBy("column_no")
-    measured = pairs.agg(F.count("*"), F.expr(f"if({varies}, least({strength}, 1D), NULL)")).collect()
-    found = dict.fromkeys(features, (0, None)) | {features[no]: (count, value) for no, count, value in measured}
-    strengths = {name: -1.0 if value is None else value for name, (_, value) in found.items()}
-    n_above = [sum(value > limit for value in strengths.values()) for limit in (0.1, 0.3)]
-    records = [(name, *found[name], rank, rank <= 10, *n_above) for rank, name in enumerate(ranked(strengths), start=1)]
-    ddl = "feature string, n_pairs bigint, abs_corr double, corr_rank int, in_top_ten boolean"
-    return small_table(rows.sparkSession, records, f"{ddl}, n_above_0_1 int, n_above_0_3 int")
+    varies = "min(_x) < max(_x) AND min(_y) < max(_y)"
+    strength = "least(abs(try_divide(covar_pop(_x, _y), stddev_pop(_x) * stddev_pop(_y))), 1D)"
+    found = F.expr(f"struct(count(_x) AS n_pairs, if({varies}, {strength}, NULL) AS abs_corr) AS found")
+    measured = cells.selectExpr(*by, "_no", *sides).groupBy(*by, "_no").agg(found)
+    return measured.groupBy(*by).agg(F.expr("map_from_entries(collect_list(struct(_no, found))) AS found"))
+
+
+def target_correlations(
+    rows: DataFrame, features: Sequence[str], label: str = AQI, by: Sequence[str] = ()
+) -> DataFrame:
+    """Rank features by their absolute correlation with the label, each over the rows where both are finite.
+
+    The ranking covers the whole table, or each group of equal `by` columns, where null is a value like any other.
+    Strengths that agree in nine digits go by name, and a feature without one comes last. Tasks shuffle only moments.
+    """
+
+    def entry(name: Column, number: Column) -> Column:
+        own = F.col("found")[number]
+        report = F.struct(name.alias("feature"), F.zeroifnull(own["n_pairs"]).alias("n_pairs"))
+        weakness = F.coalesce(-F.round(own["abs_corr"], 9), F.lit(1.0))
+        return F.struct(weakness.alias("weakness"), report.withField("abs_corr", own["abs_corr"]).alias("report"))
+
+    ranking = F.sort_array(F.transform(F.lit(list(features)), entry)).alias("ranking")
+    groups = _label_strengths(rows, features, label, by).select(*by, ranking)
+    n_above = (f"size(filter(ranking, it -> it.weakness < -0.{tenths}D)) AS n_above_0_{tenths}" for tenths in (1, 3))
+    places = groups.selectExpr("*", "posexplode(ranking.report) AS (_place, _report)")
+    return places.selectExpr(*by, "_report.*", "_place + 1 AS corr_rank", "_place < 10 AS in_top_ten", *n_above)
 
 
 def correlation_pairs(

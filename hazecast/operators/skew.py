@@ -14,7 +14,7 @@ BLOCK_ROWS_SETTING = "spark.hazecast.blockRows"
 DEFAULT_BLOCK_ROWS = 50_000
 # Up to this many heavy keys, or cut points, are broadcast. More are joined like any other table.
 MAX_BROADCAST_KEYS = 50_000
-_SALT, _SALTS, _HASH = "_salt", "_salts", "_key_hash"
+_SALT, _SALTS, _HASH, _GROUP = "_salt", "_salts", "_key_hash", "_group"
 
 
 def block_rows(spark: SparkSession) -> int:
@@ -96,3 +96,12 @@ def salted_join(
     matches = [F.col(key) == F.col(fact_key) for key, fact_key in fact_keys.items()]
     matches += [] if condition is None else [condition]
     return rows.join(facts.withColumnsRenamed(fact_keys), matches, how).drop(_SALT, *fact_keys.values())
+
+
+def group_join(
+    rows: DataFrame, facts: DataFrame, by: Sequence[str], identity: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`salted_join` with the `facts` of a `groupBy`, in which null is a key like any other."""
+    group = F.struct(*by)
+    packed = facts.withColumn(_GROUP, group).drop(*by)
+    return salted_join(rows.withColumn(_GROUP, group), packed, [_GROUP], identity, how).drop(_GROUP)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from hazecast.functions import draws
 from hazecast.operators.ranking import number_in_order, shuffle_rows
-from hazecast.operators.series import Series
-from hazecast.operators.skew import salted_join
+from hazecast.operators.series import Series, distinct_names
+from hazecast.operators.skew import group_join, salted_join
 from hazecast.schema import SPLIT, STATION, TARGET, TIME
 from hazecast.sources.files import stage
 
@@ -28,6 +28,7 @@ MIN_KEPT_SHARE = 0.9
 # A train-to-test shift of more than this many train deviations is drift.
 DRIFT_LIMIT = 0.2
 
+_IN_BOUNDS = f"lower IS NULL OR {TARGET} BETWEEN lower AND upper"
 _IN_HEAD = f"row_no < floor({TRAIN_END}D * n_rows)"
 _SPLIT_BY_POSITION = (
     f"CASE WHEN {_IN_HEAD} THEN '{TRAIN}' "
@@ -109,18 +110,26 @@ def _deviation() -> Column:
 
 def outlier_bounds(rows: DataFrame, by: Sequence[str] = (STATION,), identity: Sequence[str] = (TIME,)) -> DataFrame:
     """The rule of `Trim` within each key, as a table: the `lower` and `upper` bound of those keys that it trims."""
-    train = part(rows, TRAIN).select(*by, *identity, TARGET)
+    train = part(rows, TRAIN).select(*distinct_names(by, identity), TARGET)
     spreads = train.groupBy(*by).agg(F.avg(TARGET).alias("mean"), (OUTLIER_DEVIATIONS * _deviation()).alias("reach"))
     bounds = spreads.where("reach > 0").selectExpr(*by, "greatest(0D, mean - reach) AS lower", "mean + reach AS upper")
     kept_share = F.count_if(F.expr(f"{TARGET} BETWEEN lower AND upper")) / F.count("*")
-    tried = salted_join(train, bounds, by, identity).groupBy(*by, "lower", "upper").agg(kept_share.alias("share"))
+    tried = group_join(train, bounds, by, identity).groupBy(*by, "lower", "upper").agg(kept_share.alias("share"))
     return tried.where(F.col("share") >= MIN_KEPT_SHARE).drop("share")
 
 
 def mark_outliers(rows: DataFrame, bounds: DataFrame, identity: Sequence[str] = (TIME,)) -> DataFrame:
     """Add whether each row `is_kept` by the `outlier_bounds` of its key."""
-    bounded = salted_join(rows, bounds, bounds.drop("lower", "upper").columns, identity, "left")
-    return bounded.select(*rows.columns, F.expr(f"lower IS NULL OR {TARGET} BETWEEN lower AND upper AS is_kept"))
+    bounded = group_join(rows, bounds, bounds.drop("lower", "upper").columns, identity, "left")
+    return bounded.select(*rows.columns, F.expr(f"{_IN_BOUNDS} AS is_kept"))
+
+
+def trim_within(rows: DataFrame, by: Sequence[str] = (STATION,), identity: Sequence[str] = (TIME,)) -> DataFrame:
+    """The rows that the `outlier_bounds` of their own group keep, with those bounds, which are null if it has none.
+
+    Null is a key like any other, and heavy groups are dealt out by `identity`.
+    """
+    return group_join(rows, outlier_bounds(rows, by, identity), by, identity, "left").where(_IN_BOUNDS)
 
 
 def guarded_split(rows: DataFrame, seed: int = 42, order: Sequence[str] = (TIME,)) -> tuple[DataFrame, Trim]:

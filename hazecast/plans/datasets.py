@@ -35,11 +35,21 @@ def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.training_matrix(load(spark, data_dir, "feature_rows", declared=False))
 
 
+def station_training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`training_matrix` with each station's own mean for its missing labels, so that a clean town gets no city's."""
+    return selection.training_matrix(load(spark, data_dir, "feature_rows", declared=False), by=[STATION])
+
+
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw features ranked by how closely they follow the AQI."""
     return selection.target_correlations(load(spark, data_dir, "feature_rows"), FEATURES)
 
 
+def station_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw features ranked at each station by how closely they follow its AQI: what drives the air there."""
+    return selection.target_correlations(load(spark, data_dir, "feature_rows"), FEATURES, by=[STATION])
+
+
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The absolute correlation of every pair of raw features."""
     return selection.correlation_pairs(_zero_filled(spark, data_dir), FEATURES)
@@ -89,6 +99,13 @@ def trim_target_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(STATION, TIME, SPLIT, TARGET).withColumns(bounds)
 
 
+def station_trimmed_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time split without the targets that are outliers at their own station, however usual they are elsewhere."""
+    targets = selection.with_target(load(spark, data_dir, "feature_rows").select(STATION, TIME, AQI), by=[STATION])
+    kept = splits.trim_within(files.stage(splits.time_split(targets.drop(AQI))))
+    return kept.selectExpr(STATION, TIME, SPLIT, TARGET, "lower AS lower_bound", "upper AS upper_bound")
+
+
 def split_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the trimmed target is distributed alike in the train and the test rows."""
     return splits.split_drift(_trimmed(spark, data_dir)[0])

@@ -37,6 +37,14 @@ _MIN_MAX = _scaled((*FEATURES, "target"), 'min("@")', 'max("@") - min("@")')
 
 TRAINING_MATRIX = f"SELECT * FROM {MATRIX}"
 
+STATION_TRAINING_MATRIX = f"""
+    WITH own AS (
+        SELECT station_id, event_timestamp,
+            coalesce(calculated_aqi, avg(calculated_aqi) OVER (PARTITION BY station_id)) AS label
+        FROM {FEATURE_ROWS})
+    SELECT matrix.* REPLACE (coalesce(label, target) AS target)
+    FROM {MATRIX} AS matrix JOIN own USING (station_id, event_timestamp)"""
+
 TARGET_CORRELATIONS = f"""
     WITH cells AS (
         SELECT unnest({_NAMES}) AS feature, unnest({_VALUES}) AS cell, calculated_aqi AS label FROM {FEATURE_ROWS}),
@@ -48,6 +56,19 @@ TARGET_CORRELATIONS = f"""
         {each("(SELECT count(*) FROM found WHERE abs_corr > 0.@)::INT AS n_above_0_@", (1, 3))}
     FROM found"""
 
+STATION_TARGET_CORRELATIONS = f"""
+    WITH cells AS (
+        SELECT station_id, unnest({_NAMES}) AS feature, unnest({_VALUES}) AS cell, calculated_aqi AS label
+        FROM {FEATURE_ROWS}),
+    found AS (
+        SELECT station_id, feature, count(cell + label) AS n_pairs,
+            {_strength("cell + 0 * label", "label + 0 * cell")} AS abs_corr
+        FROM cells GROUP BY ALL)
+    SELECT *, row_number() OVER (own ORDER BY round(abs_corr, 9) DESC NULLS LAST, feature)::INT AS corr_rank,
+        corr_rank <= 10 AS in_top_ten,
+        {each("count(*) FILTER (round(abs_corr, 9) > 0.@) OVER own::INT AS n_above_0_@", (1, 3))}
+    FROM found WINDOW own AS (PARTITION BY station_id)"""
+
 CORRELATION_MATRIX = f"SELECT feature_a, feature_b, abs_corr FROM {_PAIRS} WHERE no_a < no_b"
 
 STATION_CORRELATIONS = f"""
@@ -87,6 +108,19 @@ TRIM_TARGET_OUTLIERS = f"""
     SELECT station_id, event_timestamp, split_name, target, lower_bound, upper_bound
     FROM parts LEFT JOIN applied ON true WHERE coalesce(target BETWEEN lower_bound AND upper_bound, true)"""
 
+STATION_TRIMMED_TARGETS = f"""
+    WITH parts AS {split(f"({STATION_TRAINING_MATRIX})")},
+    train AS (SELECT station_id, target FROM parts WHERE split_name = 'train'),
+    bounds AS (
+        SELECT station_id, greatest(0, avg(target) - 5 * stddev_samp(target)) AS lower_bound,
+            avg(target) + 5 * stddev_samp(target) AS upper_bound
+        FROM train GROUP BY station_id HAVING min(target) < max(target)),
+    applied AS (
+        SELECT station_id, lower_bound, upper_bound FROM bounds JOIN train USING (station_id)
+        GROUP BY ALL HAVING avg((target BETWEEN lower_bound AND upper_bound)::INT) >= 0.9)
+    SELECT station_id, event_timestamp, split_name, target, lower_bound, upper_bound
+    FROM parts LEFT JOIN applied USING (station_id) WHERE coalesce(target BETWEEN lower_bound AND upper_bound, true)"""
+
 SPLIT_DRIFT = f"""
     WITH summary AS (
         SELECT split_name, count(*) AS n_rows, avg(target) AS mean, stddev_samp(target) AS sd,

@@ -59,6 +59,11 @@ def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_counts(load(spark, data_dir, "observations"))
 
 
+def monthly_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's observations repeat another, to show when a feed began to resend. Undated rows too."""
+    return quality.duplicate_counts(load(spark, data_dir, "observations"), by=["year", "month"])
+
+
 def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observations without repeats."""
     return quality.drop_duplicates(load(spark, data_dir, "observations"))

@@ -64,6 +64,11 @@ DUPLICATE_REPORT = f"""
         n_rows - n_distinct AS n_duplicates
     FROM {OBSERVATIONS} GROUP BY station_id"""
 
+MONTHLY_DUPLICATES = f"""
+    SELECT year, month, count(*) AS n_rows, count(DISTINCT (station_id, {listed(OBSERVED)})) AS n_distinct,
+        n_rows - n_distinct AS n_duplicates
+    FROM {OBSERVATIONS} GROUP BY year, month"""
+
 SENSOR_OUTAGES = f"""
     WITH cells AS (
         SELECT station_id, seq, unnest({list(MEASURES)}) AS measure, unnest([{listed(MEASURES)}]) AS cell

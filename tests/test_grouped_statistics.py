@@ -4,11 +4,11 @@ import numpy as np
 import pytest
 
 from hazecast.models import evaluation
-from hazecast.operators import profiling, quality
-from hazecast.operators.splits import TEST, VALIDATION
+from hazecast.operators import profiling, quality, selection, splits
+from hazecast.operators.splits import TEST, TRAIN, VALIDATION
 from hazecast.schema import SPLIT, TARGET
 from hazecast.session import small_table
-from tests.support import NAN
+from tests.support import INF, NAN, table
 
 LEVELS = {"large": np.random.default_rng(0).integers(0, 30, 40).tolist(), None: [1, 2, 6], "single": [4]}
 MODELS = ["low", "high"]
@@ -65,3 +65,46 @@ def test_residuals_are_held_against_each_groups_own_mean(any_blocks, spark):
         assert row.residual_mean == (1 if city == "large" else 3)
     assert found[None, "high"].biased and found["single", "high"].biased is None
     assert found["single", "high"].rmse_gain_percent is None
+
+
+def test_each_group_ranks_the_features_by_its_own_pairs(spark):
+    x, noise = np.random.default_rng(1).standard_normal((2, 50))
+    rows = [("large", a, b, a + b / 9) for a, b in zip(x, noise)] + [("large", INF, None, 1), ("large", 1, 1, NAN)]
+    rows += [(None, level, -3 * level, level) for level in (1, 2, 6)] + [("unlabelled", 1, 2, None)]
+    measured = small_table(spark, rows, "city string, o3 double, co double, label double")
+    found = by_key(selection.target_correlations(measured, ["o3", "co"], "label", by=["city"]), "corr_rank")
+    for rank, (name, values) in enumerate({"o3": x, "co": noise}.items(), start=1):
+        assert found["large", rank][1:4] == (name, 50, pytest.approx(abs(np.corrcoef(values, x + noise / 9)[0, 1])))
+    assert [(found[None, rank].feature, found[None, rank].n_above_0_3) for rank in (1, 2)] == [("co", 2), ("o3", 2)]
+    assert found["unlabelled", 2][1:] == ("o3", 0, None, 2, True, 0, 0)
+    nothing = selection.target_correlations(measured.limit(0), ["o3", "co"], "label")
+    assert [row[:3] for row in nothing.collect()] == [("co", 0, None), ("o3", 0, None)]
+
+
+def test_a_missing_label_takes_its_groups_mean_or_else_the_tables(any_blocks, spark):
+    labels = [(city, level) for city, levels in (LEVELS | {"unlabelled": []}).items() for level in [*levels, NAN]]
+    rows = small_table(spark, [(no, *row) for no, row in enumerate(labels)], "no int, city string, label double")
+    filled = selection.with_target(rows, "label", ["city"], ["no"]).collect()
+    means = {city: np.mean(levels) for city, levels in (LEVELS | {"unlabelled": sum(LEVELS.values(), [])}).items()}
+    expected = [means[city] if np.isnan(level) else level for city, level in labels]
+    assert [row[TARGET] for row in sorted(filled)] == pytest.approx(expected)
+
+
+def test_a_target_is_an_outlier_by_its_own_groups_train_rows(any_blocks, spark):
+    targets = [(city, TRAIN, level) for city, levels in LEVELS.items() for level in levels]
+    targets += [(city, TEST, level) for city in LEVELS for level in (25, 999)]
+    ddl = f"no int, city string, {SPLIT} string, {TARGET} double"
+    rows = small_table(spark, [(no, *row) for no, row in enumerate(targets)], ddl)
+    kept = splits.trim_within(rows, ["city"], ["no"]).collect()
+    gone = set(targets) - {row[1:4] for row in kept}
+    assert gone == {("large", TEST, 999), (None, TEST, 25), (None, TEST, 999)} and len(kept) == len(targets) - 3
+    uppers = {city: np.mean(LEVELS[city]) + 5 * np.std(LEVELS[city], ddof=1) for city in ("large", None)}
+    assert {row.city: row["upper"] for row in kept} == pytest.approx(uppers | {"single": None})
+
+
+def test_repeats_are_counted_within_any_groups_but_never_across_stations(spark):
+    same = [{"month": 4, "co": 1}] * 3 + [{"month": 4, "co": 1, "station_id": 2}, {"co": NAN}, {"co": None}]
+    rows = table(spark, "observations", [{"seq": seq, **row} for seq, row in enumerate(same)])
+    assert set(map(tuple, quality.duplicate_counts(rows, ["month"]).collect())) == {(4, 4, 2, 2), (None, 2, 1, 1)}
+    assert quality.duplicate_counts(rows, []).collect() == [(6, 3, 3)]
+    assert quality.duplicate_counts(rows.limit(0), []).collect() == [(0, 0, 0)]
