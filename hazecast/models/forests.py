@@ -1,17 +1,22 @@
-"""Random forests on MLlib: fitting, storage, cross-validation and feature ablation."""
+"""Random forests as MLlib models: fitting, storage, cross-validation and feature ablation."""
 
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark import RDD
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hazecast.functions.numeric import only_finite
 from hazecast.models import bundle
+from hazecast.models.ensembles import as_model
 from hazecast.models.examples import with_prediction, with_vectors
+from hazecast.models.histograms import Growth, Sums, Tree, binned
 from hazecast.models.validation import Fold, Folds, Overall
 from hazecast.operators.cleaning import drop_incomplete
 from hazecast.operators.features import RAW
@@ -19,6 +24,8 @@ from hazecast.schema import FEATURES, ORDINAL
 from hazecast.session import small_table
 
 DEPTH = 5
+# A task holds at most this much of histograms; further trees wait for another job.
+_MAX_HISTOGRAM_BYTES = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -66,9 +73,46 @@ def labelled(cleaned: DataFrame, labels: Sequence[str]) -> DataFrame:
     return only_finite(drop_incomplete(cleaned, labels), FEATURES, 0.0)
 
 
+def _deepened(blocks: RDD, growth: Growth, trees: Sequence[Tree]) -> list[Tree]:
+    """The trees with one more level. Histograms are shuffled by tree, so only the chosen splits are collected."""
+    sums = blocks.mapPartitions(lambda own: enumerate(growth.sums(own, trees))).reduceByKey(Sums.merged)
+    grown = sums.map(lambda entry: growth.deepened(trees[entry[0]], entry[1])).collect()
+    return sorted(grown, key=lambda tree: tree.number)
+
+
+class BinnedForestRegressor(RandomForestRegressor):
+    """Fits from `histograms`, at a byte per row and feature. MLlib's own fit caches four bytes per row and tree.
+
+    That fit still serves what this one lacks: categorical features, further parameters, and deep trees, whose nodes
+    have too few rows to be worth a sweep over a block each.
+    """
+
+    _PARAMS = {"featuresCol", "labelCol", "predictionCol", "numTrees", "maxDepth", "featureSubsetStrategy", "seed"}
+    _DEPTHS = range(1, 9)
+
+    def _fit(self, dataset: DataFrame) -> RandomForestRegressionModel:
+        params = {param.name: self.getOrDefault(param) for param in self.params if self.isSet(param)}
+        n_trees, depth, seed = self.getNumTrees(), self.getMaxDepth(), self.getSeed()
+        kinds = dataset.schema[self.getFeaturesCol()].metadata.get("ml_attr", {}).get("attrs", {})
+        is_plain = set(params) <= self._PARAMS and set(kinds) <= {"numeric"} and depth in self._DEPTHS
+        if not is_plain or self.getFeatureSubsetStrategy() != "all":
+            return super()._fit(dataset)
+
+        inputs, grown = vector_to_array(F.col(self.getFeaturesCol())), []
+        with binned(dataset, inputs, self.getLabelCol(), F.lit(True), seed, n_trees) as data:
+            growth = Growth(len(data.cuts), len(data.cuts), data.unit, seed)
+            at_once = max(1, _MAX_HISTOGRAM_BYTES // growth.sums_bytes(2 ** (depth - 1)))
+            while len(grown) < n_trees:
+                trees = [Tree(number) for number in range(len(grown), n_trees)[:at_once]]
+                for _ in range(depth):
+                    trees = _deepened(data.blocks, growth, trees)
+                grown += trees
+        return as_model(dataset.sparkSession, RandomForestRegressionModel, grown, [1.0] * n_trees, data.cuts, **params)
+
+
 def regressor(label: str, trees: int = 100, depth: int = DEPTH, seed: int = 42) -> RandomForestRegressor:
     """A forest on bootstrap samples that considers every feature at every split. It predicts `predicted_<label>`."""
-    return RandomForestRegressor(
+    return BinnedForestRegressor(
         labelCol=label,
         predictionCol=f"predicted_{label}",
         numTrees=trees,
