@@ -95,7 +95,7 @@ class Trees:
         return np.flatnonzero(self.nodes["is_root"])
 
     def one_by_one(self) -> list[tuple[list[tuple], np.ndarray]]:
-        """Each tree's splits, as `leaves_reached` takes them, and its nodes' values. A tree must begin with its root."""
+        """Each tree's splits, as `leaves_reached` takes them, and its nodes' values. Roots must come first."""
         found = []
         for root, own in zip(self.roots, np.split(self.nodes, self.roots[1:])):
             parts = own["feature"], own["threshold"], own["left"] - root, own["right"] - root
