@@ -4,7 +4,6 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark import RDD
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -13,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazecast.functions.numeric import only_finite
-from hazecast.models import bundle
+from hazecast.models import bootstraps, bundle
 from hazecast.models.ensembles import as_model
 from hazecast.models.examples import with_prediction, with_vectors
-from hazecast.models.histograms import Growth, Sums, Tree, binned
+from hazecast.models.histograms import Growth, binned
 from hazecast.models.validation import Fold, Folds, Overall
 from hazecast.operators.cleaning import drop_incomplete
 from hazecast.operators.features import RAW
@@ -73,13 +72,6 @@ def labelled(cleaned: DataFrame, labels: Sequence[str]) -> DataFrame:
     return only_finite(drop_incomplete(cleaned, labels), FEATURES, 0.0)
 
 
-def _deepened(blocks: RDD, growth: Growth, trees: Sequence[Tree]) -> list[Tree]:
-    """The trees with one more level. Histograms are shuffled by tree, so only the chosen splits are collected."""
-    sums = blocks.mapPartitions(lambda own: enumerate(growth.sums(own, trees))).reduceByKey(Sums.merged)
-    grown = sums.map(lambda entry: growth.deepened(trees[entry[0]], entry[1])).collect()
-    return sorted(grown, key=lambda tree: tree.number)
-
-
 class BinnedForestRegressor(RandomForestRegressor):
     """Fits from `histograms`, at a byte per row and feature. MLlib's own fit caches four bytes per row and tree.
 
@@ -103,10 +95,7 @@ class BinnedForestRegressor(RandomForestRegressor):
             growth = Growth(len(data.cuts), len(data.cuts), data.unit, seed)
             at_once = max(1, _MAX_HISTOGRAM_BYTES // growth.sums_bytes(2 ** (depth - 1)))
             while len(grown) < n_trees:
-                trees = [Tree(number) for number in range(len(grown), n_trees)[:at_once]]
-                for _ in range(depth):
-                    trees = _deepened(data.blocks, growth, trees)
-                grown += trees
+                grown += bootstraps.grow(data.blocks, growth, range(len(grown), n_trees)[:at_once], depth)
         return as_model(dataset.sparkSession, RandomForestRegressionModel, grown, [1.0] * n_trees, data.cuts, **params)
 
 
