@@ -1,7 +1,11 @@
+from functools import partial
+
+import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
+from hazecast.models import trees
 from hazecast.models.examples import with_prediction
 from tests.support import column
 
@@ -14,16 +18,32 @@ def grid(spark, step: float):
 @pytest.mark.parametrize(
     "regressor, in_batches",
     [
-        (GBTRegressor(maxIter=3), True),
-        (RandomForestRegressor(numTrees=3), True),
-        (RandomForestRegressor(numTrees=2, maxDepth=0), True),
-        (RandomForestRegressor(numTrees=1, maxDepth=20), False),
+        (partial(GBTRegressor, maxIter=3), True),
+        (partial(RandomForestRegressor, numTrees=3), True),
+        (partial(RandomForestRegressor, numTrees=2, maxDepth=0), True),
+        (partial(RandomForestRegressor, numTrees=1, maxDepth=20), False),
     ],
 )
 def test_shallow_trees_score_whole_batches_as_mllib_scores_rows(spark, regressor, in_batches):
     # Half steps fall on the thresholds themselves.
-    model, rows = regressor.setSeed(1).fit(grid(spark, 1.0)), grid(spark, 0.5)
+    model, rows = regressor().setSeed(1).fit(grid(spark, 1.0)), grid(spark, 0.5)
     scored = with_prediction(rows.drop("features"), model, {"a": 0.0, "b": 0.0}, "score")
     expected = column(model.transform(rows).drop("features"), "prediction", "id")
     assert column(scored, "score", "id") == pytest.approx(expected, abs=1e-12)
     assert ("ArrowEvalPython" in scored._jdf.queryExecution().executedPlan().toString()) == in_batches
+
+
+def test_trees_share_the_tests_that_they_have_in_common():
+    read = []
+
+    class Columns:
+        shape = (2, 4)
+
+        def __getitem__(self, feature: int) -> np.ndarray:
+            read.append(feature)
+            return np.array([[0.0, 1, 2, 3], [5, 9, 5, 9]])[feature]
+
+    leaves, leaf = trees.leaf_finder(Columns()), (0, 0.0, 0, 0)
+    assert list(leaves([(0, 1.0, 1, 2), leaf, leaf])) == [1, 1, 2, 2]
+    assert list(leaves([(1, 5.0, 1, 2), leaf, (0, 1.0, 3, 4), leaf, leaf])) == [1, 3, 1, 4]
+    assert read == [0, 1]
