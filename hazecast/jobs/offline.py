@@ -65,8 +65,12 @@ def load_or_fit_forests(
     except (OSError, ValueError, KeyError, PySparkException, Py4JJavaError) as error:
         log.info("fitting new forests, as none load from %s: %s", model_path, error)
     examples = stage_examples(splits.part(_held_out(cleaned, seed), splits.TRAIN), FEATURES, [SEQ], LABELS, trees)
-    fitted = run_together(spark, partial(forests.fit_forest, examples, trees=trees, depth=depth, seed=seed), LABELS)
-    means = examples.agg(*(F.avg(F.col(INPUTS)[number]) for number in range(len(FEATURES)))).first()
+    fit = partial(forests.fit_forest, examples.persist(), trees=trees, depth=depth, seed=seed)
+    try:
+        means = examples.agg(*(F.avg(F.col(INPUTS)[number]) for number in range(len(FEATURES)))).first()
+        fitted = run_together(spark, fit, LABELS)
+    finally:
+        examples.unpersist()
     models = [ForestModel(forest, dict(zip(FEATURES, means))) for forest in fitted]
     forests.save_forests(spark, models, model_path)
     return models
