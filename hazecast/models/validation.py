@@ -10,11 +10,12 @@ from itertools import product
 from statistics import fmean, pstdev
 from typing import NamedTuple
 
-from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from hazecast.models.examples import laid_out
+from hazecast.models.stages import FeatureScaler
 from hazecast.operators.splits import contiguous_folds
 from hazecast.schema import FEATURES, ORDINAL, SEQ
 from hazecast.session import run_together
@@ -52,6 +53,14 @@ def _prediction_column(model: Transformer) -> str:
     return model.getOrDefault("predictionCol") if model.hasParam("predictionCol") else "prediction"
 
 
+def _scaler_key(estimator: Estimator) -> str | None:
+    """The settings of the scaler that a plain pipeline begins with, if it does."""
+    first = next(iter(estimator.getStages()), None) if type(estimator) is Pipeline else None
+    if type(first) is not FeatureScaler:
+        return None
+    return repr(sorted((param.name, value) for param, value in first.extractParamMap().items()))
+
+
 def mean_squared_error(model: Transformer, rows: DataFrame, label: str) -> float:
     """The error of a fitted model's predictions as they are, without a floor."""
     return model.transform(rows).agg(F.avg(F.pow(F.col(label) - F.col(_prediction_column(model)), 2))).first()[0]
@@ -79,14 +88,29 @@ class Folds:
 
     def validate(self, estimators: Mapping[str, Estimator]) -> dict[str, list[Fold]]:
         """Test every estimator on each fold after fitting it, with all its stages, on the others alone."""
-        trials = product(estimators.values(), self.summaries)
         self.rows.persist()
         try:
+            trials = self._trials(list(estimators.values()))
             found = iter(run_together(self.rows.sparkSession, lambda trial: self._test(*trial), trials))
         finally:
             self.rows.unpersist()
         return {name: [next(found) for _ in self.summaries] for name in estimators}
 
+    def _trials(self, estimators: Sequence[Estimator]) -> list[tuple[Estimator, Row]]:
+        """Every estimator with every fold. Pipelines that begin with equal scalers share one fit of it per fold."""
+        scalers = {key: one.getStages()[0] for one in estimators if (key := _scaler_key(one))}
+        needed = list(product(scalers, (summary.fold_no for summary in self.summaries)))
+
+        def fit(key: str, fold_no: int) -> Transformer:
+            return scalers[key].fit(self.rows.where(F.col("fold_no") != fold_no))
+
+        fitted = dict(zip(needed, run_together(self.rows.sparkSession, lambda one: fit(*one), needed)))
+        trials = []
+        for one, summary in product(estimators, self.summaries):
+            scaler = fitted.get((_scaler_key(one), summary.fold_no))
+            trials.append((Pipeline(stages=[scaler, *one.getStages()[1:]]) if scaler else one, summary))
+        return trials
+
     def _test(self, estimator: Estimator, summary: Row) -> Fold:
         fold_no, n_rows, first_seq, last_seq, mean, variance = summary
         others = [(other_mean, size) for number, size, _, _, other_mean, _ in self.summaries if number != fold_no]
