@@ -1,9 +1,11 @@
 """Growing the trees of a forest, which differ only in their bootstrap samples and try every feature at every split.
 
 Sums are exact, so two shortcuts change no split. Of two siblings only the smaller is tallied, the other being what
-remains of their parent. And nodes of different trees that hold the same rows are tallied together.
+remains of their parent. And nodes of different trees that hold the same rows are tallied together. Rows with a
+frequent target, as most are for an ordinal, only need counting, and one integer holds the counts of several trees.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
@@ -18,6 +20,8 @@ from hazecast.models.histograms import BINS, Block, Growth, Sums, Tree, in_pairs
 _MIN_SHARING_TREES, _MIN_PAIRED_DRAWS = 12, 6_000_000
 # So many draws, as doubles, stay in a core's cache.
 _SLICE_DRAWS = 1 << 16
+# A target is frequent from this share of a block. It is counted for two features at once from so many rows on average.
+_FREQUENT_SHARE, _MIN_PAIRED_ROWS = 1 / 32, 1024
 
 
 def _siblings(tree: Tree) -> Iterator[tuple[int, int, int]]:
@@ -66,6 +70,37 @@ def _together(bins: np.ndarray, targets: np.ndarray, times: np.ndarray) -> Itera
     return zip(totals.T, counts + 1j * sums)
 
 
+def _counted(
+    bins: np.ndarray, targets: np.ndarray, times: Sequence[np.ndarray]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """What `_together` finds, from each tree's counts per bin and value of the target.
+
+    Trees lie side by side in 64-bit words, in lanes wide enough for all their draws, so one addition counts several.
+    """
+    values = np.unique(targets)
+    value_numbers = values.searchsorted(targets)
+    width = max(int(own.sum(dtype=np.uint32)) for own in times).bit_length() or 1
+    n_lanes = 64 // width
+    words = np.zeros((math.ceil(len(times) / n_lanes), len(value_numbers)), np.uint64)
+    for place, own in enumerate(times):
+        words[place // n_lanes] |= np.left_shift(own, place % n_lanes * width, dtype=np.uint64)
+
+    step, found = 2 if len(value_numbers) >= _MIN_PAIRED_ROWS * len(values) else 1, []
+    for first in range(0, len(bins), step):
+        features, codes = bins[first : first + step], value_numbers
+        for own in features:
+            codes = codes * BINS + own
+        joint = np.zeros((len(words), len(values), BINS, BINS ** (len(features) - 1)), np.uint64)
+        for tally, word in zip(joint, words):
+            np.add.at(tally.reshape(-1), codes, word)
+        found += [np.einsum(f"wvab->wv{side}", joint) for side in "ab"[: len(features)]]
+    shifts = np.arange(0, n_lanes * width, width, np.uint64)[:, None, None, None]
+    lanes = np.stack(found, axis=2)[:, None] >> shifts & np.uint64(2**width - 1)
+    counts = lanes.reshape(-1, len(values), len(bins), BINS)[: len(times)].astype(float)
+    totals = counts[:, :, 0].sum(axis=2) @ np.vander(values, 3, increasing=True)
+    return zip(totals, counts.sum(axis=1) + 1j * np.einsum("tvfb,v->tfb", counts, values))
+
+
 def _alone(tally: Callable, targets: np.ndarray, rows: np.ndarray, times: np.ndarray) -> tuple[tuple, np.ndarray]:
     """One tree's totals and histograms of some `rows` of a block."""
     drawn = np.flatnonzero(times > 0)
@@ -83,20 +118,26 @@ def _level_sums(blocks: Iterable[Block], growth: Growth, trees: Sequence[Tree])
         targets = growth.in_units(block.targets)
         tally = partial(in_pairs(block.bins), features=np.arange(growth.n_features))
         draws = [growth.draws(block, tree) for tree in trees]
+        values, counts = np.unique(targets, return_counts=True)
+        is_frequent = np.isin(targets, values[counts >= _FREQUENT_SHARE * len(targets)])
         for bounds, nodes in regions.items():
             inside = block.trains.copy()
             for (feature, above), last_bin in bounds:
                 inside &= block.bins[feature] > last_bin if above else block.bins[feature] <= last_bin
-            if not len(rows := np.flatnonzero(inside)):
-                continue
-            times = [growth.times(draws[place].take(rows)) for place, _ in nodes]
-            if len(nodes) >= _MIN_SHARING_TREES:
-                tallied = _together(block.bins.take(rows, axis=1), targets.take(rows), np.array(times).T.copy())
-            else:
-                tallied = (_alone(tally, targets, rows, own) for own in times)
-            for (place, node), (totals, histograms) in zip(nodes, tallied):
-                found[place].totals[node] += totals
-                found[place].histograms[node - len(trees[place].nodes)] += histograms
+            counted = inside & is_frequent if len(nodes) >= _MIN_SHARING_TREES else np.zeros_like(inside)
+            for part in (counted, inside ^ counted):
+                if not len(rows := np.flatnonzero(part)):
+                    continue
+                times = [growth.times(draws[place].take(rows)) for place, _ in nodes]
+                if part is counted:
+                    tallied = _counted(block.bins.take(rows, axis=1), targets.take(rows), times)
+                elif len(nodes) >= _MIN_SHARING_TREES:
+                    tallied = _together(block.bins.take(rows, axis=1), targets.take(rows), np.array(times).T.copy())
+                else:
+                    tallied = (_alone(tally, targets, rows, own) for own in times)
+                for (place, node), (totals, histograms) in zip(nodes, tallied):
+                    found[place].totals[node] += totals
+                    found[place].histograms[node - len(trees[place].nodes)] += histograms
     for tree, sums in zip(trees, found):
         for _, smaller, larger in _siblings(tree):
             sums.totals[larger] = -sums.totals[smaller]

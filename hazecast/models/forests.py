@@ -4,17 +4,16 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazecast.functions.numeric import only_finite
+from hazecast.functions.numeric import finite, only_finite
 from hazecast.models import bootstraps, bundle
 from hazecast.models.ensembles import as_model
-from hazecast.models.examples import with_prediction, with_vectors
+from hazecast.models.examples import INPUTS, with_prediction
 from hazecast.models.histograms import Growth, binned
 from hazecast.models.validation import Fold, Folds, Overall
 from hazecast.operators.cleaning import drop_incomplete
@@ -82,15 +81,25 @@ class BinnedForestRegressor(RandomForestRegressor):
     _PARAMS = {"featuresCol", "labelCol", "predictionCol", "numTrees", "maxDepth", "featureSubsetStrategy", "seed"}
     _DEPTHS = range(1, 9)
 
+    def _given_params(self) -> dict:
+        return {param.name: self.getOrDefault(param) for param in self.params if self.isSet(param)}
+
+    def _is_plain(self) -> bool:
+        is_covered = set(self._given_params()) <= self._PARAMS and self.getMaxDepth() in self._DEPTHS
+        return is_covered and self.getFeatureSubsetStrategy() == "all"
+
     def _fit(self, dataset: DataFrame) -> RandomForestRegressionModel:
-        params = {param.name: self.getOrDefault(param) for param in self.params if self.isSet(param)}
-        n_trees, depth, seed = self.getNumTrees(), self.getMaxDepth(), self.getSeed()
         kinds = dataset.schema[self.getFeaturesCol()].metadata.get("ml_attr", {}).get("attrs", {})
-        is_plain = set(params) <= self._PARAMS and set(kinds) <= {"numeric"} and depth in self._DEPTHS
-        if not is_plain or self.getFeatureSubsetStrategy() != "all":
+        if not (self._is_plain() and set(kinds) <= {"numeric"}):
             return super()._fit(dataset)
+        return self.fit_arrays(dataset, vector_to_array(F.col(self.getFeaturesCol())))
 
-        inputs, grown = vector_to_array(F.col(self.getFeaturesCol())), []
+    def fit_arrays(self, dataset: DataFrame, inputs: Column) -> RandomForestRegressionModel:
+        """Fit on arrays of doubles, which spares turning every row into a vector and back in every scan."""
+        if not self._is_plain():
+            return super()._fit(dataset.withColumn(self.getFeaturesCol(), array_to_vector(inputs)))
+        n_trees, depth, seed = self.getNumTrees(), self.getMaxDepth(), self.getSeed()
+        params, grown = self._given_params(), []
         with binned(dataset, inputs, self.getLabelCol(), F.lit(True), seed, n_trees) as data:
             growth = Growth(len(data.cuts), len(data.cuts), data.unit, seed)
             at_once = max(1, _MAX_HISTOGRAM_BYTES // growth.sums_bytes(2 ** (depth - 1)))
@@ -99,7 +108,7 @@ class BinnedForestRegressor(RandomForestRegressor):
         return as_model(dataset.sparkSession, RandomForestRegressionModel, grown, [1.0] * n_trees, data.cuts, **params)
 
 
-def regressor(label: str, trees: int = 100, depth: int = DEPTH, seed: int = 42) -> RandomForestRegressor:
+def regressor(label: str, trees: int = 100, depth: int = DEPTH, seed: int = 42) -> BinnedForestRegressor:
     """A forest on bootstrap samples that considers every feature at every split. It predicts `predicted_<label>`."""
     return BinnedForestRegressor(
         labelCol=label,
@@ -115,7 +124,30 @@ def fit_forest(
     examples: DataFrame, label: str, trees: int = 100, depth: int = DEPTH, seed: int = 42
 ) -> RandomForestRegressionModel:
     """The `regressor`, fitted on staged examples."""
-    return regressor(label, trees, depth, seed).fit(with_vectors(examples))
+    return regressor(label, trees, depth, seed).fit_arrays(examples, F.col(INPUTS))
+
+
+class _ColumnScorer(Transformer):
+    """Adds a forest's `prediction`, a batch of rows at a time."""
+
+    def __init__(self, forest: RandomForestRegressionModel, features: Sequence[str]):
+        super().__init__()
+        self.forest, self.features = forest, features
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return with_prediction(dataset, self.forest, dict.fromkeys(self.features, 0.0), "prediction")
+
+
+class _ColumnForest(Estimator):
+    """A forest that reads its features from plain columns, with missing values as 0."""
+
+    def __init__(self, forest: BinnedForestRegressor, features: Sequence[str]):
+        super().__init__()
+        self.forest, self.features = forest, features
+
+    def _fit(self, dataset: DataFrame) -> _ColumnScorer:
+        inputs = F.array(*(finite(name, 0.0) for name in self.features))
+        return _ColumnScorer(self.forest.copy().fit_arrays(dataset, inputs), self.features)
 
 
 def _cross_validate(
@@ -123,9 +155,8 @@ def _cross_validate(
 ) -> dict[str, list[Fold]]:
     """Cross-validate a forest for the ordinal on each set of features, all on the same folds."""
     used = list(dict.fromkeys(name for features in variants.values() for name in features))
-    assemblers = {name: VectorAssembler(inputCols=list(own), outputCol="features") for name, own in variants.items()}
-    pipelines = {name: Pipeline(stages=[first, regressor(ORDINAL, trees, depth)]) for name, first in assemblers.items()}
-    return Folds.of(rows, used, ORDINAL, trees_at_once=trees).validate(pipelines)
+    estimators = {name: _ColumnForest(regressor(ORDINAL, trees, depth), own) for name, own in variants.items()}
+    return Folds.of(rows, used, ORDINAL, trees_at_once=trees).validate(estimators)
 
 
 def fold_report(rows: DataFrame, features: Sequence[str] = FEATURES, trees: int = 100, depth: int = DEPTH) -> DataFrame:
