@@ -32,6 +32,8 @@ from hazecast.streaming.runtime import StationState, for_each_batch
 _STORED = (STATION, TIME, SEQ, *OBSERVED)
 # What the state keeps about the rows of an open gap: each field with its column, its aggregate and how two combine.
 _EXTENT = {"first": ("date", "min", "least"), "last": ("date", "max", "greatest"), SEGMENT: (SEGMENT, "min", "least")}
+# Smoothed values hardly ever repeat, so dictionaries and Snappy save nothing. Zstandard shortens their exponents.
+_SMOOTHED_STORAGE = {"compression": "zstd", "parquet.enable.dictionary": "false"}
 
 
 def cleaned_table(spark: SparkSession, path: str) -> DatedTable:
@@ -186,7 +188,7 @@ def exponential_features(
         if earlier is not None and (late := _first_unseen(earlier, table_path, batch_id)):
             raise ValueError(f"batch {batch_id} is out of order: {late} precedes rows that are already written")
         smoothed = features.add_exponential(rows, [SEQ], exponential, resumed)
-        written = files.stage(smoothed, f"{table_path}/batch={batch_id}")
+        written = files.stage(smoothed, f"{table_path}/batch={batch_id}", **_SMOOTHED_STORAGE)
         packed = f"{packed_sql(exponential.state_names)} AS {STATE}"
         state.save(batch_id, latest_rows(written, [SEQ]).selectExpr(STATION, "seq AS last_seq", packed), previous)
 
